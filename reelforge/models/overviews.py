@@ -19,7 +19,7 @@ def tf_idf_vectors(texts: DataFrame, key: str, text: str) -> DataFrame:
     Words that cannot add to any similarity, being in one text or in all, only count in the length.
     """
     split = texts.select(F.col(key).alias("key"), words(text).alias("words"))
-    documents = checkpoint(split, n_worded=F.count_if(F.array_size("words") > 0))
+    documents = checkpoint(split, n_worded="count_if(array_size(words) > 0)")
     frequencies = checkpoint(
         documents.rows.select(F.explode(F.array_distinct("words")).alias("term"))
         .groupBy("term")

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Lookups of keys and numbers with at most this many counted rows are broadcast.
 BROADCAST_ROWS = 1_000_000
 
+# A semi join with at most this many counted keys becomes a filter, so Parquet can skip row groups.
+FILTER_KEYS = 256
+
 # The search for hot keys only steers the salting; no result depends on what it finds.
 _PROBE_FRACTION = 0.01
 _PROBE_MIN_HITS = 10
@@ -39,6 +42,9 @@ def lookup_join(
     partitions and their lookup rows are copied to each. With ``null_safe``, null matches null.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if how == "semi" and len(keys) == 1 and lookup_count is not None and lookup_count <= FILTER_KEYS:
+        return _filter_by_keys(rows, lookup, keys[0], null_safe)
+
     fits = is_small(lookup) if lookup_count is None else lookup_count <= BROADCAST_ROWS
     if fits:
         return _join(rows, F.broadcast(lookup), keys, how, null_safe)
@@ -58,6 +64,12 @@ def lookup_join(
     return _join(salted, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
+def _filter_by_keys(rows: DataFrame, lookup: DataFrame, key: str, null_safe: bool) -> DataFrame:
+    values = [row[key] for row in lookup.select(key).collect()]
+    matches = F.col(key).isin([value for value in values if value is not None])
+    return rows.where(matches | F.isnull(key) if null_safe and None in values else matches)
+
+
 def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
     probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
     frequent = probe.groupBy("key_hash").count().where(F.col("count") >= _PROBE_MIN_HITS)

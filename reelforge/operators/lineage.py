@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelforge.sources.files import scratch_folder, shared_folder
@@ -13,7 +13,7 @@ from reelforge.sources.files import scratch_folder, shared_folder
 
 @dataclass(frozen=True)
 class Materialized:
-    """Rows that were computed once, with figures gathered in the same pass."""
+    """Rows that were computed once, with their count and other figures from the same pass."""
 
     rows: DataFrame
     figures: dict[str, Any]
@@ -23,23 +23,32 @@ class Materialized:
         return self.figures["count"]
 
 
-def _observed(rows: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+def _observed(rows: DataFrame, figures: dict[str, str]) -> tuple[DataFrame, Observation]:
     observation = Observation()
-    named = [figure.alias(name) for name, figure in {"count": F.count("*"), **figures}.items()]
+    named = [F.expr(f"{sql} AS {name}") for name, sql in {"count": "count(*)", **figures}.items()]
     return rows.observe(observation, *named), observation
 
 
-def checkpoint(rows: DataFrame, **figures: Column) -> Materialized:
-    """Cut the lineage with a reliable checkpoint. The quicker way for rows read once or twice."""
+def checkpoint(rows: DataFrame, **figures: str) -> Materialized:
+    """Cut the lineage with a reliable checkpoint. The quicker way for rows read once or twice.
+
+    ``figures`` are SQL aggregates to evaluate over the rows while they are written.
+    """
     shared_folder(rows.sparkSession)
     observed, observation = _observed(rows, figures)
     return Materialized(observed.checkpoint(), observation.get)
 
 
-def stage(rows: DataFrame, **figures: Column) -> Materialized:
-    """Cut the lineage with a Parquet table. The quicker way for large rows scanned many times."""
+def stage(rows: DataFrame, **figures: str) -> Materialized:
+    """Like :func:`checkpoint`, but as Parquet. The quicker way for large rows scanned many times."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     observed, observation = _observed(rows, figures)
     observed.write.parquet(path)
     return Materialized(spark.read.schema(rows.schema).parquet(path), observation.get)
+
+
+def spread(scan: DataFrame, *columns: str) -> DataFrame:
+    """Deal out a scan by ``columns`` if its files cannot be split enough to occupy all cores."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores, *columns) if 2 * scan.rdd.getNumPartitions() < n_cores else scan

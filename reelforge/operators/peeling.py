@@ -46,16 +46,14 @@ class Side:
 
     @classmethod
     def measure(cls, key: str, degrees: DataFrame) -> Side:
-        degree = F.col("degree")
-        thin = degree < F.col("min_n")
         saved = checkpoint(
             degrees,
-            n_thin=F.count_if(thin),
-            n_rows=F.zeroifnull(F.sum(degree)),
-            n_thin_rows=F.zeroifnull(F.sum(F.when(thin, degree))),
-            min_degree=F.min(degree),
-            min_thick_degree=F.min(F.when(~thin, degree)),
-            has_null=F.count_if(F.isnull(key)) > 0,
+            n_thin="count_if(degree < min_n)",
+            n_rows="zeroifnull(sum(degree))",
+            n_thin_rows="zeroifnull(sum(if(degree < min_n, degree, 0)))",
+            min_degree="min(degree)",
+            min_thick_degree="min(if(degree < min_n, NULL, degree))",
+            has_null=f"count({key}) < count(*)",
         )
         return cls(key, saved.rows, **saved.figures)
 
@@ -103,8 +101,8 @@ def find_core(rows: DataFrame, user: str, item: str, min_n: int | Sequence[int])
     users, items = (_count_degrees(rows, key, thresholds) for key in (user, item))
     trace = [_remainder(users, items)]
     while users.n_thin or items.n_thin:
-        items, users = _drop_thin(rows, items, users)
-        users, items = _drop_thin(rows, users, items)
+        items, users = _drop_thin(rows, items, users, thresholds)
+        users, items = _drop_thin(rows, users, items, thresholds)
         trace.append(_remainder(users, items))
     return Core(users, items, trace)
 
@@ -114,15 +112,20 @@ def _count_degrees(rows: DataFrame, key: str, thresholds: list[int]) -> Side:
     return Side.measure(key, degrees.withColumn("min_n", F.explode(F.lit(thresholds))))
 
 
-def _drop_thin(rows: DataFrame, side: Side, other: Side) -> tuple[Side, Side]:
+def _drop_thin(
+    rows: DataFrame, side: Side, other: Side, thresholds: list[int]
+) -> tuple[Side, Side]:
     if not side.n_thin:
         return side, other
     thin = side.degrees.where("degree < min_n").drop("degree")
-    lost = lookup_join(
-        rows, thin, side.key, "inner", null_safe=side.has_null, lookup_count=side.n_thin
+    # With one threshold nothing is needed from the thin keys, and they can filter the scan.
+    how, min_n = ("semi", thresholds[0]) if len(thresholds) == 1 else ("inner", "min_n")
+    lost = lookup_join(rows, thin, side.key, how, null_safe=side.has_null, lookup_count=side.n_thin)
+    degrees = (
+        other.degrees.unionByName(lost.selectExpr(f"{min_n} AS min_n", other.key, "-1 AS degree"))
+        .groupBy("min_n", other.key)
+        .agg(F.expr("sum(degree) AS degree"))
     )
-    changes = other.degrees.unionByName(lost.select("min_n", other.key, F.lit(-1).alias("degree")))
-    degrees = changes.groupBy("min_n", other.key).agg(F.sum("degree").alias("degree"))
     # A key that was dropped earlier has only losses, so its sum is negative.
     return side.without_thin(), Side.measure(other.key, degrees.where("degree > 0"))
 

@@ -69,7 +69,7 @@ def enrich(
     n_saved, n_kept = saved.agg(F.count("*"), F.count_if(keeps)).first()
     worklist = checkpoint(
         candidates.worklist(kept, settings.limit, settings.batch_size).select("tconst", "batch_no"),
-        n_batches=F.zeroifnull(F.max("batch_no")),
+        n_batches="zeroifnull(max(batch_no))",
     )
     n_batches = worklist.figures["n_batches"]
     log.info("%d keys stored, %d to fetch in %d batches", n_kept, worklist.count, n_batches)

@@ -108,7 +108,7 @@ def live_lookup_fetch(
     known = read_stored(spark, data_dir).select("tconst").unionByName(answered)
     worklist = checkpoint(
         Candidates.from_catalog(read_catalog(spark, data_dir)).worklist(known, limit, batch_size),
-        n_batches=F.zeroifnull(F.max("batch_no")),
+        n_batches="zeroifnull(max(batch_no))",
     )
 
     lookup = lookup or HttpLookup.from_environment()

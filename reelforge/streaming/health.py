@@ -50,7 +50,7 @@ def lookup_health_stream(
     hourly = MergedTable(workspace.table("lookup_health", _HOURLY_SCHEMA), _latest_count)
 
     def count_batch(entries: DataFrame, _: int) -> None:
-        batch = checkpoint(entries, first=F.min("fetch_date"), last=F.max("fetch_date"))
+        batch = checkpoint(entries, first="min(fetch_date)", last="max(fetch_date)")
         if batch.count:
             ledger.merge(batch.rows)
             spanned = F.col("fetch_date").between(batch.figures["first"], batch.figures["last"])
