@@ -23,10 +23,18 @@ def split_lines(text: Column | str) -> Column:
     return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
+def _pieces(line: Column, separator: str) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator))) + 1
+
+
 def tsv_fields(line: Column) -> Column:
     return F.split(line, "\t")
 
 
+def tsv_field_count(line: Column) -> Column:
+    return _pieces(line, "\t")
+
+
 def tsv_text(field: Column) -> Column:
     """The value of a tab-separated field: quotes are plain text and only ``\\N`` is null."""
     return F.when(field != TSV_NULL, field)
@@ -38,6 +46,11 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
+def csv_field_count(line: Column) -> Column:
+    """How many fields :func:`csv_fields` would give. Only lines with quotes need to be cut."""
+    return F.when(line.contains('"'), F.size(csv_fields(line))).otherwise(_pieces(line, ","))
+
+
 def csv_text(field: Column) -> Column:
     """The value of a comma-separated field: unquoted, and null if it is empty."""
     unquoted = F.replace(F.regexp_replace(field, _QUOTED_STRETCH, "$1"), F.lit('""'), F.lit('"'))

@@ -37,7 +37,7 @@ def folder_of(path: Column | str) -> Column:
 
 
 def magnitude(count: Column) -> Column:
-    """Order of magnitude of a positive whole number. Unlike ``log10``, digits cannot round up."""
+    """Order of magnitude of a positive whole number, from its digits: ``log10`` is not exact."""
     return F.length(count.cast("string")) - 1
 
 

@@ -20,6 +20,8 @@ def cluster(
     if not fixed.count:
         return fixed.rows.withColumn("cluster_no", F.lit(0)), []
     points = fixed.rows.withColumn("features", array_to_vector(F.col(column)))
-    model = KMeans(k=k, maxIter=iterations, predictionCol="cluster_no", seed=0).fit(points)
+    # The default solver fails when there are fewer than k different points.
+    k_means = KMeans(k=k, maxIter=iterations, predictionCol="cluster_no", solver="row", seed=0)
+    model = k_means.fit(points)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     return model.transform(points).drop("features"), centres

@@ -28,7 +28,7 @@ def tf_idf_vectors(texts: DataFrame, key: str, text: str) -> DataFrame:
     mentions = documents.rows.repartition("key").select("key", F.explode("words").alias("term"))
     counts = mentions.groupBy("key", "term").count()
     weighted = lookup_join(
-        counts, frequencies.rows, "term", "inner", lookup_count=frequencies.count
+        counts, frequencies.rows, "term", "inner", lookup_bytes=frequencies.n_bytes
     ).withColumn("weight", F.col("count") * F.log(documents.figures["n_worded"] / F.col("n_texts")))
 
     is_shared = (F.col("n_texts") > 1) & (F.col("weight") > 0)

@@ -2,44 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.text import distinct_items, title_key
+from reelforge.models.biases import read_rated
 from reelforge.models.clustering import cluster
 from reelforge.operators.joins import lookup_join
 from reelforge.operators.lineage import Materialized, checkpoint
-from reelforge.plans.ratings import read_ratings_and_links
 from reelforge.sources.saved import Workspace
 from reelforge.sources.tables import read_table
 
 # No real genre is empty text, so this one can stand for all of a user's ratings.
 _OVERALL = ""
 
+# k-means needs a bounded number of dimensions, so it measures by this many of the commonest genres.
+_MAX_DIMENSIONS = 256
 
-def _read_movie_genres(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Materialized]:
-    """The ratings, and the list of ``genres`` of each movie whose title has any."""
-    ratings, links = read_ratings_and_links(spark, data_dir)
+
+def _movie_genres(spark: SparkSession, data_dir: str, genres: Column) -> Materialized:
+    """``movie_id`` and ``genre``, for each of the ``genres`` of the movie's title."""
     titles = read_table(spark, data_dir, "title_basics").select("tconst", "genres").dropna()
-    keyed = links.select("movie_id", title_key("catalog_id").alias("tconst"))
-    movies = lookup_join(keyed, titles, "tconst", "inner")
-    return ratings, checkpoint(movies.select("movie_id", distinct_items("genres").alias("genres")))
-
-
-def _genre_means(ratings: DataFrame, movie_genres: DataFrame, n_movies: int) -> DataFrame:
-    rated = ratings.where(F.col("rating").isNotNull())
-    return (
-        lookup_join(rated, movie_genres, "movie_id", "inner", lookup_count=n_movies)
-        .select("user_id", F.explode("genres").alias("genre"), "rating")
-        .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    links = read_table(spark, data_dir, "movie_links").withColumn("tconst", title_key("catalog_id"))
+    movies = lookup_join(links, titles, "tconst", "inner")
+    return checkpoint(movies.select("movie_id", F.explode(genres).alias("genre")))
+
+
+def _genre_means(ratings: DataFrame, movie_genres: Materialized) -> DataFrame:
+    by_genre = lookup_join(
+        ratings, movie_genres.rows, "movie_id", "inner", lookup_bytes=movie_genres.n_bytes
+    )
+    return by_genre.groupBy("user_id", "genre").agg(
+        F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
     )
 
 
 def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how well each user rates each genre."""
-    ratings, movies = _read_movie_genres(spark, data_dir)
-    return _genre_means(ratings, movies.rows, movies.count)
+    movie_genres = _movie_genres(spark, data_dir, distinct_items("genres"))
+    return _genre_means(read_rated(spark, data_dir), movie_genres)
+
+
+def _profiles(genre_means: DataFrame) -> DataFrame:
+    """Per user, ``n_ratings`` and a ``profile``: by genre, the stars above the user's own mean."""
+    users = genre_means.groupBy("user_id").agg(
+        F.max("n_ratings").alias("n_ratings"),
+        F.max(F.when(F.col("genre") == _OVERALL, F.col("mean_rating"))).alias("overall"),
+        F.map_from_entries(F.collect_list(F.struct("genre", "mean_rating"))).alias("means"),
+    )
+    profile = F.transform_values("means", lambda _, mean: mean - F.col("overall"))
+    return users.select("user_id", "n_ratings", profile.alias("profile"))
+
+
+def _segments(users: DataFrame) -> DataFrame:
+    """Per cluster, ``n_users`` and the ``mean_profile``, in which an unrated genre counts as 0."""
+    per_genre = F.when(F.col("genre") != _OVERALL, F.struct("genre", "stars"))
+    sums = (
+        users.select("cluster_no", F.explode("profile").alias("genre", "stars"))
+        .groupBy("cluster_no", "genre")
+        .agg(F.count("*").alias("n_users"), F.sum("stars").alias("stars"))
+        .groupBy("cluster_no")
+        .agg(F.max("n_users").alias("n_users"), F.collect_list(per_genre).alias("sums"))
+    )
+    means = F.transform_values(F.map_from_entries("sums"), lambda _, n: n / F.col("n_users"))
+    return sums.select("cluster_no", "n_users", means.alias("mean_profile"))
 
 
 def user_taste_clusters(
@@ -53,32 +79,14 @@ def user_taste_clusters(
 
     ``taste_segments`` saves each segment's size and its mean profile, a map from genre to stars.
     """
-    ratings, movies = _read_movie_genres(spark, data_dir)
-    distinct_genres = movies.rows.select(F.explode("genres").alias("genre")).distinct()
-    genres = F.lit(sorted(row.genre for row in distinct_genres.collect()) or [_OVERALL])
-
-    with_overall = movies.rows.withColumn("genres", F.array_append("genres", _OVERALL))
-    means = F.col("means")
-    profiles = (
-        _genre_means(ratings, with_overall, movies.count)
-        .groupBy("user_id")
-        .agg(
-            F.max("n_ratings").alias("n_ratings"),
-            F.map_from_entries(F.collect_list(F.struct("genre", "mean_rating"))).alias("means"),
-        )
-        .where(F.col("n_ratings") >= min_ratings)
-        .withColumn(
-            "profile", F.transform(genres, lambda genre: F.zeroifnull(means[genre] - means[_OVERALL]))
-        )
-    )
-    users, _ = cluster(profiles.drop("means"), "profile", n_segments, iterations=20)
-
-    segments = (
-        users.select("cluster_no", F.explode(F.map_from_arrays(genres, "profile")))
-        .groupBy("cluster_no", "key")
-        .agg(F.count("*").alias("n_users"), F.avg("value").alias("value"))
-        .groupBy("cluster_no", "n_users")
-        .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("mean_profile"))
-    )
-    Workspace(spark, output_dir).table("taste_segments").replace(segments)
+    with_overall = F.array_append(distinct_items("genres"), _OVERALL)
+    movie_genres = _movie_genres(spark, data_dir, with_overall)
+    by_frequency = movie_genres.rows.groupBy("genre").count().orderBy(F.desc("count"), "genre")
+    axes = [row.genre for row in by_frequency.take(_MAX_DIMENSIONS)] or [_OVERALL]
+    point = F.transform(F.lit(axes), lambda genre: F.zeroifnull(F.col("profile")[genre]))
+
+    profiles = _profiles(_genre_means(read_rated(spark, data_dir), movie_genres))
+    active = profiles.where(F.col("n_ratings") >= min_ratings).withColumn("point", point)
+    users, _ = cluster(active, "point", n_segments, iterations=20)
+    Workspace(spark, output_dir).save("taste_segments", _segments(users))
     return users.select("user_id", "n_ratings", "cluster_no")

@@ -22,6 +22,8 @@ from reelforge.sources.tables import read_table, small_table
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 
+_MODEL_SCHEMA = "feature string, effect double"
+
 # The feature that all titles have; its effect is the mean training label.
 INTERCEPT = "mean"
 
@@ -62,8 +64,8 @@ def fit_effects(training: DataFrame) -> DataFrame:
     """``feature`` and ``effect``, from described titles that have an ``average_rating``."""
     middle = F.lit((LOWEST_RATING + HIGHEST_RATING) / 2)
     mean = training.agg(F.coalesce(F.avg("average_rating"), middle)).first()[0]
-    steps = [small_table(training.sparkSession, [(INTERCEPT, mean)], "feature string, effect double")]
-    fitted, n_effects = training.withColumn("estimate", F.lit(mean)), 1
+    steps = [small_table(training.sparkSession, [(INTERCEPT, mean)], _MODEL_SCHEMA)]
+    fitted, n_bytes = training.withColumn("estimate", F.lit(mean)), 0
     for features, damping in _STEPS:
         unexplained = F.col("share") * (F.col("average_rating") - F.col("estimate"))
         step = checkpoint(
@@ -72,16 +74,16 @@ def fit_effects(training: DataFrame) -> DataFrame:
             .agg((F.sum(unexplained) / (F.sum("share") + damping)).alias("effect"))
         )
         steps.append(step.rows)
-        n_effects += step.count
-        fitted = training.join(_estimates(training, union_all(steps), n_effects), "tconst")
+        n_bytes += step.n_bytes
+        fitted = training.join(_estimates(training, union_all(steps), n_bytes), "tconst")
     return union_all(steps).groupBy("feature").agg(F.sum("effect").alias("effect"))
 
 
-def _estimates(titles: DataFrame, effects: DataFrame, n_effects: int | None = None) -> DataFrame:
+def _estimates(titles: DataFrame, effects: DataFrame, n_bytes: float | None = None) -> DataFrame:
     intercept = F.array(F.struct(F.lit(INTERCEPT).alias("feature"), F.lit(1.0).alias("share")))
     features = titles.select("tconst", F.inline(F.concat(intercept, "facts", "crew")))
     return (
-        lookup_join(features, effects, "feature", "inner", lookup_count=n_effects)
+        lookup_join(features, effects, "feature", "inner", lookup_bytes=n_bytes)
         .groupBy("tconst")
         .agg(F.sum(F.col("share") * F.col("effect")).alias("estimate"))
     )

@@ -24,7 +24,7 @@ def bipartite_components(rows: DataFrame, user: str, item: str) -> tuple[DataFra
     users = checkpoint(
         rows.groupBy(user).agg(F.count("*").alias("degree"), F.min(item).alias("component"))
     )
-    tied = lookup_join(rows, users.rows.drop("degree"), user, "inner", lookup_count=users.count)
+    tied = lookup_join(rows, users.rows.drop("degree"), user, "inner", lookup_bytes=users.n_bytes)
     labels = label_nodes(tied.select(F.col(item).alias("a"), F.col("component").alias("b")))
     items = rows.groupBy(item).agg(F.count("*").alias("degree"), F.col(item).alias("component"))
     return _relabel(users.rows, "component", labels), _relabel(items, "component", labels)
@@ -65,5 +65,5 @@ def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: Materialized) -> DataFrame:
     lookup = labels.rows.select(F.col("node").alias(column), F.col("label").alias("new_label"))
-    joined = lookup_join(rows, lookup, column, lookup_count=labels.count)
+    joined = lookup_join(rows, lookup, column, lookup_bytes=labels.n_bytes)
     return joined.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)

@@ -7,11 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups of keys and numbers with at most this many counted rows are broadcast.
-BROADCAST_ROWS = 1_000_000
-
-# A semi join with at most this many counted keys becomes a filter, so Parquet can skip row groups.
-FILTER_KEYS = 256
+# A lookup whose rows were measured to take at most this much memory is broadcast.
+BROADCAST_BYTES = 64 * 2**20
 
 # The search for hot keys only steers the salting; no result depends on what it finds.
 _PROBE_FRACTION = 0.01
@@ -19,13 +16,6 @@ _PROBE_MIN_HITS = 10
 _MAX_HOT_KEYS = 256
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimate <= settings.autoBroadcastJoinThreshold()
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -33,23 +23,19 @@ def lookup_join(
     how: str = "left",
     *,
     null_safe: bool = False,
-    lookup_count: int | None = None,
+    lookup_bytes: float | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that never sends a hot key of ``rows`` to one task.
 
-    A lookup that is known to be small, by ``lookup_count`` or else by its size on disk, is
+    A lookup that is known to be small, by ``lookup_bytes`` or else by its size on disk, is
     broadcast. Beyond that, the rows of the most frequent keys are dealt out over all shuffle
     partitions and their lookup rows are copied to each. With ``null_safe``, null matches null.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if how == "semi" and len(keys) == 1 and lookup_count is not None and lookup_count <= FILTER_KEYS:
-        return _filter_by_keys(rows, lookup, keys[0], null_safe)
-
-    fits = is_small(lookup) if lookup_count is None else lookup_count <= BROADCAST_ROWS
-    if fits:
+    if _is_small(lookup, lookup_bytes):
         return _join(rows, F.broadcast(lookup), keys, how, null_safe)
 
-    hot_hashes = [] if is_small(rows) else _hot_key_hashes(rows, keys)
+    hot_hashes = [] if _is_small(rows) else _hot_key_hashes(rows, keys)
     if not hot_hashes:
         return _join(rows, lookup, keys, how, null_safe)
 
@@ -64,16 +50,19 @@ def lookup_join(
     return _join(salted, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
-def _filter_by_keys(rows: DataFrame, lookup: DataFrame, key: str, null_safe: bool) -> DataFrame:
-    values = [row[key] for row in lookup.select(key).collect()]
-    matches = F.col(key).isin([value for value in values if value is not None])
-    return rows.where(matches | F.isnull(key) if null_safe and None in values else matches)
+def _is_small(rows: DataFrame, measured_bytes: float | None = None) -> bool:
+    """Whether rows are fit for a broadcast. None are if the session has broadcasts off."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if measured_bytes is not None:
+        return threshold >= 0 and measured_bytes <= BROADCAST_BYTES
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
-    frequent = probe.groupBy("key_hash").count().where(F.col("count") >= _PROBE_MIN_HITS)
-    return [row.key_hash for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    probe = rows.select(*keys).sample(_PROBE_FRACTION, seed=0)
+    hits = probe.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    frequent = hits.where(F.col("count") >= _PROBE_MIN_HITS).orderBy(F.desc("count"))
+    return [row.key_hash for row in frequent.take(_MAX_HOT_KEYS)]
 
 
 def _join(

@@ -13,7 +13,7 @@ from reelforge.sources.files import scratch_folder, shared_folder
 
 @dataclass(frozen=True)
 class Materialized:
-    """Rows that were computed once, with their count and other figures from the same pass."""
+    """Rows that were computed once, with their size and other figures from the same pass."""
 
     rows: DataFrame
     figures: dict[str, Any]
@@ -22,10 +22,26 @@ class Materialized:
     def count(self) -> int:
         return self.figures["count"]
 
+    @property
+    def n_bytes(self) -> float:
+        return self.figures["n_bytes"]
+
+
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for the memory that one row takes. Nested values, not measured, count as endless."""
+    sizes = [str(8 * (len(rows.columns) + 1))]
+    for name, data_type in rows.dtypes:
+        if data_type in ("string", "binary"):
+            sizes.append(f"zeroifnull(octet_length(`{name}`))")
+        elif "<" in data_type:
+            sizes.append("double('inf')")
+    return " + ".join(sizes)
+
 
 def _observed(rows: DataFrame, figures: dict[str, str]) -> tuple[DataFrame, Observation]:
+    size = {"count": "count(*)", "n_bytes": f"zeroifnull(sum({row_bytes(rows)}))"}
+    named = [F.expr(f"{sql} AS {name}") for name, sql in (size | figures).items()]
     observation = Observation()
-    named = [F.expr(f"{sql} AS {name}") for name, sql in {"count": "count(*)", **figures}.items()]
     return rows.observe(observation, *named), observation
 
 
@@ -40,15 +56,9 @@ def checkpoint(rows: DataFrame, **figures: str) -> Materialized:
 
 
 def stage(rows: DataFrame, **figures: str) -> Materialized:
-    """Like :func:`checkpoint`, but as Parquet. The quicker way for large rows scanned many times."""
+    """Like :func:`checkpoint`, but as Parquet. The quicker way for many rows scanned often."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     observed, observation = _observed(rows, figures)
     observed.write.parquet(path)
     return Materialized(spark.read.schema(rows.schema).parquet(path), observation.get)
-
-
-def spread(scan: DataFrame, *columns: str) -> DataFrame:
-    """Deal out a scan by ``columns`` if its files cannot be split enough to occupy all cores."""
-    n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores, *columns) if 2 * scan.rdd.getNumPartitions() < n_cores else scan

@@ -1,12 +1,13 @@
 """Exact Jaccard similarity between the audiences of items, as a tiled sparse matrix product.
 
 Joining the rows with themselves by user would emit every pair of items that a user has. Instead
-the items are hashed into blocks, and each user's items of one block travel as one list. A task
-gets the lists of two blocks, counts their common users in memory and emits only the pairs that
-can be part of the result. Blocks that share no user never meet.
+the item-by-item matrix is cut into tiles, and each user's items travel to a tile as two lists, one
+for its rows and one for its columns. A task counts the common users of its tile in memory and emits
+only the pairs that can be part of the result. Tiles without a common user cost nothing.
 
-An item with a very large audience is spread over all blocks by user. The tasks emit partial
-counts for it, which Spark adds up afterwards.
+An item with a very large audience is split by user over several rows of tiles, which emit partial
+counts for Spark to add up. A *heavy* user, who has a very large share of the items, is not listed
+on the column side at all but kept as one bit in a mask on each item; see :func:`_describe_items`.
 """
 
 from __future__ import annotations
@@ -26,10 +27,19 @@ from reelforge.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# List entries that one task should hold in memory, at 16 bytes each.
-TILE_ENTRIES = 8_000_000
+_PAIR_COLUMNS = ("item", "size", "other", "other_size", "n_masked", "n_listed")
+_MASK_BITS = 63
 
-_PAIR_COLUMNS = ("item", "size", "other", "other_size", "n_common")
+# A user's item is sent to at most one tile per column, so this bounds the rows that are shuffled.
+_MAX_COLUMNS = 16
+
+
+@dataclass(frozen=True)
+class Limits:
+    """How the work is divided. No result depends on these."""
+
+    tile_entries: int = 8_000_000
+    heavy_user_items: int = 4_096
 
 
 @dataclass(frozen=True)
@@ -40,102 +50,141 @@ class _Wanted:
     min_similarity: float = 0.0
 
 
-def nearest_items(
-    rows: DataFrame, user: str, item: str, k: int, tile_entries: int = TILE_ENTRIES
-) -> DataFrame:
+def nearest_items(views: DataFrame, k: int, limits: Limits | None = None) -> DataFrame:
     """For each ``item``, the ``k`` most similar ``other`` items that share a user with it.
 
-    Further columns: ``n_common``, ``similarity`` and ``rank_no``. Ties go to the lowest id.
+    ``views`` has a ``user`` and a whole-number ``item``, and may repeat. Further result columns are
+    ``n_common``, ``similarity`` and ``rank_no``. Ties go to the lowest id.
     """
-    pairs = _scored_pairs(rows, user, item, _Wanted(k=k), tile_entries)
+    pairs = _scored_pairs(views, _Wanted(k=k), limits or Limits())
     return top_per_group(pairs, ["item"], [F.desc("similarity"), "other"], k)
 
 
 def similar_pairs(
-    rows: DataFrame, user: str, item: str, min_similarity: float, tile_entries: int = TILE_ENTRIES
+    views: DataFrame, min_similarity: float, limits: Limits | None = None
 ) -> DataFrame:
     """All pairs ``item`` < ``other`` that share a user and reach ``min_similarity``."""
-    pairs = _scored_pairs(rows, user, item, _Wanted(min_similarity=min_similarity), tile_entries)
+    pairs = _scored_pairs(views, _Wanted(min_similarity=min_similarity), limits or Limits())
     return pairs.where((F.col("item") < F.col("other")) & (F.col("similarity") >= min_similarity))
 
 
-def _scored_pairs(
-    rows: DataFrame, user: str, item: str, wanted: _Wanted, tile_entries: int
-) -> DataFrame:
-    members = stage(
-        rows.select(F.col(user).alias("user"), F.col(item).cast("bigint").alias("item")).distinct()
-    )
-    sizes = checkpoint(members.rows.groupBy("item").agg(F.count("*").alias("size")))
-    n_blocks = _block_count(members.rows, members.count, tile_entries)
-    spread_above = members.count // (2 * n_blocks)
-
-    spread_by = F.when(F.col("size") > spread_above, F.col("user"))
-    lists = (
-        lookup_join(members.rows, sizes.rows, "item", "inner", lookup_count=sizes.count)
-        .groupBy("user", F.pmod(F.xxhash64("item", spread_by), F.lit(n_blocks)).alias("block"))
-        .agg(F.collect_list("item").alias("items"), F.collect_list("size").alias("sizes"))
+def _scored_pairs(views: DataFrame, wanted: _Wanted, limits: Limits) -> DataFrame:
+    members = stage(views.select("user", F.col("item").cast("bigint")).distinct())
+    heavy, n_pairs = _heavy_users(members.rows, limits.heavy_user_items)
+    items = checkpoint(_describe_items(members.rows, heavy, wanted))
+    described = lookup_join(members.rows, items.rows, "item", "inner", lookup_bytes=items.n_bytes)
+
+    n_cores = views.sparkSession.sparkContext.defaultParallelism
+    n_rows, n_columns = _grid(members.count, n_pairs, n_cores, limits.tile_entries)
+    shard_size = math.ceil(members.count / (2 * n_rows)) or 1
+    shard = F.pmod(F.xxhash64("user"), F.ceil(F.col("size") / shard_size))
+    own = described.withColumn("row", F.pmod(F.xxhash64("item", shard), F.lit(n_rows)))
+    theirs = (
+        described.where(F.col("is_listed") | ~F.col("user").isin(heavy))
+        .withColumn("mask", F.when(F.col("is_listed"), 0).otherwise(F.col("mask")))
+        .withColumn("column", F.pmod(F.xxhash64("item"), F.lit(n_columns)))
     )
-    facing = lists.toDF("user", "other_block", "other_items", "other_sizes")
 
     def count_tile(tile: pa.Table) -> pa.Table:
-        return _count_tile(tile, wanted, spread_above)
+        return _count_tile(tile, wanted, shard_size)
 
     counts = (
-        lists.join(facing, "user")
+        _lists(own, "row", "")
+        .join(_lists(theirs, "column", "other_"), "user")
+        .where("size(items) > 1 OR items != other_items")
         .drop("user")
-        .repartition(n_blocks**2, "block", "other_block")
-        .groupBy("block", "other_block")
+        .repartition(n_rows * n_columns, "row", "column")
+        .groupBy("row", "column")
         .applyInArrow(count_tile, ", ".join(f"{name} bigint" for name in _PAIR_COLUMNS))
-        .groupBy("item", "size", "other", "other_size")
-        .agg(F.sum("n_common").alias("n_common"))
+        .groupBy("item", "size", "other", "other_size", "n_masked")
+        .agg(F.expr("n_masked + sum(n_listed) AS n_common"))
     )
     return counts.selectExpr(
         "item", "other", "n_common", "n_common / (size + other_size - n_common) AS similarity"
     )
 
 
-def _block_count(members: DataFrame, n_members: int, tile_entries: int) -> int:
-    """Enough blocks to keep all cores busy and every tile within ``tile_entries``."""
-    for_cores = math.ceil(math.sqrt(2 * members.sparkSession.sparkContext.defaultParallelism))
-    for_dense_tiles = math.ceil(2 * n_members / tile_entries)
-    if for_dense_tiles <= for_cores:
-        return for_cores
-    # Once there are more blocks than a user has items, a tile holds only part of its two blocks.
-    n_pairs = members.groupBy("user").count().agg(F.sum(F.pow("count", 2))).first()[0]
-    for_sparse_tiles = math.ceil(math.sqrt(2 * n_pairs / tile_entries))
-    return max(for_cores, min(for_dense_tiles, for_sparse_tiles))
+def _heavy_users(members: DataFrame, min_items: int) -> tuple[list, int]:
+    """The heaviest users that fit in a mask, and how many pairs of items all the others have."""
+    per_user = members.groupBy("user").agg(F.count("*").alias("n_items"))
+    by_weight = checkpoint(
+        per_user.groupBy(F.when(F.col("n_items") >= min_items, F.col("user")).alias("user")).agg(
+            F.sum(F.pow("n_items", 2)).alias("n_pairs")
+        ),
+        n_pairs="zeroifnull(sum(n_pairs))",
+    )
+    heaviest = by_weight.rows.dropna().orderBy(F.desc("n_pairs"), "user").take(_MASK_BITS)
+    n_pairs = by_weight.figures["n_pairs"] - sum(row.n_pairs for row in heaviest)
+    return [row.user for row in heaviest], int(n_pairs)
 
 
-def _count_tile(tile: pa.Table, wanted: _Wanted, spread_above: int) -> pa.Table:
-    """Count common users between two blocks. ``tile`` has one row per user who is in both."""
-    items, sizes, other_items, other_sizes = (
-        tile[name].combine_chunks() for name in ("items", "sizes", "other_items", "other_sizes")
-    )
-    encoded = other_items.flatten().dictionary_encode()
-    codes_by_user = pa.ListArray.from_arrays(other_items.offsets, encoded.indices)
-    id_of = encoded.dictionary.to_numpy()
-    size_of = np.empty_like(id_of)
-    size_of[encoded.indices.to_numpy()] = other_sizes.flatten().to_numpy()
-
-    entries = pa.table(
-        {"item": items.flatten(), "size": sizes.flatten(), "user": items.value_parent_indices()}
+def _describe_items(members: DataFrame, heavy: list, wanted: _Wanted) -> DataFrame:
+    """Each item's ``size``, the ``mask`` of its heavy users, and whether it ``is_listed`` by them.
+
+    Between items that share only heavy users, the similarity follows from masks and sizes. Of the
+    items with one mask, only the smallest can be wanted on those grounds, so heavy users need to
+    list no others. That keeps a user who has rated everything from pairing all items.
+    """
+    bits = [F.when(F.col("user") == user, 1 << place) for place, user in enumerate(heavy)]
+    items = members.groupBy("item").agg(
+        F.count("*").alias("size"), F.bit_or(F.coalesce(*bits, F.expr("0L"))).alias("mask")
     )
-    audiences = entries.group_by(["item", "size"], use_threads=False).aggregate([("user", "list")])
+    if wanted.k is None or not heavy:
+        within_reach = F.col("size") * wanted.min_similarity < F.bit_count("mask") + 1
+        return items.withColumn("is_listed", within_reach)
+    smallest = top_per_group(items, ["mask"], ["size", "item"], wanted.k + 1)
+    listed = smallest.select("item", F.lit(True).alias("is_listed"))
+    return items.join(listed, "item", "left").fillna(False, ["is_listed"])
+
+
+def _grid(n_members: int, n_pairs: int, n_cores: int, tile_entries: int) -> tuple[int, int]:
+    """Enough rows and columns of tiles to occupy all cores and keep each within its entries."""
+    side = max(math.sqrt(2 * n_cores), 2 * n_members / tile_entries)
+    if side <= _MAX_COLUMNS:
+        return math.ceil(side), math.ceil(side)
+    # With many rows, a tile holds about one entry for each pair that it counts.
+    n_tiles = max(2 * n_cores, (n_pairs + _MAX_COLUMNS * n_members) / tile_entries)
+    return math.ceil(n_tiles / _MAX_COLUMNS), _MAX_COLUMNS
+
+
+def _lists(members: DataFrame, block: str, prefix: str) -> DataFrame:
+    lists = (F.collect_list(name).alias(f"{prefix}{name}s") for name in ("item", "size", "mask"))
+    return members.groupBy("user", block).agg(*lists)
+
+
+def _count_tile(tile: pa.Table, wanted: _Wanted, shard_size: int) -> pa.Table:
+    """Count common users between a tile's rows and columns. ``tile`` has one row per user."""
+    own_lists, (items, sizes, masks) = _decode(tile, "")
+    other_lists, described = _decode(tile, "other_")
+    entries = own_lists.flatten().to_numpy()
+    by_item = own_lists.value_parent_indices().to_numpy()[np.argsort(entries, kind="stable")]
+    audiences = np.split(by_item, np.cumsum(np.bincount(entries))[:-1])
+
     found = []
-    for item, size, users in zip(
-        audiences["item"].to_numpy(), audiences["size"].to_numpy(), audiences["user_list"]
-    ):
-        codes, n_common = _tally(codes_by_user.take(users.values).flatten().to_numpy(), len(id_of))
-        other, other_size = id_of[codes], size_of[codes]
-        is_partial = np.maximum(size, other_size) > spread_above
-        is_pair = other != item
-        similarity = np.where(is_pair & ~is_partial, n_common / (size + other_size - n_common), -1)
-        keep = is_pair & (is_partial | _best(similarity, other, wanted))
-        columns = np.broadcast_arrays(item, size, other[keep], other_size[keep], n_common[keep])
-        found.append(np.stack(columns))
+    for item, size, mask, users in zip(items, sizes, masks, audiences, strict=True):
+        codes, n_listed = _tally(other_lists.take(users).flatten().to_numpy(), described.shape[1])
+        other, other_size, other_mask = described.take(codes, axis=1)
+        n_masked = np.bitwise_count(mask & other_mask)
+        keep = other != item
+        if size <= shard_size:
+            n_common = n_listed + n_masked
+            similarity = np.where(keep, n_common / (size + other_size - n_common), -1)
+            keep &= _best(similarity, other, wanted)
+        pairs = (column[keep] for column in (other, other_size, n_masked, n_listed))
+        found.append(np.stack(np.broadcast_arrays(item, size, *pairs)))
     return pa.table(list(np.concatenate(found, axis=1)), names=_PAIR_COLUMNS)
 
 
+def _decode(tile: pa.Table, prefix: str) -> tuple[pa.ListArray, np.ndarray]:
+    """One side's lists with its items numbered from 0, and each number's item, size and mask."""
+    lists = [tile[f"{prefix}{name}"].combine_chunks() for name in ("items", "sizes", "masks")]
+    encoded = lists[0].flatten().dictionary_encode()
+    a_place = np.empty(len(encoded.dictionary), dtype=np.int64)
+    a_place[encoded.indices.to_numpy()] = np.arange(len(encoded))
+    described = np.stack([values.flatten().to_numpy()[a_place] for values in lists])
+    return pa.ListArray.from_arrays(lists[0].offsets, encoded.indices), described
+
+
 def _tally(codes: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct codes and how often each occurs, by whichever way is less work."""
     if 8 * len(codes) < n_codes:

@@ -3,9 +3,10 @@
 The core for ``min_n`` is the largest set of rows in which every user and every item has at least
 ``min_n`` rows. Repeated rows count, and null is a key like any other.
 
-The rows are never rewritten. Only two tables of degrees shrink: when thin keys of one side are
-dropped, their rows are subtracted from the degrees of the other side. A row is thus aggregated
-at most once per side however many passes it takes, and several thresholds share each scan.
+The rows are never rewritten. Only two tables of degrees shrink: when *thin* keys of one side are
+dropped, their rows are subtracted from the degrees of the other side. After a pass or two of bulk
+removal comes a long tail of passes that each drop a few keys. Those read only the *fringe*, the
+rows of keys that were near the threshold, so the number of whole scans stays small.
 """
 
 from __future__ import annotations
@@ -18,7 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.operators.joins import lookup_join
-from reelforge.operators.lineage import checkpoint
+from reelforge.operators.lineage import checkpoint, row_bytes, stage
+
+_IS_THIN = "degree < min_n"
+_IS_NEAR = "degree <= min_n + min_n div 8"
+
+# While thin keys hold more than this share of the rows, a fringe would be outdated at once.
+_BULK_SHARE = 1 / 32
 
 
 class Remainder(NamedTuple):
@@ -30,42 +37,57 @@ class Remainder(NamedTuple):
     min_degree: int | None
 
 
+class Tally(NamedTuple):
+    """Totals over some keys: their number, their rows, and the memory that the keys take."""
+
+    n_keys: int = 0
+    n_rows: int = 0
+    n_bytes: int = 0
+    min_degree: int | None = None
+
+    @staticmethod
+    def sql(degrees: DataFrame, condition: str) -> str:
+        return f"""struct(count_if({condition}),
+                          zeroifnull(sum(if({condition}, degree, 0))),
+                          zeroifnull(sum(if({condition}, {row_bytes(degrees)}, 0))),
+                          min(if({condition}, degree, NULL)))"""
+
+
 @dataclass(frozen=True)
 class Side:
-    """The remaining users or items: ``min_n``, the key and its ``degree``, with their totals."""
+    """The remaining users or items. ``degrees`` has ``min_n``, the key and its ``degree``."""
 
     key: str
     degrees: DataFrame
-    count: int
-    n_thin: int
-    n_rows: int
-    n_thin_rows: int
-    min_degree: int | None
-    min_thick_degree: int | None
+    thin: Tally
+    thick: Tally
     has_null: bool
+    fringe: DataFrame | None
 
     @classmethod
-    def measure(cls, key: str, degrees: DataFrame) -> Side:
+    def measure(cls, key: str, degrees: DataFrame, fringe: DataFrame | None = None) -> Side:
         saved = checkpoint(
             degrees,
-            n_thin="count_if(degree < min_n)",
-            n_rows="zeroifnull(sum(degree))",
-            n_thin_rows="zeroifnull(sum(if(degree < min_n, degree, 0)))",
-            min_degree="min(degree)",
-            min_thick_degree="min(if(degree < min_n, NULL, degree))",
+            thin=Tally.sql(degrees, _IS_THIN),
+            thick=Tally.sql(degrees, f"NOT {_IS_THIN}"),
             has_null=f"count({key}) < count(*)",
         )
-        return cls(key, saved.rows, **saved.figures)
+        thin, thick = (Tally(*saved.figures[name]) for name in ("thin", "thick"))
+        return cls(key, saved.rows, thin, thick, saved.figures["has_null"], fringe)
+
+    @property
+    def total(self) -> Tally:
+        sums = (thin + thick for thin, thick in zip(self.thin[:3], self.thick[:3], strict=True))
+        return Tally(*sums, self.thin.min_degree or self.thick.min_degree)
 
     def without_thin(self) -> Side:
-        return replace(
-            self,
-            degrees=self.degrees.where("degree >= min_n"),
-            count=self.count - self.n_thin,
-            n_thin=0,
-            n_rows=self.n_rows - self.n_thin_rows,
-            n_thin_rows=0,
-            min_degree=self.min_thick_degree,
+        return replace(self, degrees=self.degrees.where(f"NOT {_IS_THIN}"), thin=Tally())
+
+    def rows_of(self, rows: DataFrame, condition: str = "true") -> DataFrame:
+        """Those of ``rows`` whose key remains and meets a condition on its degree."""
+        keys = self.degrees.where(condition).select(self.key)
+        return lookup_join(
+            rows, keys, self.key, "semi", null_safe=self.has_null, lookup_bytes=self.total.n_bytes
         )
 
 
@@ -79,31 +101,23 @@ class Core:
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that lie in the core; with several thresholds, in the lowest one's."""
-        for side in (self.items, self.users):
-            rows = lookup_join(
-                rows,
-                side.degrees.select(side.key),
-                side.key,
-                "semi",
-                null_safe=side.has_null,
-                lookup_count=side.count,
-            )
-        return rows
+        return self.items.rows_of(self.users.rows_of(rows)).select(*rows.columns)
 
 
 def find_core(rows: DataFrame, user: str, item: str, min_n: int | Sequence[int]) -> Core:
     """Drop thin items, then thin users, pass after pass until none is left.
 
     The number of passes has no cap, so the result is never partly pruned. ``rows`` is scanned
-    twice per pass and should be cheap to read. With several thresholds the trace adds them up.
+    several times and should be cheap to read. Several thresholds share each scan; the trace then
+    adds them up.
     """
     thresholds = [min_n] if isinstance(min_n, int) else sorted(set(min_n))
     users, items = (_count_degrees(rows, key, thresholds) for key in (user, item))
-    trace = [_remainder(users, items)]
-    while users.n_thin or items.n_thin:
-        items, users = _drop_thin(rows, items, users, thresholds)
-        users, items = _drop_thin(rows, users, items, thresholds)
-        trace.append(_remainder(users, items))
+    trace = [_remainder(users.total, items.total)]
+    while users.thin.n_keys or items.thin.n_keys:
+        items, users = _drop_thin(rows, items, users)
+        users, items = _drop_thin(rows, users, items)
+        trace.append(_remainder(users.total, items.total))
     return Core(users, items, trace)
 
 
@@ -112,24 +126,35 @@ def _count_degrees(rows: DataFrame, key: str, thresholds: list[int]) -> Side:
     return Side.measure(key, degrees.withColumn("min_n", F.explode(F.lit(thresholds))))
 
 
-def _drop_thin(
-    rows: DataFrame, side: Side, other: Side, thresholds: list[int]
-) -> tuple[Side, Side]:
-    if not side.n_thin:
+def _drop_thin(rows: DataFrame, side: Side, other: Side) -> tuple[Side, Side]:
+    if not side.thin.n_keys:
         return side, other
-    thin = side.degrees.where("degree < min_n").drop("degree")
-    # With one threshold nothing is needed from the thin keys, and they can filter the scan.
-    how, min_n = ("semi", thresholds[0]) if len(thresholds) == 1 else ("inner", "min_n")
-    lost = lookup_join(rows, thin, side.key, how, null_safe=side.has_null, lookup_count=side.n_thin)
+    if side.thin.n_rows > _BULK_SHARE * side.total.n_rows:
+        return side.without_thin(), _subtract_thin(rows, side, other)
+    if side.fringe is not None:
+        lowered = _subtract_thin(side.fringe, side, other)
+        # Both sides count the same rows, unless a key from outside the fringe has become thin.
+        if lowered.total.n_rows == side.thick.n_rows:
+            return side.without_thin(), lowered
+    fringe = stage(side.rows_of(rows.select(side.key, other.key), _IS_NEAR)).rows
+    return replace(side.without_thin(), fringe=fringe), _subtract_thin(fringe, side, other)
+
+
+def _subtract_thin(rows: DataFrame, side: Side, other: Side) -> Side:
+    """``other``, less those of ``rows`` that belong to thin keys of ``side``."""
+    thin = side.degrees.where(_IS_THIN)
+    lost = lookup_join(
+        rows, thin, side.key, "inner", null_safe=side.has_null, lookup_bytes=side.thin.n_bytes
+    )
     degrees = (
-        other.degrees.unionByName(lost.selectExpr(f"{min_n} AS min_n", other.key, "-1 AS degree"))
+        other.degrees.unionByName(lost.selectExpr("min_n", other.key, "-1L AS degree"))
         .groupBy("min_n", other.key)
         .agg(F.expr("sum(degree) AS degree"))
     )
     # A key that was dropped earlier has only losses, so its sum is negative.
-    return side.without_thin(), Side.measure(other.key, degrees.where("degree > 0"))
+    return Side.measure(other.key, degrees.where("degree > 0"), other.fringe)
 
 
-def _remainder(users: Side, items: Side) -> Remainder:
-    min_degree = min(users.min_degree, items.min_degree) if items.count else None
-    return Remainder(items.n_rows, users.count, items.count, min_degree)
+def _remainder(users: Tally, items: Tally) -> Remainder:
+    min_degree = min(users.min_degree, items.min_degree) if items.n_keys else None
+    return Remainder(items.n_rows, users.n_keys, items.n_keys, min_degree)

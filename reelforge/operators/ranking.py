@@ -16,7 +16,7 @@ Order = Sequence[Column | str]
 # Longer top lists than this are cut from a distributed sort instead of merged in one task.
 _MERGEABLE_LIMIT = 10_000
 
-# ``monotonically_increasing_id`` holds the partition above these bits and the place within it below.
+# ``monotonically_increasing_id`` has the partition above these bits and the row's place below.
 _PLACE_BITS = 33
 
 
@@ -71,7 +71,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) ->
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
 
 
-def dense_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
+def dense_codes(rows: DataFrame, column: str, code: str) -> Materialized:
     """A code table: the distinct non-null values of a column, numbered from 1 in sorted order."""
-    values = rows.select(column).where(F.col(column).isNotNull()).distinct()
-    return with_rank(values, [column], code).rows.withColumn(code, F.col(code).cast("int"))
+    codes = with_rank(rows.select(column).dropna().distinct(), [column], code)
+    return replace(codes, rows=codes.rows.withColumn(code, F.col(code).cast("int")))

@@ -1,12 +1,36 @@
-"""Support for the few functions that run in Python workers."""
+"""Getting work to the executors, and keeping all of them busy."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Input = TypeVar("Input")
+Output = TypeVar("Output")
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def spread(scan: DataFrame, *columns: str) -> DataFrame:
+    """Deal out a scan by ``columns`` if its files cannot be split enough to occupy all cores."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() >= n_cores:
+        return scan
+    return scan.repartition(n_cores, *columns)
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[Input], Output], inputs: Sequence[Input]
+) -> list[Output]:
+    """Run a Spark action on a few inputs at once, where one alone would leave executors idle."""
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), each) for each in inputs]
+        return [run.result() for run in runs]

@@ -11,6 +11,12 @@ from reelforge.operators.ranking import first_ranked
 from reelforge.sources.tables import read_table
 
 
+def aliases_of_title(spark: SparkSession, data_dir: str, tconst: str) -> DataFrame:
+    """All aliases of one title, in their order."""
+    aliases = read_table(spark, data_dir, "title_akas")
+    return aliases.where(F.col("title_id") == tconst).orderBy("ordering")
+
+
 def alias_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per title: its number of aliases, their regions, and whether one is for India."""
     return (

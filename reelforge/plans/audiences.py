@@ -46,15 +46,15 @@ def approx_heavy_movies(spark: SparkSession, data_dir: str, min_share: float = 0
     """
     # A sketch's counts are off by less than 3 / capacity of all rows: under a fifth of min_share.
     capacity = math.ceil(16 / min_share)
-    sketches = (
-        _read_views(spark, data_dir)
-        .select("movie_id", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("group"))
-        .groupBy("group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(movie_id, {capacity})").alias("sketch"),
-            F.count("*").alias("n_rows"),
-        )
+    figures = (
+        F.expr(f"approx_top_k_accumulate(movie_id, {capacity})").alias("sketch"),
+        F.count("*").alias("n_rows"),
     )
+    views = _read_views(spark, data_dir).select("movie_id")
+    groups = views.withColumn("group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+    # Merging needs at least one sketch, even if there are no ratings.
+    blank = views.limit(0).agg(*figures)
+    sketches = groups.groupBy("group").agg(*figures).drop("group").union(blank)
     merged = sketches.agg(
         F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"),
         F.sum("n_rows").alias("total_rows"),
@@ -64,12 +64,17 @@ def approx_heavy_movies(spark: SparkSession, data_dir: str, min_share: float = 0
     return estimates.where(F.col("approx_rows") >= 0.75 * min_share * F.col("total_rows"))
 
 
+def _often_rated(spark: SparkSession, data_dir: str, min_n: int) -> DataFrame:
+    """``user`` and ``item`` of the ratings of all movies that have at least ``min_n``."""
+    views = keep_large_groups(_read_views(spark, data_dir), "movie_id", min_n)
+    return views.selectExpr("user_id AS user", "movie_id AS item")
+
+
 def movie_neighbours(
     spark: SparkSession, data_dir: str, top: int = 10, min_n: int = MIN_RATINGS
 ) -> DataFrame:
     """For each often-rated movie, the movies whose audiences overlap most with its own."""
-    views = keep_large_groups(_read_views(spark, data_dir), "movie_id", min_n)
-    return nearest_items(views, "user_id", "movie_id", top).selectExpr(
+    return nearest_items(_often_rated(spark, data_dir, min_n), top).selectExpr(
         "item AS movie_id", "rank_no", "other AS neighbour_id", "n_common", "similarity"
     )
 
@@ -78,8 +83,7 @@ def approx_similar_movies(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.5, min_n: int = MIN_RATINGS
 ) -> DataFrame:
     """Pairs of often-rated movies that share at least half of their combined audience."""
-    views = keep_large_groups(_read_views(spark, data_dir), "movie_id", min_n)
-    return similar_pairs(views, "user_id", "movie_id", min_similarity).selectExpr(
+    return similar_pairs(_often_rated(spark, data_dir, min_n), min_similarity).selectExpr(
         "item AS movie_a", "other AS movie_b", "similarity"
     )
 
@@ -97,7 +101,7 @@ def rating_components(
     members = members.unionByName(
         movies.selectExpr("'movie' AS side", "movie_id AS entity_id", "degree", "component")
     )
-    named = lookup_join(members, names.rows, "component", "inner", lookup_count=names.count)
+    named = lookup_join(members, names.rows, "component", "inner", lookup_bytes=names.n_bytes)
     saved = Workspace(spark, output_dir).save("component_members", named.drop("component"))
     is_user = F.col("side") == "user"
     return saved.groupBy("component_id").agg(

@@ -57,8 +57,8 @@ def top_movies_directors(
 def _attach_to_few(few: DataFrame, large: DataFrame, key: str) -> DataFrame:
     # Spark cannot broadcast the outer side of a left join and would shuffle all of ``large``.
     fixed = checkpoint(few)
-    matches = lookup_join(large, fixed.rows.select(key), key, "semi", lookup_count=fixed.count)
-    return lookup_join(fixed.rows, matches, key, lookup_count=fixed.count)
+    matches = lookup_join(large, fixed.rows.select(key), key, "semi", lookup_bytes=fixed.n_bytes)
+    return lookup_join(fixed.rows, matches, key, lookup_bytes=fixed.n_bytes)
 
 
 def catalog_credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def catalog_credits(spark: SparkSession, data_dir: str) -> DataFrame:
             catalog.rows.select("tconst"),
             "tconst",
             "semi",
-            lookup_count=catalog.count,
+            lookup_bytes=catalog.n_bytes,
         )
         for name in ("title_crew", "title_principals")
     )

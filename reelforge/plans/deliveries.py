@@ -15,16 +15,19 @@ from reelforge.functions.text import folder_of
 from reelforge.operators.counting import profile_columns, union_all
 from reelforge.operators.joins import lookup_join
 from reelforge.operators.lineage import checkpoint
+from reelforge.operators.tasks import side_by_side
 from reelforge.plans.catalog import read_titles_and_votes
 from reelforge.sources.checksums import audit
-from reelforge.sources.delimited import fits, parse_lines
+from reelforge.sources.delimited import fits, parse_lines, rejected_lines
 from reelforge.sources.landing import Landing, open_landing
 from reelforge.sources.saved import Workspace
-from reelforge.sources.schemas import FEEDS
-from reelforge.sources.tables import read_table
+from reelforge.sources.schemas import FEEDS, columns_of
+from reelforge.sources.tables import convert_dump
 
 log = logging.getLogger(__name__)
 
+AUXILIARY_TABLES = ("title_akas", "title_crew", "title_principals", "name_basics")
+
 # A rating bundle is a folder of these feeds; it is usable if the two named files are sound.
 BUNDLE_FEEDS = ("links", "movies", "ratings", "tags")
 BUNDLE_FILES = {"links": "links.csv", "ratings": "ratings.csv"}
@@ -51,7 +54,7 @@ def landed_line_report(
     )
     lines = landing.lines(*FEEDS).withColumn("fits", fits_its_feed)
     rejected = lines.where(~F.col("fits")).select("file_path", "line")
-    Workspace(spark, output_dir).table("rejected/all_feeds").replace(rejected)
+    rejected_lines(Workspace(spark, output_dir), "all_feeds").replace(rejected)
 
     # The listing adds a row without a verdict per file, so that files without lines appear too.
     data_files = landing.listing().where(F.col("feed").isin(*FEEDS))
@@ -72,17 +75,22 @@ def load_title_files(
 
 
 def load_tables(
-    spark: SparkSession, data_dir: str, names: Sequence[str], output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    names: Sequence[str] = AUXILIARY_TABLES,
 ) -> DataFrame:
-    """Convert dumps, given by table name, to saved typed tables and profile their columns.
+    """Convert text dumps, given by table name, to saved typed tables and profile their columns.
 
     Gzip files cannot be split, so converting them once spares every later job the slow read.
     """
+    for name in names:
+        columns_of(name)
     workspace = Workspace(spark, output_dir)
-    dumps = {name: read_table(spark, data_dir, name, workspace) for name in names}
+    tables = side_by_side(spark, lambda name: convert_dump(workspace, data_dir, name, name), names)
     return union_all(
-        profile_columns(workspace.save(name, rows)).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in dumps.items()
+        profile_columns(rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in zip(names, tables, strict=True)
     )
 
 
@@ -172,7 +180,7 @@ def ratings_from_files(
             .where(F.substring_index("file_path", "/", -1) == BUNDLE_FILES[feed])
             .withColumn("folder", folder_of("file_path"))
         )
-        verified = lookup_join(lines, sound, "folder", "semi", lookup_count=bundles.count)
+        verified = lookup_join(lines, sound, "folder", "semi", lookup_bytes=bundles.n_bytes)
         return _by_folder(parse_lines(verified, FEEDS[feed]).set_rejected_aside(workspace, feed))
 
     linked = lookup_join(read_sound("ratings"), read_sound("links"), ["folder", "movie_id"])

@@ -23,8 +23,9 @@ log = logging.getLogger(__name__)
 
 def newest_dates(landing: Landing, feed: str, count: int = 1) -> list[date]:
     """The latest dump dates of a feed, newest first, going by file names alone."""
-    dated = landing.listing().where(F.col("feed") == feed).select(dump_date("file_path").alias("day"))
-    dates = [row.day for row in dated.dropna().distinct().orderBy(F.desc("day")).take(count)]
+    of_feed = landing.listing().where(F.col("feed") == feed)
+    days = of_feed.select(dump_date("file_path").alias("day")).dropna().distinct()
+    dates = [row.day for row in days.orderBy(F.desc("day")).take(count)]
     log.info("%s: using the dump of %s", feed, " and ".join(map(str, dates)) or "no date")
     return dates
 
@@ -74,8 +75,9 @@ def snapshot_write(
     )
     snapshots = SnapshotTable(spark, workspace.path("catalog_snapshots"), catalogs.schema)
     if backfill:
-        snapshots.save(catalogs)
-    snapshots.save(catalogs.where(F.col("snapshot_date").isin(*newest_dates(landing, "votes"))))
+        snapshots.save_all(catalogs)
+    for newest in newest_dates(landing, "votes"):
+        snapshots.save_date(catalogs, newest)
     return snapshots.read()
 
 
@@ -95,7 +97,8 @@ def snapshot_changes(
         votes.where(F.col("tconst").isNotNull())
         .groupBy("tconst")
         .agg(
-            F.max(F.when(~is_new, figures)).alias("old"), F.max(F.when(is_new, figures)).alias("new")
+            F.max(F.when(~is_new, figures)).alias("old"),
+            F.max(F.when(is_new, figures)).alias("new"),
         )
     )
     old, new = F.col("old"), F.col("new")

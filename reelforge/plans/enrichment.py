@@ -14,11 +14,10 @@ from reelforge.operators.joins import lookup_join
 from reelforge.operators.lineage import Materialized, checkpoint, stage
 from reelforge.plans.catalog import read_catalog
 from reelforge.plans.defaults import RUN_DATE
-from reelforge.plans.fetching import read_replies
-from reelforge.plans.replies import newest_records
-from reelforge.plans.store import REFETCH_AFTER_DAYS, STORE_COLUMNS, Eviction, open_store
+from reelforge.plans.replies import newest_records, read_replies
+from reelforge.plans.store import REFETCH_AFTER_DAYS, STORE_COLUMNS, Eviction, MetadataStore
 from reelforge.plans.worklist import BATCH_SIZE, LOOKUPS_PER_RUN, Candidates
-from reelforge.sources.saved import SavedTable, Workspace
+from reelforge.sources.saved import Workspace
 from reelforge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -51,10 +50,7 @@ class RunReport:
 
 
 def enrich(
-    store: SavedTable,
-    candidates: Candidates,
-    replies: Replies,
-    settings: RunSettings = RunSettings(),
+    store: MetadataStore, candidates: Candidates, replies: Replies, settings: RunSettings
 ) -> RunReport:
     """Look up the first candidates that the store lacks, and save after every batch.
 
@@ -64,58 +60,68 @@ def enrich(
     """
     if not isinstance(candidates, Candidates):
         raise TypeError("An enrichment run needs candidates.")
-    saved, keeps = store.read(), settings.eviction.keeps()
-    kept = saved.where(keeps)
-    n_saved, n_kept = saved.agg(F.count("*"), F.count_if(keeps)).first()
+    stock = store.take_stock(settings.eviction)
+    pending = candidates.worklist(stock.keys, settings.limit, settings.batch_size)
     worklist = checkpoint(
-        candidates.worklist(kept, settings.limit, settings.batch_size).select("tconst", "batch_no"),
+        pending.select("tconst", "batch_no", (stock.last_seq + F.col("rank_no")).alias("seq")),
         n_batches="zeroifnull(max(batch_no))",
     )
     n_batches = worklist.figures["n_batches"]
-    log.info("%d keys stored, %d to fetch in %d batches", n_kept, worklist.count, n_batches)
+    log.info("%d keys stored, %d to fetch in %d batches", stock.n_kept, worklist.count, n_batches)
 
     records_of = _batch_reader(worklist, replies)
     n_added = 0
     for batch_no in range(1, n_batches + 1):
         stamped = records_of(batch_no).withColumn("date_fetched", F.lit(settings.run_date))
-        batch = stamped.select(*STORE_COLUMNS)
-        if batch_no == 1 and n_kept < n_saved:
-            n_added += store.replace(kept.unionByName(batch)) - n_kept
+        batch = stamped.select(*stock.rows.columns)
+        if batch_no == 1 and stock.needs_rewrite:
+            n_added += store.table.replace(stock.rows.unionByName(batch)) - stock.n_kept
         else:
-            n_added += store.append(batch)
+            n_added += store.table.append(batch)
         log.info("saved batch %d of %d; %d keys added so far", batch_no, n_batches, n_added)
 
-    rows = store.read() if n_batches else kept
-    failed_keys = worklist.rows.join(rows, "tconst", "anti")
-    return RunReport(rows, failed_keys, n_kept, worklist.count, n_batches, n_added)
+    rows = store.read() if n_batches else stock.rows
+    failed_keys = worklist.rows.join(rows.where(F.col("seq") > stock.last_seq), "seq", "anti")
+    return RunReport(
+        rows=rows.select(*STORE_COLUMNS),
+        failed_keys=failed_keys.drop("seq"),
+        n_kept=stock.n_kept,
+        n_to_fetch=worklist.count,
+        n_batches=n_batches,
+        n_added=n_added,
+    )
 
 
 def _batch_reader(worklist: Materialized, replies: Replies) -> Callable[[int], DataFrame]:
     """A function from a batch number to the records of that batch's keys."""
-    if not isinstance(replies, DataFrame):
-        return lambda no: newest_records(replies(worklist.rows.where(F.col("batch_no") == no)))
 
-    wanted = lookup_join(replies, worklist.rows, "tconst", "semi", lookup_count=worklist.count)
-    records = newest_records(wanted)
-    if worklist.figures["n_batches"] <= 1:
-        return lambda _: records
-    # Several batches share one scan of the landed replies.
-    numbered = lookup_join(records, worklist.rows, "tconst", "inner", lookup_count=worklist.count)
-    staged = stage(numbered.sortWithinPartitions("batch_no")).rows
-    return lambda no: staged.where(F.col("batch_no") == no)
+    def records(landed: DataFrame, keys: DataFrame) -> DataFrame:
+        wanted = lookup_join(landed, keys, "tconst", "inner", lookup_bytes=worklist.n_bytes)
+        return newest_records(wanted, "batch_no", "seq")
+
+    def ask(batch_no: int) -> DataFrame:
+        keys = worklist.rows.where(F.col("batch_no") == batch_no)
+        return records(replies(keys.select("tconst")), keys)
+
+    if not isinstance(replies, DataFrame):
+        return ask
+    of_all = records(replies, worklist.rows)
+    if worklist.figures["n_batches"] > 1:
+        # The batches share one scan of the landed replies.
+        of_all = stage(of_all.sortWithinPartitions("batch_no")).rows
+    return lambda batch_no: of_all.where(F.col("batch_no") == batch_no)
 
 
 def run_and_report(
     workspace: Workspace,
-    store: SavedTable,
+    store: MetadataStore,
     candidates: Candidates,
     replies: Replies,
     settings: RunSettings,
 ) -> RunReport:
     """Run :func:`enrich` and save the keys whose lookup failed as ``reports/failed_keys``."""
     report = enrich(store, candidates, replies, settings)
-    failures = workspace.table("reports/failed_keys")
-    log.info("%d lookups failed: %s", failures.replace(report.failed_keys), failures.path)
+    workspace.save("reports/failed_keys", report.failed_keys)
     return report
 
 
@@ -125,11 +131,11 @@ def _enrich_from_landed(
     output_dir: str | None,
     candidates: Candidates,
     settings: RunSettings,
-    import_earlier: bool = True,
+    start_empty: bool = False,
 ) -> DataFrame:
     workspace = Workspace(spark, output_dir)
-    store = open_store(workspace, data_dir if import_earlier else None)
-    replies = read_replies(workspace, data_dir)
+    store = MetadataStore(workspace, None if start_empty else data_dir)
+    replies = read_replies(spark, data_dir, output_dir)
     return run_and_report(workspace, store, candidates, replies, settings).rows
 
 
@@ -168,12 +174,10 @@ def enrich_first_run(
     run_date: date = RUN_DATE,
     batch_size: int = BULK_BATCH_SIZE,
 ) -> DataFrame:
-    """Fill a new store for the whole catalog, without importing an earlier one."""
+    """Fill a new store for the whole catalog, ignoring any store that came with the data."""
     candidates = Candidates.from_catalog(read_catalog(spark, data_dir))
     settings = RunSettings(run_date, None, batch_size)
-    return _enrich_from_landed(
-        spark, data_dir, output_dir, candidates, settings, import_earlier=False
-    )
+    return _enrich_from_landed(spark, data_dir, output_dir, candidates, settings, start_empty=True)
 
 
 def enrich_refetch(

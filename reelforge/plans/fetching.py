@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 from reelforge.functions.replies import is_usable
 from reelforge.operators.lineage import checkpoint
 from reelforge.plans.catalog import read_catalog
-from reelforge.plans.replies import NO_FIELDS, classify
-from reelforge.plans.store import read_stored
+from reelforge.plans.replies import NO_FIELDS, classify, live_replies
+from reelforge.plans.store import Eviction, MetadataStore
 from reelforge.plans.worklist import BATCH_SIZE, LOOKUPS_PER_RUN, Candidates
-from reelforge.sources.saved import SavedTable, Workspace
-from reelforge.sources.schemas import TABLES, ddl
+from reelforge.sources.saved import Workspace
+from reelforge.sources.schemas import TABLES
 from reelforge.sources.service import URL_VARIABLE, HttpLookup, Lookup, call_service, request_paths
-from reelforge.sources.tables import find_table, read_table
 
 log = logging.getLogger(__name__)
 
 # Requests in flight at once; the service throttles clients that send many more.
 LIVE_CONCURRENCY = 4
 
+# Live replies are numbered from here, clear of the ids that delivered replies bring along.
+_LIVE_IDS_FROM = 2**62
+
 
 def resolve_pending(
     spark: SparkSession,
@@ -38,51 +40,41 @@ def resolve_pending(
     A call that raises leaves its row with a null status and body. Saved replies are reused without
     any call unless ``force`` is set.
     """
+    workspace = Workspace(spark, output_dir)
 
     def call_all() -> DataFrame:
-        candidates = Candidates.from_catalog(read_catalog(spark, data_dir))
-        return call_service(candidates.pending(read_stored(spark, data_dir)), lookup, concurrency)
+        stored = MetadataStore(workspace, data_dir).kept(Eviction())
+        pending = Candidates.from_catalog(read_catalog(spark, data_dir)).pending(stored)
+        return call_service(pending, lookup, concurrency)
 
-    return Workspace(spark, output_dir).load_or_build("resolved_keys", call_all, force).rows
+    return workspace.load_or_build("resolved_keys", call_all, force).rows
 
 
 class LiveReplies:
-    """Gets the replies for a batch of keys from the service, landing each before it is used.
-
-    The landed table has the columns of ``lookup_responses``.
-    """
+    """Gets the replies for a batch of keys from the service, landing each before it is used."""
 
     def __init__(self, workspace: Workspace, lookup: Lookup, concurrency: int = LIVE_CONCURRENCY):
-        self._landed = landed_replies(workspace)
+        self._landed = live_replies(workspace.spark, workspace.folder)
         self._lookup = lookup
         self._concurrency = concurrency
+        self._last_id = _greatest_id(self._landed.read(), _LIVE_IDS_FROM)
 
     def __call__(self, keys: DataFrame) -> DataFrame:
-        last_id = self._landed.read().agg(F.zeroifnull(F.max("reply_id"))).first()[0]
         now = datetime.now(UTC).replace(tzinfo=None).isoformat()
         replies = call_service(keys, self._lookup, self._concurrency).withColumns(
             {
-                "reply_id": F.monotonically_increasing_id() + last_id + 1,
+                "reply_id": F.monotonically_increasing_id() + self._last_id + 1,
                 "fetched_at": F.lit(now).cast("timestamp_ntz"),
             }
         )
         self._landed.append(replies.select(*TABLES["lookup_responses"]))
-        return self._landed.read().where(F.col("reply_id") > last_id)
-
-
-def landed_replies(workspace: Workspace) -> SavedTable:
-    """The replies that live lookups have landed in a workspace."""
-    return workspace.table("lookup_responses", ddl(TABLES["lookup_responses"]))
+        landed = self._landed.read_last_write()
+        self._last_id = _greatest_id(landed, self._last_id)
+        return landed
 
 
-def read_replies(workspace: Workspace, data_dir: str) -> DataFrame:
-    """All landed replies: those in the data folder and those of live lookups in the workspace."""
-    own, spark = landed_replies(workspace), workspace.spark
-    if not own.exists():
-        return read_table(spark, data_dir, "lookup_responses")
-    if find_table(spark, data_dir, "lookup_responses"):
-        return own.read().unionByName(read_table(spark, data_dir, "lookup_responses"))
-    return own.read()
+def _greatest_id(replies: DataFrame, default: int) -> int:
+    return replies.agg(F.max("reply_id")).first()[0] or default
 
 
 def live_lookup_fetch(
@@ -96,18 +88,19 @@ def live_lookup_fetch(
 ) -> DataFrame:
     """Ask the service about the most-voted pending titles and land its replies for enrichment.
 
-    Titles whose usable reply has landed already are not asked again. The service and credential
-    come from ``REELFORGE_LOOKUP_URL`` and ``REELFORGE_LOOKUP_KEY``. Without them this is a dry run
-    that lands nothing. Returns each request with its ``outcome``: movie, tv, miss, error or, in a
-    dry run, not_sent.
+    Titles that an earlier fetch got a usable reply for are not asked again. The service and the
+    credential come from ``REELFORGE_LOOKUP_URL`` and ``REELFORGE_LOOKUP_KEY``. Without them this is
+    a dry run that lands nothing. Returns each request with its ``outcome``: movie, tv, miss, error
+    or, in a dry run, not_sent.
     """
     workspace = Workspace(spark, output_dir)
-    landed = landed_replies(workspace)
+    landed = live_replies(spark, workspace.folder)
     earlier = landed.read()
-    answered = earlier.where(is_usable()).select("tconst")
-    known = read_stored(spark, data_dir).select("tconst").unionByName(answered)
+    answered = earlier.where(is_usable()).select("tconst").distinct()
+    stored = MetadataStore(workspace, data_dir).kept(Eviction()).select("tconst")
+    candidates = Candidates.from_catalog(read_catalog(spark, data_dir))
     worklist = checkpoint(
-        Candidates.from_catalog(read_catalog(spark, data_dir)).worklist(known, limit, batch_size),
+        candidates.worklist(stored.union(answered), limit, batch_size),
         n_batches="zeroifnull(max(batch_no))",
     )
 

@@ -89,7 +89,7 @@ def filter_group_size(spark: SparkSession, data_dir: str, min_n: int = MIN_RATIN
     ratings, links = read_ratings_and_links(spark, data_dir)
     movies = keep_large_groups(_rated_movies(ratings, links), "catalog_id", min_n, "n_ratings")
     kept = checkpoint(movies.drop("n_ratings"))
-    linked = lookup_join(ratings, kept.rows, "movie_id", "inner", lookup_count=kept.count)
+    linked = lookup_join(ratings, kept.rows, "movie_id", "inner", lookup_bytes=kept.n_bytes)
     return linked.select("user_id", "catalog_id", "rating")
 
 
@@ -104,9 +104,9 @@ def rating_matrix_encode(
         (_rated_movies(ratings, links), "catalog_id", "item_code"),
         (ratings, "user_id", "user_code"),
     ):
-        codes = workspace.table(f"{code}s")
-        n_codes = codes.replace(dense_codes(rows, column, code))
-        encoded = lookup_join(encoded, codes.read(), column, lookup_count=n_codes)
+        codes = dense_codes(rows, column, code)
+        saved = workspace.save(f"{code}s", codes.rows)
+        encoded = lookup_join(encoded, saved, column, lookup_bytes=codes.n_bytes)
     matrix = encoded.select("user_code", "item_code", "catalog_id", whole_stars())
     return workspace.save("rating_matrix", matrix)
 

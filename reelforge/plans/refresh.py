@@ -10,12 +10,13 @@ from reelforge.plans.catalog import load_catalog, read_titles_and_votes
 from reelforge.plans.defaults import RUN_DATE
 from reelforge.plans.dense import load_dense_ratings
 from reelforge.plans.enrichment import Replies, RunSettings, run_and_report
-from reelforge.plans.fetching import LiveReplies, read_replies
-from reelforge.plans.store import open_store
+from reelforge.plans.fetching import LiveReplies
+from reelforge.plans.replies import read_replies
+from reelforge.plans.store import MetadataStore
 from reelforge.plans.worklist import LOOKUPS_PER_RUN, Candidates
 from reelforge.sources.saved import Workspace
 from reelforge.sources.service import CREDENTIAL_VARIABLE, URL_VARIABLE, HttpLookup
-from reelforge.sources.tables import find_table, read_table, small_table
+from reelforge.sources.tables import has_table, read_table, small_table
 
 
 def refresh_all(
@@ -35,17 +36,17 @@ def refresh_all(
     of reading landed replies. Each step saves before the next begins, so a rerun loses nothing.
     """
     workspace = Workspace(spark, output_dir)
-    replies = _live_replies(workspace) if live else read_replies(workspace, data_dir)
+    replies = _live_replies(workspace) if live else read_replies(spark, data_dir, output_dir)
     catalog = load_catalog(
         workspace, lambda: read_titles_and_votes(spark, data_dir, workspace), force=True
     )
     dense = load_dense_ratings(workspace, data_dir)
 
-    if use_recs and find_table(spark, data_dir, "recs"):
+    if use_recs and has_table(spark, data_dir, "recs"):
         candidates = Candidates.from_recs(read_table(spark, data_dir, "recs"), reverse)
     else:
         candidates = Candidates.from_catalog(catalog.rows, reverse)
-    store = open_store(workspace, data_dir)
+    store = MetadataStore(workspace, data_dir)
     report = run_and_report(workspace, store, candidates, replies, RunSettings(run_date, limit))
 
     sizes = {

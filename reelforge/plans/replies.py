@@ -17,15 +17,33 @@ from reelforge.functions.replies import (
     parse_results,
     result_count,
 )
+from reelforge.functions.text import title_key
+from reelforge.operators.counting import union_all
 from reelforge.operators.joins import lookup_join
 from reelforge.operators.lineage import checkpoint
 from reelforge.plans.catalog import catalog_media_kind, read_catalog
-from reelforge.sources.tables import read_table
+from reelforge.sources.saved import SavedTable
+from reelforge.sources.schemas import TABLES, ddl
+from reelforge.sources.tables import has_table, read_table
 
 # Parsing results into this type counts them and skips their fields.
 NO_FIELDS = "struct<>"
 
 
+def live_replies(spark: SparkSession, folder: str) -> SavedTable:
+    """The replies that live lookups have landed in a folder."""
+    return SavedTable(spark, f"{folder}/live_replies", ddl(TABLES["lookup_responses"]))
+
+
+def read_replies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All landed replies: the delivered ``lookup_responses`` and those of live lookups."""
+    live = live_replies(spark, output_dir or data_dir)
+    sources = [live.read()] if live.exists() else []
+    if not sources or has_table(spark, data_dir, "lookup_responses"):
+        sources.append(read_table(spark, data_dir, "lookup_responses"))
+    return union_all(sources)
+
+
 def classify(replies: DataFrame, element_type: str = RESULT_TYPE) -> DataFrame:
     """Add the parsed ``results`` and the ``outcome``: movie, tv, miss, or error if unusable."""
     parsed = replies.withColumn(
@@ -36,27 +54,30 @@ def classify(replies: DataFrame, element_type: str = RESULT_TYPE) -> DataFrame:
     return parsed.withColumn("outcome", outcome)
 
 
-def newest_usable(replies: DataFrame) -> DataFrame:
-    """Each ``tconst``'s newest usable reply: its ``fetched_at``, ``reply_id`` and ``body``."""
+def _of_newest(classified: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
+    """Per key, the ``fetched_at``, ``reply_id`` and further values of its newest usable reply."""
+    named = (value.alias(name) for name, value in values.items())
     # As a filter, the JSON check would be pushed below any join that narrows the replies.
-    usable = F.when(is_usable(), F.struct("fetched_at", "reply_id", "body"))
-    newest = replies.groupBy("tconst").agg(F.max(usable).alias("newest"))
-    return newest.where(F.col("newest").isNotNull()).select("tconst", "newest.*")
+    usable = F.when(F.col("results").isNotNull(), F.struct("fetched_at", "reply_id", *named))
+    newest = classified.select(*keys, usable.alias("reply")).groupBy(*keys)
+    return newest.agg(F.max("reply").alias("reply")).dropna(subset="reply").select(*keys, "reply.*")
 
 
-def newest_records(replies: DataFrame) -> DataFrame:
-    """Each ``tconst``'s metadata by its newest usable reply. A miss has nulls; a failure, no row."""
-    parsed = newest_usable(replies).withColumn("results", parse_results("body"))
+def newest_records(replies: DataFrame, *carried: str) -> DataFrame:
+    """Each ``tconst``'s metadata by its newest usable reply. A miss has nulls; a failure, no row.
+
+    ``carried`` are further columns to keep, which are the same in all replies of a key.
+    """
     results = F.col("results")
-    columns = {"media_kind": media_kind(results), **first_result(results)}
-    return parsed.withColumns(columns).drop("body", "results")
+    record = {"media_kind": media_kind(results), **first_result(results)}
+    return _of_newest(classify(replies), ["tconst", *carried], **record)
 
 
 def normalize_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each reply into one classified record with the same columns for movies and TV."""
     record = first_result(F.col("results"))
     return (
-        classify(read_table(spark, data_dir, "lookup_responses"))
+        classify(read_replies(spark, data_dir))
         .withColumns(record)
         .select("reply_id", "tconst", "outcome", *record)
         .distinct()
@@ -82,7 +103,7 @@ def lookup_results_flat(spark: SparkSession, data_dir: str) -> DataFrame:
         of_movie = F.when(F.col("result_kind") == "movie", F.col(f"result.{movie_field}"))
         return of_movie.otherwise(F.col(f"result.{other_field}")).alias(movie_field)
 
-    results = _results(read_table(spark, data_dir, "lookup_responses"), RESULT_KINDS, RESULT_TYPE)
+    results = _results(read_replies(spark, data_dir), RESULT_KINDS, RESULT_TYPE)
     return results.select(
         "reply_id",
         "result_kind",
@@ -101,7 +122,7 @@ def lookup_results_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which fields the movie and TV results really carry, to notice when they drift."""
-    replies = read_table(spark, data_dir, "lookup_responses")
+    replies = read_replies(spark, data_dir)
     nulls = F.map_filter("result", lambda _, value: value.isNull())
     # Redeliveries are dropped only now, when a result has shrunk to the names of its fields.
     shapes = checkpoint(
@@ -115,31 +136,50 @@ def lookup_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .distinct()
         .groupBy("result_kind", "present", "nulls")
-        .count()
-    ).rows
-    when_null = F.when(F.array_contains("nulls", F.col("field_name")), F.col("count"))
-    fields = (
-        shapes.withColumn("field_name", F.explode("present"))
-        .groupBy("result_kind", "field_name")
-        .agg(F.sum("count").alias("n_present"), F.sum(when_null.otherwise(0)).alias("n_null"))
+        .agg(F.count("*").alias("n")),
+        n_movie="zeroifnull(sum(if(result_kind = 'movie', n, 0)))",
+        n_tv="zeroifnull(sum(if(result_kind = 'tv', n, 0)))",
     )
-    totals = shapes.groupBy("result_kind").agg(F.sum("count").alias("n_results"))
-    return lookup_join(fields, totals, "result_kind", lookup_count=len(TITLE_KINDS)).select(
-        "result_kind", "field_name", "n_results", "n_present", "n_null"
+    of_movies = F.when(F.col("result_kind") == "movie", shapes.figures["n_movie"])
+    when_null = F.when(F.array_contains("nulls", F.col("field_name")), F.col("n"))
+    return (
+        shapes.rows.withColumn("field_name", F.explode("present"))
+        .withColumn("n_results", of_movies.otherwise(shapes.figures["n_tv"]).cast("bigint"))
+        .groupBy("result_kind", "field_name", "n_results")
+        .agg(F.sum("n").alias("n_present"), F.sum(when_null.otherwise(0)).alias("n_null"))
     )
 
 
 def lookup_kind_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find catalog titles that the lookup would store under the wrong kind."""
-    replies = newest_usable(read_table(spark, data_dir, "lookup_responses"))
     results = F.col("results")
-    answered = replies.withColumn("results", parse_results("body", element_type=NO_FIELDS)).select(
-        "tconst",
-        media_kind(results).alias("reply_kind"),
-        result_count(results, "movie").alias("n_movie_results"),
-        result_count(results, "tv").alias("n_tv_results"),
-    )
+    answered = _of_newest(
+        classify(read_replies(spark, data_dir), NO_FIELDS),
+        ["tconst"],
+        reply_kind=media_kind(results),
+        n_movie_results=result_count(results, "movie"),
+        n_tv_results=result_count(results, "tv"),
+    ).drop("fetched_at", "reply_id")
     catalog = read_catalog(spark, data_dir).select(
         "tconst", catalog_media_kind().alias("catalog_kind")
     )
     return catalog.join(answered, "tconst").where(F.col("reply_kind") != F.col("catalog_kind"))
+
+
+def link_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find movie links whose ``lookup_id`` is not the one that the service gives for their title.
+
+    One of the link's two ids is then wrong, and the movie's ratings may go to the wrong title.
+    """
+    results = F.col("results")
+    answered = _of_newest(
+        classify(read_replies(spark, data_dir), "struct<id: bigint>"),
+        ["tconst"],
+        service_ids=F.array_compact(results["movie_results"]["id"]),
+    ).where(F.size("service_ids") > 0)
+    links = read_table(spark, data_dir, "movie_links").withColumn("tconst", title_key("catalog_id"))
+    return (
+        lookup_join(links.dropna(), answered, "tconst", "inner")
+        .where(~F.array_contains("service_ids", F.col("lookup_id")))
+        .select("movie_id", "tconst", "lookup_id", F.get("service_ids", 0).alias("service_id"))
+    )

@@ -73,3 +73,13 @@ SELECT tconst, if(title_type = 'movie', 'movie', 'tv') AS catalog_kind, media_ki
 FROM ({CATALOG_ALL_SQL}) JOIN ({NEWEST_RECORDS_SQL}) USING (tconst)
 WHERE reply_kind <> catalog_kind
 """
+
+LINK_ID_CONFLICTS_SQL = f"""
+SELECT movie_id, tconst, lookup_id, service_ids[1] AS service_id
+FROM movie_links
+JOIN (SELECT tconst, [id FOR id IN json_extract(reply, '$.movie_results[*].id')::BIGINT[]
+                      IF id IS NOT NULL] AS service_ids
+      FROM ({NEWEST_RECORDS_SQL}))
+    ON tconst = 'tt' || catalog_id
+WHERE len(service_ids) > 0 AND NOT list_contains(service_ids, lookup_id)
+"""

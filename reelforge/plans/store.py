@@ -1,7 +1,7 @@
-"""The metadata store: one row per looked-up title, and the jobs that keep it in order.
+"""The metadata store: what is known about each looked-up title, and the jobs that keep it in order.
 
-The input table ``enrich_store`` is the store as earlier runs left it. It may repeat keys; a key's
-row with the lowest ``seq`` is the one that counts.
+The table ``enrich_store`` lists its rows in the order of ``seq``. Stores from elsewhere may repeat
+keys; a key's row with the lowest ``seq`` is the one that counts.
 """
 
 from __future__ import annotations
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from reelforge.operators.counting import value_counts
 from reelforge.operators.dedup import keep_lowest
 from reelforge.operators.joins import lookup_join
+from reelforge.operators.lineage import checkpoint
 from reelforge.operators.ranking import with_rank
 from reelforge.plans.catalog import catalog_media_kind, read_catalog
 from reelforge.plans.defaults import RUN_DATE
-from reelforge.sources.saved import SavedTable, Workspace
+from reelforge.sources.saved import Workspace, read_folders
 from reelforge.sources.schemas import TABLES, ddl
-from reelforge.sources.tables import find_table, read_table
+from reelforge.sources.tables import has_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,9 @@ STORE_SCHEMA = ddl({name: TABLES["enrich_store"][name] for name in STORE_COLUMNS
 NEVER_STALE_DAYS = 365_999
 REFETCH_AFTER_DAYS = 22
 
+# Once a store consists of this many appended batches, the next run saves it in one piece again.
+MAX_STORE_FOLDERS = 64
+
 
 @dataclass(frozen=True)
 class Eviction:
@@ -69,12 +73,12 @@ def has_metadata() -> Column:
 
 
 def first_rows(store: DataFrame) -> DataFrame:
-    """Each key's first row, in the store's current columns."""
-    return keep_lowest(store.select("seq", *STORE_COLUMNS), ["tconst"], ["seq"]).drop("seq")
+    """Each key's first row: ``seq`` and the store's current columns."""
+    return keep_lowest(store.select("seq", *STORE_COLUMNS), ["tconst"], ["seq"])
 
 
 def read_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_rows(read_table(spark, data_dir, "enrich_store"))
+    return first_rows(read_table(spark, data_dir, "enrich_store")).drop("seq")
 
 
 def read_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +86,54 @@ def read_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_first_rows(spark, data_dir).where(Eviction().keeps())
 
 
-def open_store(workspace: Workspace, import_from: str | None = None) -> SavedTable:
-    """The saved store. If there is none yet, it takes over the ``enrich_store`` of a data folder."""
-    store, spark = workspace.table("store", STORE_SCHEMA), workspace.spark
-    if import_from and not store.exists() and find_table(spark, import_from, "enrich_store"):
-        log.info("store: imported %d keys", store.replace(read_first_rows(spark, import_from)))
-    return store
+@dataclass(frozen=True)
+class Stock:
+    """What a store holds after an eviction. ``keys`` is cheaper to read than ``rows``."""
+
+    rows: DataFrame
+    keys: DataFrame
+    n_kept: int
+    last_seq: int
+    needs_rewrite: bool
+
+
+class MetadataStore:
+    """The store of a workspace. Until its first save it is that of ``data_dir``, or else empty."""
+
+    def __init__(self, workspace: Workspace, data_dir: str | None = None):
+        self.table = workspace.table("enrich_store")
+        self._data_dir = data_dir
+
+    def read(self) -> DataFrame:
+        spark = self.table.spark
+        if self.table.exists():
+            return self.table.read()
+        if self._data_dir is not None and has_table(spark, self._data_dir, "enrich_store"):
+            return read_table(spark, self._data_dir, "enrich_store")
+        return read_folders(spark, [], f"seq bigint, {STORE_SCHEMA}")
+
+    def kept(self, eviction: Eviction) -> DataFrame:
+        """The first rows that survive an eviction."""
+        return first_rows(self.read()).where(eviction.keeps())
+
+    def take_stock(self, eviction: Eviction) -> Stock:
+        """Apply an eviction without saving it. Only keys and dates are read, not the metadata."""
+        per_key = self.read().groupBy("tconst")
+        keys = checkpoint(
+            per_key.agg(
+                F.min_by(eviction.keeps(), "seq").alias("is_kept"),
+                F.count("*").alias("n_rows"),
+                F.max("seq").alias("seq"),
+            ),
+            n_kept="count_if(is_kept)",
+            n_rows="zeroifnull(sum(n_rows))",
+            last_seq="zeroifnull(max(seq))",
+        )
+        n_kept, n_rows, last_seq = (keys.figures[name] for name in ("n_kept", "n_rows", "last_seq"))
+        can_append = n_kept == n_rows and 0 < len(self.table.folders()) < MAX_STORE_FOLDERS
+        return Stock(
+            self.kept(eviction), keys.rows.where("is_kept"), n_kept, last_seq, not can_append
+        )
 
 
 def eviction_verdicts(store: DataFrame, eviction: Eviction) -> DataFrame:
@@ -163,19 +209,16 @@ def migrate(store: DataFrame) -> DataFrame:
     return dated.fillna("movie", ["media_kind"]).drop("release_date")
 
 
-def _working_copy(workspace: Workspace, data_dir: str) -> SavedTable:
-    """A saved copy of ``enrich_store`` that successive corrections build on."""
-    copy = workspace.table("enrich_store")
-    if not copy.exists():
-        copy.replace(read_table(workspace.spark, data_dir, "enrich_store"))
-    return copy
-
-
-def _report_counts(workspace: Workspace, rows: DataFrame, column: str) -> None:
-    counts = rows.groupBy(column).agg(F.count("*").alias("n_rows"))
-    report = workspace.table(f"reports/rows_per_{column}")
-    report.replace(counts.orderBy(F.desc("n_rows"), F.asc_nulls_last(column)))
-    log.info("rows per %s, largest first: %s", column, report.path)
+def _save_corrected(
+    workspace: Workspace, store: MetadataStore, corrected: DataFrame, column: str
+) -> DataFrame:
+    """Replace the store's rows, and report how many have each value of the corrected column."""
+    store.table.replace(corrected)
+    saved = store.read()
+    counts = saved.groupBy(column).agg(F.count("*").alias("n_rows"))
+    largest_first = counts.orderBy(F.desc("n_rows"), F.asc_nulls_last(column))
+    workspace.save(f"reports/rows_per_{column}", largest_first)
+    return saved
 
 
 def store_repair_type(
@@ -186,11 +229,9 @@ def store_repair_type(
     The lookup prefers a movie result, so it files some mini-series as movies.
     """
     workspace = Workspace(spark, output_dir)
-    copy = _working_copy(workspace, data_dir)
-    copy.replace(repair_kinds(copy.read(), read_catalog(spark, data_dir)))
-    repaired = copy.read()
-    _report_counts(workspace, repaired, "media_kind")
-    return repaired
+    store = MetadataStore(workspace, data_dir)
+    repaired = repair_kinds(store.read(), read_catalog(spark, data_dir))
+    return _save_corrected(workspace, store, repaired, "media_kind")
 
 
 def store_migrate_legacy(
@@ -198,8 +239,5 @@ def store_migrate_legacy(
 ) -> DataFrame:
     """Save the store with old rows in the current columns, and report the rows per release date."""
     workspace = Workspace(spark, output_dir)
-    copy = _working_copy(workspace, data_dir)
-    copy.replace(migrate(copy.read()))
-    migrated = copy.read()
-    _report_counts(workspace, migrated, "date_release")
-    return migrated
+    store = MetadataStore(workspace, data_dir)
+    return _save_corrected(workspace, store, migrate(store.read()), "date_release")

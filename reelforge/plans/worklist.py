@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.functions.replies import is_usable
 from reelforge.operators.counting import union_all
 from reelforge.operators.ranking import (
     Order,
@@ -16,6 +17,7 @@ from reelforge.operators.ranking import (
     with_batch_no,
 )
 from reelforge.plans.catalog import read_catalog
+from reelforge.plans.replies import read_replies
 from reelforge.plans.store import read_stored
 from reelforge.sources.tables import read_table
 
@@ -128,3 +130,26 @@ def fetch_progress(
         "n_batches",
         "max_priority",
     )
+
+
+def stuck_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pending catalog titles whose lookups have all failed, with the last failure.
+
+    A failed title stays pending, so a much-voted one takes up a place on every run's worklist.
+    """
+    last_try = F.max(F.struct("fetched_at", "reply_id", "http_status"))
+    tries = (
+        read_replies(spark, data_dir)
+        .select("tconst", "fetched_at", "reply_id", "http_status", is_usable().alias("is_usable"))
+        .distinct()
+        .groupBy("tconst")
+        .agg(
+            F.bool_or("is_usable").alias("answered"),
+            F.count("*").alias("n_tries"),
+            F.to_date(last_try["fetched_at"]).alias("last_tried"),
+            last_try["http_status"].alias("last_status"),
+        )
+    )
+    candidates = Candidates.from_catalog(read_catalog(spark, data_dir))
+    failures = tries.where(~F.col("answered")).drop("answered")
+    return candidates.pending(read_stored(spark, data_dir)).join(failures, "tconst")

@@ -1,6 +1,7 @@
 """The worklists in DuckDB SQL."""
 
 from reelforge.plans.catalog_sql import CATALOG_ALL_SQL
+from reelforge.plans.replies_sql import CLASSIFIED_REPLIES_SQL
 from reelforge.plans.store_sql import STORED_ROWS_SQL
 
 MOST_VOTED = "num_votes DESC, tconst"
@@ -48,3 +49,10 @@ FETCH_PROGRESS_SQL = " UNION ALL ".join(
         ("recs", "FROM recs", RECS_WORKLIST_SQL, "rating"),
     )
 )
+
+STUCK_LOOKUPS_SQL = f"""
+SELECT tconst, num_votes, count(*) AS n_tries, max(fetched_at)::DATE AS last_tried,
+       last(http_status ORDER BY fetched_at, reply_id) AS last_status
+FROM ({pending_sql(CATALOG_ALL_SQL, MOST_VOTED)}) JOIN ({CLASSIFIED_REPLIES_SQL}) USING (tconst)
+GROUP BY tconst, num_votes HAVING bool_and(outcome = 'error')
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions import fields
-from reelforge.sources.saved import Workspace
+from reelforge.sources.saved import SavedTable, Workspace
 from reelforge.sources.schemas import TAB, Layout
 
 log = logging.getLogger(__name__)
@@ -34,44 +34,52 @@ def lines_of_files(spark: SparkSession, path: str, name_pattern: str = "*") -> D
 
 def lines_of_texts(texts: DataFrame) -> DataFrame:
     """Replace ``file_text`` by one row per ``line``, leaving out headers and empty lines."""
-    kept = [name for name in texts.columns if name != "file_text"]
-    lines = texts.select(*kept, F.posexplode(fields.split_lines("file_text")).alias("place", "line"))
-    return lines.where((F.col("place") > 0) & (F.col("line") != "")).drop("place")
-
-
-def _split(layout: Layout) -> Column:
-    split = fields.tsv_fields if layout.separator == TAB else fields.csv_fields
-    return split(F.col("line"))
+    numbered = F.posexplode(fields.split_lines("file_text")).alias("place", "line")
+    lines = texts.select("*", numbered).where((F.col("place") > 0) & (F.col("line") != ""))
+    return lines.drop("file_text", "place")
 
 
 def fits(layout: Layout) -> Column:
     """Whether ``line`` has the number of fields that the layout declares."""
-    return F.size(_split(layout)) == len(layout.columns)
+    count = fields.tsv_field_count if layout.separator == TAB else fields.csv_field_count
+    return count(F.col("line")) == len(layout.columns)
+
+
+def rejected_lines(workspace: Workspace, name: str) -> SavedTable:
+    """Where the unusable lines of an input are kept."""
+    return workspace.table(f"rejected/{name}", "file_path string, line string")
 
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """Typed rows with their ``file_path``, and the lines with a wrong number of fields."""
+    """The typed rows, and the lines with a wrong number of fields."""
 
     accepted: DataFrame
     rejected: DataFrame
 
     def set_rejected_aside(self, workspace: Workspace, name: str) -> DataFrame:
-        """Save the rejected lines as ``rejected/<name>`` and return the accepted rows."""
-        n_rejected = workspace.table(f"rejected/{name}").replace(self.rejected)
-        log.info("%s: set %d rejected lines aside", name, n_rejected)
+        """Save the rejected lines with their ``file_path``, and return the accepted rows."""
+        table = rejected_lines(workspace, name)
+        log.info("%s: set %d lines aside in %s", name, table.replace(self.rejected), table.path)
         return self.accepted
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> ParsedLines:
-    """Read ``line`` by position into the layout's columns. Unreadable numbers become null."""
-    text_of = fields.tsv_text if layout.separator == TAB else fields.csv_text
+    """Read ``line`` by position into the layout's columns, keeping ``file_path`` if it is there.
+
+    Unreadable numbers become null.
+    """
+    if layout.separator == TAB:
+        split, text_of = fields.tsv_fields, fields.tsv_text
+    else:
+        split, text_of = fields.csv_fields, fields.csv_text
     values = [
         fields.typed(text_of(F.get("fields", place)), data_type).alias(name)
         for place, (name, data_type) in enumerate(layout.columns.items())
     ]
-    split = lines.where(fits(layout)).select("file_path", _split(layout).alias("fields"))
+    origin = [name for name in lines.columns if name == "file_path"]
+    fitting = lines.where(fits(layout)).withColumn("fields", split(F.col("line")))
     return ParsedLines(
-        accepted=split.select("file_path", *values),
-        rejected=lines.where(~fits(layout)).select("file_path", "line"),
+        accepted=fitting.select(*origin, *values),
+        rejected=lines.where(~fits(layout)).select(*origin, "line"),
     )

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 from typing import Protocol
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.operators.tasks import ship_with_tasks
 from reelforge.sources import files
 from reelforge.sources.delimited import lines_of_files, lines_of_texts
 from reelforge.sources.schemas import TABLES, ddl
 
+ship_with_tasks(__name__)
+
 MANIFEST_FEED = "checksums"
 
+# Spark hashes a file only after loading all of it. Larger files than this are streamed instead.
+LOADABLE_BYTES = 256 * 2**20
+
 
 class Landing(Protocol):
     """What the jobs need to know about delivered files. ``file_path`` is relative throughout."""
@@ -52,9 +60,10 @@ class TableLanding:
 class FolderLanding:
     """Plain or gzip files under a folder. A file's feed is its name up to a ``_`` or ``.``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, loadable_bytes: int = LOADABLE_BYTES):
         self._spark = spark
         self._folder = folder
+        self._loadable_bytes = loadable_bytes
         self._root = files.absolute_path(spark, folder).rstrip("/") + "/"
 
     def listing(self) -> DataFrame:
@@ -70,10 +79,12 @@ class FolderLanding:
         )
 
     def digests(self) -> DataFrame:
-        filled = self._contents("*").select("file_path", F.md5("content").alias("actual_md5"))
+        contents, is_large = self._contents("*"), F.col("length") > self._loadable_bytes
+        loaded = contents.where(~is_large).select("file_path", F.md5("content").alias("actual_md5"))
+        streamed = contents.where(is_large).select("file_path", F.udf(_streamed_md5)("uri"))
         return (
             self.listing()
-            .join(filled, "file_path", "left")
+            .join(loaded.union(streamed), "file_path", "left")
             .select("file_path", F.coalesce("actual_md5", F.md5(F.lit(""))).alias("actual_md5"))
         )
 
@@ -84,7 +95,8 @@ class FolderLanding:
     def _contents(self, name_pattern: str) -> DataFrame:
         reader = self._spark.read.format("binaryFile")
         contents = reader.load(self._folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-        return contents.select(self._relative("_metadata.file_path"), "content")
+        located = contents.withColumn("uri", F.col("_metadata.file_path"))
+        return located.select(self._relative("uri"), "uri", "length", "content")
 
     def _relative(self, uri: str) -> Column:
         escaped = F.regexp_replace(uri, r"^[^/]*:(//[^/]*)?", "")
@@ -92,6 +104,12 @@ class FolderLanding:
         return F.substr(path, F.lit(len(self._root) + 1)).alias("file_path")
 
 
+def _streamed_md5(uri: str) -> str:
+    file_system, path = FileSystem.from_uri(uri)
+    with file_system.open_input_stream(path, compression=None) as stream:
+        return hashlib.file_digest(stream, "md5").hexdigest()
+
+
 def _feed_in_name(path: str) -> Column:
     return F.regexp_extract(F.substring_index(path, "/", -1), r"^[^_.]*", 0)
 

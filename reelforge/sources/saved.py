@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,10 +32,11 @@ def _writes(spark: SparkSession, path: str) -> list[str]:
     return [name for name in files.list_names(spark, path) if _WRITE_NAME.fullmatch(name)]
 
 
-def finished_writes(spark: SparkSession, path: str) -> list[str]:
-    """The numbered folders under ``path`` whose write came to its end, oldest first."""
-    folders = [f"{path}/{name}" for name in _writes(spark, path)]
-    return [folder for folder in folders if files.exists(spark, f"{folder}/_SUCCESS")]
+def finished_writes(spark: SparkSession, path: str) -> Iterator[str]:
+    """The numbered folders under ``path`` whose write came to its end, newest first."""
+    for name in reversed(_writes(spark, path)):
+        if files.exists(spark, f"{path}/{name}/_SUCCESS"):
+            yield f"{path}/{name}"
 
 
 def write_next(rows: DataFrame, path: str, label: str, partition_by: str | None = None) -> int:
@@ -50,6 +51,13 @@ def write_next(rows: DataFrame, path: str, label: str, partition_by: str | None
     return written.get["n_rows"]
 
 
+def read_folders(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:
+    """The rows of some Parquet folders, or an empty table if there are none."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 class SavedTable:
     """A table that is replaced or extended all at once or not at all."""
 
@@ -60,23 +68,22 @@ class SavedTable:
 
     def folders(self) -> list[str]:
         """The folders that make up the table: its last whole write and all additions since."""
-        finished = finished_writes(self.spark, self.path)
-        whole = [place for place, folder in enumerate(finished) if folder.endswith(".full")]
-        return finished[max(whole, default=0) :]
+        current = []
+        for folder in finished_writes(self.spark, self.path):
+            current.append(folder)
+            if folder.endswith(".full"):
+                break
+        return current[::-1]
 
     def exists(self) -> bool:
-        return bool(self.folders())
+        return any(finished_writes(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The current rows. A table with a declared schema is empty until its first write."""
-        folders = self.folders()
-        if self._schema is None:
-            if not folders:
-                raise FileNotFoundError(f"No table is saved at {self.path}.")
-            return self.spark.read.parquet(*folders)
-        if not folders:
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        return self.spark.read.schema(self._schema).parquet(*folders)
+        return self._read(self.folders())
+
+    def read_last_write(self) -> DataFrame:
+        return self._read([next(finished_writes(self.spark, self.path))])
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows``, which may derive from this table, its whole content. Returns the count."""
@@ -85,9 +92,9 @@ class SavedTable:
         return n_rows
 
     def append(self, rows: DataFrame, once: str | None = None) -> int:
-        """Add rows and return their count. Of additions that share ``once``, only one is made."""
+        """Add rows and return their count, unless the last addition had the same ``once``."""
         label = "added" if once is None else f"added.{once}"
-        if once is not None and any(folder.endswith(label) for folder in self.folders()):
+        if once is not None and next(finished_writes(self.spark, self.path), "").endswith(label):
             return 0
         n_rows = write_next(rows, self.path, label)
         self._schema = self._schema or rows.schema
@@ -100,6 +107,13 @@ class SavedTable:
         newest = max(current, default="")
         return [folder for folder in folders if folder < newest and folder not in current]
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        if self._schema is not None:
+            return read_folders(self.spark, folders, self._schema)
+        if not folders:
+            raise FileNotFoundError(f"No table is saved at {self.path}.")
+        return self.spark.read.parquet(*folders)
+
 
 class MergedTable:
     """A saved table that deliveries are merged into at a cost that follows the delivery's size.
@@ -153,9 +167,7 @@ class Workspace:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` by ``rows`` and return what was saved."""
-        table = self.table(name)
-        table.replace(rows)
-        return table.read()
+        return self.load_or_build(name, lambda: rows, force=True).rows
 
     def load_or_build(
         self, name: str, build: Callable[[], DataFrame], force: bool = False

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelforge.sources import files
-from reelforge.sources.saved import finished_writes, write_next
+from reelforge.sources.saved import finished_writes, read_folders, write_next
 
 _PARTITION = "day"
 
@@ -26,23 +26,34 @@ class SnapshotTable:
         self.path = path
         self._schema = schema
 
-    def save(self, rows: DataFrame) -> int:
+    def save_all(self, rows: DataFrame) -> int:
         """Save every date that occurs in ``rows``, in one pass. Returns the row count."""
         dated = rows.withColumn(_PARTITION, F.col("snapshot_date"))
         return write_next(dated, self.path, "dates", partition_by=_PARTITION)
 
+    def save_date(self, rows: DataFrame, day: date) -> int:
+        """Save those of ``rows`` that have one date, even if there are none."""
+        dated = rows.where(F.col("snapshot_date") == day.isoformat())
+        return write_next(dated, self.path, f"{_PARTITION}={day}")
+
     def folders(self) -> dict[date, str]:
         """The folder that currently holds each date."""
-        return {
-            date.fromisoformat(name.removeprefix(f"{_PARTITION}=")): f"{write}/{name}"
-            for write in finished_writes(self.spark, self.path)
-            for name in files.list_names(self.spark, write)
-            if name.startswith(f"{_PARTITION}=")
-        }
+        current: dict[date, str] = {}
+        for write in finished_writes(self.spark, self.path):
+            for folder in self._dated_folders(write):
+                current.setdefault(date.fromisoformat(folder.rpartition("=")[2]), folder)
+        return current
 
     def read(self, snapshot_date: date | None = None) -> DataFrame:
         """All snapshots, or that of one date without opening the others."""
         wanted = [folder for day, folder in self.folders().items() if snapshot_date in (None, day)]
-        if not wanted:
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        return self.spark.read.schema(self._schema).parquet(*wanted)
+        return read_folders(self.spark, wanted, self._schema)
+
+    def read_latest(self) -> DataFrame:
+        return self.read(max(self.folders(), default=None))
+
+    def _dated_folders(self, write: str) -> list[str]:
+        if not write.endswith(".dates"):
+            return [write]
+        names = files.list_names(self.spark, write)
+        return [f"{write}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]

@@ -1,59 +1,74 @@
-"""Input tables by name, from Parquet or from delimited files."""
+"""Input tables by name: saved by an earlier job, delivered as Parquet, or dumped as text."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelforge.operators.tasks import spread
 from reelforge.sources import files
 from reelforge.sources.checksums import require_sound
-from reelforge.sources.delimited import lines_of_files, parse_lines
+from reelforge.sources.delimited import lines_of_files, parse_lines, rejected_lines
 from reelforge.sources.landing import FolderLanding
-from reelforge.sources.saved import Workspace
+from reelforge.sources.saved import SavedTable, Workspace
 from reelforge.sources.schemas import COMMA, TAB, Layout, columns_of, ddl
 
-# Endings of a table's file or folder, in order of preference.
-_ENDINGS = (".parquet", ".tsv.gz", ".tsv", ".csv.gz", ".csv")
+# Endings of a dump's file or folder, in order of preference, and the separator that each implies.
+_DUMP_ENDINGS = {".tsv.gz": TAB, ".tsv": TAB, ".csv.gz": COMMA, ".csv": COMMA}
 
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """The name of the file or folder in ``data_dir`` that holds a table, if there is one."""
-    entries = (name + ending for ending in _ENDINGS)
-    return next((entry for entry in entries if files.exists(spark, f"{data_dir}/{entry}")), None)
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    path = f"{data_dir}/{name}"
+    delivered = (files.exists(spark, path + ending) for ending in (".parquet", *_DUMP_ENDINGS))
+    return any(delivered) or SavedTable(spark, path).exists()
 
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Read ``NAME.parquet``, ``NAME.tsv[.gz]`` or ``NAME.csv[.gz]`` with the declared schema.
+    """Read a table with its declared schema, from the first of three places in ``data_dir``.
 
-    Each may be one file or a folder of files. Comma-separated files must match the digests in the
-    folder's ``checksums.txt``. Lines with a wrong number of fields are set aside in ``workspace``;
-    without one they are an error, so that no line is lost unnoticed.
+    A table that a job has saved there comes first, so jobs that share a folder build on each
+    other. Next is ``NAME.parquet``. Last is a text dump, which is converted in ``workspace``.
     """
-    columns = columns_of(name)
-    entry = find_table(spark, data_dir, name)
-    if entry is None:
-        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
-    path = f"{data_dir}/{entry}"
-    if entry.endswith(".parquet"):
-        return spark.read.schema(ddl(columns)).parquet(path)
+    path, schema = f"{data_dir}/{name}", ddl(columns_of(name))
+    saved = SavedTable(spark, path, schema)
+    if saved.exists():
+        return saved.read()
+    if files.exists(spark, f"{path}.parquet"):
+        return spark.read.schema(schema).parquet(f"{path}.parquet")
+    return convert_dump(workspace or Workspace(spark), data_dir, name, f"converted/{name}")
+
+
+def convert_dump(workspace: Workspace, data_dir: str, name: str, save_as: str) -> DataFrame:
+    """Save ``NAME.tsv[.gz]`` or ``NAME.csv[.gz]``, a file or a folder of files, as a typed table.
 
-    separator = COMMA if ".csv" in entry else TAB
-    if separator == COMMA:
-        of_this_table = F.substring_index("file_path", "/", 1) == entry
+    Comma-separated files must match the digests in the data folder's ``checksums.txt``. The text
+    is read once, and a second time only if there are lines to set aside.
+    """
+    spark, columns = workspace.spark, columns_of(name)
+    path = f"{data_dir}/{name}"
+    ending = next((each for each in _DUMP_ENDINGS if files.exists(spark, path + each)), None)
+    if ending is None:
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
+    layout = Layout(_DUMP_ENDINGS[ending], columns)
+    if layout.separator == COMMA:
+        of_this_table = F.substring_index("file_path", "/", 1) == name + ending
         require_sound(FolderLanding(spark, str(data_dir)), of_this_table)
-    parsed = parse_lines(lines_of_files(spark, path), Layout(separator, columns))
-    if workspace is not None:
-        parsed.set_rejected_aside(workspace, name)
-    elif not parsed.rejected.isEmpty():
-        raise ValueError(f"{path} has lines with a wrong number of fields.")
-    return parsed.accepted.drop("file_path")
+
+    lines, seen = lines_of_files(spark, path + ending), Observation()
+    counted = spread(lines.select("line"), "line").observe(seen, F.count("*").alias("n_lines"))
+    converted = workspace.load_or_build(
+        save_as, lambda: parse_lines(counted, layout).accepted, force=True
+    )
+    if converted.n_rows < seen.get["n_lines"] or rejected_lines(workspace, name).exists():
+        parse_lines(lines, layout).set_rejected_aside(workspace, name)
+    return converted.rows
 
 
 def stream_table(
@@ -73,5 +88,5 @@ def stream_table(
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of figures as a DataFrame. Going through Arrow needs no Python worker."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -1,4 +1,10 @@
-"""Watching the metadata service through the replies that it sends."""
+"""Watching the metadata service through the replies that it sends.
+
+A reply may be delivered again at any time, so no watermark could ever expire its id. The ids are
+therefore kept in a Parquet ledger instead of in the executors' state, as one bit each: a row
+covers 64 neighbouring ids of one hour. Setting a bit twice changes nothing, which takes care of
+redelivered replies and of replayed batches alike.
+"""
 
 from __future__ import annotations
 
@@ -12,23 +18,39 @@ from reelforge.sources.saved import MergedTable, Workspace
 from reelforge.sources.tables import stream_table
 from reelforge.streaming.runner import catch_up
 
-OUTCOMES = ("movie", "tv", "miss", "error")
-THROTTLED = 429
+# Each hourly count and the replies that it takes in.
+COUNTS = {
+    "n_replies": "true",
+    "n_movie": "outcome = 'movie'",
+    "n_tv": "outcome = 'tv'",
+    "n_miss": "outcome = 'miss'",
+    "n_error": "outcome = 'error'",
+    "n_throttled": "http_status = 429",
+}
 
 _HOUR = ["fetch_date", "fetch_hour"]
-_LEDGER_SCHEMA = "fetch_date date, fetch_hour int, reply_id bigint, outcome string, http_status int"
-_HOURLY_SCHEMA = """fetch_date date, fetch_hour int, n_replies bigint, n_movie bigint, n_tv bigint,
-    n_miss bigint, n_error bigint, n_throttled bigint"""
+_HOURLY_SCHEMA = "fetch_date date, fetch_hour int, " + ", ".join(f"{n} bigint" for n in COUNTS)
+_LEDGER_SCHEMA = f"id_range bigint, {_HOURLY_SCHEMA}"
 
 
-def _hourly_counts(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy(*_HOUR).agg(
-        F.count("*").alias("n_replies"),
-        *(F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in OUTCOMES),
-        F.count_if(F.col("http_status") == THROTTLED).alias("n_throttled"),
+def _ledger_entries(replies: DataFrame) -> DataFrame:
+    own_bit = "shiftleft(1L, int(reply_id & 63))"
+    return classify(replies, NO_FIELDS).selectExpr(
+        "shiftright(reply_id, 6) AS id_range",
+        "to_date(fetched_at) AS fetch_date",
+        "hour(fetched_at) AS fetch_hour",
+        *(f"if({condition}, {own_bit}, 0) AS {name}" for name, condition in COUNTS.items()),
     )
 
 
+def _unite_bits(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("id_range", *_HOUR).agg(*(F.bit_or(name).alias(name) for name in COUNTS))
+
+
+def _count_bits(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy(*_HOUR).agg(*(F.sum(F.bit_count(name)).alias(name) for name in COUNTS))
+
+
 def _latest_count(hours: DataFrame) -> DataFrame:
     return keep_highest(hours, _HOUR, ["n_replies"])
 
@@ -41,28 +63,19 @@ def lookup_health_stream(
 ) -> DataFrame:
     """Keep hourly counts of hits, misses, errors and throttling as replies arrive.
 
-    A reply may be delivered again at any time, so no watermark could ever expire its id. The ids
-    are therefore kept in a narrow Parquet ledger instead of in the executors' state, and each
-    batch recounts only the days that it spans.
+    Each reply counts once, however often it arrives. A batch recounts only the days it spans.
     """
     workspace = Workspace(spark, output_dir)
-    ledger = MergedTable(workspace.table("reply_ledger", _LEDGER_SCHEMA), lambda rows: rows.distinct())
+    ledger = MergedTable(workspace.table("reply_ledger", _LEDGER_SCHEMA), _unite_bits)
     hourly = MergedTable(workspace.table("lookup_health", _HOURLY_SCHEMA), _latest_count)
 
     def count_batch(entries: DataFrame, _: int) -> None:
-        batch = checkpoint(entries, first="min(fetch_date)", last="max(fetch_date)")
+        batch = checkpoint(_unite_bits(entries), first="min(fetch_date)", last="max(fetch_date)")
         if batch.count:
             ledger.merge(batch.rows)
             spanned = F.col("fetch_date").between(batch.figures["first"], batch.figures["last"])
-            hourly.merge(_hourly_counts(ledger.read().where(spanned)))
+            hourly.merge(_count_bits(ledger.read().where(spanned)))
 
     replies = stream_table(spark, data_dir, "lookup_responses", files_per_batch)
-    entries = classify(replies, NO_FIELDS).select(
-        F.to_date("fetched_at").alias("fetch_date"),
-        F.hour("fetched_at").alias("fetch_hour"),
-        "reply_id",
-        "outcome",
-        "http_status",
-    )
-    catch_up(entries, workspace, "lookup_health_stream", count_batch)
+    catch_up(_ledger_entries(replies), workspace, "lookup_health_stream", count_batch)
     return hourly.read()

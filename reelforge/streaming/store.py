@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from reelforge.operators.dedup import keep_highest
 from reelforge.plans.defaults import RUN_DATE
 from reelforge.plans.enrichment import BULK_BATCH_SIZE, RunSettings, enrich
-from reelforge.plans.fetching import read_replies
-from reelforge.plans.replies import newest_records
+from reelforge.plans.replies import newest_records, read_replies
 from reelforge.plans.store import (
     STORE_COLUMNS,
     STORE_SCHEMA,
-    open_store,
-    read_first_rows,
-    read_stored,
+    Eviction,
+    MetadataStore,
+    first_rows,
 )
 from reelforge.plans.worklist import Candidates
 from reelforge.sources.saved import MergedTable, Workspace
@@ -34,13 +33,13 @@ def enrich_stream(
 ) -> DataFrame:
     """Enrich recommended titles as their files arrive, and return the store.
 
-    A replayed batch finds its keys stored already and adds nothing.
+    Eviction happens once, at the start. A replayed batch finds its keys stored and adds nothing.
     """
     workspace = Workspace(spark, output_dir)
-    store = open_store(workspace)
-    if not store.exists():
-        store.replace(read_stored(spark, data_dir))
-    replies = read_replies(workspace, data_dir)
+    store = MetadataStore(workspace, data_dir)
+    if not store.table.exists() or store.take_stock(Eviction()).needs_rewrite:
+        store.table.replace(store.kept(Eviction()))
+    replies = read_replies(spark, data_dir, output_dir)
     settings = RunSettings(run_date, limit=None, batch_size=BULK_BATCH_SIZE)
 
     def enrich_batch(recs: DataFrame, _: int) -> None:
@@ -49,7 +48,7 @@ def enrich_stream(
 
     recs = stream_table(spark, data_dir, "recs", files_per_batch)
     catch_up(recs, workspace, "enrich_stream", enrich_batch)
-    return store.read()
+    return store.read().select(*STORE_COLUMNS)
 
 
 def _newest_per_key(rows: DataFrame) -> DataFrame:
@@ -75,7 +74,8 @@ def store_upsert_stream(
             "fetched_at": F.lit(None).cast("timestamp_ntz"),
             "reply_id": F.lit(None).cast("bigint"),
         }
-        store.table.replace(read_first_rows(spark, data_dir).withColumns(no_reply))
+        starting = first_rows(MetadataStore(workspace, data_dir).read()).drop("seq")
+        store.table.replace(starting.withColumns(no_reply))
 
     def merge_batch(replies: DataFrame, _: int) -> None:
         records = newest_records(replies).withColumn("date_fetched", F.to_date("fetched_at"))

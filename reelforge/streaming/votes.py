@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelforge.functions.dates import dump_date
 from reelforge.operators.dedup import keep_highest
-from reelforge.sources.delimited import parse_lines
+from reelforge.sources.delimited import parse_lines, rejected_lines
 from reelforge.sources.landing import TableLanding
 from reelforge.sources.saved import MergedTable, Workspace
 from reelforge.sources.schemas import FEEDS
@@ -33,7 +33,7 @@ def vote_files_stream(
     """
     workspace = Workspace(spark, output_dir)
     current = MergedTable(workspace.table("current_votes", _VOTES_SCHEMA), _newest_votes)
-    rejected = workspace.table("rejected/streamed_votes")
+    rejected = rejected_lines(workspace, "streamed_votes")
 
     def merge_batch(lines: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(lines, FEEDS["votes"])

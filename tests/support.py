@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelforge.sources.schemas import TABLES
 
@@ -46,7 +48,7 @@ def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
 def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     """Write a data folder in which every table that is not given is empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in TABLES.keys() | tables.keys():
+    for name in TABLES:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
@@ -65,34 +67,38 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
-def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
-    def key(row: tuple) -> list:
-        coarse = (round(value, 6) if isinstance(value, float) else value for value in row)
-        return [(value is None, repr(value) if isinstance(value, list) else value) for value in coarse]
+def _sort_key(value) -> tuple:
+    if isinstance(value, float):
+        return False, float(f"{value:.6f}")
+    return value is None, repr(value) if isinstance(value, list) else value
+
 
-    return sorted(map(tuple, rows), key=key)
+def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
+    return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])
 
 
 def _alike(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(left, tuple) and isinstance(right, tuple):
+        return len(left) == len(right) and all(map(_alike, left, right))
     return left == right
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     """The same rows equally often, in any order; doubles may differ by the order of summing."""
-    actual, wanted = rows_of(frame), _in_order(expected)
-    for found, due in zip(actual, wanted):
-        assert found == due or (len(found) == len(due) and all(map(_alike, found, due))), (found, due)
-    assert len(actual) == len(wanted), (actual[len(wanted) :][:3], wanted[len(actual) :][:3])
+    for found, due in zip_longest(rows_of(frame), _in_order(expected)):
+        assert found == due or _alike(found, due), (found, due)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, types and rows as the SQL gives."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """The same column names, types and rows as the SQL gives. Returns the number of rows."""
     expected = run_sql(sql, data_dir)
     types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
     assert frame.dtypes == list(zip(expected.columns, types)), (frame.dtypes, expected.description)
-    assert_rows(frame, expected.fetchall())
+    rows = expected.fetchall()
+    assert_rows(frame, rows)
+    return len(rows)
 
 
 @contextmanager
@@ -108,5 +114,15 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
+def without_broadcasts(spark: SparkSession):
+    """A block in which joins take the way that they take with large tables."""
+    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, but computing them raises."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "made to fail").isNull())
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
