@@ -12,6 +12,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 from reelforge.jobs import JOBS, TOPICS, Job
 from reelforge.plans.defaults import start_of_previous_month
 from reelforge.session import build_session
+from reelforge.sources import files
 
 # Parameters that only a Python caller can supply.
 _NOT_OPTIONS = ("spark", "data_dir", "lookup")
@@ -82,6 +83,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("reelforge").setLevel(logging.INFO)
 
     spark = build_session(master)
+    if result_dir is not None and files.exists(spark, result_dir):
+        parser.exit(1, f"{job}: {result_dir} exists already; --result needs a new folder.\n")
     try:
         result = JOBS[job](spark, **options)
     except (FileNotFoundError, ValueError) as error:

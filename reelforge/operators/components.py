@@ -8,6 +8,8 @@ analysis", 2020).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +46,8 @@ def label_nodes(edges: DataFrame) -> Materialized:
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = checkpoint(_relabel(earlier.rows, "label", labels))
-    return labels
+        labels = replace(earlier, rows=_relabel(earlier.rows, "label", labels))
+    return checkpoint(labels.rows)
 
 
 def _simplify(edges: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,23 @@ _PROBE_MIN_HITS = 10
 _MAX_HOT_KEYS = 256
 
 
+class HotKeys:
+    """The most frequent keys of some rows, searched for once and only when a join needs them."""
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._rows = rows
+        self._keys = keys
+
+    @cached_property
+    def hashes(self) -> list[int]:
+        if _is_small(self._rows):
+            return []
+        probe = self._rows.select(*self._keys).sample(_PROBE_FRACTION, seed=0)
+        hits = probe.groupBy(F.xxhash64(*self._keys).alias("key_hash")).count()
+        frequent = hits.where(F.col("count") >= _PROBE_MIN_HITS).orderBy(F.desc("count"))
+        return [row.key_hash for row in frequent.take(_MAX_HOT_KEYS)]
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -24,18 +42,22 @@ def lookup_join(
     *,
     null_safe: bool = False,
     lookup_bytes: float | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that never sends a hot key of ``rows`` to one task.
 
     A lookup that is known to be small, by ``lookup_bytes`` or else by its size on disk, is
     broadcast. Beyond that, the rows of the most frequent keys are dealt out over all shuffle
     partitions and their lookup rows are copied to each. With ``null_safe``, null matches null.
+
+    Finding those keys takes a scan of ``rows``. Where the rows are costly to compute or are joined
+    again and again, pass the ``hot_keys`` of the table that they come from.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if _is_small(lookup, lookup_bytes):
         return _join(rows, F.broadcast(lookup), keys, how, null_safe)
 
-    hot_hashes = [] if _is_small(rows) else _hot_key_hashes(rows, keys)
+    hot_hashes = (hot_keys or HotKeys(rows, *keys)).hashes
     if not hot_hashes:
         return _join(rows, lookup, keys, how, null_safe)
 
@@ -58,13 +80,6 @@ def _is_small(rows: DataFrame, measured_bytes: float | None = None) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    probe = rows.select(*keys).sample(_PROBE_FRACTION, seed=0)
-    hits = probe.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    frequent = hits.where(F.col("count") >= _PROBE_MIN_HITS).orderBy(F.desc("count"))
-    return [row.key_hash for row in frequent.take(_MAX_HOT_KEYS)]
-
-
 def _join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, null_safe: bool
 ) -> DataFrame:

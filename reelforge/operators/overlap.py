@@ -46,30 +46,35 @@ class Limits:
 class _Wanted:
     """Which pairs the caller needs: each item's ``k`` best, or all from ``min_similarity`` up."""
 
+    min_views: int
     k: int | None = None
     min_similarity: float = 0.0
 
 
-def nearest_items(views: DataFrame, k: int, limits: Limits | None = None) -> DataFrame:
+def nearest_items(
+    views: DataFrame, k: int, min_views: int = 1, limits: Limits | None = None
+) -> DataFrame:
     """For each ``item``, the ``k`` most similar ``other`` items that share a user with it.
 
-    ``views`` has a ``user`` and a whole-number ``item``, and may repeat. Further result columns are
-    ``n_common``, ``similarity`` and ``rank_no``. Ties go to the lowest id.
+    ``views`` has a ``user`` and a whole-number ``item``, and may repeat; only items with at least
+    ``min_views`` rows take part. Further result columns are ``n_common``, ``similarity`` and
+    ``rank_no``. Ties go to the lowest id.
     """
-    pairs = _scored_pairs(views, _Wanted(k=k), limits or Limits())
+    pairs = _scored_pairs(views, _Wanted(min_views, k=k), limits or Limits())
     return top_per_group(pairs, ["item"], [F.desc("similarity"), "other"], k)
 
 
 def similar_pairs(
-    views: DataFrame, min_similarity: float, limits: Limits | None = None
+    views: DataFrame, min_similarity: float, min_views: int = 1, limits: Limits | None = None
 ) -> DataFrame:
     """All pairs ``item`` < ``other`` that share a user and reach ``min_similarity``."""
-    pairs = _scored_pairs(views, _Wanted(min_similarity=min_similarity), limits or Limits())
+    wanted = _Wanted(min_views, min_similarity=min_similarity)
+    pairs = _scored_pairs(views, wanted, limits or Limits())
     return pairs.where((F.col("item") < F.col("other")) & (F.col("similarity") >= min_similarity))
 
 
 def _scored_pairs(views: DataFrame, wanted: _Wanted, limits: Limits) -> DataFrame:
-    members = stage(views.select("user", F.col("item").cast("bigint")).distinct())
+    members = stage(views.groupBy("user", F.col("item").cast("bigint").alias("item")).count())
     heavy, n_pairs = _heavy_users(members.rows, limits.heavy_user_items)
     items = checkpoint(_describe_items(members.rows, heavy, wanted))
     described = lookup_join(members.rows, items.rows, "item", "inner", lookup_bytes=items.n_bytes)
@@ -89,9 +94,9 @@ def _scored_pairs(views: DataFrame, wanted: _Wanted, limits: Limits) -> DataFram
         return _count_tile(tile, wanted, shard_size)
 
     counts = (
-        _lists(own, "row", "")
-        .join(_lists(theirs, "column", "other_"), "user")
-        .where("size(items) > 1 OR items != other_items")
+        _lists(own, "row")
+        .join(_lists(theirs, "column"), "user")
+        .where("size(row_items) + size(column_items) > 2 OR row_items.item != column_items.item")
         .drop("user")
         .repartition(n_rows * n_columns, "row", "column")
         .groupBy("row", "column")
@@ -126,8 +131,11 @@ def _describe_items(members: DataFrame, heavy: list, wanted: _Wanted) -> DataFra
     list no others. That keeps a user who has rated everything from pairing all items.
     """
     bits = [F.when(F.col("user") == user, 1 << place) for place, user in enumerate(heavy)]
-    items = members.groupBy("item").agg(
-        F.count("*").alias("size"), F.bit_or(F.coalesce(*bits, F.expr("0L"))).alias("mask")
+    mask = F.bit_or(F.coalesce(*bits, F.expr("0L")))
+    items = (
+        members.groupBy("item")
+        .agg(F.count("*").alias("size"), mask.alias("mask"), F.sum("count").alias("n_views"))
+        .where(F.col("n_views") >= wanted.min_views)
     )
     if wanted.k is None or not heavy:
         within_reach = F.col("size") * wanted.min_similarity < F.bit_count("mask") + 1
@@ -147,15 +155,16 @@ def _grid(n_members: int, n_pairs: int, n_cores: int, tile_entries: int) -> tupl
     return math.ceil(n_tiles / _MAX_COLUMNS), _MAX_COLUMNS
 
 
-def _lists(members: DataFrame, block: str, prefix: str) -> DataFrame:
-    lists = (F.collect_list(name).alias(f"{prefix}{name}s") for name in ("item", "size", "mask"))
-    return members.groupBy("user", block).agg(*lists)
+def _lists(members: DataFrame, side: str) -> DataFrame:
+    entries = F.collect_list(F.struct("item", "size", "mask")).alias(f"{side}_items")
+    # Lists do not shrink by merging, so it is quicker to shuffle first and build them once.
+    return members.repartition("user", side).groupBy("user", side).agg(entries)
 
 
 def _count_tile(tile: pa.Table, wanted: _Wanted, shard_size: int) -> pa.Table:
     """Count common users between a tile's rows and columns. ``tile`` has one row per user."""
-    own_lists, (items, sizes, masks) = _decode(tile, "")
-    other_lists, described = _decode(tile, "other_")
+    own_lists, (items, sizes, masks) = _decode(tile["row_items"].combine_chunks())
+    other_lists, described = _decode(tile["column_items"].combine_chunks())
     entries = own_lists.flatten().to_numpy()
     by_item = own_lists.value_parent_indices().to_numpy()[np.argsort(entries, kind="stable")]
     audiences = np.split(by_item, np.cumsum(np.bincount(entries))[:-1])
@@ -175,14 +184,14 @@ def _count_tile(tile: pa.Table, wanted: _Wanted, shard_size: int) -> pa.Table:
     return pa.table(list(np.concatenate(found, axis=1)), names=_PAIR_COLUMNS)
 
 
-def _decode(tile: pa.Table, prefix: str) -> tuple[pa.ListArray, np.ndarray]:
+def _decode(lists: pa.ListArray) -> tuple[pa.ListArray, np.ndarray]:
     """One side's lists with its items numbered from 0, and each number's item, size and mask."""
-    lists = [tile[f"{prefix}{name}"].combine_chunks() for name in ("items", "sizes", "masks")]
-    encoded = lists[0].flatten().dictionary_encode()
+    fields = lists.flatten().flatten()
+    encoded = fields[0].dictionary_encode()
     a_place = np.empty(len(encoded.dictionary), dtype=np.int64)
     a_place[encoded.indices.to_numpy()] = np.arange(len(encoded))
-    described = np.stack([values.flatten().to_numpy()[a_place] for values in lists])
-    return pa.ListArray.from_arrays(lists[0].offsets, encoded.indices), described
+    described = np.stack([values.to_numpy()[a_place] for values in fields])
+    return pa.ListArray.from_arrays(lists.offsets, encoded.indices), described
 
 
 def _tally(codes: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.operators.joins import lookup_join
+from reelforge.operators.joins import HotKeys, lookup_join
 from reelforge.operators.lineage import checkpoint, row_bytes, stage
+from reelforge.operators.tasks import side_by_side
 
 _IS_THIN = "degree < min_n"
 _IS_NEAR = "degree <= min_n + min_n div 8"
@@ -58,22 +59,12 @@ class Side:
     """The remaining users or items. ``degrees`` has ``min_n``, the key and its ``degree``."""
 
     key: str
+    hot_keys: HotKeys
     degrees: DataFrame
     thin: Tally
     thick: Tally
     has_null: bool
-    fringe: DataFrame | None
-
-    @classmethod
-    def measure(cls, key: str, degrees: DataFrame, fringe: DataFrame | None = None) -> Side:
-        saved = checkpoint(
-            degrees,
-            thin=Tally.sql(degrees, _IS_THIN),
-            thick=Tally.sql(degrees, f"NOT {_IS_THIN}"),
-            has_null=f"count({key}) < count(*)",
-        )
-        thin, thick = (Tally(*saved.figures[name]) for name in ("thin", "thick"))
-        return cls(key, saved.rows, thin, thick, saved.figures["has_null"], fringe)
+    fringe: DataFrame | None = None
 
     @property
     def total(self) -> Tally:
@@ -85,10 +76,15 @@ class Side:
 
     def rows_of(self, rows: DataFrame, condition: str = "true") -> DataFrame:
         """Those of ``rows`` whose key remains and meets a condition on its degree."""
-        keys = self.degrees.where(condition).select(self.key)
-        return lookup_join(
-            rows, keys, self.key, "semi", null_safe=self.has_null, lookup_bytes=self.total.n_bytes
-        )
+        return self._join(rows, self.degrees.where(condition).select(self.key), "semi", self.total)
+
+    def rows_of_thin(self, rows: DataFrame) -> DataFrame:
+        """Each of ``rows`` once for every ``min_n`` at which its key is thin."""
+        return self._join(rows, self.degrees.where(_IS_THIN), "inner", self.thin)
+
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str, size: Tally) -> DataFrame:
+        known = {"null_safe": self.has_null, "hot_keys": self.hot_keys}
+        return lookup_join(rows, keys, self.key, how, lookup_bytes=size.n_bytes, **known)
 
 
 @dataclass(frozen=True)
@@ -112,7 +108,9 @@ def find_core(rows: DataFrame, user: str, item: str, min_n: int | Sequence[int])
     adds them up.
     """
     thresholds = [min_n] if isinstance(min_n, int) else sorted(set(min_n))
-    users, items = (_count_degrees(rows, key, thresholds) for key in (user, item))
+    users, items = side_by_side(
+        rows.sparkSession, lambda key: _count_degrees(rows, key, thresholds), (user, item)
+    )
     trace = [_remainder(users.total, items.total)]
     while users.thin.n_keys or items.thin.n_keys:
         items, users = _drop_thin(rows, items, users)
@@ -123,7 +121,20 @@ def find_core(rows: DataFrame, user: str, item: str, min_n: int | Sequence[int])
 
 def _count_degrees(rows: DataFrame, key: str, thresholds: list[int]) -> Side:
     degrees = rows.groupBy(key).agg(F.count("*").alias("degree"))
-    return Side.measure(key, degrees.withColumn("min_n", F.explode(F.lit(thresholds))))
+    per_threshold = degrees.withColumn("min_n", F.explode(F.lit(thresholds)))
+    return Side(key, HotKeys(rows, key), **_measured(per_threshold, key))
+
+
+def _measured(degrees: DataFrame, key: str) -> dict[str, Any]:
+    """Save a side's degrees, and give the fields of :class:`Side` that describe them."""
+    conditions = {"thin": _IS_THIN, "thick": f"NOT {_IS_THIN}"}
+    saved = checkpoint(
+        degrees,
+        has_null=f"count({key}) < count(*)",
+        **{name: Tally.sql(degrees, condition) for name, condition in conditions.items()},
+    )
+    tallies = {name: Tally(*saved.figures[name]) for name in conditions}
+    return {"degrees": saved.rows, "has_null": saved.figures["has_null"], **tallies}
 
 
 def _drop_thin(rows: DataFrame, side: Side, other: Side) -> tuple[Side, Side]:
@@ -142,17 +153,14 @@ def _drop_thin(rows: DataFrame, side: Side, other: Side) -> tuple[Side, Side]:
 
 def _subtract_thin(rows: DataFrame, side: Side, other: Side) -> Side:
     """``other``, less those of ``rows`` that belong to thin keys of ``side``."""
-    thin = side.degrees.where(_IS_THIN)
-    lost = lookup_join(
-        rows, thin, side.key, "inner", null_safe=side.has_null, lookup_bytes=side.thin.n_bytes
-    )
+    losses = side.rows_of_thin(rows).selectExpr("min_n", other.key, "-1L AS degree")
     degrees = (
-        other.degrees.unionByName(lost.selectExpr("min_n", other.key, "-1L AS degree"))
+        other.degrees.unionByName(losses)
         .groupBy("min_n", other.key)
         .agg(F.expr("sum(degree) AS degree"))
     )
     # A key that was dropped earlier has only losses, so its sum is negative.
-    return Side.measure(other.key, degrees.where("degree > 0"), other.fringe)
+    return replace(other, **_measured(degrees.where("degree > 0"), other.key))
 
 
 def _remainder(users: Tally, items: Tally) -> Remainder:

@@ -44,8 +44,11 @@ def first_ranked(rows: DataFrame, order: Order, limit: int | None) -> DataFrame:
         raise ValueError(f"The limit must not be negative, got {limit}.")
     if limit > _MERGEABLE_LIMIT:
         return rank_range(with_rank(rows, order).rows, 1, limit)
-    rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return rows.orderBy(*order).limit(limit).withColumn("rank_no", rank)
+    # One task merges the leaders of all the others, whose number must not grow with the data.
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    leaders = rows.coalesce(n_cores).orderBy(*order).limit(limit)
+    in_order = leaders.coalesce(1).sortWithinPartitions(*order)
+    return in_order.withColumn("rank_no", F.monotonically_increasing_id() + 1)
 
 
 def rank_range(ranked: DataFrame, first: int, last: int | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.operators.components import bipartite_components
-from reelforge.operators.counting import keep_large_groups
 from reelforge.operators.joins import lookup_join
 from reelforge.operators.lineage import checkpoint
 from reelforge.operators.overlap import nearest_items, similar_pairs
@@ -46,35 +45,30 @@ def approx_heavy_movies(spark: SparkSession, data_dir: str, min_share: float = 0
     """
     # A sketch's counts are off by less than 3 / capacity of all rows: under a fifth of min_share.
     capacity = math.ceil(16 / min_share)
-    figures = (
-        F.expr(f"approx_top_k_accumulate(movie_id, {capacity})").alias("sketch"),
-        F.count("*").alias("n_rows"),
+    accumulate, combine = (
+        F.expr(f"approx_top_k_{step}({column}, {capacity}) AS sketch")
+        for step, column in (("accumulate", "movie_id"), ("combine", "sketch"))
     )
-    views = _read_views(spark, data_dir).select("movie_id")
-    groups = views.withColumn("group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
-    # Merging needs at least one sketch, even if there are no ratings.
-    blank = views.limit(0).agg(*figures)
-    sketches = groups.groupBy("group").agg(*figures).drop("group").union(blank)
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"),
-        F.sum("n_rows").alias("total_rows"),
+    merged = (
+        _read_views(spark, data_dir)
+        .select("movie_id", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("group"))
+        .groupBy("group")
+        .agg(accumulate, F.count("*").alias("n_rows"))
+        # Without a grouping key, Spark also combines in tasks that have no sketch, and fails there.
+        .groupBy(F.lit("all"))
+        .agg(combine, F.sum("n_rows").alias("total_rows"))
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")
     estimates = merged.select(F.inline(leaders).alias("movie_id", "approx_rows"), "total_rows")
     return estimates.where(F.col("approx_rows") >= 0.75 * min_share * F.col("total_rows"))
 
 
-def _often_rated(spark: SparkSession, data_dir: str, min_n: int) -> DataFrame:
-    """``user`` and ``item`` of the ratings of all movies that have at least ``min_n``."""
-    views = keep_large_groups(_read_views(spark, data_dir), "movie_id", min_n)
-    return views.selectExpr("user_id AS user", "movie_id AS item")
-
-
 def movie_neighbours(
     spark: SparkSession, data_dir: str, top: int = 10, min_n: int = MIN_RATINGS
 ) -> DataFrame:
     """For each often-rated movie, the movies whose audiences overlap most with its own."""
-    return nearest_items(_often_rated(spark, data_dir, min_n), top).selectExpr(
+    views = _read_views(spark, data_dir).toDF("user", "item")
+    return nearest_items(views, top, min_n).selectExpr(
         "item AS movie_id", "rank_no", "other AS neighbour_id", "n_common", "similarity"
     )
 
@@ -83,7 +77,8 @@ def approx_similar_movies(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.5, min_n: int = MIN_RATINGS
 ) -> DataFrame:
     """Pairs of often-rated movies that share at least half of their combined audience."""
-    return similar_pairs(_often_rated(spark, data_dir, min_n), min_similarity).selectExpr(
+    views = _read_views(spark, data_dir).toDF("user", "item")
+    return similar_pairs(views, min_similarity, min_n).selectExpr(
         "item AS movie_a", "other AS movie_b", "similarity"
     )
 

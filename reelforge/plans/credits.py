@@ -58,7 +58,7 @@ def _attach_to_few(few: DataFrame, large: DataFrame, key: str) -> DataFrame:
     # Spark cannot broadcast the outer side of a left join and would shuffle all of ``large``.
     fixed = checkpoint(few)
     matches = lookup_join(large, fixed.rows.select(key), key, "semi", lookup_bytes=fixed.n_bytes)
-    return lookup_join(fixed.rows, matches, key, lookup_bytes=fixed.n_bytes)
+    return fixed.rows.join(matches, key, "left")
 
 
 def catalog_credits(spark: SparkSession, data_dir: str) -> DataFrame:

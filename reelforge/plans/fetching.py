@@ -68,7 +68,7 @@ class LiveReplies:
             }
         )
         self._landed.append(replies.select(*TABLES["lookup_responses"]))
-        landed = self._landed.read_last_write()
+        landed = self._landed.read([self._landed.last_folder()])
         self._last_id = _greatest_id(landed, self._last_id)
         return landed
 

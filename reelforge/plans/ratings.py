@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.operators.counting import keep_large_groups, union_all
-from reelforge.operators.joins import lookup_join
+from reelforge.operators.joins import HotKeys, lookup_join
 from reelforge.operators.lineage import checkpoint
 from reelforge.operators.ranking import dense_codes
 from reelforge.plans.defaults import NEW_RATINGS_SINCE
@@ -99,14 +99,21 @@ def rating_matrix_encode(
     """Save all ratings as whole numbers with gapless user and item codes, and both code tables."""
     ratings, links = read_ratings_and_links(spark, data_dir)
     workspace = Workspace(spark, output_dir)
-    encoded = link_items(ratings, links)
-    for rows, column, code in (
-        (_rated_movies(ratings, links), "catalog_id", "item_code"),
-        (ratings, "user_id", "user_code"),
-    ):
-        codes = dense_codes(rows, column, code)
-        saved = workspace.save(f"{code}s", codes.rows)
-        encoded = lookup_join(encoded, saved, column, lookup_bytes=codes.n_bytes)
+    movies = checkpoint(_rated_movies(ratings, links))
+    users = dense_codes(ratings, "user_id", "user_code")
+    items = dense_codes(movies.rows, "catalog_id", "item_code")
+    user_codes = workspace.save("user_codes", users.rows)
+    item_codes = workspace.save("item_codes", items.rows)
+
+    # Coding the movies first spares the ratings a third join.
+    coded_movies = lookup_join(movies.rows, item_codes, "catalog_id", lookup_bytes=items.n_bytes)
+    encoded = lookup_join(
+        lookup_join(ratings, user_codes, "user_id", lookup_bytes=users.n_bytes),
+        coded_movies.drop("n_ratings"),
+        "movie_id",
+        lookup_bytes=movies.n_bytes,
+        hot_keys=HotKeys(ratings, "movie_id"),
+    )
     matrix = encoded.select("user_code", "item_code", "catalog_id", whole_stars())
     return workspace.save("rating_matrix", matrix)
 

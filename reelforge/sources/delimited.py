@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from reelforge.functions import fields
 from reelforge.sources.saved import SavedTable, Workspace
@@ -19,17 +20,16 @@ log = logging.getLogger(__name__)
 _WHOLE_LINES = {"header": "true", "sep": "\ufdd0\ufdd1", "quote": "", "lineSep": "\n"}
 
 
-def lines_of_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
+def lines_of_files(
+    reader: DataFrameReader | DataStreamReader, path: str, name_pattern: str = "*"
+) -> DataFrame:
     """``file_path`` and ``line`` of all plain or gzip files under ``path``.
 
     Headers and blank lines are left out. Large plain files are read by many tasks.
     """
-    reader = spark.read.schema("line string").options(
-        **_WHOLE_LINES, recursiveFileLookup="true", pathGlobFilter=name_pattern
-    )
-    return reader.csv(path).select(
-        "_metadata.file_path", F.regexp_replace("line", r"\r\z", "").alias("line")
-    )
+    which_files = {"recursiveFileLookup": "true", "pathGlobFilter": name_pattern}
+    lines = reader.schema("line string").options(**_WHOLE_LINES, **which_files).csv(path)
+    return lines.select("_metadata.file_path", F.regexp_replace("line", r"\r\z", "").alias("line"))
 
 
 def lines_of_texts(texts: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="reelforge-")
+        folder = _new_folder(spark, f"file:{tempfile.gettempdir()}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -55,7 +55,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It goes away when the application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/reelforge-{uuid.uuid4().hex}"
+    return _new_folder(spark, shared_folder(spark))
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    path = f"{parent.rstrip('/')}/reelforge-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

@@ -8,6 +8,7 @@ from typing import Protocol
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from reelforge.operators.tasks import ship_with_tasks
 from reelforge.sources import files
@@ -72,8 +73,9 @@ class FolderLanding:
         paths = self._spark.createDataFrame(uris, "uri string").select(self._relative("uri"))
         return paths.withColumn("feed", _feed_in_name("file_path"))
 
-    def lines(self, *feeds: str) -> DataFrame:
-        lines = lines_of_files(self._spark, self._folder, "{" + ",".join(feeds) + "}[_.]*")
+    def lines(self, *feeds: str, reader: DataStreamReader | None = None) -> DataFrame:
+        of_feeds = "{" + ",".join(feeds) + "}[_.]*"
+        lines = lines_of_files(reader or self._spark.read, self._folder, of_feeds)
         return lines.select(
             self._relative("file_path"), _feed_in_name("file_path").alias("feed"), "line"
         )

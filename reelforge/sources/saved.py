@@ -75,15 +75,20 @@ class SavedTable:
                 break
         return current[::-1]
 
-    def exists(self) -> bool:
-        return any(finished_writes(self.spark, self.path))
+    def last_folder(self) -> str | None:
+        return next(finished_writes(self.spark, self.path), None)
 
-    def read(self) -> DataFrame:
-        """The current rows. A table with a declared schema is empty until its first write."""
-        return self._read(self.folders())
+    def exists(self) -> bool:
+        return self.last_folder() is not None
 
-    def read_last_write(self) -> DataFrame:
-        return self._read([next(finished_writes(self.spark, self.path))])
+    def read(self, folders: list[str] | None = None) -> DataFrame:
+        """The current rows, or those of some folders; empty if only the schema is known yet."""
+        folders = self.folders() if folders is None else folders
+        if self._schema is not None:
+            return read_folders(self.spark, folders, self._schema)
+        if not folders:
+            raise FileNotFoundError(f"No table is saved at {self.path}.")
+        return self.spark.read.parquet(*folders)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows``, which may derive from this table, its whole content. Returns the count."""
@@ -94,7 +99,7 @@ class SavedTable:
     def append(self, rows: DataFrame, once: str | None = None) -> int:
         """Add rows and return their count, unless the last addition had the same ``once``."""
         label = "added" if once is None else f"added.{once}"
-        if once is not None and next(finished_writes(self.spark, self.path), "").endswith(label):
+        if once is not None and (self.last_folder() or "").endswith(label):
             return 0
         n_rows = write_next(rows, self.path, label)
         self._schema = self._schema or rows.schema
@@ -107,13 +112,6 @@ class SavedTable:
         newest = max(current, default="")
         return [folder for folder in folders if folder < newest and folder not in current]
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if self._schema is not None:
-            return read_folders(self.spark, folders, self._schema)
-        if not folders:
-            raise FileNotFoundError(f"No table is saved at {self.path}.")
-        return self.spark.read.parquet(*folders)
-
 
 class MergedTable:
     """A saved table that deliveries are merged into at a cost that follows the delivery's size.
@@ -138,9 +136,9 @@ class MergedTable:
             self.table.replace(self._fold(self.table.read().unionByName(delivery)))
 
     def read(self) -> DataFrame:
-        rows = self.table.read()
-        folders_read = {path.rsplit("/", 1)[0] for path in rows.inputFiles()}
-        return self._fold(rows) if len(folders_read) > 1 else rows
+        folders = self.table.folders()
+        rows = self.table.read(folders)
+        return self._fold(rows) if len(folders) > 1 else rows
 
 
 @dataclass(frozen=True)

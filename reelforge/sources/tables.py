@@ -61,7 +61,7 @@ def convert_dump(workspace: Workspace, data_dir: str, name: str, save_as: str) -
         of_this_table = F.substring_index("file_path", "/", 1) == name + ending
         require_sound(FolderLanding(spark, str(data_dir)), of_this_table)
 
-    lines, seen = lines_of_files(spark, path + ending), Observation()
+    lines, seen = lines_of_files(spark.read, path + ending), Observation()
     counted = spread(lines.select("line"), "line").observe(seen, F.count("*").alias("n_lines"))
     converted = workspace.load_or_build(
         save_as, lambda: parse_lines(counted, layout).accepted, force=True
@@ -71,20 +71,6 @@ def convert_dump(workspace: Workspace, data_dir: str, name: str, save_as: str) -
     return converted.rows
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read the files arriving in ``NAME.parquet`` as a stream with the declared schema."""
-    path = f"{data_dir}/{name}.parquet"
-    if files.is_file(spark, path):
-        # A file stream takes a folder or a pattern, but not the plain name of one file.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(ddl(columns_of(name)))
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of figures as a DataFrame. Going through Arrow needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from reelforge.operators.dedup import keep_highest
 from reelforge.operators.lineage import checkpoint
 from reelforge.plans.replies import NO_FIELDS, classify
+from reelforge.sources.arrivals import stream_table
 from reelforge.sources.saved import MergedTable, Workspace
-from reelforge.sources.tables import stream_table
 from reelforge.streaming.runner import catch_up
 
 # Each hourly count and the replies that it takes in.

@@ -14,8 +14,9 @@ from reelforge.functions.dates import week_start
 from reelforge.operators.dedup import keep_highest
 from reelforge.operators.ranking import top_per_group
 from reelforge.plans.ratings import MIN_RATINGS
+from reelforge.sources.arrivals import stream_table
 from reelforge.sources.saved import MergedTable, Workspace
-from reelforge.sources.tables import read_table, stream_table
+from reelforge.sources.tables import read_table
 from reelforge.streaming.runner import catch_up
 
 TRENDING_PLACES = 10

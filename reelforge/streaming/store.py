@@ -19,8 +19,8 @@ from reelforge.plans.store import (
     first_rows,
 )
 from reelforge.plans.worklist import Candidates
+from reelforge.sources.arrivals import stream_table
 from reelforge.sources.saved import MergedTable, Workspace
-from reelforge.sources.tables import stream_table
 from reelforge.streaming.runner import catch_up
 
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from reelforge.functions.dates import dump_date
 from reelforge.operators.dedup import keep_highest
+from reelforge.sources.arrivals import stream_lines
 from reelforge.sources.delimited import parse_lines, rejected_lines
-from reelforge.sources.landing import TableLanding
 from reelforge.sources.saved import MergedTable, Workspace
 from reelforge.sources.schemas import FEEDS
-from reelforge.sources.tables import stream_table
 from reelforge.streaming.runner import catch_up
 
 _VOTES_SCHEMA = "tconst string, snapshot_date date, average_rating double, num_votes bigint"
@@ -35,15 +34,15 @@ def vote_files_stream(
     current = MergedTable(workspace.table("current_votes", _VOTES_SCHEMA), _newest_votes)
     rejected = rejected_lines(workspace, "streamed_votes")
 
-    def merge_batch(lines: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(lines, FEEDS["votes"])
+    def merge_batch(arrived: DataFrame, batch_id: int) -> None:
+        parsed = parse_lines(arrived, FEEDS["votes"])
         rejected.append(parsed.rejected, once=f"batch-{batch_id}")
         votes = parsed.accepted.where(F.col("tconst").isNotNull()).select(
             "tconst", dump_date("file_path").alias("snapshot_date"), "average_rating", "num_votes"
         )
         current.merge(votes)
 
-    landing = TableLanding(stream_table(spark, data_dir, "landed_files", files_per_batch))
-    dated_lines = landing.lines("votes").where(dump_date("file_path").isNotNull())
+    lines = stream_lines(spark, data_dir, "votes", files_per_batch)
+    dated_lines = lines.where(dump_date("file_path").isNotNull())
     catch_up(dated_lines, workspace, "vote_files_stream", merge_batch)
     return current.read()

@@ -53,6 +53,15 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, str | bytes | None]) -> str:
+    """Write files by their relative paths, leaving out those without content."""
+    for name, content in files.items():
+        if content is not None:
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the Parquet tables of a data folder."""
     connection = duckdb.connect()

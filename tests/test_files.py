@@ -6,7 +6,6 @@ All files here are made up for the tests, and many are broken on purpose.
 import gzip
 import hashlib
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,15 +20,7 @@ from reelforge.sources.landing import FolderLanding
 from reelforge.sources.schemas import COMMA, TAB, Layout
 from reelforge.sources.tables import read_table, small_table
 from tests.samples import delivered_files, landed_rows, manifest
-from tests.support import assert_rows, rows_of, settings, write_tables
-
-
-def write_files(folder: Path, files: dict[str, str | bytes | None]) -> str:
-    for name, content in files.items():
-        if content is not None:
-            (folder / name).parent.mkdir(parents=True, exist_ok=True)
-            (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
-    return str(folder)
+from tests.support import assert_rows, rows_of, settings, write_files, write_tables
 
 
 def zipped(*lines: str) -> bytes:

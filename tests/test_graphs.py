@@ -137,14 +137,15 @@ each_division = pytest.mark.parametrize(
 
 @each_division
 def test_nearest_items(spark, views, limits):
-    assert_rows(nearest_items(frame(spark, views), 3, limits), brute_force.nearest(views, 3))
+    found = nearest_items(frame(spark, views), 3, limits=limits)
+    assert_rows(found, brute_force.nearest(views, 3))
 
 
 @each_division
 def test_similar_pairs(spark, views, limits):
     pairs = [pair for pair in brute_force.overlaps(views) if pair[0] < pair[1] and pair[3] >= 0.5]
     assert pairs
-    assert_rows(similar_pairs(frame(spark, views), 0.5, limits), pairs)
+    assert_rows(similar_pairs(frame(spark, views), 0.5, limits=limits), pairs)
 
 
 def test_a_user_who_rated_everything_does_not_pair_all_items(spark):
