@@ -7,7 +7,7 @@ many as the user has ratings, plus the number wanted. The work grows with the ra
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.text import title_key
@@ -15,6 +15,7 @@ from reelforge.functions.vectors import dot, matrix_literal
 from reelforge.models.clustering import cluster
 from reelforge.models.evaluation import is_held_out_rating
 from reelforge.models.factors import RANK, FactorModel
+from reelforge.operators.counting import repeat_rows
 from reelforge.operators.joins import lookup_join
 from reelforge.operators.lineage import checkpoint, stage
 from reelforge.operators.ranking import top_per_group, with_rank
@@ -24,9 +25,6 @@ from reelforge.sources.saved import Workspace
 
 SEGMENTS = 64
 
-# The most places of one user that a task lists in one piece.
-_PIECE = 4096
-
 
 def recommend(
     model: FactorModel, training: DataFrame, top: int, n_segments: int = SEGMENTS
@@ -42,7 +40,9 @@ def recommend(
 
     start = F.col("cluster_no").cast("bigint") * n_items
     depth = F.least(F.col("n_ratings") + top, F.lit(n_items))
-    places = _each_place(users.select("user_id", "bias", "cluster_no", "n_ratings"), start, depth)
+    places = repeat_rows(users.drop("vector"), depth, "place").select(
+        "user_id", "bias", (start + F.col("place")).alias("place")
+    )
     unseen = lookup_join(places, lists.rows, "place", "inner", lookup_bytes=lists.n_bytes).join(
         training.select("user_id", model.item).distinct(), ["user_id", model.item], "anti"
     )
@@ -51,16 +51,6 @@ def recommend(
     return top_per_group(scored, ["user_id"], [F.desc("predicted"), model.item], top)
 
 
-def _each_place(users: DataFrame, start: Column, depth: Column) -> DataFrame:
-    """A row for each of ``depth`` places after ``start``; many places are shared among tasks."""
-    pieces = users.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PIECE))))
-    first, last = F.col("first"), F.least(F.col("first") + _PIECE - 1, depth)
-    n_tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pieces.repartition(n_tasks, "user_id", "first").select(
-        "user_id", "bias", F.explode(F.sequence(start + first, start + last)).alias("place")
-    )
-
-
 def as_candidate_list(recommendations: DataFrame) -> DataFrame:
     """The recommended titles with the columns of ``recs``, the highest prediction first."""
     titles = recommendations.groupBy("tconst").agg(F.max("predicted").alias("rating"))

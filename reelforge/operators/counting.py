@@ -1,4 +1,4 @@
-"""Frequency tables, group-size filters and column profiles."""
+"""From rows to counts and back: frequency tables, group-size filters and column profiles."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from reelforge.operators.joins import lookup_join
 from reelforge.operators.ranking import with_rank
 
+# The most rows that one task makes from one input row.
+_ROWS_PER_PIECE = 4096
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append DataFrames by column name. Columns that one of them lacks are null there."""
@@ -35,6 +38,15 @@ def keep_large_groups(
     return lookup_join(rows, large.select(key), key, "semi", null_safe=True)
 
 
+def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
+    """Repeat each row, numbering its copies from 1 in ``name``. Many tasks share a long run."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    starts = F.sequence(F.lit(1), times, F.lit(_ROWS_PER_PIECE))
+    pieces = rows.where(times > 0).withColumn(name, F.explode(starts))
+    numbers = F.sequence(name, F.least(F.col(name) + (_ROWS_PER_PIECE - 1), times))
+    return pieces.repartition(n_cores, *pieces.columns).withColumn(name, F.explode(numbers))
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per ``column_name``, in one scan: ``n_rows``, ``n_null`` and ``n_chars`` written as text."""
     profiles = [

@@ -57,12 +57,15 @@ def lookup_join(
     if _is_small(lookup, lookup_bytes):
         return _join(rows, F.broadcast(lookup), keys, how, null_safe)
 
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if lookup_bytes is not None and lookup_bytes / n_tasks <= BROADCAST_BYTES:
+        # Each task can hold its share of the lookup, which spares it from sorting the rows.
+        lookup = lookup.hint("shuffle_hash")
     hot_hashes = (hot_keys or HotKeys(rows, *keys)).hashes
     if not hot_hashes:
         return _join(rows, lookup, keys, how, null_safe)
 
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    last_salt = F.when(F.xxhash64(*keys).isin(hot_hashes), n_salts - 1).otherwise(0)
+    last_salt = F.when(F.xxhash64(*keys).isin(hot_hashes), n_tasks - 1).otherwise(0)
     # The source partition, unlike a random number, is the same when a task is retried; and unlike
     # a hash of the row, it also spreads identical copies.
     salted = rows.withColumn("_salt", F.spark_partition_id() % (last_salt + 1))

@@ -3,11 +3,11 @@
 Joining the rows with themselves by user would emit every pair of items that a user has. Instead
 the item-by-item matrix is cut into tiles, and each user's items travel to a tile as two lists, one
 for its rows and one for its columns. A task counts the common users of its tile in memory and emits
-only the pairs that can be part of the result. Tiles without a common user cost nothing.
+only the pairs that can be part of the result.
 
 An item with a very large audience is split by user over several rows of tiles, which emit partial
-counts for Spark to add up. A *heavy* user, who has a very large share of the items, is not listed
-on the column side at all but kept as one bit in a mask on each item; see :func:`_describe_items`.
+counts for Spark to add up. A *heavy* user, who has a very large share of the items, is kept as one
+bit in a mask on each item instead of in the column lists; see :func:`_describe_items`.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelforge.operators.joins import lookup_join
@@ -30,15 +31,17 @@ ship_with_tasks(__name__)
 _PAIR_COLUMNS = ("item", "size", "other", "other_size", "n_masked", "n_listed")
 _MASK_BITS = 63
 
-# A user's item is sent to at most one tile per column, so this bounds the rows that are shuffled.
-_MAX_COLUMNS = 16
+# A user's item goes to one tile per column, so few columns keep the shuffled rows linear in the
+# input. Further tiles are added as rows, unless a column would get too many items.
+_FEW_COLUMNS = 16
+_ITEMS_PER_COLUMN = 1_000_000
 
 
 @dataclass(frozen=True)
 class Limits:
     """How the work is divided. No result depends on these."""
 
-    tile_entries: int = 8_000_000
+    tile_entries: int = 24_000_000
     heavy_user_items: int = 4_096
 
 
@@ -51,6 +54,40 @@ class _Wanted:
     min_similarity: float = 0.0
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """The tiles, and the audience beyond which an item is split into shards."""
+
+    n_rows: int
+    n_columns: int
+    shard_size: int
+
+    @classmethod
+    def to_hold(cls, n_members: int, n_pairs: int, n_items: int, n_cores: int, limit: int) -> _Grid:
+        """Enough tiles to occupy all cores and keep each within ``limit`` list entries."""
+        n_rows = n_columns = math.ceil(max(math.sqrt(2 * n_cores), 2 * n_members / limit))
+        if n_columns > _FEW_COLUMNS:
+            n_columns = max(_FEW_COLUMNS, math.ceil(n_items / _ITEMS_PER_COLUMN))
+            n_tiles = max(2 * n_cores, (n_pairs + n_columns * n_members) / limit)
+            n_rows = math.ceil(n_tiles / n_columns)
+        return cls(n_rows, n_columns, math.ceil(n_members / (2 * n_rows)) or 1)
+
+    def n_shards(self) -> Column:
+        return F.ceil(F.col("size") / self.shard_size)
+
+    def row(self, shard: Column) -> Column:
+        return F.pmod(F.xxhash64("item", shard), F.lit(self.n_rows)).cast("int")
+
+    def column(self) -> Column:
+        return F.pmod(F.xxhash64("item"), F.lit(self.n_columns)).cast("int")
+
+    def by_tile(self, rows: DataFrame) -> GroupedData:
+        """Group rows by their ``row`` and ``column``, with a task of its own for each tile."""
+        numbered = rows.withColumn("tile", F.col("row") * self.n_columns + F.col("column"))
+        placed = numbered.repartitionById(self.n_rows * self.n_columns, "tile")
+        return placed.drop("row", "column").groupBy("tile")
+
+
 def nearest_items(
     views: DataFrame, k: int, min_views: int = 1, limits: Limits | None = None
 ) -> DataFrame:
@@ -78,28 +115,15 @@ def _scored_pairs(views: DataFrame, wanted: _Wanted, limits: Limits) -> DataFram
     heavy, n_pairs = _heavy_users(members.rows, limits.heavy_user_items)
     items = checkpoint(_describe_items(members.rows, heavy, wanted))
     described = lookup_join(members.rows, items.rows, "item", "inner", lookup_bytes=items.n_bytes)
-
     n_cores = views.sparkSession.sparkContext.defaultParallelism
-    n_rows, n_columns = _grid(members.count, n_pairs, n_cores, limits.tile_entries)
-    shard_size = math.ceil(members.count / (2 * n_rows)) or 1
-    shard = F.pmod(F.xxhash64("user"), F.ceil(F.col("size") / shard_size))
-    own = described.withColumn("row", F.pmod(F.xxhash64("item", shard), F.lit(n_rows)))
-    theirs = (
-        described.where(F.col("is_listed") | ~F.col("user").isin(heavy))
-        .withColumn("mask", F.when(F.col("is_listed"), 0).otherwise(F.col("mask")))
-        .withColumn("column", F.pmod(F.xxhash64("item"), F.lit(n_columns)))
-    )
+    grid = _Grid.to_hold(members.count, n_pairs, items.count, n_cores, limits.tile_entries)
 
-    def count_tile(tile: pa.Table) -> pa.Table:
-        return _count_tile(tile, wanted, shard_size)
+    def count_tile(lists: pa.Table, facts: pa.Table) -> pa.Table:
+        return _count_tile(lists, facts, wanted, grid.shard_size)
 
     counts = (
-        _lists(own, "row")
-        .join(_lists(theirs, "column"), "user")
-        .where("size(row_items) + size(column_items) > 2 OR row_items.item != column_items.item")
-        .drop("user")
-        .repartition(n_rows * n_columns, "row", "column")
-        .groupBy("row", "column")
+        grid.by_tile(_lists_per_tile(described, heavy, grid))
+        .cogroup(grid.by_tile(_facts_per_tile(items.rows, grid)))
         .applyInArrow(count_tile, ", ".join(f"{name} bigint" for name in _PAIR_COLUMNS))
         .groupBy("item", "size", "other", "other_size", "n_masked")
         .agg(F.expr("n_masked + sum(n_listed) AS n_common"))
@@ -112,14 +136,13 @@ def _scored_pairs(views: DataFrame, wanted: _Wanted, limits: Limits) -> DataFram
 def _heavy_users(members: DataFrame, min_items: int) -> tuple[list, int]:
     """The heaviest users that fit in a mask, and how many pairs of items all the others have."""
     per_user = members.groupBy("user").agg(F.count("*").alias("n_items"))
-    by_weight = checkpoint(
-        per_user.groupBy(F.when(F.col("n_items") >= min_items, F.col("user")).alias("user")).agg(
-            F.sum(F.pow("n_items", 2)).alias("n_pairs")
-        ),
+    if_heavy = F.when(F.col("n_items") >= min_items, F.col("user")).alias("user")
+    weights = checkpoint(
+        per_user.groupBy(if_heavy).agg(F.sum(F.pow("n_items", 2)).alias("n_pairs")),
         n_pairs="zeroifnull(sum(n_pairs))",
     )
-    heaviest = by_weight.rows.dropna().orderBy(F.desc("n_pairs"), "user").take(_MASK_BITS)
-    n_pairs = by_weight.figures["n_pairs"] - sum(row.n_pairs for row in heaviest)
+    heaviest = weights.rows.dropna().orderBy(F.desc("n_pairs"), "user").take(_MASK_BITS)
+    n_pairs = weights.figures["n_pairs"] - sum(row.n_pairs for row in heaviest)
     return [row.user for row in heaviest], int(n_pairs)
 
 
@@ -145,53 +168,68 @@ def _describe_items(members: DataFrame, heavy: list, wanted: _Wanted) -> DataFra
     return items.join(listed, "item", "left").fillna(False, ["is_listed"])
 
 
-def _grid(n_members: int, n_pairs: int, n_cores: int, tile_entries: int) -> tuple[int, int]:
-    """Enough rows and columns of tiles to occupy all cores and keep each within its entries."""
-    side = max(math.sqrt(2 * n_cores), 2 * n_members / tile_entries)
-    if side <= _MAX_COLUMNS:
-        return math.ceil(side), math.ceil(side)
-    # With many rows, a tile holds about one entry for each pair that it counts.
-    n_tiles = max(2 * n_cores, (n_pairs + _MAX_COLUMNS * n_members) / tile_entries)
-    return math.ceil(n_tiles / _MAX_COLUMNS), _MAX_COLUMNS
-
-
-def _lists(members: DataFrame, side: str) -> DataFrame:
-    entries = F.collect_list(F.struct("item", "size", "mask")).alias(f"{side}_items")
+def _lists_per_tile(members: DataFrame, heavy: list, grid: _Grid) -> DataFrame:
+    """One row per tile and user who has items on both of its sides, with the two lists."""
+    own = members.withColumn("row", grid.row(F.pmod(F.xxhash64("user"), grid.n_shards())))
+    listed = members.where(F.col("is_listed") | ~F.col("user").isin(heavy))
     # Lists do not shrink by merging, so it is quicker to shuffle first and build them once.
-    return members.repartition("user", side).groupBy("user", side).agg(entries)
-
+    row_lists, column_lists = (
+        rows.repartition("user", side)
+        .groupBy("user", side)
+        .agg(F.collect_list("item").alias(f"{side}_items"))
+        for side, rows in (("row", own), ("column", listed.withColumn("column", grid.column())))
+    )
+    has_a_pair = "size(row_items) > 1 OR row_items != column_items"
+    return row_lists.join(column_lists, "user").where(has_a_pair).drop("user")
 
-def _count_tile(tile: pa.Table, wanted: _Wanted, shard_size: int) -> pa.Table:
-    """Count common users between a tile's rows and columns. ``tile`` has one row per user."""
-    own_lists, (items, sizes, masks) = _decode(tile["row_items"].combine_chunks())
-    other_lists, described = _decode(tile["column_items"].combine_chunks())
-    entries = own_lists.flatten().to_numpy()
-    by_item = own_lists.value_parent_indices().to_numpy()[np.argsort(entries, kind="stable")]
-    audiences = np.split(by_item, np.cumsum(np.bincount(entries))[:-1])
 
-    found = []
-    for item, size, mask, users in zip(items, sizes, masks, audiences, strict=True):
-        codes, n_listed = _tally(other_lists.take(users).flatten().to_numpy(), described.shape[1])
-        other, other_size, other_mask = described.take(codes, axis=1)
+def _facts_per_tile(items: DataFrame, grid: _Grid) -> DataFrame:
+    """The ``size`` and ``mask`` of the items on each ``side`` of each tile."""
+    shards = F.sequence(F.lit(0), grid.n_shards() - 1)
+    of_rows = (
+        items.withColumn("side", F.lit("row"))
+        .withColumn("row", F.explode(F.array_distinct(F.transform(shards, grid.row))))
+        .withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(grid.n_columns - 1))))
+    )
+    of_columns = (
+        items.withColumns({"side": F.lit("column"), "column": grid.column()})
+        .withColumn("row", F.explode(F.sequence(F.lit(0), F.lit(grid.n_rows - 1))))
+        # Heavy users who list an item are counted that way, and not again by its mask.
+        .withColumn("mask", F.when(F.col("is_listed"), 0).otherwise(F.col("mask")))
+    )
+    return of_rows.unionByName(of_columns).select("row", "column", "side", "item", "size", "mask")
+
+
+def _count_tile(lists: pa.Table, facts: pa.Table, wanted: _Wanted, shard_size: int) -> pa.Table:
+    """Count the common users between the items of a tile's rows and of its columns."""
+    own_lists, own_facts = _encode(lists, facts, "row")
+    other_lists, other_facts = _encode(lists, facts, "column")
+    entries = pa.table({"code": own_lists.flatten(), "user": own_lists.value_parent_indices()})
+    audiences = entries.group_by("code", use_threads=False).aggregate([("user", "list")])
+
+    found = [np.empty((len(_PAIR_COLUMNS), 0), dtype=np.int64)]
+    for code, users in zip(audiences["code"].to_numpy(), audiences["user_list"], strict=True):
+        item, size, mask = own_facts[:, code]
+        met = other_lists.take(users.values).flatten().to_numpy()
+        codes, n_listed = _tally(met, other_facts.shape[1])
+        other, other_size, other_mask = other_facts.take(codes, axis=1)
         n_masked = np.bitwise_count(mask & other_mask)
         keep = other != item
         if size <= shard_size:
             n_common = n_listed + n_masked
             similarity = np.where(keep, n_common / (size + other_size - n_common), -1)
             keep &= _best(similarity, other, wanted)
-        pairs = (column[keep] for column in (other, other_size, n_masked, n_listed))
+        pairs = (values[keep] for values in (other, other_size, n_masked, n_listed))
         found.append(np.stack(np.broadcast_arrays(item, size, *pairs)))
     return pa.table(list(np.concatenate(found, axis=1)), names=_PAIR_COLUMNS)
 
 
-def _decode(lists: pa.ListArray) -> tuple[pa.ListArray, np.ndarray]:
+def _encode(lists: pa.Table, facts: pa.Table, side: str) -> tuple[pa.ListArray, np.ndarray]:
     """One side's lists with its items numbered from 0, and each number's item, size and mask."""
-    fields = lists.flatten().flatten()
-    encoded = fields[0].dictionary_encode()
-    a_place = np.empty(len(encoded.dictionary), dtype=np.int64)
-    a_place[encoded.indices.to_numpy()] = np.arange(len(encoded))
-    described = np.stack([values.to_numpy()[a_place] for values in fields])
-    return pa.ListArray.from_arrays(lists.offsets, encoded.indices), described
+    items, facts = lists[f"{side}_items"].combine_chunks(), facts.filter(pc.field("side") == side)
+    codes = pc.index_in(items.values, facts["item"])
+    by_code = np.stack([facts[name].to_numpy() for name in ("item", "size", "mask")])
+    return pa.ListArray.from_arrays(items.offsets, codes), by_code
 
 
 def _tally(codes: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -46,13 +46,6 @@ class Tally(NamedTuple):
     n_bytes: int = 0
     min_degree: int | None = None
 
-    @staticmethod
-    def sql(degrees: DataFrame, condition: str) -> str:
-        return f"""struct(count_if({condition}),
-                          zeroifnull(sum(if({condition}, degree, 0))),
-                          zeroifnull(sum(if({condition}, {row_bytes(degrees)}, 0))),
-                          min(if({condition}, degree, NULL)))"""
-
 
 @dataclass(frozen=True)
 class Side:
@@ -63,6 +56,7 @@ class Side:
     degrees: DataFrame
     thin: Tally
     thick: Tally
+    near_bytes: int
     has_null: bool
     fringe: DataFrame | None = None
 
@@ -74,17 +68,19 @@ class Side:
     def without_thin(self) -> Side:
         return replace(self, degrees=self.degrees.where(f"NOT {_IS_THIN}"), thin=Tally())
 
-    def rows_of(self, rows: DataFrame, condition: str = "true") -> DataFrame:
-        """Those of ``rows`` whose key remains and meets a condition on its degree."""
-        return self._join(rows, self.degrees.where(condition).select(self.key), "semi", self.total)
+    def rows_of_all(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, self.degrees, "semi", self.total.n_bytes)
+
+    def rows_of_near(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, self.degrees.where(_IS_NEAR), "semi", self.near_bytes)
 
     def rows_of_thin(self, rows: DataFrame) -> DataFrame:
         """Each of ``rows`` once for every ``min_n`` at which its key is thin."""
-        return self._join(rows, self.degrees.where(_IS_THIN), "inner", self.thin)
+        return self._join(rows, self.degrees.where(_IS_THIN), "inner", self.thin.n_bytes)
 
-    def _join(self, rows: DataFrame, keys: DataFrame, how: str, size: Tally) -> DataFrame:
-        known = {"null_safe": self.has_null, "hot_keys": self.hot_keys}
-        return lookup_join(rows, keys, self.key, how, lookup_bytes=size.n_bytes, **known)
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str, n_bytes: int) -> DataFrame:
+        known = {"null_safe": self.has_null, "lookup_bytes": n_bytes, "hot_keys": self.hot_keys}
+        return lookup_join(rows, keys, self.key, how, **known)
 
 
 @dataclass(frozen=True)
@@ -97,19 +93,27 @@ class Core:
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that lie in the core; with several thresholds, in the lowest one's."""
-        return self.items.rows_of(self.users.rows_of(rows)).select(*rows.columns)
+        return self.items.rows_of_all(self.users.rows_of_all(rows)).select(*rows.columns)
 
 
-def find_core(rows: DataFrame, user: str, item: str, min_n: int | Sequence[int]) -> Core:
+def find_core(
+    rows: DataFrame,
+    user: str,
+    item: str,
+    min_n: int | Sequence[int],
+    settled: DataFrame | None = None,
+) -> Core:
     """Drop thin items, then thin users, pass after pass until none is left.
 
     The number of passes has no cap, so the result is never partly pruned. ``rows`` is scanned
     several times and should be cheap to read. Several thresholds share each scan; the trace then
-    adds them up.
+    adds them up. ``settled`` are further rows that form a core by themselves. They count in the
+    degrees, but cannot be dropped and are not scanned again.
     """
+    counted = rows if settled is None else rows.unionByName(settled, allowMissingColumns=True)
     thresholds = [min_n] if isinstance(min_n, int) else sorted(set(min_n))
     users, items = side_by_side(
-        rows.sparkSession, lambda key: _count_degrees(rows, key, thresholds), (user, item)
+        rows.sparkSession, lambda key: _count_degrees(counted, key, thresholds), (user, item)
     )
     trace = [_remainder(users.total, items.total)]
     while users.thin.n_keys or items.thin.n_keys:
@@ -127,14 +131,27 @@ def _count_degrees(rows: DataFrame, key: str, thresholds: list[int]) -> Side:
 
 def _measured(degrees: DataFrame, key: str) -> dict[str, Any]:
     """Save a side's degrees, and give the fields of :class:`Side` that describe them."""
-    conditions = {"thin": _IS_THIN, "thick": f"NOT {_IS_THIN}"}
     saved = checkpoint(
         degrees,
+        thin=_tally_sql(degrees, _IS_THIN),
+        thick=_tally_sql(degrees, f"NOT {_IS_THIN}"),
+        near_bytes=_sum_sql(row_bytes(degrees), _IS_NEAR),
         has_null=f"count({key}) < count(*)",
-        **{name: Tally.sql(degrees, condition) for name, condition in conditions.items()},
     )
-    tallies = {name: Tally(*saved.figures[name]) for name in conditions}
-    return {"degrees": saved.rows, "has_null": saved.figures["has_null"], **tallies}
+    return {
+        "degrees": saved.rows,
+        **{name: Tally(*saved.figures[name]) for name in ("thin", "thick")},
+        **{name: saved.figures[name] for name in ("near_bytes", "has_null")},
+    }
+
+
+def _tally_sql(degrees: DataFrame, condition: str) -> str:
+    sums = (_sum_sql(value, condition) for value in ("1", "degree", row_bytes(degrees)))
+    return f"struct({', '.join(sums)}, min(if({condition}, degree, NULL)))"
+
+
+def _sum_sql(value: str, condition: str) -> str:
+    return f"coalesce(sum(if({condition}, {value}, 0)), 0)"
 
 
 def _drop_thin(rows: DataFrame, side: Side, other: Side) -> tuple[Side, Side]:
@@ -147,7 +164,7 @@ def _drop_thin(rows: DataFrame, side: Side, other: Side) -> tuple[Side, Side]:
         # Both sides count the same rows, unless a key from outside the fringe has become thin.
         if lowered.total.n_rows == side.thick.n_rows:
             return side.without_thin(), lowered
-    fringe = stage(side.rows_of(rows.select(side.key, other.key), _IS_NEAR)).rows
+    fringe = stage(side.rows_of_near(rows.select(side.key, other.key))).rows
     return replace(side.without_thin(), fringe=fringe), _subtract_thin(fringe, side, other)
 
 

@@ -60,7 +60,10 @@ def read_titles_and_votes(
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main catalog as a view of the input tables, for jobs that build on it."""
+    """The main catalog as saved in ``data_dir``, or else as a view of the input tables."""
+    saved = Workspace(spark, data_dir).table("catalog_all")
+    if saved.exists():
+        return saved.read()
     return build_catalog(*read_titles_and_votes(spark, data_dir))
 
 

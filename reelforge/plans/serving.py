@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelforge.functions.text import magnitude, title_key
 from reelforge.plans.catalog import read_catalog, read_titles_and_votes
-from reelforge.plans.dense import prune, read_linked
-from reelforge.plans.ratings import MIN_RATINGS, whole_stars
+from reelforge.plans.dense import load_dense_ratings
+from reelforge.plans.ratings import MIN_RATINGS
 from reelforge.plans.store import METADATA_COLUMNS, has_metadata, read_first_rows, read_stored
 from reelforge.sources.saved import Workspace
 
@@ -57,12 +57,16 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dense_item_features(spark: SparkSession, data_dir: str, min_n: int = MIN_RATINGS) -> DataFrame:
-    """Describe each item of the dense ratings by its ratings, title facts and stored metadata."""
-    linked = read_linked(spark, data_dir).select("user_id", "catalog_id", whole_stars())
+def dense_item_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_n: int = MIN_RATINGS
+) -> DataFrame:
+    """Describe each item of the dense ratings by its ratings, title facts and stored metadata.
+
+    The dense ratings are taken from the output folder, or built and saved there if they are absent.
+    """
+    dense = load_dense_ratings(Workspace(spark, output_dir), data_dir, min_n)
     items = (
-        prune(linked, min_n)
-        .where(F.col("catalog_id").isNotNull())
+        dense.rows.where(F.col("catalog_id").isNotNull())
         .groupBy(title_key("catalog_id").alias("tconst"))
         .agg(
             F.count("*").alias("n_ratings"),

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelforge.operators.counting import keep_large_groups, profile_columns, union_all
+from reelforge.operators.counting import keep_large_groups, profile_columns, repeat_rows, union_all
 from reelforge.operators.dedup import keep_highest, keep_lowest
 from reelforge.operators.joins import BROADCAST_BYTES, lookup_join
 from reelforge.operators.lineage import checkpoint, stage
@@ -124,6 +124,13 @@ def test_large_groups_include_null_and_the_exact_size(skewed):
     assert_rows(keep_large_groups(skewed, "key", 10_001).select("key").distinct(), [(7,)])
 
 
+def test_a_long_run_of_copies_is_made_by_many_tasks(spark):
+    lengths = spark.createDataFrame([(-1,), (0,), (2,), (N_ROWS * 10,)], "n int")
+    copies = repeat_rows(lengths, F.col("n"), "copy_no")
+    assert_rows(copies, [(n, copy_no + 1) for n in (2, N_ROWS * 10) for copy_no in range(n)])
+    assert copies.groupBy(F.spark_partition_id()).count().where(f"count > {N_ROWS * 3}").isEmpty()
+
+
 def test_union_goes_by_name_and_profiles_count_code_points(spark):
     rows = union_all([spark.sql("SELECT -10 AS n, '🎬é' AS text"), spark.sql("SELECT '' AS text")])
     assert_rows(profile_columns(rows), [("n", 2, 1, 3), ("text", 2, 0, 2)])

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from reelforge.plans.dense import dense_core_update
+from reelforge.plans.dense import dense_core_update, dense_ratings
 from reelforge.plans.dense_sql import DENSE_RATINGS_SQL
 from reelforge.plans.ratings import CurrentRatings, rating_matrix_encode, ratings_upsert
 from reelforge.plans.ratings_sql import LINKED_RATINGS_SQL
@@ -18,7 +18,7 @@ from tests.support import assert_matches_sql, assert_rows, failing, rows_of, wri
 def test_updating_the_core_twice_adds_nothing(spark, awkward_dir, workspace):
     assert not dense_core_update(spark, awkward_dir, workspace.folder).isEmpty()
     assert dense_core_update(spark, awkward_dir, workspace.folder).isEmpty()
-    saved = workspace.table("growing_core_150").read().drop("rated_at")
+    saved = dense_ratings(spark, "no such folder", workspace.folder)
     assert_matches_sql(saved, DENSE_RATINGS_SQL, awkward_dir)
 
 
@@ -29,6 +29,14 @@ def test_new_ratings_pull_old_rows_into_the_core(spark, tmp_path):
     assert_rows(entering, [(2, None, None, False), (2, None, 0, True)])
 
 
+def test_an_update_takes_in_ratings_that_came_late(spark, tmp_path, workspace):
+    old, new = (1, 1, 4.0, 5), (1, 1, 4.5, NEW_YEAR)
+    dense_ratings(spark, write_tables(tmp_path / "a", user_ratings=[old] * 2), workspace.folder, 2)
+    later = write_tables(tmp_path / "b", user_ratings=[old] * 3 + [new])
+    entering = dense_core_update(spark, later, workspace.folder, min_n=2)
+    assert_rows(entering, [(1, None, 4, False), (1, None, 4, True)])
+
+
 def test_a_repeated_or_failed_merge_changes_nothing(spark, awkward_dir, workspace):
     merged = rows_of(ratings_upsert(spark, awkward_dir, workspace.folder))
     assert_rows(ratings_upsert(spark, awkward_dir, workspace.folder), merged)
