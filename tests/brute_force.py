@@ -80,6 +80,22 @@ def nearest(edges: list[Edge], k: int) -> list[tuple]:
     ]
 
 
+def csv_fields(line: str) -> tuple[str | None, ...]:
+    """Read a comma-separated line one character at a time."""
+    fields, in_quotes, rest = [""], False, line
+    while rest:
+        char, rest = rest[0], rest[1:]
+        if char == '"' and in_quotes and rest.startswith('"'):
+            fields[-1], rest = fields[-1] + char, rest[1:]
+        elif char == '"':
+            in_quotes = not in_quotes
+        elif char == "," and not in_quotes:
+            fields.append("")
+        else:
+            fields[-1] += char
+    return tuple(field or None for field in fields)
+
+
 def cosines(texts: dict[str, str | None]) -> dict[tuple[str, str], float]:
     """The tf-idf cosine of every ordered pair of texts that have words."""
     spaced = {

@@ -38,8 +38,8 @@ def landed_rows(files: dict[str, str | None]) -> list[tuple]:
     ]
 
 
-def awkward_tables() -> dict[str, list]:
-    chance = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list]:
+    chance = random.Random(seed)
     return {
         **_title_tables(chance),
         **_rating_tables(chance),

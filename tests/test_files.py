@@ -6,6 +6,7 @@ All files here are made up for the tests, and many are broken on purpose.
 import gzip
 import hashlib
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from reelforge.sources.delimited import parse_lines, rejected_lines
 from reelforge.sources.landing import FolderLanding
 from reelforge.sources.schemas import COMMA, TAB, Layout
 from reelforge.sources.tables import read_table, small_table
+from tests.brute_force import csv_fields
 from tests.samples import delivered_files, landed_rows, manifest
 from tests.support import assert_rows, rows_of, settings, write_files, write_tables
 
@@ -47,6 +49,13 @@ def test_comma_separated_quotes(spark):
     assert_rows(parsed.rejected, [('"open,b',), ("a,b,",)])
 
 
+def test_every_short_mix_of_quotes_and_commas(spark):
+    lines = ["".join(chars) for length in range(1, 9) for chars in product('",$', repeat=length)]
+    parsed = parse(spark, COMMA, ["string", "string"], lines)
+    assert_rows(parsed.accepted, [row for row in map(csv_fields, lines) if len(row) == 2])
+    assert_rows(parsed.rejected, [(line,) for line in lines if len(csv_fields(line)) != 2])
+
+
 def test_a_very_long_quoted_field(spark):
     parsed = parse(spark, COMMA, ["string", "int"], ['"' + 'a,""' * 200_000 + '",7'])
     assert_rows(parsed.accepted, [('a,"' * 200_000, 7)])
