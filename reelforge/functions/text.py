@@ -33,7 +33,7 @@ def title_key(catalog_id: Column | str) -> Column:
 
 def folder_of(path: Column | str) -> Column:
     """The part of a path before its last slash."""
-    return F.regexp_extract(path, r"(?s)^(.*)/", 1)
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
 
 
 def magnitude(count: Column) -> Column:

@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.operators.joins import lookup_join
+from reelforge.operators.joins import HotKeys, lookup_join
 from reelforge.operators.lineage import Materialized, checkpoint, stage
 
 
@@ -42,7 +42,8 @@ def label_nodes(edges: DataFrame) -> Materialized:
     while remaining.count or not merges:
         merged = checkpoint(_choose_labels(remaining.rows, seed=len(merges)))
         merges.append(merged)
-        remaining = stage(_simplify(_relabel(_relabel(remaining.rows, "a", merged), "b", merged)))
+        half_done, hot_ends = _relabel(remaining.rows, "a", merged), HotKeys(remaining.rows, "b")
+        remaining = stage(_simplify(_relabel(half_done, "b", merged, hot_ends)))
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -65,7 +66,9 @@ def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("label", "hash").alias("label"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: Materialized) -> DataFrame:
+def _relabel(
+    rows: DataFrame, column: str, labels: Materialized, hot_keys: HotKeys | None = None
+) -> DataFrame:
     lookup = labels.rows.select(F.col("node").alias(column), F.col("label").alias("new_label"))
-    joined = lookup_join(rows, lookup, column, lookup_bytes=labels.n_bytes)
+    joined = lookup_join(rows, lookup, column, lookup_bytes=labels.n_bytes, hot_keys=hot_keys)
     return joined.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)

@@ -11,9 +11,10 @@ rows of keys that were near the threshold, so the number of whole scans stays sm
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from reelforge.operators.joins import HotKeys, lookup_join
 from reelforge.operators.lineage import checkpoint, row_bytes, stage
 from reelforge.operators.tasks import side_by_side
 
+log = logging.getLogger(__name__)
+
 _IS_THIN = "degree < min_n"
 _IS_NEAR = "degree <= min_n + min_n div 8"
 
@@ -48,39 +51,101 @@ class Tally(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Side:
-    """The remaining users or items. ``degrees`` has ``min_n``, the key and its ``degree``."""
+class Degrees:
+    """A saved table of ``min_n``, a key and its ``degree``, with totals taken while saving it."""
 
-    key: str
-    hot_keys: HotKeys
-    degrees: DataFrame
+    table: DataFrame
     thin: Tally
     thick: Tally
     near_bytes: int
     has_null: bool
-    fringe: DataFrame | None = None
+
+    @classmethod
+    def save(cls, degrees: DataFrame, key: str) -> Degrees:
+        def sum_of(value: str, condition: str) -> str:
+            return f"coalesce(sum(if({condition}, {value}, 0)), 0)"
+
+        def tally(condition: str) -> str:
+            sums = (sum_of(value, condition) for value in ("1", "degree", row_bytes(degrees)))
+            return f"struct({', '.join(sums)}, min(if({condition}, degree, NULL)))"
+
+        saved = checkpoint(
+            degrees,
+            thin=tally(_IS_THIN),
+            thick=tally(f"NOT {_IS_THIN}"),
+            near_bytes=sum_of(row_bytes(degrees), _IS_NEAR),
+            has_null=f"count({key}) < count(*)",
+        )
+        thin, thick = (Tally(*saved.figures[name]) for name in ("thin", "thick"))
+        return cls(saved.rows, thin, thick, saved.figures["near_bytes"], saved.figures["has_null"])
 
     @property
     def total(self) -> Tally:
-        sums = (thin + thick for thin, thick in zip(self.thin[:3], self.thick[:3], strict=True))
-        return Tally(*sums, self.thin.min_degree or self.thick.min_degree)
+        thin, thick = self.thin, self.thick
+        return Tally(
+            n_keys=thin.n_keys + thick.n_keys,
+            n_rows=thin.n_rows + thick.n_rows,
+            n_bytes=thin.n_bytes + thick.n_bytes,
+            min_degree=thin.min_degree or thick.min_degree,
+        )
 
-    def without_thin(self) -> Side:
-        return replace(self, degrees=self.degrees.where(f"NOT {_IS_THIN}"), thin=Tally())
+    def without_thin(self) -> Degrees:
+        return replace(self, table=self.table.where(f"NOT {_IS_THIN}"), thin=Tally())
 
-    def rows_of_all(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, self.degrees, "semi", self.total.n_bytes)
 
-    def rows_of_near(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, self.degrees.where(_IS_NEAR), "semi", self.near_bytes)
+class Side:
+    """The users or the items that remain."""
+
+    def __init__(self, rows: DataFrame, key: str, thresholds: list[int]):
+        counts = rows.groupBy(key).agg(F.count("*").alias("degree"))
+        self.key = key
+        self.degrees = Degrees.save(counts.withColumn("min_n", F.explode(F.lit(thresholds))), key)
+        self._hot_keys = HotKeys(rows, key)
+        self._fringe: DataFrame | None = None
 
-    def rows_of_thin(self, rows: DataFrame) -> DataFrame:
-        """Each of ``rows`` once for every ``min_n`` at which its key is thin."""
-        return self._join(rows, self.degrees.where(_IS_THIN), "inner", self.thin.n_bytes)
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, self.degrees.table, "semi", self.degrees.total.n_bytes)
+
+    def drop_thin(self, rows: DataFrame, other: Side) -> None:
+        """Drop the thin keys, and subtract their rows from the degrees of the other side."""
+        if self.degrees.thin.n_keys:
+            other.degrees = self._lowered(rows, other)
+            self.degrees = self.degrees.without_thin()
+
+    def _lowered(self, rows: DataFrame, other: Side) -> Degrees:
+        own = self.degrees
+        if own.thin.n_rows > _BULK_SHARE * own.total.n_rows:
+            return self._subtract_thin(rows, other)
+        if self._fringe is not None:
+            lowered = self._subtract_thin(self._fringe, other)
+            # Both sides count the same rows, unless a key from outside the fringe has become thin.
+            if lowered.total.n_rows == own.thick.n_rows:
+                return lowered
+        near = self._join(rows, own.table.where(_IS_NEAR), "semi", own.near_bytes)
+        self._fringe = stage(near.select(self.key, other.key)).rows
+        return self._subtract_thin(self._fringe, other)
+
+    def _subtract_thin(self, rows: DataFrame, other: Side) -> Degrees:
+        thin = self.degrees.table.where(_IS_THIN)
+        lost = self._join(rows, thin, "inner", self.degrees.thin.n_bytes)
+        degrees = (
+            other.degrees.table.unionByName(lost.selectExpr("min_n", other.key, "-1L AS degree"))
+            .groupBy("min_n", other.key)
+            .agg(F.expr("sum(degree) AS degree"))
+        )
+        # A key that was dropped earlier has only losses, so its sum is negative.
+        return Degrees.save(degrees.where("degree > 0"), other.key)
 
     def _join(self, rows: DataFrame, keys: DataFrame, how: str, n_bytes: int) -> DataFrame:
-        known = {"null_safe": self.has_null, "lookup_bytes": n_bytes, "hot_keys": self.hot_keys}
-        return lookup_join(rows, keys, self.key, how, **known)
+        return lookup_join(
+            rows,
+            keys,
+            self.key,
+            how,
+            null_safe=self.degrees.has_null,
+            lookup_bytes=n_bytes,
+            hot_keys=self._hot_keys,
+        )
 
 
 @dataclass(frozen=True)
@@ -93,7 +158,7 @@ class Core:
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that lie in the core; with several thresholds, in the lowest one's."""
-        return self.items.rows_of_all(self.users.rows_of_all(rows)).select(*rows.columns)
+        return self.items.restrict(self.users.restrict(rows)).select(*rows.columns)
 
 
 def find_core(
@@ -113,73 +178,17 @@ def find_core(
     counted = rows if settled is None else rows.unionByName(settled, allowMissingColumns=True)
     thresholds = [min_n] if isinstance(min_n, int) else sorted(set(min_n))
     users, items = side_by_side(
-        rows.sparkSession, lambda key: _count_degrees(counted, key, thresholds), (user, item)
+        rows.sparkSession, lambda key: Side(counted, key, thresholds), (user, item)
     )
-    trace = [_remainder(users.total, items.total)]
-    while users.thin.n_keys or items.thin.n_keys:
-        items, users = _drop_thin(rows, items, users)
-        users, items = _drop_thin(rows, users, items)
-        trace.append(_remainder(users.total, items.total))
+    trace = [_remainder(users.degrees.total, items.degrees.total)]
+    while users.degrees.thin.n_keys or items.degrees.thin.n_keys:
+        items.drop_thin(rows, users)
+        users.drop_thin(rows, items)
+        trace.append(_remainder(users.degrees.total, items.degrees.total))
+        log.info("pass %d leaves %s", len(trace) - 1, trace[-1])
     return Core(users, items, trace)
 
 
-def _count_degrees(rows: DataFrame, key: str, thresholds: list[int]) -> Side:
-    degrees = rows.groupBy(key).agg(F.count("*").alias("degree"))
-    per_threshold = degrees.withColumn("min_n", F.explode(F.lit(thresholds)))
-    return Side(key, HotKeys(rows, key), **_measured(per_threshold, key))
-
-
-def _measured(degrees: DataFrame, key: str) -> dict[str, Any]:
-    """Save a side's degrees, and give the fields of :class:`Side` that describe them."""
-    saved = checkpoint(
-        degrees,
-        thin=_tally_sql(degrees, _IS_THIN),
-        thick=_tally_sql(degrees, f"NOT {_IS_THIN}"),
-        near_bytes=_sum_sql(row_bytes(degrees), _IS_NEAR),
-        has_null=f"count({key}) < count(*)",
-    )
-    return {
-        "degrees": saved.rows,
-        **{name: Tally(*saved.figures[name]) for name in ("thin", "thick")},
-        **{name: saved.figures[name] for name in ("near_bytes", "has_null")},
-    }
-
-
-def _tally_sql(degrees: DataFrame, condition: str) -> str:
-    sums = (_sum_sql(value, condition) for value in ("1", "degree", row_bytes(degrees)))
-    return f"struct({', '.join(sums)}, min(if({condition}, degree, NULL)))"
-
-
-def _sum_sql(value: str, condition: str) -> str:
-    return f"coalesce(sum(if({condition}, {value}, 0)), 0)"
-
-
-def _drop_thin(rows: DataFrame, side: Side, other: Side) -> tuple[Side, Side]:
-    if not side.thin.n_keys:
-        return side, other
-    if side.thin.n_rows > _BULK_SHARE * side.total.n_rows:
-        return side.without_thin(), _subtract_thin(rows, side, other)
-    if side.fringe is not None:
-        lowered = _subtract_thin(side.fringe, side, other)
-        # Both sides count the same rows, unless a key from outside the fringe has become thin.
-        if lowered.total.n_rows == side.thick.n_rows:
-            return side.without_thin(), lowered
-    fringe = stage(side.rows_of_near(rows.select(side.key, other.key))).rows
-    return replace(side.without_thin(), fringe=fringe), _subtract_thin(fringe, side, other)
-
-
-def _subtract_thin(rows: DataFrame, side: Side, other: Side) -> Side:
-    """``other``, less those of ``rows`` that belong to thin keys of ``side``."""
-    losses = side.rows_of_thin(rows).selectExpr("min_n", other.key, "-1L AS degree")
-    degrees = (
-        other.degrees.unionByName(losses)
-        .groupBy("min_n", other.key)
-        .agg(F.expr("sum(degree) AS degree"))
-    )
-    # A key that was dropped earlier has only losses, so its sum is negative.
-    return replace(other, **_measured(degrees.where("degree > 0"), other.key))
-
-
 def _remainder(users: Tally, items: Tally) -> Remainder:
     min_degree = min(users.min_degree, items.min_degree) if items.n_keys else None
     return Remainder(items.n_rows, users.n_keys, items.n_keys, min_degree)

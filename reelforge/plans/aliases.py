@@ -18,7 +18,11 @@ def aliases_of_title(spark: SparkSession, data_dir: str, tconst: str) -> DataFra
 
 
 def alias_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per title: its number of aliases, their regions, and whether one is for India."""
+    """Per title: its number of aliases, their regions, and whether one is for India.
+
+    This shows how widely a title was released. ``regions`` names each region once, while
+    ``n_regions`` counts all aliases that have one.
+    """
     return (
         read_table(spark, data_dir, "title_akas")
         .groupBy(F.col("title_id").alias("tconst"))
@@ -32,7 +36,10 @@ def alias_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alias_language_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per title: the languages of those aliases that have a region and no special attribute."""
+    """Per title: the languages of those aliases that have a region and no special attribute.
+
+    ``languages`` names each language once, while ``n_languages`` counts all aliases that have one.
+    """
     return (
         read_table(spark, data_dir, "title_akas")
         .where(F.col("alias_attributes").isNull() & F.col("region_code").isNotNull())
@@ -46,7 +53,10 @@ def alias_language_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alias_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked frequency tables of the regions and of the attributes of all aliases."""
+    """Ranked frequency tables of the regions and of the attributes of all aliases.
+
+    Values are counted as they stand, null included, so that odd spellings show up.
+    """
     aliases = read_table(spark, data_dir, "title_akas")
     return union_all(
         value_counts(aliases, name).select(

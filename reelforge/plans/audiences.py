@@ -27,7 +27,10 @@ def _read_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each movie's number of different raters, beside its exact number of ratings."""
+    """Estimate each movie's number of different raters, beside its exact number of ratings.
+
+    A wide gap between the two means that repeated ratings make the movie look more popular.
+    """
     n_ratings = F.count("*")
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _HLL_BITS))
     return (
@@ -66,7 +69,10 @@ def approx_heavy_movies(spark: SparkSession, data_dir: str, min_share: float = 0
 def movie_neighbours(
     spark: SparkSession, data_dir: str, top: int = 10, min_n: int = MIN_RATINGS
 ) -> DataFrame:
-    """For each often-rated movie, the movies whose audiences overlap most with its own."""
+    """For each often-rated movie, the movies whose audiences overlap most with its own.
+
+    ``similarity`` is the number of users who rated both over the number who rated either.
+    """
     views = _read_views(spark, data_dir).toDF("user", "item")
     return nearest_items(views, top, min_n).selectExpr(
         "item AS movie_id", "rank_no", "other AS neighbour_id", "n_common", "similarity"
@@ -76,7 +82,10 @@ def movie_neighbours(
 def approx_similar_movies(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.5, min_n: int = MIN_RATINGS
 ) -> DataFrame:
-    """Pairs of often-rated movies that share at least half of their combined audience."""
+    """Pairs of often-rated movies that share at least half of their combined audience.
+
+    Such pairs may be duplicate entries or parts of one series. The search misses none.
+    """
     views = _read_views(spark, data_dir).toDF("user", "item")
     return similar_pairs(views, min_similarity, min_n).selectExpr(
         "item AS movie_a", "other AS movie_b", "similarity"

@@ -18,6 +18,8 @@ MIN_VOTES = 50
 
 @dataclass(frozen=True)
 class CatalogKind:
+    """Which titles a catalog holds, and which columns would say nothing in it."""
+
     title_types: tuple[str, ...]
     min_votes: int | None = None
     dropped_columns: tuple[str, ...] = ()
@@ -93,7 +95,10 @@ def _saved_catalog(
 def catalog_all(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
 ) -> DataFrame:
-    """Save the main catalog: movies, series and mini-series with at least 50 votes."""
+    """Save the main catalog: movies, series and mini-series with at least 50 votes.
+
+    Like the other catalogs, it is reused once saved, unless ``force`` is set.
+    """
     return _saved_catalog(spark, data_dir, output_dir, "all", force)
 
 

@@ -62,7 +62,10 @@ def _attach_to_few(few: DataFrame, large: DataFrame, key: str) -> DataFrame:
 
 
 def catalog_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each catalog title the names of its directors, writers and cast, in credit order."""
+    """Give each catalog title the names of its directors, writers and cast, in credit order.
+
+    A person counts once per list. People without a known name are left out.
+    """
     catalog = checkpoint(read_catalog(spark, data_dir).select("tconst", "primary_title"))
     crew, principals = (
         lookup_join(
@@ -111,7 +114,10 @@ def _names_in_order(role: str) -> Column:
 
 
 def director_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each director's catalog titles: number, votes, vote-weighted rating and best known."""
+    """Sum up each director's catalog titles: number, votes, vote-weighted rating and best known.
+
+    A title with several directors counts in full for each.
+    """
     directed = (
         read_catalog(spark, data_dir)
         .join(read_table(spark, data_dir, "title_crew"), "tconst")

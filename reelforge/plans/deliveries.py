@@ -5,7 +5,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from reelforge.functions.text import folder_of
 from reelforge.operators.counting import profile_columns, union_all
 from reelforge.operators.joins import lookup_join
-from reelforge.operators.lineage import checkpoint
 from reelforge.operators.tasks import side_by_side
 from reelforge.plans.catalog import read_titles_and_votes
 from reelforge.sources.checksums import audit
@@ -24,8 +22,6 @@ from reelforge.sources.saved import Workspace
 from reelforge.sources.schemas import FEEDS, columns_of
 from reelforge.sources.tables import convert_dump
 
-log = logging.getLogger(__name__)
-
 AUXILIARY_TABLES = ("title_akas", "title_crew", "title_principals", "name_basics")
 
 # A rating bundle is a folder of these feeds; it is usable if the two named files are sound.
@@ -40,14 +36,20 @@ def read_feed(landing: Landing, feed: str, workspace: Workspace) -> DataFrame:
 
 
 def checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every file that a manifest names as ok, changed or missing."""
+    """Report every file that a manifest names as ok, changed or missing.
+
+    A delivery that was cut short still parses, so only its MD5 digest gives it away.
+    """
     return audit(open_landing(spark, data_dir))
 
 
 def landed_line_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count each data file's usable and unusable lines, and save the unusable ones."""
+    """Count each data file's usable and unusable lines, and save the unusable ones.
+
+    A line is usable if it has as many fields as its feed declares, whatever their values.
+    """
     landing = open_landing(spark, data_dir)
     fits_its_feed = F.coalesce(
         *(F.when(F.col("feed") == feed, fits(layout)) for feed, layout in FEEDS.items())
@@ -97,7 +99,10 @@ def load_tables(
 def series_episode_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Per series in the delivered episode files: its episodes, seasons and their mean rating."""
+    """Per series in the delivered episode files: its episodes, seasons and their mean rating.
+
+    An episode counts once, however often it is listed.
+    """
     titles, votes = read_titles_and_votes(spark, data_dir)
     episodes = read_feed(open_landing(spark, data_dir), "episodes", Workspace(spark, output_dir))
     # Each distinct episode and each distinct season of a series becomes one row.
@@ -169,10 +174,7 @@ def ratings_from_files(
     The other bundles are listed in the table ``skipped_bundles`` with the verdicts on their files.
     """
     landing, workspace = open_landing(spark, data_dir), Workspace(spark, output_dir)
-    bundles = checkpoint(bundle_verdicts(landing))
-    n_skipped = workspace.table("skipped_bundles").replace(bundles.rows.where("NOT is_sound"))
-    log.info("left out %d of %d bundles; see skipped_bundles", n_skipped, bundles.count)
-    sound = bundles.rows.where("is_sound").select("folder")
+    skipped = workspace.save("skipped_bundles", bundle_verdicts(landing).where("NOT is_sound"))
 
     def read_sound(feed: str) -> DataFrame:
         lines = (
@@ -180,7 +182,7 @@ def ratings_from_files(
             .where(F.substring_index("file_path", "/", -1) == BUNDLE_FILES[feed])
             .withColumn("folder", folder_of("file_path"))
         )
-        verified = lookup_join(lines, sound, "folder", "semi", lookup_bytes=bundles.n_bytes)
+        verified = lookup_join(lines, skipped, "folder", "anti")
         return _by_folder(parse_lines(verified, FEEDS[feed]).set_rejected_aside(workspace, feed))
 
     linked = lookup_join(read_sound("ratings"), read_sound("links"), ["folder", "movie_id"])

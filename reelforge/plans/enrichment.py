@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,12 @@ from reelforge.operators.joins import lookup_join
 from reelforge.operators.lineage import Materialized, checkpoint, stage
 from reelforge.plans.catalog import read_catalog
 from reelforge.plans.defaults import RUN_DATE
+from reelforge.plans.fetching import LiveReplies
 from reelforge.plans.replies import newest_records, read_replies
 from reelforge.plans.store import REFETCH_AFTER_DAYS, STORE_COLUMNS, Eviction, MetadataStore
 from reelforge.plans.worklist import BATCH_SIZE, LOOKUPS_PER_RUN, Candidates
 from reelforge.sources.saved import Workspace
+from reelforge.sources.service import CREDENTIAL_VARIABLE, URL_VARIABLE, HttpLookup
 from reelforge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -31,6 +33,8 @@ Replies = DataFrame | Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class RunSettings:
+    """The date to stamp on new rows, how many keys to fetch in all and per save, what to evict."""
+
     run_date: date = RUN_DATE
     limit: int | None = LOOKUPS_PER_RUN
     batch_size: int = BATCH_SIZE
@@ -112,6 +116,16 @@ def _batch_reader(worklist: Materialized, replies: Replies) -> Callable[[int], D
     return lambda batch_no: of_all.where(F.col("batch_no") == batch_no)
 
 
+def reply_source(workspace: Workspace, data_dir: str, live: bool) -> Replies:
+    """The landed replies or, with ``live``, the service that the environment names."""
+    if not live:
+        return read_replies(workspace.spark, data_dir, workspace.folder)
+    lookup = HttpLookup.from_environment()
+    if lookup is None:
+        raise ValueError(f"A live run needs {URL_VARIABLE} and {CREDENTIAL_VARIABLE}.")
+    return LiveReplies(workspace, lookup)
+
+
 def run_and_report(
     workspace: Workspace,
     store: MetadataStore,
@@ -125,20 +139,19 @@ def run_and_report(
     return report
 
 
-def _enrich_from_landed(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    candidates: Candidates,
-    settings: RunSettings,
-    start_empty: bool = False,
+def _enriched_store(
+    workspace: Workspace, data_dir: str, candidates: Candidates, settings: RunSettings, live: bool
 ) -> DataFrame:
-    workspace = Workspace(spark, output_dir)
-    store = MetadataStore(workspace, None if start_empty else data_dir)
-    replies = read_replies(spark, data_dir, output_dir)
+    store, replies = MetadataStore(workspace, data_dir), reply_source(workspace, data_dir, live)
     return run_and_report(workspace, store, candidates, replies, settings).rows
 
 
+def _unlimited(run_date: date, batch_size: int | None, live: bool) -> RunSettings:
+    if batch_size is None:
+        batch_size = BATCH_SIZE if live else BULK_BATCH_SIZE
+    return RunSettings(run_date, None, batch_size)
+
+
 def enrich_incremental(
     spark: SparkSession,
     data_dir: str,
@@ -146,11 +159,15 @@ def enrich_incremental(
     run_date: date = RUN_DATE,
     limit: int = LOOKUPS_PER_RUN,
     batch_size: int = BATCH_SIZE,
+    live: bool = False,
 ) -> DataFrame:
-    """Extend the store by the most-voted catalog titles that it lacks, and return the store."""
+    """Extend the store by the most-voted catalog titles that it lacks, and return the store.
+
+    Each title takes its newest usable landed reply; ``live`` asks the service instead.
+    """
     candidates = Candidates.from_catalog(read_catalog(spark, data_dir))
     settings = RunSettings(run_date, limit, batch_size)
-    return _enrich_from_landed(spark, data_dir, output_dir, candidates, settings)
+    return _enriched_store(Workspace(spark, output_dir), data_dir, candidates, settings, live)
 
 
 def enrich_from_recs(
@@ -160,11 +177,15 @@ def enrich_from_recs(
     run_date: date = RUN_DATE,
     limit: int = LOOKUPS_PER_RUN,
     batch_size: int = BATCH_SIZE,
+    live: bool = False,
 ) -> DataFrame:
-    """Extend the store by the first recommended titles that it lacks, and return the store."""
+    """Extend the store by the first recommended titles that it lacks, and return the store.
+
+    Each title takes its newest usable landed reply; ``live`` asks the service instead.
+    """
     candidates = Candidates.from_recs(read_table(spark, data_dir, "recs"))
     settings = RunSettings(run_date, limit, batch_size)
-    return _enrich_from_landed(spark, data_dir, output_dir, candidates, settings)
+    return _enriched_store(Workspace(spark, output_dir), data_dir, candidates, settings, live)
 
 
 def enrich_first_run(
@@ -172,12 +193,18 @@ def enrich_first_run(
     data_dir: str,
     output_dir: str | None = None,
     run_date: date = RUN_DATE,
-    batch_size: int = BULK_BATCH_SIZE,
+    batch_size: int | None = None,
+    live: bool = False,
 ) -> DataFrame:
-    """Fill a new store for the whole catalog, ignoring any store that came with the data."""
+    """Fill a new store for the whole catalog, ignoring any store that came with the data.
+
+    By default a batch has 100 keys if ``live`` asks the service, and ten million otherwise.
+    """
+    workspace = Workspace(spark, output_dir)
     candidates = Candidates.from_catalog(read_catalog(spark, data_dir))
-    settings = RunSettings(run_date, None, batch_size)
-    return _enrich_from_landed(spark, data_dir, output_dir, candidates, settings, start_empty=True)
+    replies = reply_source(workspace, data_dir, live)
+    settings = _unlimited(run_date, batch_size, live)
+    return run_and_report(workspace, MetadataStore(workspace), candidates, replies, settings).rows
 
 
 def enrich_refetch(
@@ -187,13 +214,15 @@ def enrich_refetch(
     run_date: date = RUN_DATE,
     cutoff: date | None = None,
     redo_undated: bool = True,
-    batch_size: int = BULK_BATCH_SIZE,
+    batch_size: int | None = None,
+    live: bool = False,
 ) -> DataFrame:
     """Evict stale and undated rows, then look up every catalog title that the store lacks.
 
-    Rows fetched on or before ``cutoff`` are stale; by default, those at least 22 days old.
+    Rows fetched on or before ``cutoff`` are stale; by default, those at least 22 days old. An
+    evicted row is gone even if its lookup fails. Batches are as in :func:`enrich_first_run`.
     """
-    cutoff = cutoff or run_date - timedelta(days=REFETCH_AFTER_DAYS)
+    eviction = Eviction(cutoff or run_date - timedelta(days=REFETCH_AFTER_DAYS), redo_undated)
     candidates = Candidates.from_catalog(read_catalog(spark, data_dir))
-    settings = RunSettings(run_date, None, batch_size, Eviction(cutoff, redo_undated))
-    return _enrich_from_landed(spark, data_dir, output_dir, candidates, settings)
+    settings = replace(_unlimited(run_date, batch_size, live), eviction=eviction)
+    return _enriched_store(Workspace(spark, output_dir), data_dir, candidates, settings, live)

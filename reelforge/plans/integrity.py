@@ -18,6 +18,8 @@ def _each_item(column: str) -> Column:
 
 
 class ForeignKey(NamedTuple):
+    """A column that points to another table, and how to get the keys that it points to."""
+
     table: str
     column: str
     targets: Callable[[str], Column] = F.col

@@ -9,13 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelforge.plans.catalog import load_catalog, read_titles_and_votes
 from reelforge.plans.defaults import RUN_DATE
 from reelforge.plans.dense import load_dense_ratings
-from reelforge.plans.enrichment import Replies, RunSettings, run_and_report
-from reelforge.plans.fetching import LiveReplies
-from reelforge.plans.replies import read_replies
+from reelforge.plans.enrichment import RunSettings, reply_source, run_and_report
 from reelforge.plans.store import MetadataStore
 from reelforge.plans.worklist import LOOKUPS_PER_RUN, Candidates
 from reelforge.sources.saved import Workspace
-from reelforge.sources.service import CREDENTIAL_VARIABLE, URL_VARIABLE, HttpLookup
 from reelforge.sources.tables import has_table, read_table, small_table
 
 
@@ -36,7 +33,7 @@ def refresh_all(
     of reading landed replies. Each step saves before the next begins, so a rerun loses nothing.
     """
     workspace = Workspace(spark, output_dir)
-    replies = _live_replies(workspace) if live else read_replies(spark, data_dir, output_dir)
+    replies = reply_source(workspace, data_dir, live)
     catalog = load_catalog(
         workspace, lambda: read_titles_and_votes(spark, data_dir, workspace), force=True
     )
@@ -55,10 +52,3 @@ def refresh_all(
         "store": report.n_kept + report.n_added,
     }
     return small_table(spark, sizes.items(), "table_name string, n_rows bigint")
-
-
-def _live_replies(workspace: Workspace) -> Replies:
-    lookup = HttpLookup.from_environment()
-    if lookup is None:
-        raise ValueError(f"A live refresh needs {URL_VARIABLE} and {CREDENTIAL_VARIABLE}.")
-    return LiveReplies(workspace, lookup)

@@ -74,7 +74,11 @@ def newest_records(replies: DataFrame, *carried: str) -> DataFrame:
 
 
 def normalize_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each reply into one classified record with the same columns for movies and TV."""
+    """Turn each reply into one classified record with the same columns for movies and TV.
+
+    ``outcome`` is error unless the call succeeded with a JSON object. The record is then the first
+    movie result, else the first TV result, else a miss. Redelivered replies count once.
+    """
     record = first_result(F.col("results"))
     return (
         classify(read_replies(spark, data_dir))
@@ -97,7 +101,10 @@ def _results(replies: DataFrame, kinds: Sequence[str], element_type: str) -> Dat
 
 
 def lookup_results_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread the results of all five kinds into one table with a common set of columns."""
+    """Spread the results of all five kinds into one table with a common set of columns.
+
+    Unlike the store, this keeps every result, including people, episodes and seasons.
+    """
 
     def by_kind(movie_field: str, other_field: str) -> Column:
         of_movie = F.when(F.col("result_kind") == "movie", F.col(f"result.{movie_field}"))
@@ -151,7 +158,10 @@ def lookup_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_kind_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find catalog titles that the lookup would store under the wrong kind."""
+    """Find catalog titles that the lookup would store under the wrong kind.
+
+    A mini-series whose reply also has a movie result is one. ``store_repair_type`` corrects them.
+    """
     results = F.col("results")
     answered = _of_newest(
         classify(read_replies(spark, data_dir), NO_FIELDS),

@@ -69,7 +69,10 @@ class Candidates:
 def fetch_worklist(
     spark: SparkSession, data_dir: str, limit: int = LOOKUPS_PER_RUN, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """The next catalog titles to look up, most-voted first, cut into batches."""
+    """The next catalog titles to look up, most-voted first, cut into batches.
+
+    A title is pending unless the store has it with a fetch date. Ties go to the lowest key.
+    """
     candidates = Candidates.from_catalog(read_catalog(spark, data_dir))
     worklist = candidates.worklist(read_stored(spark, data_dir), limit, batch_size)
     return worklist.select("rank_no", "tconst", "num_votes", "batch_no")

@@ -64,7 +64,8 @@ def store_upsert_stream(
 ) -> DataFrame:
     """Merge arriving replies into a store in which newer data always wins, and return it.
 
-    Each saved row remembers the reply that it came from, so a late one cannot replace it.
+    Each row remembers the reply that it came from, so a late one cannot replace it. That takes a
+    table of its own, ``merged_store``, which starts as a copy of the metadata store.
     """
     workspace = Workspace(spark, output_dir)
     schema = f"{STORE_SCHEMA}, fetched_at timestamp_ntz, reply_id bigint"

@@ -11,7 +11,13 @@ from urllib.response import addinfourl
 import pytest
 
 from reelforge.plans import store as store_jobs
-from reelforge.plans.enrichment import RunSettings, enrich, enrich_first_run, enrich_incremental
+from reelforge.plans.enrichment import (
+    RunSettings,
+    enrich,
+    enrich_first_run,
+    enrich_incremental,
+    enrich_refetch,
+)
 from reelforge.plans.fetching import LiveReplies, live_lookup_fetch, resolve_pending
 from reelforge.plans.replies import live_replies, normalize_lookup, read_replies
 from reelforge.plans.store import STORE_COLUMNS, Eviction, MetadataStore
@@ -205,6 +211,13 @@ def test_enrichment_can_ask_the_service_batch_by_batch(spark, workspace, lookup)
     assert overviews(report.rows) == [("t1", "live")]
 
 
+def test_a_live_refetch_asks_for_the_evicted_titles(spark, folder, lookup, calls, monkeypatch):
+    monkeypatch.setattr(HttpLookup, "from_environment", lambda: lookup)
+    refetched = enrich_refetch(spark, folder, run_date=TODAY, live=True)
+    assert overviews(refetched) == [("t1", "old")] + [(k, "live") for k in KEYS[1:] if k != "t7"]
+    assert sorted(calls.read_text().split()) == KEYS[1:]
+
+
 def test_without_a_service_nothing_is_sent_or_landed(spark, folder, workspace, monkeypatch):
     monkeypatch.delenv(URL_VARIABLE, raising=False)
     monkeypatch.delenv(CREDENTIAL_VARIABLE, raising=False)

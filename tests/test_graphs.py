@@ -68,7 +68,7 @@ def test_several_thresholds_in_one_run(spark):
         for user, _ in brute_force.pruning_passes(edges, min_n)[-1]
     )
     expected = [(*key, degree) for key, degree in degrees.items()]
-    assert_rows(core.users.degrees.select("min_n", "user", "degree"), expected)
+    assert_rows(core.users.degrees.table.select("min_n", "user", "degree"), expected)
 
 
 @pytest.mark.parametrize(
