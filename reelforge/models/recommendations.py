@@ -20,8 +20,9 @@ from reelforge.operators.joins import lookup_join
 from reelforge.operators.lineage import checkpoint, stage
 from reelforge.operators.ranking import top_per_group, with_rank
 from reelforge.plans.dense import prune, read_linked
-from reelforge.plans.ratings import MIN_RATINGS
+from reelforge.plans.ratings import MIN_RATINGS, name_items
 from reelforge.sources.saved import Workspace
+from reelforge.sources.tables import read_table
 
 SEGMENTS = 64
 
@@ -69,12 +70,15 @@ def core_recommendations(
 
     The titles are also saved as ``recs``, a list of candidates for enrichment.
     """
-    core = prune(read_linked(spark, data_dir).drop("movie_id"), min_n)
-    usable = core.dropna(subset=["catalog_id", "rating"])
-    training = stage(usable.where(~is_held_out_rating()).drop("rated_at")).rows
-    best = recommend(FactorModel.fit(training, "catalog_id"), training, top)
-    recommendations = checkpoint(
-        best.select("user_id", "rank_no", title_key("catalog_id").alias("tconst"), "predicted")
-    ).rows
+    is_usable = F.col("catalog_id").isNotNull() & ~is_held_out_rating()
+    linked = read_linked(spark, data_dir).select(
+        "user_id", "item_no", F.when(is_usable, F.col("rating")).alias("rating")
+    )
+    training = stage(prune(stage(linked).rows, min_n).dropna()).rows
+    best = checkpoint(recommend(FactorModel.fit(training, "item_no"), training, top)).rows
+    named = name_items(best, read_table(spark, data_dir, "movie_links"))
+    recommendations = named.select(
+        "user_id", "rank_no", title_key("catalog_id").alias("tconst"), "predicted"
+    )
     Workspace(spark, output_dir).table("recs").replace(as_candidate_list(recommendations))
     return recommendations

@@ -166,24 +166,24 @@ def find_core(
     user: str,
     item: str,
     min_n: int | Sequence[int],
-    settled: DataFrame | None = None,
+    unsettled: DataFrame | None = None,
 ) -> Core:
     """Drop thin items, then thin users, pass after pass until none is left.
 
     The number of passes has no cap, so the result is never partly pruned. ``rows`` is scanned
     several times and should be cheap to read. Several thresholds share each scan; the trace then
-    adds them up. ``settled`` are further rows that form a core by themselves. They count in the
-    degrees, but cannot be dropped and are not scanned again.
+    adds them up. If all but some ``unsettled`` rows form a core by themselves, the passes read only
+    the unsettled ones.
     """
-    counted = rows if settled is None else rows.unionByName(settled, allowMissingColumns=True)
     thresholds = [min_n] if isinstance(min_n, int) else sorted(set(min_n))
     users, items = side_by_side(
-        rows.sparkSession, lambda key: Side(counted, key, thresholds), (user, item)
+        rows.sparkSession, lambda key: Side(rows, key, thresholds), (user, item)
     )
+    droppable = rows if unsettled is None else unsettled
     trace = [_remainder(users.degrees.total, items.degrees.total)]
     while users.degrees.thin.n_keys or items.degrees.thin.n_keys:
-        items.drop_thin(rows, users)
-        users.drop_thin(rows, items)
+        items.drop_thin(droppable, users)
+        users.drop_thin(droppable, items)
         trace.append(_remainder(users.degrees.total, items.degrees.total))
         log.info("pass %d leaves %s", len(trace) - 1, trace[-1])
     return Core(users, items, trace)

@@ -27,9 +27,13 @@ def with_rank(rows: DataFrame, order: Order, name: str = "rank_no") -> Materiali
     collected, to tell every range how many rows come before it.
     """
     in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = checkpoint(in_ranges.withColumn(name, F.monotonically_increasing_id()))
+    placed = checkpoint(
+        in_ranges.withColumn(name, F.monotonically_increasing_id()),
+        last_range=f"shiftright(max({name}), {_PLACE_BITS})",
+    )
     range_no = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(placed.rows.groupBy(range_no).count().collect())
+    has_many = placed.figures["last_range"]
+    sizes = dict(placed.rows.groupBy(range_no).count().collect()) if has_many else {}
     starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
     first_ranks = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
     rank = F.get(first_ranks, range_no) + F.col(name) % 2**_PLACE_BITS

@@ -9,6 +9,7 @@ from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Input = TypeVar("Input")
 Output = TypeVar("Output")
@@ -24,7 +25,8 @@ def spread(scan: DataFrame, *columns: str) -> DataFrame:
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() >= n_cores:
         return scan
-    return scan.repartition(n_cores, *columns)
+    # With the source partition in the hash, a hot key ends up no more crowded than it was.
+    return scan.repartition(n_cores, F.spark_partition_id(), *columns)
 
 
 def side_by_side(

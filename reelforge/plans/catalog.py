@@ -41,6 +41,7 @@ def _kind(name: str) -> CatalogKind:
 def build_catalog(titles: DataFrame, votes: DataFrame, kind: str = "all") -> DataFrame:
     """The rated titles of one kind of catalog: ``all``, ``movies`` or ``series``."""
     rules = _kind(kind)
+    # Dumps may repeat a key on either side, which Spark's adaptive skew join splits.
     catalog = titles.join(votes, "tconst").where(F.col("title_type").isin(*rules.title_types))
     if rules.min_votes is not None:
         catalog = catalog.where(F.col("num_votes") >= rules.min_votes)

@@ -13,6 +13,7 @@ from reelforge.operators.counting import keep_large_groups, union_all
 from reelforge.operators.joins import HotKeys, lookup_join
 from reelforge.operators.lineage import checkpoint
 from reelforge.operators.ranking import dense_codes
+from reelforge.operators.tasks import spread
 from reelforge.plans.defaults import NEW_RATINGS_SINCE
 from reelforge.sources.saved import MergedTable, Workspace
 from reelforge.sources.tables import read_table
@@ -20,10 +21,24 @@ from reelforge.sources.tables import read_table
 # Users and items with fewer ratings than this say too little to a recommender.
 MIN_RATINGS = 150
 
+# The null item's number, the one value that is taken to be no movie's id.
+_NULL_ITEM_NO = -(2**63)
 
-def link_items(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Give rows with a ``movie_id`` their ``catalog_id``, null if the movie has none."""
-    return lookup_join(rows, links.select("movie_id", "catalog_id"), "movie_id")
+
+def link_items(ratings: DataFrame, links: DataFrame) -> DataFrame:
+    """Give ratings their ``catalog_id``, null if the movie has none, and an ``item_no``.
+
+    The number is the item's lowest movie id. It joins several times faster than the text.
+    """
+    linked = links.select("movie_id", "catalog_id").dropna()
+    numbers = linked.groupBy("catalog_id").agg(F.min("movie_id").alias("item_no"))
+    joined = lookup_join(ratings, lookup_join(linked, numbers, "catalog_id"), "movie_id")
+    return joined.withColumn("item_no", F.coalesce("item_no", F.lit(_NULL_ITEM_NO)))
+
+
+def name_items(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Give rows with an ``item_no`` their ``catalog_id`` again."""
+    return lookup_join(rows, links.selectExpr("movie_id AS item_no", "catalog_id"), "item_no")
 
 
 def read_ratings_and_links(
@@ -108,7 +123,7 @@ def rating_matrix_encode(
     # Coding the movies first spares the ratings a third join.
     coded_movies = lookup_join(movies.rows, item_codes, "catalog_id", lookup_bytes=items.n_bytes)
     encoded = lookup_join(
-        lookup_join(ratings, user_codes, "user_id", lookup_bytes=users.n_bytes),
+        lookup_join(spread(ratings, "user_id"), user_codes, "user_id", lookup_bytes=users.n_bytes),
         coded_movies.drop("n_ratings"),
         "movie_id",
         lookup_bytes=movies.n_bytes,
@@ -174,6 +189,6 @@ def ratings_upsert(
     """
     ratings = read_table(spark, data_dir, "user_ratings")
     current = CurrentRatings(Workspace(spark, output_dir))
-    current.start_from(ratings.where(~is_rated_since(since)))
+    current.start_from(spread(ratings.where(~is_rated_since(since)), "user_id", "movie_id"))
     current.merge(ratings.where(F.col("rated_at") >= since))
     return current.read()
