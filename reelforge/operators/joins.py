@@ -34,6 +34,10 @@ class HotKeys:
         return [row.key_hash for row in frequent.take(_MAX_HOT_KEYS)]
 
 
+def fits_broadcast(n_bytes: float) -> bool:
+    return n_bytes <= BROADCAST_BYTES
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -58,7 +62,7 @@ def lookup_join(
         return _join(rows, F.broadcast(lookup), keys, how, null_safe)
 
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if lookup_bytes is not None and lookup_bytes / n_tasks <= BROADCAST_BYTES:
+    if lookup_bytes is not None and fits_broadcast(lookup_bytes / n_tasks):
         # Each task can hold its share of the lookup, which spares it from sorting the rows.
         lookup = lookup.hint("shuffle_hash")
     hot_hashes = (hot_keys or HotKeys(rows, *keys)).hashes
@@ -79,7 +83,7 @@ def _is_small(rows: DataFrame, measured_bytes: float | None = None) -> bool:
     """Whether rows are fit for a broadcast. None are if the session has broadcasts off."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     if measured_bytes is not None:
-        return threshold >= 0 and measured_bytes <= BROADCAST_BYTES
+        return threshold >= 0 and fits_broadcast(measured_bytes)
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.operators.joins import HotKeys, lookup_join
+from reelforge.operators.joins import HotKeys, fits_broadcast, lookup_join
 from reelforge.operators.lineage import checkpoint, row_bytes, stage
 from reelforge.operators.tasks import side_by_side
 
@@ -100,6 +100,7 @@ class Side:
         counts = rows.groupBy(key).agg(F.count("*").alias("degree"))
         self.key = key
         self.degrees = Degrees.save(counts.withColumn("min_n", F.explode(F.lit(thresholds))), key)
+        self._all_rows = rows
         self._hot_keys = HotKeys(rows, key)
         self._fringe: DataFrame | None = None
 
@@ -114,6 +115,8 @@ class Side:
 
     def _lowered(self, rows: DataFrame, other: Side) -> Degrees:
         own = self.degrees
+        if fits_broadcast(own.thick.n_bytes) and not fits_broadcast(own.thin.n_bytes):
+            return self._count_thick(other)
         if own.thin.n_rows > _BULK_SHARE * own.total.n_rows:
             return self._subtract_thin(rows, other)
         if self._fringe is not None:
@@ -136,6 +139,18 @@ class Side:
         # A key that was dropped earlier has only losses, so its sum is negative.
         return Degrees.save(degrees.where("degree > 0"), other.key)
 
+    def _count_thick(self, other: Side) -> Degrees:
+        """The same result from the rows that stay, which spares a shuffle if their keys are few."""
+        thick = self.degrees.without_thin()
+        kept = self._join(self._all_rows, thick.table, "inner", thick.total.n_bytes)
+        degrees = (
+            other.degrees.table.selectExpr("min_n", other.key, "0L AS degree")
+            .union(kept.selectExpr("min_n", other.key, "1L AS degree"))
+            .groupBy("min_n", other.key)
+            .agg(F.expr("sum(degree) AS degree"), F.expr("min(degree) = 0 AS remains"))
+        )
+        return Degrees.save(degrees.where("remains AND degree > 0").drop("remains"), other.key)
+
     def _join(self, rows: DataFrame, keys: DataFrame, how: str, n_bytes: int) -> DataFrame:
         return lookup_join(
             rows,

@@ -24,7 +24,7 @@ from reelforge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Landed replies cost nothing to read again, so runs without a limit save in large batches.
+# Redoing a batch of landed replies asks nothing of the service, so such batches may be large.
 BULK_BATCH_SIZE = 10_000_000
 
 # Landed replies, or a function that gets the replies for one batch of keys.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from typing import Protocol
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,10 +69,7 @@ class FolderLanding:
         self._root = files.absolute_path(spark, folder).rstrip("/") + "/"
 
     def listing(self) -> DataFrame:
-        # Scans skip files of length 0, so the paths come from Spark's file index instead.
-        uris = [(uri,) for uri in self._contents("*").inputFiles()]
-        paths = self._spark.createDataFrame(uris, "uri string").select(self._relative("uri"))
-        return paths.withColumn("feed", _feed_in_name("file_path"))
+        return self._paths(self._contents("*")).withColumn("feed", _feed_in_name("file_path"))
 
     def lines(self, *feeds: str, reader: DataStreamReader | None = None) -> DataFrame:
         of_feeds = "{" + ",".join(feeds) + "}[_.]*"
@@ -85,7 +83,7 @@ class FolderLanding:
         loaded = contents.where(~is_large).select("file_path", F.md5("content").alias("actual_md5"))
         streamed = contents.where(is_large).select("file_path", F.udf(_streamed_md5)("uri"))
         return (
-            self.listing()
+            self._paths(contents)
             .join(loaded.union(streamed), "file_path", "left")
             .select("file_path", F.coalesce("actual_md5", F.md5(F.lit(""))).alias("actual_md5"))
         )
@@ -100,6 +98,11 @@ class FolderLanding:
         located = contents.withColumn("uri", F.col("_metadata.file_path"))
         return located.select(self._relative("uri"), "uri", "length", "content")
 
+    def _paths(self, contents: DataFrame) -> DataFrame:
+        # Scans skip files of length 0, so the paths come from Spark's file index instead.
+        uris = pa.table({"uri": pa.array(contents.inputFiles(), pa.string())})
+        return self._spark.createDataFrame(uris).select(self._relative("uri"))
+
     def _relative(self, uri: str) -> Column:
         escaped = F.regexp_replace(uri, r"^[^/]*:(//[^/]*)?", "")
         path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
@@ -107,7 +110,7 @@ class FolderLanding:
 
 
 def _streamed_md5(uri: str) -> str:
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     with file_system.open_input_stream(path, compression=None) as stream:
         return hashlib.file_digest(stream, "md5").hexdigest()
 

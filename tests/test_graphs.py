@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from reelforge.operators import joins
 from reelforge.operators.components import bipartite_components
 from reelforge.operators.coreness import find_core_numbers
 from reelforge.operators.lineage import stage
@@ -42,6 +43,12 @@ def assert_core(spark, edges, min_n):
         assert remainder == (len(left), len(users), len(items), fewest)
 
 
+def assert_core_numbers(spark, edges):
+    found = find_core_numbers(frame(spark, edges), "user", "item")
+    for side, expected in zip(found, brute_force.core_numbers(edges), strict=True):
+        assert_rows(side.drop("degree"), expected.items())
+
+
 @pytest.mark.parametrize("min_n", [1, 8, 11, 500])
 def test_core_with_repeats_and_null_keys(spark, min_n):
     assert_core(spark, with_nulls(random_edges(seed=min_n)), min_n)
@@ -58,6 +65,12 @@ def test_core_when_a_key_far_above_the_threshold_becomes_thin(spark):
     assert_core(spark, solid + cascade, 4)
 
 
+def test_core_when_only_the_thick_keys_fit_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2000)
+    one_time_users = [(user, user % 7) for user in range(100, 400)]
+    assert_core(spark, with_nulls(random_edges(seed=5) + one_time_users), 8)
+
+
 def test_several_thresholds_in_one_run(spark):
     edges, thresholds = with_nulls(random_edges(seed=1)), (3, 9, 11, 500)
     with without_broadcasts(spark):
@@ -77,9 +90,12 @@ def test_several_thresholds_in_one_run(spark):
     ids=["random", "chain", "copies"],
 )
 def test_core_numbers(spark, edges):
-    found = find_core_numbers(frame(spark, edges), "user", "item")
-    for side, expected in zip(found, brute_force.core_numbers(edges), strict=True):
-        assert_rows(side.drop("degree"), expected.items())
+    assert_core_numbers(spark, edges)
+
+
+def test_core_numbers_when_the_bounds_do_not_fit_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 500)
+    assert_core_numbers(spark, with_nulls(random_edges(seed=6)))
 
 
 def test_core_numbers_job(spark, data_dir):
