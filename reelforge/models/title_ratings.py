@@ -18,7 +18,8 @@ from reelforge.operators.joins import lookup_join
 from reelforge.operators.lineage import checkpoint, stage
 from reelforge.plans.catalog import read_titles_and_votes
 from reelforge.sources.saved import Workspace
-from reelforge.sources.tables import read_table, small_table
+from reelforge.sources.tables import read_table
+from reelforge.sources.values import small_table
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 

@@ -26,7 +26,7 @@ class HotKeys:
 
     @cached_property
     def hashes(self) -> list[int]:
-        if _is_small(self._rows):
+        if fits_broadcast(self._rows):
             return []
         probe = self._rows.select(*self._keys).sample(_PROBE_FRACTION, seed=0)
         hits = probe.groupBy(F.xxhash64(*self._keys).alias("key_hash")).count()
@@ -34,8 +34,15 @@ class HotKeys:
         return [row.key_hash for row in frequent.take(_MAX_HOT_KEYS)]
 
 
-def fits_broadcast(n_bytes: float) -> bool:
-    return n_bytes <= BROADCAST_BYTES
+def fits_broadcast(rows: DataFrame, measured_bytes: float | None = None) -> bool:
+    """Whether rows are small enough, as measured or else by Spark's estimate from their files.
+
+    None are in a session that has broadcasts turned off.
+    """
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if measured_bytes is not None:
+        return threshold >= 0 and measured_bytes <= BROADCAST_BYTES
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def lookup_join(
@@ -58,11 +65,11 @@ def lookup_join(
     again and again, pass the ``hot_keys`` of the table that they come from.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _is_small(lookup, lookup_bytes):
+    if fits_broadcast(lookup, lookup_bytes):
         return _join(rows, F.broadcast(lookup), keys, how, null_safe)
 
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if lookup_bytes is not None and fits_broadcast(lookup_bytes / n_tasks):
+    if lookup_bytes is not None and lookup_bytes / n_tasks <= BROADCAST_BYTES:
         # Each task can hold its share of the lookup, which spares it from sorting the rows.
         lookup = lookup.hint("shuffle_hash")
     hot_hashes = (hot_keys or HotKeys(rows, *keys)).hashes
@@ -79,14 +86,6 @@ def lookup_join(
     return _join(salted, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
-def _is_small(rows: DataFrame, measured_bytes: float | None = None) -> bool:
-    """Whether rows are fit for a broadcast. None are if the session has broadcasts off."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if measured_bytes is not None:
-        return threshold >= 0 and fits_broadcast(measured_bytes)
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def _join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, null_safe: bool
 ) -> DataFrame:

@@ -89,6 +89,9 @@ class Degrees:
             min_degree=thin.min_degree or thick.min_degree,
         )
 
+    def can_broadcast(self, keys: Tally) -> bool:
+        return fits_broadcast(self.table, keys.n_bytes)
+
     def without_thin(self) -> Degrees:
         return replace(self, table=self.table.where(f"NOT {_IS_THIN}"), thin=Tally())
 
@@ -108,17 +111,20 @@ class Side:
         return self._join(rows, self.degrees.table, "semi", self.degrees.total.n_bytes)
 
     def drop_thin(self, rows: DataFrame, other: Side) -> None:
-        """Drop the thin keys, and subtract their rows from the degrees of the other side."""
-        if self.degrees.thin.n_keys:
-            other.degrees = self._lowered(rows, other)
-            self.degrees = self.degrees.without_thin()
-
-    def _lowered(self, rows: DataFrame, other: Side) -> Degrees:
+        """Drop the thin keys, and take their ``rows`` out of the degrees of the other side."""
+        own = self.degrees
+        if not own.thin.n_keys:
+            return
+        if own.thin.n_rows <= _BULK_SHARE * own.total.n_rows:
+            other.degrees = self._subtract_from_fringe(rows, other)
+        elif own.can_broadcast(own.thick) and not own.can_broadcast(own.thin):
+            other.degrees = self._count_thick(other)
+        else:
+            other.degrees = self._subtract_thin(rows, other)
+        self.degrees = own.without_thin()
+
+    def _subtract_from_fringe(self, rows: DataFrame, other: Side) -> Degrees:
         own = self.degrees
-        if fits_broadcast(own.thick.n_bytes) and not fits_broadcast(own.thin.n_bytes):
-            return self._count_thick(other)
-        if own.thin.n_rows > _BULK_SHARE * own.total.n_rows:
-            return self._subtract_thin(rows, other)
         if self._fringe is not None:
             lowered = self._subtract_thin(self._fringe, other)
             # Both sides count the same rows, unless a key from outside the fringe has become thin.
@@ -140,15 +146,16 @@ class Side:
         return Degrees.save(degrees.where("degree > 0"), other.key)
 
     def _count_thick(self, other: Side) -> Degrees:
-        """The same result from the rows that stay, which spares a shuffle if their keys are few."""
+        """The same result by counting the rows that stay, where only that spares a shuffle."""
         thick = self.degrees.without_thin()
         kept = self._join(self._all_rows, thick.table, "inner", thick.total.n_bytes)
         degrees = (
-            other.degrees.table.selectExpr("min_n", other.key, "0L AS degree")
-            .union(kept.selectExpr("min_n", other.key, "1L AS degree"))
+            other.degrees.table.selectExpr("min_n", other.key, "0L AS degree", "true AS remains")
+            .union(kept.selectExpr("min_n", other.key, "1L AS degree", "false AS remains"))
             .groupBy("min_n", other.key)
-            .agg(F.expr("sum(degree) AS degree"), F.expr("min(degree) = 0 AS remains"))
+            .agg(F.expr("sum(degree) AS degree"), F.expr("any(remains) AS remains"))
         )
+        # Keys that were dropped earlier have rows among these too, and must not come back.
         return Degrees.save(degrees.where("remains AND degree > 0").drop("remains"), other.key)
 
     def _join(self, rows: DataFrame, keys: DataFrame, how: str, n_bytes: int) -> DataFrame:
@@ -187,8 +194,8 @@ def find_core(
 
     The number of passes has no cap, so the result is never partly pruned. ``rows`` is scanned
     several times and should be cheap to read. Several thresholds share each scan; the trace then
-    adds them up. If all but some ``unsettled`` rows form a core by themselves, the passes read only
-    the unsettled ones.
+    adds them up. If all but some ``unsettled`` rows form a core by themselves, the rows to drop are
+    looked for only among the unsettled ones.
     """
     thresholds = [min_n] if isinstance(min_n, int) else sorted(set(min_n))
     users, items = side_by_side(

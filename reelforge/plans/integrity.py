@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from reelforge.functions.text import list_items, title_key
 from reelforge.operators.counting import union_all
-from reelforge.sources.tables import read_table, small_table
+from reelforge.sources.tables import read_table
+from reelforge.sources.values import small_table
 
 
 def _each_item(column: str) -> Column:

@@ -13,7 +13,8 @@ from reelforge.plans.enrichment import RunSettings, reply_source, run_and_report
 from reelforge.plans.store import MetadataStore
 from reelforge.plans.worklist import LOOKUPS_PER_RUN, Candidates
 from reelforge.sources.saved import Workspace
-from reelforge.sources.tables import has_table, read_table, small_table
+from reelforge.sources.tables import has_table, read_table
+from reelforge.sources.values import small_table
 
 
 def refresh_all(

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 from typing import Protocol
+from urllib.parse import quote
 
-import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +15,16 @@ from reelforge.operators.tasks import ship_with_tasks
 from reelforge.sources import files
 from reelforge.sources.delimited import lines_of_files, lines_of_texts
 from reelforge.sources.schemas import TABLES, ddl
+from reelforge.sources.values import small_table
 
 ship_with_tasks(__name__)
 
 MANIFEST_FEED = "checksums"
 
-# Spark hashes a file only after loading all of it. Larger files than this are streamed instead.
+# Spark hashes a file only after loading all of it, and loads at most 2 GiB. Files above this size
+# are streamed instead, on the file systems that Arrow reaches just as Spark does.
 LOADABLE_BYTES = 256 * 2**20
+_STREAMABLE_URI = "^(file|hdfs):"
 
 
 class Landing(Protocol):
@@ -79,9 +82,10 @@ class FolderLanding:
         )
 
     def digests(self) -> DataFrame:
-        contents, is_large = self._contents("*"), F.col("length") > self._loadable_bytes
-        loaded = contents.where(~is_large).select("file_path", F.md5("content").alias("actual_md5"))
-        streamed = contents.where(is_large).select("file_path", F.udf(_streamed_md5)("uri"))
+        contents, md5_of_uri = self._contents("*"), F.udf(_streamed_md5, useArrow=False)
+        streams = (F.col("length") > self._loadable_bytes) & F.col("uri").rlike(_STREAMABLE_URI)
+        loaded = contents.where(~streams).select("file_path", F.md5("content").alias("actual_md5"))
+        streamed = contents.where(streams).select("file_path", md5_of_uri("uri"))
         return (
             self._paths(contents)
             .join(loaded.union(streamed), "file_path", "left")
@@ -100,8 +104,8 @@ class FolderLanding:
 
     def _paths(self, contents: DataFrame) -> DataFrame:
         # Scans skip files of length 0, so the paths come from Spark's file index instead.
-        uris = pa.table({"uri": pa.array(contents.inputFiles(), pa.string())})
-        return self._spark.createDataFrame(uris).select(self._relative("uri"))
+        uris = small_table(self._spark, [(uri,) for uri in contents.inputFiles()], "uri string")
+        return uris.select(self._relative("uri"))
 
     def _relative(self, uri: str) -> Column:
         escaped = F.regexp_replace(uri, r"^[^/]*:(//[^/]*)?", "")
@@ -110,7 +114,7 @@ class FolderLanding:
 
 
 def _streamed_md5(uri: str) -> str:
-    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    file_system, path = FileSystem.from_uri(quote(uri, safe="%/:"))
     with file_system.open_input_stream(path, compression=None) as stream:
         return hashlib.file_digest(stream, "md5").hexdigest()
 

@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from reelforge.operators.tasks import spread
 from reelforge.sources import files
@@ -69,10 +64,3 @@ def convert_dump(workspace: Workspace, data_dir: str, name: str, save_as: str) -
     if converted.n_rows < seen.get["n_lines"] or rejected_lines(workspace, name).exists():
         parse_lines(lines, layout).set_rejected_aside(workspace, name)
     return converted.rows
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of figures as a DataFrame. Going through Arrow needs no Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -23,7 +23,7 @@ from reelforge.plans.replies import live_replies, normalize_lookup, read_replies
 from reelforge.plans.store import STORE_COLUMNS, Eviction, MetadataStore
 from reelforge.plans.worklist import Candidates, fetch_worklist
 from reelforge.sources.service import CREDENTIAL_VARIABLE, URL_VARIABLE, HttpLookup
-from reelforge.sources.tables import small_table
+from reelforge.sources.values import small_table
 from tests.samples import movie, reply_body
 from tests.support import assert_rows, rows_of, write_tables
 

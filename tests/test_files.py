@@ -19,7 +19,8 @@ from reelforge.sources.checksums import ChecksumError, audit
 from reelforge.sources.delimited import parse_lines, rejected_lines
 from reelforge.sources.landing import FolderLanding
 from reelforge.sources.schemas import COMMA, TAB, Layout
-from reelforge.sources.tables import read_table, small_table
+from reelforge.sources.tables import read_table
+from reelforge.sources.values import small_table
 from tests.brute_force import csv_fields
 from tests.samples import delivered_files, landed_rows, manifest
 from tests.support import assert_rows, rows_of, settings, write_files, write_tables
@@ -124,7 +125,7 @@ def test_rejected_lines_and_skipped_bundles_are_saved(spark, awkward_dir, worksp
 
 
 def test_files_too_large_to_load_are_hashed_as_a_stream(spark, tmp_path):
-    files = {"big +%20.csv.gz": zipped(*map(str, range(999))), "small.csv": b"x", "none.csv": b""}
+    files = {"büg +%20.csv.gz": zipped(*map(str, range(999))), "small.csv": b"x", "none.csv": b""}
     folder = write_files(tmp_path / "a b", {**files, "checksums.txt": manifest(files)})
     with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "500"}):
         audited = audit(FolderLanding(spark, folder, loadable_bytes=500))

@@ -13,7 +13,7 @@ from reelforge.operators.peeling import find_core
 from reelforge.plans.audiences import rating_components
 from reelforge.plans.dense import core_numbers
 from reelforge.plans.ratings_sql import LINKED_RATINGS_SQL
-from reelforge.sources.tables import small_table
+from reelforge.sources.values import small_table
 from tests import brute_force
 from tests.brute_force import random_edges
 from tests.support import assert_rows, rows_of, run_sql, without_broadcasts
