@@ -10,13 +10,18 @@ from datetime import UTC, date, datetime
 from typing import Any, get_args, get_origin, get_type_hints
 
 from reelforge.jobs import JOBS, TOPICS, Job
-from reelforge.plans.defaults import start_of_previous_month
 from reelforge.session import build_session
 from reelforge.sources import files
 
 # Parameters that only a Python caller can supply.
 _NOT_OPTIONS = ("spark", "data_dir", "lookup")
 
+# Parameters for which a wrong guess would lose data.
+_REQUIRED = {
+    "output_dir": "where to save; may be data_dir",
+    "since": "the first day of the ratings to treat as new",
+}
+
 
 def _description(job: Job) -> str:
     return inspect.getdoc(job).replace("``", "'")
@@ -41,18 +46,19 @@ def _how_to_parse(annotation: Any) -> dict[str, Any]:
 
 def _add_options(parser: argparse.ArgumentParser, job: Job, today: date) -> None:
     parser.add_argument("data_dir", help="the folder of the input tables")
-    by_the_clock = {"run_date": today, "since": start_of_previous_month(today)}
     types = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         flag = "--" + name.replace("_", "-")
         if name in _NOT_OPTIONS:
             continue
-        if name == "output_dir":
-            parser.add_argument(flag, required=True, help="where to save; may be data_dir")
+        if name in _REQUIRED:
+            parser.add_argument(
+                flag, required=True, help=_REQUIRED[name], **_how_to_parse(types[name])
+            )
         elif parameter.default is parameter.empty:
             parser.add_argument(name, **_how_to_parse(types[name]))
         else:
-            default = by_the_clock.get(name, parameter.default)
+            default = today if name == "run_date" else parameter.default
             parser.add_argument(
                 flag, default=default, help=f"default: {default}", **_how_to_parse(types[name])
             )

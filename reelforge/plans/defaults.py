@@ -1,21 +1,10 @@
-"""The processing period that jobs assume when the caller names none.
+"""The processing period that jobs assume when a Python caller names none.
 
-Jobs never read the clock, so that a rerun gives the same rows. A scheduler passes its own dates;
-the command line passes today and the month before it.
+Jobs never take a date from the clock, so that a rerun gives the same rows. A scheduler passes its
+own dates; the command line passes today as the run date and asks for the other.
 """
 
-from __future__ import annotations
-
-import calendar
-from datetime import date, timedelta
+from datetime import date
 
 RUN_DATE = date(2024, 2, 1)
-
-
-def start_of_previous_month(run_date: date) -> int:
-    """The Unix time at which the last full month before ``run_date`` began, in UTC."""
-    last_day = run_date.replace(day=1) - timedelta(days=1)
-    return calendar.timegm(last_day.replace(day=1).timetuple())
-
-
-NEW_RATINGS_SINCE = start_of_previous_month(RUN_DATE)
+NEW_RATINGS_SINCE = date(2024, 1, 1)

@@ -21,11 +21,15 @@ from reelforge.sources.snapshots import SnapshotTable
 log = logging.getLogger(__name__)
 
 
-def newest_dates(landing: Landing, feed: str, count: int = 1) -> list[date]:
-    """The latest dump dates of a feed, newest first, going by file names alone."""
+def dump_dates(landing: Landing, feed: str) -> list[date]:
+    """The days on which a feed was dumped, newest first, going by file names alone."""
     of_feed = landing.listing().where(F.col("feed") == feed)
     days = of_feed.select(dump_date("file_path").alias("day")).dropna().distinct()
-    dates = [row.day for row in days.orderBy(F.desc("day")).take(count)]
+    return sorted((row.day for row in days.collect()), reverse=True)
+
+
+def newest_dates(landing: Landing, feed: str, count: int = 1) -> list[date]:
+    dates = dump_dates(landing, feed)[:count]
     log.info("%s: using the dump of %s", feed, " and ".join(map(str, dates)) or "no date")
     return dates
 
@@ -74,10 +78,11 @@ def snapshot_write(
         "snapshot_date", *titles.columns, "average_rating", "num_votes"
     )
     snapshots = SnapshotTable(spark, workspace.path("catalog_snapshots"), catalogs.schema)
+    dates = dump_dates(landing, "votes")
     if backfill:
-        snapshots.save_all(catalogs)
-    for newest in newest_dates(landing, "votes"):
-        snapshots.save_date(catalogs, newest)
+        snapshots.save_all(catalogs, dates)
+    if dates:
+        snapshots.save_date(catalogs, dates[0])
     return snapshots.read()
 
 

@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.operators.counting import union_all
 from reelforge.operators.joins import lookup_join
 from reelforge.operators.lineage import Materialized, checkpoint, stage
 from reelforge.plans.catalog import read_catalog
@@ -77,9 +78,9 @@ def enrich(
     n_added = 0
     for batch_no in range(1, n_batches + 1):
         stamped = records_of(batch_no).withColumn("date_fetched", F.lit(settings.run_date))
-        batch = stamped.select(*stock.rows.columns)
+        batch = stamped.select("seq", *STORE_COLUMNS)
         if batch_no == 1 and stock.needs_rewrite:
-            n_added += store.table.replace(stock.rows.unionByName(batch)) - stock.n_kept
+            n_added += store.table.replace(union_all([stock.rows, batch])) - stock.n_kept
         else:
             n_added += store.table.append(batch)
         log.info("saved batch %d of %d; %d keys added so far", batch_no, n_batches, n_added)
@@ -222,7 +223,12 @@ def enrich_refetch(
     Rows fetched on or before ``cutoff`` are stale; by default, those at least 22 days old. An
     evicted row is gone even if its lookup fails. Batches are as in :func:`enrich_first_run`.
     """
-    eviction = Eviction(cutoff or run_date - timedelta(days=REFETCH_AFTER_DAYS), redo_undated)
+    workspace = Workspace(spark, output_dir)
+    eviction = Eviction(
+        cutoff or run_date - timedelta(days=REFETCH_AFTER_DAYS),
+        redo_undated,
+        redone_on=run_date if MetadataStore(workspace).table.exists() else None,
+    )
     candidates = Candidates.from_catalog(read_catalog(spark, data_dir))
     settings = replace(_unlimited(run_date, batch_size, live), eviction=eviction)
-    return _enriched_store(Workspace(spark, output_dir), data_dir, candidates, settings, live)
+    return _enriched_store(workspace, data_dir, candidates, settings, live)

@@ -6,6 +6,9 @@ form the null item.
 
 from __future__ import annotations
 
+import calendar
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +58,10 @@ def whole_stars() -> Column:
     return F.col("rating").cast("int").alias("rating")
 
 
-def is_rated_since(epoch_seconds: int) -> Column:
-    """Whether a rating was given at or after a time. One without a time is old."""
-    return F.coalesce(F.col("rated_at") >= epoch_seconds, F.lit(False))
+def is_rated_since(day: date) -> Column:
+    """Whether a rating was given on or after a day, in UTC. One without a time is old."""
+    rated_at = F.col("rated_at")
+    return rated_at.isNotNull() & (rated_at >= calendar.timegm(day.timetuple()))
 
 
 def both_sides(users: DataFrame, items: DataFrame, *figures: Column | str) -> DataFrame:
@@ -181,14 +185,15 @@ def ratings_upsert(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    since: int = NEW_RATINGS_SINCE,
+    since: date = NEW_RATINGS_SINCE,
 ) -> DataFrame:
     """Merge the newest ratings into the saved table of each user's current rating of each movie.
 
-    Ratings from the Unix time ``since`` on are new. The first run saves the others as the base.
+    Ratings given from the day ``since`` on are merged; the first run saves the others as the base.
+    Merging a rating again does no harm, so let ``since`` reach back as far as ratings come late.
     """
     ratings = read_table(spark, data_dir, "user_ratings")
     current = CurrentRatings(Workspace(spark, output_dir))
     current.start_from(spread(ratings.where(~is_rated_since(since)), "user_id", "movie_id"))
-    current.merge(ratings.where(F.col("rated_at") >= since))
+    current.merge(ratings.where(is_rated_since(since)))
     return current.read()

@@ -36,9 +36,10 @@ def live_replies(spark: SparkSession, folder: str) -> SavedTable:
 
 
 def read_replies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """All landed replies: the delivered ``lookup_responses`` and those of live lookups."""
-    live = live_replies(spark, output_dir or data_dir)
-    sources = [live.read()] if live.exists() else []
+    """All landed replies: the delivered ``lookup_responses`` and live ones in either folder."""
+    folders = {str(folder).rstrip("/") for folder in (data_dir, output_dir or data_dir)}
+    landed = [live_replies(spark, folder) for folder in sorted(folders)]
+    sources = [table.read() for table in landed if table.exists()]
     if not sources or has_table(spark, data_dir, "lookup_responses"):
         sources.append(read_table(spark, data_dir, "lookup_responses"))
     return union_all(sources)

@@ -1,7 +1,7 @@
 """The metadata store: what is known about each looked-up title, and the jobs that keep it in order.
 
-The table ``enrich_store`` lists its rows in the order of ``seq``. Stores from elsewhere may repeat
-keys; a key's row with the lowest ``seq`` is the one that counts.
+The table ``enrich_store`` lists its rows in the order of ``seq``. A key may have several rows;
+the one with the lowest ``seq`` counts.
 """
 
 from __future__ import annotations
@@ -43,11 +43,13 @@ class Eviction:
     """Which stored rows must be looked up again.
 
     Those without a fetch date always are. So are those fetched on or before ``cutoff`` and, with
-    ``redo_undated``, those without a release date, which includes all misses.
+    ``redo_undated``, those without a release date, which includes all misses; unless they were
+    fetched on the day ``redone_on``, by an earlier attempt at the same run.
     """
 
     cutoff: date | None = None
     redo_undated: bool = False
+    redone_on: date | None = None
 
     @classmethod
     def by_age(
@@ -56,7 +58,10 @@ class Eviction:
         return cls(run_date - timedelta(days=max_age_days), redo_undated)
 
     def is_dated(self) -> Column:
-        return F.col("date_release").isNotNull() if self.redo_undated else F.lit(True)
+        if not self.redo_undated:
+            return F.lit(True)
+        is_redone = F.coalesce(F.col("date_fetched") == F.lit(self.redone_on), F.lit(False))
+        return F.col("date_release").isNotNull() | is_redone
 
     def is_fresh(self) -> Column:
         fetched = F.col("date_fetched")
@@ -73,12 +78,12 @@ def has_metadata() -> Column:
 
 
 def first_rows(store: DataFrame) -> DataFrame:
-    """Each key's first row: ``seq`` and the store's current columns."""
-    return keep_lowest(store.select("seq", *STORE_COLUMNS), ["tconst"], ["seq"])
+    """Each key's row with the lowest ``seq``."""
+    return keep_lowest(store, ["tconst"], ["seq"])
 
 
 def read_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_rows(read_table(spark, data_dir, "enrich_store")).drop("seq")
+    return first_rows(read_table(spark, data_dir, "enrich_store")).select(*STORE_COLUMNS)
 
 
 def read_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +117,10 @@ class MetadataStore:
             return read_table(spark, self._data_dir, "enrich_store")
         return read_folders(spark, [], f"seq bigint, {STORE_SCHEMA}")
 
+    def can_append(self) -> bool:
+        """Whether the store is saved, and not yet in so many pieces that it is due a rewrite."""
+        return 0 < len(self.table.folders()) < MAX_STORE_FOLDERS
+
     def kept(self, eviction: Eviction) -> DataFrame:
         """The first rows that survive an eviction."""
         return first_rows(self.read()).where(eviction.keeps())
@@ -130,9 +139,9 @@ class MetadataStore:
             last_seq="zeroifnull(max(seq))",
         )
         n_kept, n_rows, last_seq = (keys.figures[name] for name in ("n_kept", "n_rows", "last_seq"))
-        can_append = n_kept == n_rows and 0 < len(self.table.folders()) < MAX_STORE_FOLDERS
+        needs_rewrite = n_kept < n_rows or not self.can_append()
         return Stock(
-            self.kept(eviction), keys.rows.where("is_kept"), n_kept, last_seq, not can_append
+            self.kept(eviction), keys.rows.where("is_kept"), n_kept, last_seq, needs_rewrite
         )
 
 

@@ -83,7 +83,7 @@ class FolderLanding:
 
     def digests(self) -> DataFrame:
         contents, md5_of_uri = self._contents("*"), F.udf(_streamed_md5, useArrow=False)
-        streams = (F.col("length") > self._loadable_bytes) & F.col("uri").rlike(_STREAMABLE_URI)
+        streams = (F.col("file_size") > self._loadable_bytes) & F.col("uri").rlike(_STREAMABLE_URI)
         loaded = contents.where(~streams).select("file_path", F.md5("content").alias("actual_md5"))
         streamed = contents.where(streams).select("file_path", md5_of_uri("uri"))
         return (
@@ -99,8 +99,8 @@ class FolderLanding:
     def _contents(self, name_pattern: str) -> DataFrame:
         reader = self._spark.read.format("binaryFile")
         contents = reader.load(self._folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-        located = contents.withColumn("uri", F.col("_metadata.file_path"))
-        return located.select(self._relative("uri"), "uri", "length", "content")
+        found = contents.selectExpr("_metadata.file_path AS uri", "_metadata.file_size", "content")
+        return found.select(self._relative("uri"), "*")
 
     def _paths(self, contents: DataFrame) -> DataFrame:
         # Scans skip files of length 0, so the paths come from Spark's file index instead.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,18 @@ class SnapshotTable:
         self.path = path
         self._schema = schema
 
-    def save_all(self, rows: DataFrame) -> int:
-        """Save every date that occurs in ``rows``, in one pass. Returns the row count."""
+    def save_all(self, rows: DataFrame, days: Iterable[date] = ()) -> int:
+        """Save every date that occurs in ``rows``, in one pass, and return the row count.
+
+        Those of ``days`` that were saved before and now have no rows are emptied.
+        """
+        before = self.folders()
         dated = rows.withColumn(_PARTITION, F.col("snapshot_date"))
-        return write_next(dated, self.path, "dates", partition_by=_PARTITION)
+        n_rows = write_next(dated, self.path, "dates", partition_by=_PARTITION)
+        untouched = dict(before.items() & self.folders().items())
+        for day in untouched.keys() & days:
+            self.save_date(rows.limit(0), day)
+        return n_rows
 
     def save_date(self, rows: DataFrame, day: date) -> int:
         """Save those of ``rows`` that have one date, even if there are none."""

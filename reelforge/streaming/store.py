@@ -7,22 +7,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.operators.dedup import keep_highest
+from reelforge.operators.lineage import checkpoint
+from reelforge.operators.ranking import with_rank
 from reelforge.plans.defaults import RUN_DATE
 from reelforge.plans.enrichment import BULK_BATCH_SIZE, RunSettings, enrich
 from reelforge.plans.replies import newest_records, read_replies
-from reelforge.plans.store import (
-    STORE_COLUMNS,
-    STORE_SCHEMA,
-    Eviction,
-    MetadataStore,
-    first_rows,
-)
+from reelforge.plans.store import STORE_COLUMNS, Eviction, MetadataStore, first_rows
 from reelforge.plans.worklist import Candidates
 from reelforge.sources.arrivals import stream_table
-from reelforge.sources.saved import MergedTable, Workspace
+from reelforge.sources.saved import Workspace
+from reelforge.sources.schemas import TABLES
 from reelforge.streaming.runner import catch_up
 
+# The columns that tell which reply a stored row came from.
+_ORIGIN = ("fetched_at", "reply_id")
+
 
 def enrich_stream(
     spark: SparkSession,
@@ -51,37 +50,50 @@ def enrich_stream(
     return store.read().select(*STORE_COLUMNS)
 
 
-def _newest_per_key(rows: DataFrame) -> DataFrame:
-    # Imported rows have no reply time, so they lose against any reply of the same day.
-    return keep_highest(rows, ["tconst"], ["date_fetched", "fetched_at", "reply_id"])
-
-
 def store_upsert_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Merge arriving replies into a store in which newer data always wins, and return it.
+    """Merge arriving replies into the store so that newer data always wins, and return the store.
 
-    Each row remembers the reply that it came from, so a late one cannot replace it. That takes a
-    table of its own, ``merged_store``, which starts as a copy of the metadata store.
+    Each row remembers the reply that it came from, so a late or replayed one cannot replace it.
     """
     workspace = Workspace(spark, output_dir)
-    schema = f"{STORE_SCHEMA}, fetched_at timestamp_ntz, reply_id bigint"
-    store = MergedTable(workspace.table("merged_store", schema), _newest_per_key)
-    if not store.table.exists():
-        no_reply = {
-            "fetched_at": F.lit(None).cast("timestamp_ntz"),
-            "reply_id": F.lit(None).cast("bigint"),
-        }
-        starting = first_rows(MetadataStore(workspace, data_dir).read()).drop("seq")
-        store.table.replace(starting.withColumns(no_reply))
-
-    def merge_batch(replies: DataFrame, _: int) -> None:
-        records = newest_records(replies).withColumn("date_fetched", F.to_date("fetched_at"))
-        store.merge(records.select(*STORE_COLUMNS, "fetched_at", "reply_id"))
+    store = MetadataStore(workspace, data_dir)
+    starting = store.read()
+    if "reply_id" not in starting.columns:
+        no_origin = {name: F.lit(None).cast(TABLES["lookup_responses"][name]) for name in _ORIGIN}
+        store.table.replace(first_rows(starting).withColumns(no_origin))
 
     replies = stream_table(spark, data_dir, "lookup_responses", files_per_batch)
-    catch_up(replies, workspace, "store_upsert_stream", merge_batch)
-    return store.read().select(*STORE_COLUMNS)
+    catch_up(replies, workspace, "store_upsert_stream", lambda batch, _: _upsert(store, batch))
+    return first_rows(store.read()).select(*STORE_COLUMNS)
+
+
+def _upsert(store: MetadataStore, replies: DataFrame) -> None:
+    """Put the records that are newer than their key's row in front of all stored rows.
+
+    A key's first row is the one that counts, so this replaces rows without rewriting the store.
+    """
+    # A row without an origin loses against any reply of the same day.
+    recency, stored = F.struct("date_fetched", *_ORIGIN), store.read()
+    current = checkpoint(
+        stored.groupBy("tconst").agg(F.min(F.struct("seq", recency.alias("recency"))).alias("row")),
+        first_seq="zeroifnull(min(row.seq))",
+    )
+    newer = (
+        newest_records(replies)
+        .withColumn("date_fetched", F.to_date("fetched_at"))
+        .join(current.rows, "tconst", "left")
+        .where(F.col("row").isNull() | (recency > F.col("row.recency")))
+    )
+    numbered = with_rank(newer.select(*STORE_COLUMNS, *_ORIGIN), ["tconst"], "seq")
+    if not numbered.count:
+        return
+    in_front = numbered.rows.withColumn("seq", current.figures["first_seq"] - F.col("seq"))
+    if store.can_append():
+        store.table.append(in_front)
+    else:
+        store.table.replace(first_rows(stored.unionByName(in_front, allowMissingColumns=True)))

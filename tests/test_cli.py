@@ -22,15 +22,15 @@ def run(spark, monkeypatch):
 @pytest.mark.parametrize("name", JOBS)
 def test_the_options_of_each_job_fit_its_parameters(name):
     signature = inspect.signature(JOBS[name])
-    required = {"tconst": ["tt1"], "output_dir": ["--output-dir", "out"]}
-    arguments = [word for key in signature.parameters for word in required.get(key, [])]
+    required = {"tconst": "tt1", "output_dir": "--output-dir=out", "since": "--since=2024-01-01"}
+    arguments = [required[key] for key in signature.parameters if key in required]
     options = vars(PARSER.parse_args([name, "data", *arguments]))
     for own in ("job", "master", "result", "show"):
         del options[own]
     signature.bind("spark", **options)
 
 
-def test_options_are_typed_and_dates_follow_the_clock():
+def test_options_are_typed_and_the_run_date_follows_the_clock():
     def parse(line: str):
         return PARSER.parse_args(line.split())
 
@@ -38,7 +38,9 @@ def test_options_are_typed_and_dates_follow_the_clock():
     assert (refetch.run_date, refetch.cutoff) == (date(2025, 1, 15), date(2024, 12, 1))
     assert refetch.redo_undated is False
     assert parse("dense_core_sweep d --thresholds 3 10").thresholds == [3, 10]
-    assert parse("ratings_upsert d --output-dir o").since == 1_733_011_200
+    assert parse("ratings_upsert d --output-dir o --since 2024-12-01").since == date(2024, 12, 1)
+    with pytest.raises(SystemExit):
+        parse("ratings_upsert d --output-dir o")
 
 
 def test_a_job_prints_and_writes_its_result(spark, run, awkward_dir, tmp_path, capsys):

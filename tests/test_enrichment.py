@@ -163,6 +163,16 @@ def test_migration_leaves_the_misses_of_a_current_store_alone(spark, folder, wor
     assert_rows(workspace.table("reports/rows_per_date_release").read(), [(None, 8)])
 
 
+def test_old_rows_can_still_be_migrated_after_an_enrichment(spark, tmp_path, workspace):
+    old_row = {"seq": 1, "tconst": "t0", "date_fetched": TODAY, "release_date": RELEASED}
+    folder = write_tables(
+        tmp_path, title_basics=[movie("t1")], title_ratings=[("t1", 7, 99)], enrich_store=[old_row]
+    )
+    enrich_incremental(spark, folder, workspace.folder)
+    migrated = store_jobs.store_migrate_legacy(spark, folder, workspace.folder)
+    assert_rows(migrated.select("media_kind", "date_release"), [("movie", RELEASED)])
+
+
 def test_by_default_no_dated_fetch_goes_stale(store):
     assert [key for key, _ in overviews(store.kept(Eviction.by_age(TODAY)))] == KEYS[:4]
 
@@ -202,7 +212,8 @@ def test_live_replies_are_landed_once_and_feed_the_enrichment(spark, folder, loo
     assert sorted(calls.read_text().split()) == ["t5", "t6", "t7", "t7", "t8"]
     assert normalize_lookup(spark, folder).select("reply_id").distinct().count() == len(KEYS) + 5
     added = [("t5", "live"), ("t6", "live"), ("t8", "live"), ("t9", "t9")]
-    assert overviews(enrich_incremental(spark, folder, folder))[4:] == added
+    for output_dir in (None, folder):
+        assert overviews(enrich_incremental(spark, folder, output_dir))[4:] == added
 
 
 def test_enrichment_can_ask_the_service_batch_by_batch(spark, workspace, lookup):
@@ -213,9 +224,11 @@ def test_enrichment_can_ask_the_service_batch_by_batch(spark, workspace, lookup)
 
 def test_a_live_refetch_asks_for_the_evicted_titles(spark, folder, lookup, calls, monkeypatch):
     monkeypatch.setattr(HttpLookup, "from_environment", lambda: lookup)
-    refetched = enrich_refetch(spark, folder, run_date=TODAY, live=True)
+    refetched = enrich_refetch(spark, folder, folder, TODAY, live=True)
     assert overviews(refetched) == [("t1", "old")] + [(k, "live") for k in KEYS[1:] if k != "t7"]
     assert sorted(calls.read_text().split()) == KEYS[1:]
+    assert_rows(enrich_refetch(spark, folder, folder, TODAY, live=True), rows_of(refetched))
+    assert calls.read_text().split()[len(KEYS) - 1 :] == ["t7"]
 
 
 def test_without_a_service_nothing_is_sent_or_landed(spark, folder, workspace, monkeypatch):

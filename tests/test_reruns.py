@@ -6,13 +6,21 @@ import pytest
 
 from reelforge.plans.dense import dense_core_update, dense_ratings
 from reelforge.plans.dense_sql import DENSE_RATINGS_SQL
+from reelforge.plans.dumps import snapshot_write
 from reelforge.plans.ratings import CurrentRatings, rating_matrix_encode, ratings_upsert
 from reelforge.plans.ratings_sql import LINKED_RATINGS_SQL
 from reelforge.plans.refresh import refresh_all
 from reelforge.plans.store import MetadataStore
 from reelforge.sources.tables import read_table
 from tests.samples import NEW_YEAR, movie
-from tests.support import assert_matches_sql, assert_rows, failing, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    failing,
+    rows_of,
+    write_files,
+    write_tables,
+)
 
 
 def test_updating_the_core_twice_adds_nothing(spark, awkward_dir, workspace):
@@ -37,6 +45,26 @@ def test_an_update_takes_in_ratings_that_came_late(spark, tmp_path, workspace):
     assert_rows(entering, [(1, None, 4, False), (1, None, 4, True)])
 
 
+def test_an_update_after_a_corrected_link_rebuilds_the_core(spark, tmp_path, workspace):
+    ratings = [(1, 1, 3.0, 5), (1, 1, 3.0, 5), (1, 2, 4.0, 5)]
+    dense_ratings(spark, write_tables(tmp_path / "a", user_ratings=ratings), workspace.folder, 2)
+    linked = write_tables(tmp_path / "b", user_ratings=ratings, movie_links=[(1, "01")])
+    entering = dense_core_update(spark, linked, workspace.folder, min_n=2)
+    assert_rows(entering, [(1, "01", 3, False)] * 2)
+    assert_rows(workspace.table("dense_ratings_2").read(), [(1, "01", 3)] * 2)
+
+
+def test_a_backfill_empties_a_date_whose_titles_are_all_gone(spark, tmp_path, workspace):
+    for n_votes in (100, 10):
+        files = {
+            "basics_2024-01-02.tsv": "header\ntt1\tmovie" + "\t" * 7,
+            "votes_2024-01-01.tsv": f"header\ntt1\t5\t{n_votes}",
+            "votes_2024-01-02.tsv": "header\ntt1\t5\t200",
+        }
+        saved = snapshot_write(spark, write_files(tmp_path / "in", files), workspace.folder)
+    assert_rows(saved.select("num_votes"), [(200,)])
+
+
 def test_a_repeated_or_failed_merge_changes_nothing(spark, awkward_dir, workspace):
     merged = rows_of(ratings_upsert(spark, awkward_dir, workspace.folder))
     assert_rows(ratings_upsert(spark, awkward_dir, workspace.folder), merged)
