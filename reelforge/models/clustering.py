@@ -15,8 +15,7 @@ def cluster(
 ) -> tuple[DataFrame, list[list[float]]]:
     """Rows with a ``user_id`` plus their ``cluster_no``, and the at most ``k`` cluster centres."""
     # The first centres are drawn by position, so a fixed layout makes the result repeatable.
-    n_partitions = users.sparkSession.sparkContext.defaultParallelism
-    fixed = checkpoint(users.repartition(n_partitions, "user_id").sortWithinPartitions("user_id"))
+    fixed = checkpoint(users.repartition("user_id").sortWithinPartitions("user_id"))
     if not fixed.count:
         return fixed.rows.withColumn("cluster_no", F.lit(0)), []
     points = fixed.rows.withColumn("features", array_to_vector(F.col(column)))

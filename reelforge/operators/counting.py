@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelforge.operators.joins import lookup_join
 from reelforge.operators.ranking import with_rank
+from reelforge.operators.tasks import task_count
 
 # The most rows that one task makes from one input row.
 _ROWS_PER_PIECE = 4096
@@ -40,11 +41,11 @@ def keep_large_groups(
 
 def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
     """Repeat each row, numbering its copies from 1 in ``name``. Many tasks share a long run."""
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
     starts = F.sequence(F.lit(1), times, F.lit(_ROWS_PER_PIECE))
     pieces = rows.where(times > 0).withColumn(name, F.explode(starts))
     numbers = F.sequence(name, F.least(F.col(name) + (_ROWS_PER_PIECE - 1), times))
-    return pieces.repartition(n_cores, *pieces.columns).withColumn(name, F.explode(numbers))
+    dealt = pieces.repartition(task_count(rows.sparkSession), *pieces.columns)
+    return dealt.withColumn(name, F.explode(numbers))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelforge.operators.lineage import Materialized, checkpoint
+from reelforge.operators.tasks import task_count
 
 Order = Sequence[Column | str]
 
@@ -49,8 +50,7 @@ def first_ranked(rows: DataFrame, order: Order, limit: int | None) -> DataFrame:
     if limit > _MERGEABLE_LIMIT:
         return rank_range(with_rank(rows, order).rows, 1, limit)
     # One task merges the leaders of all the others, whose number must not grow with the data.
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    leaders = rows.coalesce(n_cores).orderBy(*order).limit(limit)
+    leaders = rows.coalesce(task_count(rows.sparkSession)).orderBy(*order).limit(limit)
     in_order = leaders.coalesce(1).sortWithinPartitions(*order)
     return in_order.withColumn("rank_no", F.monotonically_increasing_id() + 1)
 

@@ -20,6 +20,12 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to cut large work into. The cores alone are too few while executors start."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_partitions, spark.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame, *columns: str) -> DataFrame:
     """Deal out a scan by ``columns`` if its files cannot be split enough to occupy all cores."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -101,9 +101,7 @@ class SavedTable:
         label = "added" if once is None else f"added.{once}"
         if once is not None and (self.last_folder() or "").endswith(label):
             return 0
-        n_rows = write_next(rows, self.path, label)
-        self._schema = self._schema or rows.schema
-        return n_rows
+        return write_next(rows, self.path, label)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned folders, which a retention policy may clear away."""

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.operators.joins import lookup_join
 from reelforge.operators.lineage import checkpoint
 from reelforge.operators.ranking import with_rank
 from reelforge.plans.defaults import RUN_DATE
@@ -20,7 +21,7 @@ from reelforge.sources.schemas import TABLES
 from reelforge.streaming.runner import catch_up
 
 # The columns that tell which reply a stored row came from.
-_ORIGIN = ("fetched_at", "reply_id")
+_ORIGIN = {name: TABLES["lookup_responses"][name] for name in ("fetched_at", "reply_id")}
 
 
 def enrich_stream(
@@ -33,6 +34,8 @@ def enrich_stream(
     """Enrich recommended titles as their files arrive, and return the store.
 
     Eviction happens once, at the start. A replayed batch finds its keys stored and adds nothing.
+    Titles without a usable reply are listed in ``reports/failed_stream_keys`` and stay pending for
+    ``enrich_from_recs``.
     """
     workspace = Workspace(spark, output_dir)
     store = MetadataStore(workspace, data_dir)
@@ -40,10 +43,12 @@ def enrich_stream(
         store.table.replace(store.kept(Eviction()))
     replies = read_replies(spark, data_dir, output_dir)
     settings = RunSettings(run_date, limit=None, batch_size=BULK_BATCH_SIZE)
+    failures = workspace.table("reports/failed_stream_keys")
 
-    def enrich_batch(recs: DataFrame, _: int) -> None:
+    def enrich_batch(recs: DataFrame, batch_id: int) -> None:
         keys = recs.select("tconst").dropna().distinct()
-        enrich(store, Candidates(keys, unique=True), replies, settings)
+        report = enrich(store, Candidates(keys, unique=True), replies, settings)
+        failures.append(report.failed_keys.select("tconst"), once=f"batch-{batch_id}")
 
     recs = stream_table(spark, data_dir, "recs", files_per_batch)
     catch_up(recs, workspace, "enrich_stream", enrich_batch)
@@ -58,17 +63,15 @@ def store_upsert_stream(
 ) -> DataFrame:
     """Merge arriving replies into the store so that newer data always wins, and return the store.
 
-    Each row remembers the reply that it came from, so a late or replayed one cannot replace it.
+    The later fetch date counts, and within a day the later reply, so a late or replayed reply
+    replaces nothing. Each batch is appended; replaced rows are cleared out once, at the end.
     """
     workspace = Workspace(spark, output_dir)
     store = MetadataStore(workspace, data_dir)
-    starting = store.read()
-    if "reply_id" not in starting.columns:
-        no_origin = {name: F.lit(None).cast(TABLES["lookup_responses"][name]) for name in _ORIGIN}
-        store.table.replace(first_rows(starting).withColumns(no_origin))
-
     replies = stream_table(spark, data_dir, "lookup_responses", files_per_batch)
     catch_up(replies, workspace, "store_upsert_stream", lambda batch, _: _upsert(store, batch))
+    if len(store.table.folders()) != 1:
+        store.table.replace(first_rows(store.read()))
     return first_rows(store.read()).select(*STORE_COLUMNS)
 
 
@@ -77,23 +80,24 @@ def _upsert(store: MetadataStore, replies: DataFrame) -> None:
 
     A key's first row is the one that counts, so this replaces rows without rewriting the store.
     """
+    fetched = newest_records(replies).withColumn("date_fetched", F.to_date("fetched_at"))
+    records, stored = checkpoint(fetched.select(*STORE_COLUMNS, *_ORIGIN)), store.read()
+    absent = [name for name in _ORIGIN if name not in stored.columns]
+    stored = stored.withColumns({name: F.lit(None).cast(_ORIGIN[name]) for name in absent})
+
     # A row without an origin loses against any reply of the same day.
-    recency, stored = F.struct("date_fetched", *_ORIGIN), store.read()
-    current = checkpoint(
-        stored.groupBy("tconst").agg(F.min(F.struct("seq", recency.alias("recency"))).alias("row")),
-        first_seq="zeroifnull(min(row.seq))",
-    )
-    newer = (
-        newest_records(replies)
-        .withColumn("date_fetched", F.to_date("fetched_at"))
-        .join(current.rows, "tconst", "left")
-        .where(F.col("row").isNull() | (recency > F.col("row.recency")))
+    recency = F.struct("date_fetched", *_ORIGIN)
+    affected = lookup_join(stored, records.rows, "tconst", "semi", lookup_bytes=records.n_bytes)
+    current = first_rows(affected).select("tconst", recency.alias("stored_recency"))
+    newer = records.rows.join(current, "tconst", "left").where(
+        F.col("stored_recency").isNull() | (recency > F.col("stored_recency"))
     )
-    numbered = with_rank(newer.select(*STORE_COLUMNS, *_ORIGIN), ["tconst"], "seq")
+    numbered = with_rank(newer.drop("stored_recency"), ["tconst"], "seq")
     if not numbered.count:
         return
-    in_front = numbered.rows.withColumn("seq", current.figures["first_seq"] - F.col("seq"))
-    if store.can_append():
+    first_seq = stored.agg(F.zeroifnull(F.min("seq"))).scalar()
+    in_front = numbered.rows.withColumn("seq", first_seq - F.col("seq"))
+    if store.can_append() and not absent:
         store.table.append(in_front)
     else:
         store.table.replace(first_rows(stored.unionByName(in_front, allowMissingColumns=True)))

@@ -51,6 +51,13 @@ def test_a_saved_table_is_reused_even_if_empty(spark, workspace):
     assert build.call_count == 2
 
 
+def test_an_addition_may_leave_columns_out(spark, workspace):
+    workspace.save("numbers", spark.range(1).selectExpr("id", "'zero' AS name"))
+    table = workspace.table("numbers")
+    table.append(spark.range(1, 2))
+    assert_rows(table.read(), [(0, "zero"), (1, None)])
+
+
 def test_a_replayed_addition_is_made_once(spark, workspace):
     table = workspace.table("numbers")
     counts = [table.append(spark.range(1), once) for once in ("batch-11", "batch-11", "batch-1")]
