@@ -19,26 +19,20 @@ RESULT_TYPE = """struct<
     vote_count: bigint, original_language: string, overview: string, poster_path: string,
     genre_ids: array<int>, origin_country: array<string>>"""
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one valid JSON object; never null.
 
-    Spark's parser stops after the first value. Wrapping the text makes it read on to the end, so
-    that trailing garbage and a second value are noticed.
+    Spark's parser stops after the first value. The text is therefore put in an array, ahead of an
+    end mark that it cannot forge, so that trailing garbage and a second value are noticed.
     """
-    wrapped = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        "values array<struct<>>, closed boolean, broken string",
-        _STRICT_JSON,
-    )
-    one_object = F.struct(F.array(F.struct()), F.lit(True), F.lit(None).cast("string"))
-    return wrapped.eqNullSafe(one_object)
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end_mark":'), mark.cast("string"), F.lit("}]"))
+    parsed = F.from_json(wrapped, "array<struct<_end_mark: bigint>>", _STRICT_JSON)
+    marks = (F.lit(None).cast("bigint"), mark)
+    return parsed.eqNullSafe(F.array(*(F.struct(value.alias("_end_mark")) for value in marks)))
 
 
 def is_usable() -> Column:
