@@ -5,14 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import Any, get_args, get_origin, get_type_hints
 
-from reelforge.jobs import JOBS, TOPICS, Job
+from reelforge.jobs import TOPICS, Job
 from reelforge.session import build_session
 from reelforge.sources import files
 
+Topics = Mapping[str, Sequence[Job]]
+
 # Parameters that only a Python caller can supply.
 _NOT_OPTIONS = ("spark", "data_dir", "lookup")
 
@@ -27,9 +29,13 @@ def _description(job: Job) -> str:
     return inspect.getdoc(job).replace("``", "'")
 
 
-def _job_list() -> str:
+def _by_name(topics: Topics) -> dict[str, Job]:
+    return {job.__name__: job for jobs in topics.values() for job in jobs}
+
+
+def _job_list(topics: Topics) -> str:
     lines = []
-    for topic, jobs in TOPICS.items():
+    for topic, jobs in topics.items():
         lines += ["", f"{topic}:"]
         lines += [f"  {job.__name__:26}{_description(job).splitlines()[0]}" for job in jobs]
     return "\n".join(lines)
@@ -67,13 +73,15 @@ def _add_options(parser: argparse.ArgumentParser, job: Job, today: date) -> None
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
 
 
-def build_parser(today: date) -> argparse.ArgumentParser:
+def build_parser(today: date, topics: Topics = TOPICS) -> argparse.ArgumentParser:
     as_written = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser("reelforge", epilog=_job_list(), formatter_class=as_written)
+    parser = argparse.ArgumentParser(
+        "reelforge", epilog=_job_list(topics), formatter_class=as_written
+    )
     commands = parser.add_subparsers(
         dest="job", required=True, metavar="JOB", help="a job below; JOB --help has its options"
     )
-    for name, job in JOBS.items():
+    for name, job in _by_name(topics).items():
         command = commands.add_parser(
             name, description=_description(job), formatter_class=as_written
         )
@@ -81,8 +89,8 @@ def build_parser(today: date) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser(datetime.now(UTC).date())
+def main(argv: Sequence[str] | None = None, topics: Topics = TOPICS) -> None:
+    parser = build_parser(datetime.now(UTC).date(), topics)
     options = vars(parser.parse_args(argv))
     job, master, result_dir, n_shown = map(options.pop, ("job", "master", "result", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -92,7 +100,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if result_dir is not None and files.exists(spark, result_dir):
         parser.exit(1, f"{job}: {result_dir} exists already; --result needs a new folder.\n")
     try:
-        result = JOBS[job](spark, **options)
+        result = _by_name(topics)[job](spark, **options)
     except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{job}: {error}\n")
     if result_dir is not None:

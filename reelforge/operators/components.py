@@ -43,7 +43,9 @@ def label_nodes(edges: DataFrame) -> Materialized:
         merged = checkpoint(_choose_labels(remaining.rows, seed=len(merges)))
         merges.append(merged)
         half_done, hot_ends = _relabel(remaining.rows, "a", merged), HotKeys(remaining.rows, "b")
-        remaining = stage(_simplify(_relabel(half_done, "b", merged, hot_ends)))
+        contracted = stage(_simplify(_relabel(half_done, "b", merged, hot_ends)))
+        remaining.release()
+        remaining = contracted
 
     labels = merges.pop()
     for earlier in reversed(merges):

@@ -13,25 +13,40 @@ BROADCAST_BYTES = 64 * 2**20
 
 # The search for hot keys only steers the salting; no result depends on what it finds.
 _PROBE_FRACTION = 0.01
+_PROBE_ROWS_PER_TASK = 200
 _PROBE_MIN_HITS = 10
-_MAX_HOT_KEYS = 256
 
 
 class HotKeys:
-    """The most frequent keys of some rows, searched for once and only when a join needs them."""
+    """Every key that fills half a task or more, searched for once and only when a join needs it.
 
-    def __init__(self, rows: DataFrame, *keys: str):
+    There can be at most two such keys per task. Where ``n_rows`` is known, the search reads enough
+    rows to be sharp on a small table too.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str, n_rows: int | None = None):
         self._rows = rows
         self._keys = keys
+        self._n_rows = n_rows
 
     @cached_property
     def hashes(self) -> list[int]:
-        if fits_broadcast(self._rows):
+        n_tasks = _shuffle_partitions(self._rows)
+        if self._n_rows is not None:
+            fraction = min(1.0, _PROBE_ROWS_PER_TASK * n_tasks / max(self._n_rows, 1))
+        elif fits_broadcast(self._rows):
             return []
-        probe = self._rows.select(*self._keys).sample(_PROBE_FRACTION, seed=0)
+        else:
+            fraction = _PROBE_FRACTION
+        probe = self._rows.select(*self._keys).sample(fraction, seed=0)
         hits = probe.groupBy(F.xxhash64(*self._keys).alias("key_hash")).count()
-        frequent = hits.where(F.col("count") >= _PROBE_MIN_HITS).orderBy(F.desc("count"))
-        return [row.key_hash for row in frequent.take(_MAX_HOT_KEYS)]
+        half_a_task = hits.agg(F.sum("count")).scalar() / (2 * n_tasks)
+        frequent = hits.where(F.col("count") >= F.greatest(half_a_task, F.lit(_PROBE_MIN_HITS)))
+        return [row.key_hash for row in frequent.collect()]
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(rows: DataFrame, measured_bytes: float | None = None) -> bool:
@@ -68,7 +83,7 @@ def lookup_join(
     if fits_broadcast(lookup, lookup_bytes):
         return _join(rows, F.broadcast(lookup), keys, how, null_safe)
 
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = _shuffle_partitions(rows)
     if lookup_bytes is not None and lookup_bytes / n_tasks <= BROADCAST_BYTES:
         # Each task can hold its share of the lookup, which spares it from sorting the rows.
         lookup = lookup.hint("shuffle_hash")

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelforge.sources.files import scratch_folder, shared_folder
+from reelforge.sources.files import Scratch, shared_folder
 
 
 @dataclass(frozen=True)
@@ -17,6 +17,7 @@ class Materialized:
 
     rows: DataFrame
     figures: dict[str, Any]
+    scratch: Scratch | None = None
 
     @property
     def count(self) -> int:
@@ -26,6 +27,11 @@ class Materialized:
     def n_bytes(self) -> float:
         return self.figures["n_bytes"]
 
+    def release(self) -> None:
+        """Free the space of staged rows, once all that is computed from them has been written."""
+        if self.scratch is not None:
+            self.scratch.remove()
+
 
 def row_bytes(rows: DataFrame) -> str:
     """SQL for the memory that one row takes. Nested values, not measured, count as endless."""
@@ -58,7 +64,8 @@ def checkpoint(rows: DataFrame, **figures: str) -> Materialized:
 def stage(rows: DataFrame, **figures: str) -> Materialized:
     """Like :func:`checkpoint`, but as Parquet. The quicker way for many rows scanned often."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    scratch = Scratch(spark)
+    path = f"{scratch.path}/rows"
     observed, observation = _observed(rows, figures)
     observed.write.parquet(path)
-    return Materialized(spark.read.schema(rows.schema).parquet(path), observation.get)
+    return Materialized(spark.read.schema(rows.schema).parquet(path), observation.get, scratch)

@@ -37,6 +37,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI that names its file system, so that it means the same outside Spark."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that all executors reach: ``spark.checkpoint.dir``.
 
@@ -58,6 +64,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return _new_folder(spark, shared_folder(spark))
 
 
+class Scratch:
+    """A new scratch folder that its maker can also give up before the application ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path = scratch_folder(spark)
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        file_system, location = _locate(self._spark, self._path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def _new_folder(spark: SparkSession, parent: str) -> str:
     path = f"{parent.rstrip('/')}/reelforge-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
