@@ -59,7 +59,8 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    # The first pass goes by the nodes themselves, which settles stars around a smallest node.
+    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in ("a", "b"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("label"),

@@ -57,7 +57,12 @@ def fits_broadcast(rows: DataFrame, measured_bytes: float | None = None) -> bool
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     if measured_bytes is not None:
         return threshold >= 0 and measured_bytes <= BROADCAST_BYTES
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which for a scan is the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def lookup_join(
