@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelforge.operators.joins import HotKeys, lookup_join
 from reelforge.operators.lineage import Materialized, checkpoint, stage
+from reelforge.operators.tasks import sized_for
 
 
 def bipartite_components(rows: DataFrame, user: str, item: str) -> tuple[DataFrame, DataFrame]:
@@ -40,10 +41,12 @@ def label_nodes(edges: DataFrame) -> Materialized:
     remaining = stage(_simplify(edges))
     merges = []
     while remaining.count or not merges:
-        merged = checkpoint(_choose_labels(remaining.rows, seed=len(merges)))
+        chosen = _choose_labels(remaining.rows, seed=len(merges))
+        merged = checkpoint(sized_for(chosen, remaining.count))
         merges.append(merged)
         half_done, hot_ends = _relabel(remaining.rows, "a", merged), HotKeys(remaining.rows, "b")
-        contracted = stage(_simplify(_relabel(half_done, "b", merged, hot_ends)))
+        relabelled = _simplify(_relabel(half_done, "b", merged, hot_ends))
+        contracted = stage(sized_for(relabelled, remaining.count))
         remaining.release()
         remaining = contracted
 

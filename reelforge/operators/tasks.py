@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 Input = TypeVar("Input")
 Output = TypeVar("Output")
 
+# With fewer narrow rows than this, starting a task and its file costs more than its work.
+_FEWEST_ROWS_PER_TASK = 25_000
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need not have it installed."""
@@ -26,6 +29,11 @@ def task_count(spark: SparkSession) -> int:
     return max(n_partitions, spark.sparkContext.defaultParallelism)
 
 
+def sized_for(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Use no more tasks than about ``n_rows`` narrow rows are worth. Large work keeps all it has."""
+    return rows.coalesce(min(n_rows // _FEWEST_ROWS_PER_TASK + 1, 2**31 - 1))
+
+
 def spread(scan: DataFrame, *columns: str) -> DataFrame:
     """Deal out a scan by ``columns`` if its files cannot be split enough to occupy all cores."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
