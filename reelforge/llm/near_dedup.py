@@ -30,6 +30,7 @@ from reelforge.llm.words import text_slices
 from reelforge.operators.components import label_nodes
 from reelforge.operators.joins import HotKeys, lookup_join
 from reelforge.operators.lineage import Materialized, stage
+from reelforge.operators.tasks import sized_for
 
 
 @dataclass(frozen=True)
@@ -66,14 +67,18 @@ def drop_near_copies(docs: DataFrame, search: NearCopySearch = NearCopySearch())
 def _verdicts(docs: DataFrame, search: NearCopySearch) -> DataFrame:
     sketches = stage(_sketched(docs, search))
     members = _candidate_groups(sketches, search)
-    texts = _texts_of(docs.select(F.col("doc_id").cast("bigint"), "text"), members.rows)
+    texts = _texts_of(docs.select(F.col("doc_id").cast("bigint"), "text"), members)
 
     classes = label_nodes(_links(_in_cells(members.rows), texts.rows, search))
-    if members.figures["n_crowded"]:
-        crowded = _with_label(members.rows.where("n_cells > 1").drop("n_cells"), classes.rows)
-        unsettled = _unsettled(crowded, texts.rows, search)
+    if n_crowded := members.figures["n_crowded"]:
+        crowded = members.rows.where("n_cells > 1").drop("n_cells")
+        groups = _LargeGroups(HotKeys(crowded, "group", n_rows=n_crowded), n_crowded)
+        unsettled = groups.contested(_with_label(crowded, classes.rows))
         if unsettled.count:
-            further = _links(_in_tiles(unsettled), texts.rows, search)
+            linkable = _linkable(unsettled, texts.rows, search)
+            unsettled = groups.contested(unsettled.rows.join(linkable, "doc_id", "semi"))
+        if unsettled.count:
+            further = _links(groups.in_tiles(unsettled.rows), texts.rows, search)
             classes = label_nodes(further.union(classes.rows.select("node", "label")))
     texts.release()
     members.release()
@@ -105,15 +110,15 @@ def _candidate_groups(sketches: Materialized, search: NearCopySearch) -> Materia
     shared = ends.where("group != last").drop("last")
     hot_entries = HotKeys(filed, "entry", n_rows=sketches.count * search.sketch.n_entries)
     joined = lookup_join(filed, shared, "entry", "inner", hot_keys=hot_entries)
-    members = stage(joined.groupBy("group", "doc_id").agg(F.max("load").alias("load")))
+    once = joined.groupBy("group", "doc_id").agg(F.max("load").alias("load"))
+    members = stage(sized_for(once, sketches.count))
     sized = with_group_figures(members, "group", F.ceil(F.sum("load")).alias("n_cells"))
-    return stage(sized, n_crowded="count_if(n_cells > 1)")
+    return stage(sized_for(sized, members.count), n_crowded="count_if(n_cells > 1)")
 
 
-def _texts_of(texts: DataFrame, members: DataFrame) -> Materialized:
-    wanted = stage(members.select("doc_id").distinct())
-    found = lookup_join(texts, wanted.rows, "doc_id", "semi", lookup_bytes=wanted.n_bytes)
-    return stage(found.distinct())
+def _texts_of(texts: DataFrame, members: Materialized) -> Materialized:
+    wanted = members.rows.select("doc_id")
+    return stage(lookup_join(texts, wanted, "doc_id", "semi", lookup_bytes=members.n_bytes).distinct())
 
 
 def _with_label(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -146,22 +151,69 @@ def _links(placed: DataFrame, texts: DataFrame, search: NearCopySearch) -> DataF
     return cells.applyInArrow(link, "a bigint, b bigint")
 
 
-def _unsettled(crowded: DataFrame, texts: DataFrame, search: NearCopySearch) -> Materialized:
-    """The members of large groups that may still have a link to another class."""
-    contested = _in_mixed_groups(crowded)
-    if not contested.count:
-        return contested
-    classed = contested.rows.select("doc_id", "label").distinct().join(texts, "doc_id")
-    shingled = stage(_shingled(classed, search), n_shingles="sum(size(shingles))")
-    covered = _covered_by_other_classes(shingled, search.threshold)
-    unsettled = _in_mixed_groups(contested.rows.join(covered, "doc_id", "semi"))
+@dataclass(frozen=True)
+class _LargeGroups:
+    """Steps on members of the groups that span several cells, any of which may be hot."""
+
+    hot_groups: HotKeys
+    n_members: int
+
+    def contested(self, members: DataFrame) -> Materialized:
+        """The members of the groups that hold more than one class."""
+        spans = members.groupBy("group").agg(F.expr("min(label) != max(label) AS is_mixed"))
+        mixed = lookup_join(members, spans.where("is_mixed"), "group", "semi", hot_keys=self.hot_groups)
+        return stage(sized_for(mixed, self.n_members))
+
+    def in_tiles(self, members: DataFrame) -> DataFrame:
+        """Pair every strip of a group with every strip of those outside its largest class."""
+        sizes = members.groupBy("group", "label").agg(F.sum("load").alias("load"))
+        layouts = sizes.groupBy("group").agg(
+            F.max_by("label", F.struct("load", "label")).alias("largest"),
+            F.greatest(F.ceil(F.sum("load") - F.max("load")), F.lit(1)).alias("n_outer"),
+            F.ceil(F.max("load")).alias("n_inner"),
+        )
+        layouts = stage(sized_for(layouts, self.n_members)).rows
+        laid_out = lookup_join(members, layouts, "group", hot_keys=self.hot_groups)
+
+        is_inner, n_outer, n_inner = F.expr("label = largest"), F.col("n_outer"), F.col("n_inner")
+        strip = F.when(is_inner, n_outer + _drawn(n_inner)).otherwise(_drawn(n_outer))
+        n_partners = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
+        paired = laid_out.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        tile = F.greatest(strip, "partner") * n_outer + F.least(strip, "partner")
+        return paired.select("group", tile.alias("cell"), "doc_id", "label")
+
+
+def _linkable(members: Materialized, texts: DataFrame, search: NearCopySearch) -> DataFrame:
+    """The members that are not ruled out by the shingles that no other class has.
+
+    Those are counted where one document alone has them, or every document of one class. That takes
+    aggregations only, so a shingle of a much-shared passage shrinks before it is shuffled.
+    """
+    classed = members.rows.select("doc_id", "label").distinct().join(texts, "doc_id")
+    shingled = stage(_shingled(classed, search))
+    holders = shingled.rows.withColumn("shingle", F.explode("shingles")).groupBy("shingle")
+    private = holders.agg(
+        F.expr("if(min(label) = max(label), min(label), NULL) AS label"),
+        F.expr("if(min(doc_id) = max(doc_id), min(doc_id), NULL) AS doc_id"),
+        F.count("*").alias("n_holders"),
+    ).where("label IS NOT NULL")
+    tally = stage(sized_for(private.groupBy("label", "doc_id", "n_holders").count(), members.count))
+    own = tally.rows.dropna().groupBy("doc_id").agg(F.sum("count").alias("n_own"))
+    common = tally.rows.where("doc_id IS NULL").selectExpr("label", "n_holders", "count AS n_common")
+    sizes = shingled.rows.groupBy("label").agg(F.count("*").alias("n_holders"))
+    of_class = sizes.join(common, ["label", "n_holders"])
+
+    lengths = shingled.rows.groupBy("doc_id").agg(
+        F.min("label").alias("label"), F.sum(F.size("shingles")).alias("length"), F.count("*").alias("n_texts")
+    )
+    hot_labels = HotKeys(shingled.rows, "label", n_rows=shingled.count)
+    counted = lookup_join(lengths.join(own, "doc_id", "left"), of_class, "label", hot_keys=hot_labels)
+    shareable = F.expr("1 - (zeroifnull(n_own) + zeroifnull(n_common)) / length")
+    # The counts do not tell apart several texts under one id, so such an id is never ruled out.
+    remaining = counted.where((shareable >= search.threshold - TOLERANCE) | (F.col("n_texts") > 1))
+    linkable = stage(sized_for(remaining.select("doc_id"), members.count))
     shingled.release()
-    return unsettled
-
-
-def _in_mixed_groups(members: DataFrame) -> Materialized:
-    is_mixed = (F.min("label") != F.max("label")).alias("mixed")
-    return stage(with_group_figures(stage(members), "group", is_mixed).where("mixed").drop("mixed"))
+    return linkable.rows
 
 
 def _shingled(classed: DataFrame, search: NearCopySearch) -> DataFrame:
@@ -173,37 +225,6 @@ def _shingled(classed: DataFrame, search: NearCopySearch) -> DataFrame:
     return classed.mapInArrow(shingle, "doc_id bigint, label bigint, shingles array<bigint>")
 
 
-def _covered_by_other_classes(shingled: Materialized, threshold: float) -> DataFrame:
-    """The documents with enough shingles in other classes for a link to one of them."""
-    shingles = shingled.rows.selectExpr(
-        "doc_id", "label", "size(shingles) AS n_shingles", "explode(shingles) AS shingle"
-    )
-    spread = shingles.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("mixed"))
-    hot_shingles = HotKeys(shingles, "shingle", n_rows=shingled.figures["n_shingles"])
-    shared = lookup_join(shingles, spread.where("mixed"), "shingle", "semi", hot_keys=hot_shingles)
-    counts = shared.groupBy("doc_id", "n_shingles").count()
-    return counts.where(F.col("count") >= (threshold - TOLERANCE) * F.col("n_shingles"))
-
-
-def _in_tiles(unsettled: Materialized) -> DataFrame:
-    """Pair every strip of a group with every strip of those outside its largest class."""
-    sizes = unsettled.rows.groupBy("group", "label").agg(F.sum("load").alias("load"))
-    layouts = sizes.groupBy("group").agg(
-        F.max_by("label", F.struct("load", "label")).alias("largest"),
-        F.greatest(F.ceil(F.sum("load") - F.max("load")), F.lit(1)).alias("n_outer"),
-        F.ceil(F.max("load")).alias("n_inner"),
-    )
-    hot_groups = HotKeys(unsettled.rows, "group", n_rows=unsettled.count)
-    laid_out = lookup_join(unsettled.rows, stage(layouts).rows, "group", hot_keys=hot_groups)
-
-    is_inner, n_outer, n_inner = F.expr("label = largest"), F.col("n_outer"), F.col("n_inner")
-    strip = F.when(is_inner, n_outer + _drawn(n_inner)).otherwise(_drawn(n_outer))
-    n_partners = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
-    paired = laid_out.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-    tile = F.greatest(strip, "partner") * n_outer + F.least(strip, "partner")
-    return paired.select("group", tile.alias("cell"), "doc_id", "label")
-
-
 def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Give every document the class of its near copies, and tell which one of each class stays."""
     return near_copies(read_documents(spark, data_dir), NearCopySearch(threshold))
