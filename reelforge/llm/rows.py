@@ -16,8 +16,8 @@ KEY_TYPE = "struct<doc_id: bigint, variant: bigint>"
 
 def document_key() -> Column:
     """What makes rows one document: the same id and text. Unlike the id, it is never null."""
-    variant = F.xxhash64("text").alias("variant")
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), variant).alias("key")
+    # With the type that a key has after Parquet, a join needs no cast and so no further shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def text_or_empty(column: str = "text") -> Column:
