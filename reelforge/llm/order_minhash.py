@@ -54,7 +54,7 @@ class OrderMinHash:
     def shingles(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's shingle hashes in order. A text with too few words, or none, has one."""
         vocabulary, codes, bounds = split_words(pc.utf8_lower(texts))
-        hashes = (xxh3_64_intdigest(word.encode()) for word in vocabulary)
+        hashes = map(xxh3_64_intdigest, vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False))
         words = np.fromiter(hashes, np.uint64, len(vocabulary))[codes]
         return [self._of_words(words[start:end]) for start, end in pairwise(bounds.tolist())]
 

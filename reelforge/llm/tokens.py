@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import os
-import re
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+import string
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -13,18 +13,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from reelforge.llm.words import split_words, text_slices
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
 
-# The Latin letters that a word starts with, unless a letter or mark of another kind may follow.
-_STEM = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7f])|")
-_TRIAL_TEXT = "It's a Trial,  of\tSPACES\nand (odd) marks... ÉTÉ straße 12.5% x-ray 字 a"
-_REMEMBERED_WORDS = 800_000
-_WORDS_PER_CALL = 256
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_TRIAL_TEXT = "It's a Trial,  of\tSPACES\nand (odd) marks... ÉTÉ àí straße 12.5% x-ray 字 a"
+
+# Byte-level vocabularies write the bytes that are not printable as the code points from 256 on.
+# The space is left as it is, since here it only separates stems.
+_UNPRINTABLE = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+_BYTE_LETTERS = bytes(range(256)).decode("latin-1").translate(_UNPRINTABLE | {ord(" "): " "})
+
+_REMEMBERED_PARTS = 600_000
+_PARTS_PER_CALL = 512
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -39,8 +44,9 @@ def tokenizer_path(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens added.
 
-    A lower-casing tokenizer that marks word ends encodes a word alike wherever it stands. It is
-    asked only about words that are new to the task, which is several times faster.
+    A lower-casing, byte-level tokenizer that marks word ends encodes a word alike wherever it
+    stands. It is asked only about new words, which is several times faster. A trial text tells
+    whether a tokenizer is of that kind.
     """
 
     def __init__(self, definition: str):
@@ -49,52 +55,73 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._stems, self._endings = _Memo(), _Memo()
         self.goes_by_word = False
         if end_mark := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             vocabulary = self._tokenizer.get_vocab()
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[n for token, n in vocabulary.items() if token.endswith(end_mark)]] = 1
-            trial = self._by_word(pa.array([_TRIAL_TEXT])).to_pylist()
-            self.goes_by_word = trial == self._each([_TRIAL_TEXT])
+            self._for_stems = Tokenizer(self._tokenizer.model)
+            self._for_stems.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+            trial = pa.array([_TRIAL_TEXT])
+            self.goes_by_word = self._by_word(trial) == self._each(trial)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The bytes of each text's ids. A null text has none."""
-        if self.goes_by_word:
-            return self._by_word(texts)
-        return pa.array(self._each(texts.fill_null("").to_pylist()), pa.binary())
+        return (self._by_word if self.goes_by_word else self._each)(texts.cast(pa.string()))
 
-    def _each(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _each(self, texts: pa.Array) -> pa.Array:
+        whole = texts.fill_null("").to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(whole, add_special_tokens=False)
+        return pa.array([np.array(each.ids, ID_TYPE).tobytes() for each in encodings], pa.binary())
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
-        vocabulary, codes, bounds = split_words(texts)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        self._learn([word for word in vocabulary if word not in self._known])
-        ids = pa.array([self._known[word] for word in vocabulary], pa.binary())
+        """Encode stems and endings apart, since ``Word``, ``word,`` and ``word.`` share a stem.
+
+        A word of any other form than Latin letters and then punctuation is all ending.
+        """
+        words, codes, bounds = split_words(texts)
+        rests = pc.utf8_ltrim(words, _LATIN_LETTERS)
+        has_stem = pc.equal(pc.ascii_rtrim(rests, string.punctuation), "")
+        stems = pc.if_else(has_stem, pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation)), "")
+        ids = pc.binary_join_element_wise(
+            self._stems.ids_of(stems, self._in_one_text),
+            self._endings.ids_of(pc.if_else(has_stem, rests, words), self._each),
+            b"",
+        )
         return pc.binary_join(pa.ListArray.from_arrays(bounds, ids.take(codes)), b"")
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode stems and endings apart, since ``Word``, ``word,`` and ``word.`` share a stem."""
-        known = self._known
-        stems = [_STEM.match(word)[0].lower() for word in words]
-        endings = [word[len(stem) :] for word, stem in zip(words, stems)]
-        for parts, encode in ((stems, self._in_one_text), (endings, self._each)):
-            new = [part for part in dict.fromkeys(parts) if part and part not in known]
-            for start in range(0, len(new), _WORDS_PER_CALL):
-                some = new[start : start + _WORDS_PER_CALL]
-                known.update(zip(some, encode(some), strict=True))
-        for word, stem, ending in zip(words, stems, endings):
-            known[word] = known.get(stem, b"") + known.get(ending, b"")
-
-    def _in_one_text(self, stems: list[str]) -> list[bytes]:
-        [ids] = self._each([" ".join(stems)])
-        ends = (np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1) * ID_TYPE.itemsize
-        if len(ends) != len(stems):
+    def _in_one_text(self, stems: pa.Array) -> pa.Array:
+        """Stems are normalised and split already, so they go straight to the tokenizer's model."""
+        text = " ".join(stems.to_numpy(zero_copy_only=False))
+        as_bytes, _ = codecs.charmap_decode(text.encode(), "strict", _BYTE_LETTERS)
+        ids = np.array(self._for_stems.encode_batch_fast([as_bytes])[0].ids, ID_TYPE)
+        bounds = np.flatnonzero(np.append(True, self._ends_word[ids])) * ID_TYPE.itemsize
+        if len(bounds) != len(stems) + 1:
             return self._each(stems)
-        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(stems), buffers)
+
+
+class _Memo:
+    """The ids of the first so many parts of words that were seen; frequent ones turn up early."""
+
+    def __init__(self):
+        self._parts, self._ids = pa.array([""]), pa.array([b""])
+
+    def ids_of(self, parts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        distinct = parts.dictionary_encode()
+        wanted_as = pc.index_in(self._parts, distinct.dictionary)
+        places = np.full(len(distinct.dictionary), -1)
+        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
+
+        new = distinct.dictionary.filter(places < 0)
+        places[places < 0] = len(self._parts) + np.arange(len(new))
+        calls = (new.slice(at, _PARTS_PER_CALL) for at in range(0, len(new), _PARTS_PER_CALL))
+        ids = pa.concat_arrays([self._ids, *map(encode, calls)])
+        if len(self._parts) < _REMEMBERED_PARTS:
+            self._parts, self._ids = pa.concat_arrays([self._parts, new]), ids
+        return ids.take(places[distinct.indices.to_numpy()])
 
 
 def with_token_count(rows: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -149,13 +176,15 @@ def _map_ids(
 ) -> DataFrame:
     """Encode ``text`` and let ``finish`` make rows of the other columns and the ids."""
     definition = Path(tokenizer_path(tokenizer_file)).read_text(encoding="utf-8")
-    shared = rows.sparkSession.sparkContext.broadcast(definition)
+    shared = rows.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_slices(batches):
-            encoder = encoder or Encoder(shared.value)
-            yield finish(batch.drop_columns("text"), encoder.encode(batch["text"]))
+            # A worker keeps its copy of a broadcast, so all its tasks of this job share an encoder.
+            kept = shared.value
+            if "encoder" not in kept:
+                kept["encoder"] = Encoder(kept["definition"])
+            yield finish(batch.drop_columns("text"), kept["encoder"].encode(batch["text"]))
 
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(added_columns)])
     return rows.mapInArrow(encode, schema)

@@ -17,7 +17,7 @@ _SLICE_BYTES = 2 * 2**20
 class Words(NamedTuple):
     """Text ``i`` is ``codes[bounds[i]:bounds[i + 1]]``, as places in ``vocabulary``."""
 
-    vocabulary: list[str]
+    vocabulary: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -40,7 +40,7 @@ def split_words(texts: pa.Array) -> Words:
     encoded = parts.dictionary_encode()
     words_before = np.concatenate([[0], np.cumsum(is_word)])
     return Words(
-        encoded.dictionary.to_numpy(zero_copy_only=False).tolist(),
+        encoded.dictionary,
         encoded.indices.to_numpy()[is_word],
         words_before[lists.offsets.to_numpy()],
     )
