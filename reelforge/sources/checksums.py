@@ -37,17 +37,17 @@ def published_digests(manifests: DataFrame) -> DataFrame:
 def audit(landing: Landing, wanted: Column | None = None) -> DataFrame:
     """Give every file that a manifest names the ``verdict`` ok, changed or missing.
 
-    ``wanted``, a condition on ``file_path``, spares all other files from being hashed.
+    ``wanted``, a condition on ``file_path``, leaves all other files out.
     """
-    expected, actual = published_digests(landing.manifests()), landing.digests()
+    expected = published_digests(landing.manifests())
     if wanted is not None:
-        expected, actual = expected.where(wanted), actual.where(wanted)
+        expected = expected.where(wanted)
     verdict = (
         F.when(F.col("actual_md5").isNull(), "missing")
         .when(F.col("actual_md5") == F.col("expected_md5"), "ok")
         .otherwise("changed")
     )
-    return expected.join(actual, "file_path", "left").select(
+    return landing.with_digests(expected).select(
         "manifest_path", "file_path", "expected_md5", "actual_md5", verdict.alias("verdict")
     )
 

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from reelforge.functions import fields
+from reelforge.operators.lineage import stage
+from reelforge.operators.tasks import ship_with_tasks
 from reelforge.sources.saved import SavedTable, Workspace
 from reelforge.sources.schemas import TAB, Layout
 
 log = logging.getLogger(__name__)
 
-# The CSV reader is the only built-in one that skips each file's header. With a separator made of
-# Unicode noncharacters and no quoting, it hands over whole lines.
-_WHOLE_LINES = {"header": "true", "sep": "\ufdd0\ufdd1", "quote": "", "lineSep": "\n"}
+ship_with_tasks(__name__)
 
 
 def lines_of_files(
@@ -25,11 +28,26 @@ def lines_of_files(
 ) -> DataFrame:
     """``file_path`` and ``line`` of all plain or gzip files under ``path``.
 
-    Headers and blank lines are left out. Large plain files are read by many tasks.
+    Each file's first line, whatever it holds, and all empty lines are left out. Large plain files
+    are read by many tasks.
     """
-    which_files = {"recursiveFileLookup": "true", "pathGlobFilter": name_pattern}
-    lines = reader.schema("line string").options(**_WHOLE_LINES, **which_files).csv(path)
-    return lines.select("_metadata.file_path", F.regexp_replace("line", r"\r\z", "").alias("line"))
+    texts = reader.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    opens_split = F.arrow_udf(_differs_from_previous, "boolean")(split)
+    is_header = opens_split & (F.col("_metadata.file_block_start") == 0)
+    # Unlike a filter, a generator keeps later filters on lines from running before the header is
+    # found. Filters on the path still reach the scan.
+    line = F.explode(F.when(~is_header, F.array(F.regexp_replace("value", r"\r\z", ""))))
+    return texts.select("_metadata.file_path", line.alias("line")).where(F.col("line") != "")
+
+
+def _differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Spark's text reader has no line numbers, but a task reads its splits one after the other."""
+    previous = None
+    for batch in batches:
+        values = batch.to_numpy()
+        yield pa.array(np.append(values[0] != previous, values[1:] != values[:-1]))
+        previous = values[-1]
 
 
 def lines_of_texts(texts: DataFrame) -> DataFrame:
@@ -52,16 +70,24 @@ def rejected_lines(workspace: Workspace, name: str) -> SavedTable:
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """The typed rows, and the lines with a wrong number of fields."""
+    """One row per line: its typed fields, or in ``rejected_line`` a line that does not fit."""
+
+    rows: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.rows.where("rejected_line IS NULL").drop("rejected_line")
 
-    accepted: DataFrame
-    rejected: DataFrame
+    @property
+    def rejected(self) -> DataFrame:
+        origin = [name for name in self.rows.columns if name == "file_path"]
+        return self.rows.selectExpr(*origin, "rejected_line AS line").where("line IS NOT NULL")
 
     def set_rejected_aside(self, workspace: Workspace, name: str) -> DataFrame:
-        """Save the rejected lines with their ``file_path``, and return the accepted rows."""
-        table = rejected_lines(workspace, name)
-        log.info("%s: set %d lines aside in %s", name, table.replace(self.rejected), table.path)
-        return self.accepted
+        """Parse once, save the rejected lines with their ``file_path``, and return the others."""
+        parsed, table = ParsedLines(stage(self.rows).rows), rejected_lines(workspace, name)
+        log.info("%s: set %d lines aside in %s", name, table.replace(parsed.rejected), table.path)
+        return parsed.accepted
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> ParsedLines:
@@ -78,8 +104,6 @@ def parse_lines(lines: DataFrame, layout: Layout) -> ParsedLines:
         for place, (name, data_type) in enumerate(layout.columns.items())
     ]
     origin = [name for name in lines.columns if name == "file_path"]
-    fitting = lines.where(fits(layout)).withColumn("fields", split(F.col("line")))
-    return ParsedLines(
-        accepted=fitting.select(*origin, *values),
-        rejected=lines.where(~fits(layout)).select(*origin, "line"),
-    )
+    checked = lines.withColumn("rejected_line", F.when(~fits(layout), F.col("line")))
+    cut = checked.withColumn("fields", F.when(F.col("rejected_line").isNull(), split(F.col("line"))))
+    return ParsedLines(cut.select(*origin, *values, "rejected_line"))

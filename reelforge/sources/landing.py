@@ -3,29 +3,24 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from typing import Protocol
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from reelforge.operators.tasks import ship_with_tasks
+from reelforge.operators.tasks import ship_with_tasks, spread, task_count
 from reelforge.sources import files
 from reelforge.sources.delimited import lines_of_files, lines_of_texts
 from reelforge.sources.schemas import TABLES, ddl
-from reelforge.sources.values import small_table
 
 ship_with_tasks(__name__)
 
 MANIFEST_FEED = "checksums"
 
-# Spark hashes a file only after loading all of it, and loads at most 2 GiB. Files above this size
-# are streamed instead, on the file systems that Arrow reaches just as Spark does.
-LOADABLE_BYTES = 256 * 2**20
-_STREAMABLE_URI = "^(file|hdfs):"
-
 
 class Landing(Protocol):
     """What the jobs need to know about delivered files. ``file_path`` is relative throughout."""
@@ -36,8 +31,8 @@ class Landing(Protocol):
     def lines(self, *feeds: str) -> DataFrame:
         """``file_path``, ``feed`` and ``line`` for the data lines of some feeds."""
 
-    def digests(self) -> DataFrame:
-        """``file_path`` and ``actual_md5`` of every file."""
+    def with_digests(self, named: DataFrame) -> DataFrame:
+        """Add the ``actual_md5`` of each ``file_path``, null where there is no such file."""
 
     def manifests(self) -> DataFrame:
         """``file_path`` and ``file_text`` of the checksum manifests."""
@@ -55,24 +50,32 @@ class TableLanding:
     def lines(self, *feeds: str) -> DataFrame:
         return lines_of_texts(self._landed.where(F.col("feed").isin(*feeds)))
 
-    def digests(self) -> DataFrame:
-        return self._landed.select("file_path", F.md5("file_text").alias("actual_md5"))
+    def with_digests(self, named: DataFrame) -> DataFrame:
+        digests = self._landed.select("file_path", F.md5("file_text").alias("actual_md5"))
+        return named.join(digests, "file_path", "left")
 
     def manifests(self) -> DataFrame:
         return self._landed.where(F.col("feed") == MANIFEST_FEED).drop("feed")
 
 
 class FolderLanding:
-    """Plain or gzip files under a folder. A file's feed is its name up to a ``_`` or ``.``."""
+    """Plain or gzip files under a folder. A file's feed is its name up to a ``_`` or ``.``.
+
+    Tasks list and hash the files through Arrow, which must reach the folder's file system.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, loadable_bytes: int = LOADABLE_BYTES):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._loadable_bytes = loadable_bytes
         self._root = files.absolute_path(spark, folder).rstrip("/") + "/"
+        self._uri = files.full_uri(spark, folder)
 
     def listing(self) -> DataFrame:
-        return self._paths(self._contents("*")).withColumn("feed", _feed_in_name("file_path"))
+        # Spark's own scans would skip the files of length 0.
+        top = self._spark.range(0, 1, 1, 1).selectExpr("'' AS file_path", "false AS is_file")
+        branches = self._opened(top, recursive=False).repartition(task_count(self._spark), "file_path")
+        found = self._opened(branches, recursive=True).where("is_file")
+        return found.select("file_path", _feed_in_name("file_path").alias("feed"))
 
     def lines(self, *feeds: str, reader: DataStreamReader | None = None) -> DataFrame:
         of_feeds = "{" + ",".join(feeds) + "}[_.]*"
@@ -81,31 +84,43 @@ class FolderLanding:
             self._relative("file_path"), _feed_in_name("file_path").alias("feed"), "line"
         )
 
-    def digests(self) -> DataFrame:
-        contents, md5_of_uri = self._contents("*"), F.udf(_streamed_md5, useArrow=False)
-        streams = (F.col("file_size") > self._loadable_bytes) & F.col("uri").rlike(_STREAMABLE_URI)
-        loaded = contents.where(~streams).select("file_path", F.md5("content").alias("actual_md5"))
-        streamed = contents.where(streams).select("file_path", md5_of_uri("uri"))
-        return (
-            self._paths(contents)
-            .join(loaded.union(streamed), "file_path", "left")
-            .select("file_path", F.coalesce("actual_md5", F.md5(F.lit(""))).alias("actual_md5"))
-        )
+    def with_digests(self, named: DataFrame) -> DataFrame:
+        uri = self._uri
 
-    def manifests(self) -> DataFrame:
-        contents = self._contents(f"{MANIFEST_FEED}[_.]*")
-        return contents.select("file_path", F.col("content").cast("string").alias("file_text"))
+        @F.arrow_udf("string")
+        def streamed_md5(paths: pa.Array) -> pa.Array:
+            file_system, root = arrow_location(uri)
+            return pa.array([_md5(file_system, root, path) for path in paths.to_pylist()], pa.string())
 
-    def _contents(self, name_pattern: str) -> DataFrame:
-        reader = self._spark.read.format("binaryFile")
-        contents = reader.load(self._folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-        found = contents.selectExpr("_metadata.file_path AS uri", "_metadata.file_size", "content")
-        return found.select(self._relative("uri"), "*")
+        dealt = named.repartition(task_count(self._spark), "file_path")
+        return dealt.withColumn("actual_md5", streamed_md5.asNondeterministic()("file_path"))
 
-    def _paths(self, contents: DataFrame) -> DataFrame:
-        # Scans skip files of length 0, so the paths come from Spark's file index instead.
-        uris = small_table(self._spark, [(uri,) for uri in contents.inputFiles()], "uri string")
-        return uris.select(self._relative("uri"))
+    def manifests(self) -> DataFrame:
+        contents = self._spark.read.format("binaryFile").load(
+            self._folder, recursiveFileLookup=True, pathGlobFilter=f"{MANIFEST_FEED}[_.]*"
+        )
+        text = F.col("content").cast("string").alias("file_text")
+        return contents.select(self._relative("_metadata.file_path"), text)
+
+    def _opened(self, entries: DataFrame, recursive: bool) -> DataFrame:
+        """Add what lies in the folders among ``entries``, but for the names that Spark hides."""
+        uri = self._uri
+
+        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = arrow_location(uri)
+            for batch in batches:
+                yield batch
+                for folder in (row["file_path"] for row in batch.to_pylist() if not row["is_file"]):
+                    selector = FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive)
+                    found = [(info.path[len(root) :], info) for info in file_system.get_file_info(selector)]
+                    rows = [
+                        {"file_path": path[1:], "is_file": info.is_file}
+                        for path, info in found
+                        if "/." not in path and "/_" not in path
+                    ]
+                    yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+        return entries.mapInArrow(open_folders, entries.schema)
 
     def _relative(self, uri: str) -> Column:
         escaped = F.regexp_replace(uri, r"^[^/]*:(//[^/]*)?", "")
@@ -113,9 +128,16 @@ class FolderLanding:
         return F.substr(path, F.lit(len(self._root) + 1)).alias("file_path")
 
 
-def _streamed_md5(uri: str) -> str:
-    file_system, path = FileSystem.from_uri(quote(uri, safe="%/:"))
-    with file_system.open_input_stream(path, compression=None) as stream:
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path under which a task reaches a folder through Arrow."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def _md5(file_system: FileSystem, root: str, path: str) -> str | None:
+    """Hash a file of any size as a stream. A manifest cannot name one outside its folder."""
+    if {"", ".", ".."} & set(path.split("/")) or not file_system.get_file_info(f"{root}/{path}").is_file:
+        return None
+    with file_system.open_input_stream(f"{root}/{path}", compression=None) as stream:
         return hashlib.file_digest(stream, "md5").hexdigest()
 
 
@@ -125,7 +147,18 @@ def _feed_in_name(path: str) -> Column:
 
 def open_landing(spark: SparkSession, data_dir: str) -> Landing:
     """The ``landed_files`` table in ``data_dir`` if there is one, else the folder's own files."""
-    table = f"{data_dir}/landed_files.parquet"
-    if files.exists(spark, table):
-        return TableLanding(spark.read.schema(ddl(TABLES["landed_files"])).parquet(table))
-    return FolderLanding(spark, str(data_dir))
+    table = _table_of_files(spark, data_dir, "landed_files")
+    return FolderLanding(spark, str(data_dir)) if table is None else TableLanding(table)
+
+
+def open_releases(spark: SparkSession, data_dir: str) -> Landing:
+    """Likewise for ``release_files``, in which a few rows can hold millions of lines."""
+    table = _table_of_files(spark, data_dir, "release_files")
+    if table is None:
+        return FolderLanding(spark, str(data_dir))
+    return TableLanding(spread(table, "file_path"))
+
+
+def _table_of_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    path = f"{data_dir}/{name}.parquet"
+    return spark.read.schema(ddl(TABLES[name])).parquet(path) if files.exists(spark, path) else None

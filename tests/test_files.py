@@ -21,6 +21,7 @@ from reelforge.sources.landing import FolderLanding
 from reelforge.sources.schemas import COMMA, TAB, Layout
 from reelforge.sources.tables import read_table
 from reelforge.sources.values import small_table
+from reelforge.streaming.votes import vote_files_stream
 from tests.brute_force import csv_fields
 from tests.samples import delivered_files, landed_rows, manifest
 from tests.support import assert_rows, rows_of, settings, write_files, write_tables
@@ -111,6 +112,28 @@ def test_real_files_give_the_same_rows_as_the_table(spark, tmp_path, job):
     assert_rows(job(spark, folder), rows_of(job(spark, tables)))
 
 
+BLANK_LINES = {
+    "a/votes_2024-01-01.tsv": "\ntt1\t1\t1\n\t\t\n \n\n\t\r\n" + "tt2\t2\t2\n" * 40,
+    "b/votes_2024-01-01.tsv": "header\n  \t \t\nheader\n",
+}
+
+
+@pytest.mark.parametrize("kind", ["plain", "gzip", "split"])
+def test_real_files_lose_only_their_first_and_their_empty_lines(spark, tmp_path, kind):
+    packed = {f"{name}.gz": gzip.compress(text.encode()) for name, text in BLANK_LINES.items()}
+    folder = write_files(tmp_path, packed if kind == "gzip" else BLANK_LINES)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "99" if kind == "split" else "1g"}):
+        report = deliveries.landed_line_report(spark, folder)
+        assert_rows(report.select("n_lines", "n_accepted"), [(44, 42), (2, 1)])
+
+
+def test_streamed_files_keep_their_blank_lines_too(spark, tmp_path, workspace):
+    votes = vote_files_stream(spark, write_files(tmp_path / "in", BLANK_LINES), workspace.folder)
+    assert_rows(votes.select("tconst"), zip(["tt1", "tt2", "", "  "]))
+    rejected = rejected_lines(workspace, "streamed_votes").read()
+    assert_rows(rejected.select("line"), zip([" ", "\t", "header"]))
+
+
 def test_rejected_lines_and_skipped_bundles_are_saved(spark, awkward_dir, workspace):
     deliveries.ratings_from_files(spark, awkward_dir, workspace.folder)
     assert_rows(rejected_lines(workspace, "ratings").read(), [("bundles/a/ratings.csv", "5,1")])
@@ -124,11 +147,11 @@ def test_rejected_lines_and_skipped_bundles_are_saved(spark, awkward_dir, worksp
     )
 
 
-def test_files_too_large_to_load_are_hashed_as_a_stream(spark, tmp_path):
+def test_files_of_any_size_are_hashed_as_a_stream(spark, tmp_path):
     files = {"büg +%20.csv.gz": zipped(*map(str, range(999))), "small.csv": b"x", "none.csv": b""}
     folder = write_files(tmp_path / "a b", {**files, "checksums.txt": manifest(files)})
     with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "500"}):
-        audited = audit(FolderLanding(spark, folder, loadable_bytes=500))
+        audited = audit(FolderLanding(spark, folder))
         expected = [(name, hashlib.md5(data).hexdigest(), "ok") for name, data in files.items()]
         assert_rows(audited.select("file_path", "actual_md5", "verdict"), expected)
 
