@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.operators.dedup import keep_highest
 from reelforge.sources.saved import Loaded, Workspace
 from reelforge.sources.tables import read_table
 
@@ -63,10 +64,15 @@ def read_titles_and_votes(
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main catalog as saved in ``data_dir``, or else as a view of the input tables."""
+    """The main catalog with one row per title: as saved in ``data_dir``, or else from the inputs.
+
+    A catalog saved from dumps may repeat a key or lack one. Of repeats, the most-voted row counts.
+    """
     saved = Workspace(spark, data_dir).table("catalog_all")
     if saved.exists():
-        return saved.read()
+        rows = saved.read().where(F.col("tconst").isNotNull())
+        others = [name for name in rows.columns if name not in ("tconst", "num_votes")]
+        return keep_highest(rows, ["tconst"], ["num_votes", *others])
     return build_catalog(*read_titles_and_votes(spark, data_dir))
 
 

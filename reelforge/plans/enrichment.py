@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from reelforge.operators.counting import union_all
 from reelforge.operators.joins import lookup_join
-from reelforge.operators.lineage import Materialized, checkpoint, stage
+from reelforge.operators.lineage import stage
 from reelforge.plans.catalog import read_catalog
 from reelforge.plans.defaults import RUN_DATE
 from reelforge.plans.fetching import LiveReplies
 from reelforge.plans.replies import newest_records, read_replies
 from reelforge.plans.store import REFETCH_AFTER_DAYS, STORE_COLUMNS, Eviction, MetadataStore
-from reelforge.plans.worklist import BATCH_SIZE, LOOKUPS_PER_RUN, Candidates
-from reelforge.sources.saved import Workspace
+from reelforge.plans.worklist import BATCH_SIZE, LOOKUPS_PER_RUN, Batches, Candidates
+from reelforge.sources.saved import Appender, Workspace
 from reelforge.sources.service import CREDENTIAL_VARIABLE, URL_VARIABLE, HttpLookup
 from reelforge.sources.tables import read_table
+from reelforge.sources.values import small_table
 
 log = logging.getLogger(__name__)
 
@@ -65,24 +66,28 @@ def enrich(
     """
     if not isinstance(candidates, Candidates):
         raise TypeError("An enrichment run needs candidates.")
-    stock = store.take_stock(settings.eviction)
+    # The write that saves a redo carries a mark, so a rerun does not evict what it has just fetched.
+    eviction = settings.eviction
+    mark = None if eviction.redo == "nothing" else f"redo-{eviction.redo}-{settings.run_date}"
+    if mark and store.table.has_mark(mark):
+        eviction, mark = replace(eviction, redo="nothing"), None
+    stock = store.take_stock(eviction)
     pending = candidates.worklist(stock.keys, settings.limit, settings.batch_size)
-    worklist = checkpoint(
-        pending.select("tconst", "batch_no", (stock.last_seq + F.col("rank_no")).alias("seq")),
-        n_batches="zeroifnull(max(batch_no))",
+    worklist = Batches(
+        pending.select("tconst", "batch_no", (stock.last_seq + F.col("rank_no")).alias("seq"))
     )
-    n_batches = worklist.figures["n_batches"]
+    n_batches = worklist.n_batches
     log.info("%d keys stored, %d to fetch in %d batches", stock.n_kept, worklist.count, n_batches)
 
-    records_of = _batch_reader(worklist, replies)
+    records_of, appender = _batch_reader(worklist, replies), Appender(store.table)
     n_added = 0
-    for batch_no in range(1, n_batches + 1):
+    for batch_no in worklist.numbers:
         stamped = records_of(batch_no).withColumn("date_fetched", F.lit(settings.run_date))
         batch = stamped.select("seq", *STORE_COLUMNS)
-        if batch_no == 1 and stock.needs_rewrite:
-            n_added += store.table.replace(union_all([stock.rows, batch])) - stock.n_kept
+        if batch_no == 1 and (stock.needs_rewrite or mark):
+            n_added += store.table.replace(union_all([stock.rows, batch]), mark) - stock.n_kept
         else:
-            n_added += store.table.append(batch)
+            n_added += appender.append(batch).n_rows
         log.info("saved batch %d of %d; %d keys added so far", batch_no, n_batches, n_added)
 
     rows = store.read() if n_batches else stock.rows
@@ -97,7 +102,7 @@ def enrich(
     )
 
 
-def _batch_reader(worklist: Materialized, replies: Replies) -> Callable[[int], DataFrame]:
+def _batch_reader(worklist: Batches, replies: Replies) -> Callable[[int], DataFrame]:
     """A function from a batch number to the records of that batch's keys."""
 
     def records(landed: DataFrame, keys: DataFrame) -> DataFrame:
@@ -105,13 +110,13 @@ def _batch_reader(worklist: Materialized, replies: Replies) -> Callable[[int], D
         return newest_records(wanted, "batch_no", "seq")
 
     def ask(batch_no: int) -> DataFrame:
-        keys = worklist.rows.where(F.col("batch_no") == batch_no)
+        keys = worklist.batch(batch_no)
         return records(replies(keys.select("tconst")), keys)
 
     if not isinstance(replies, DataFrame):
         return ask
     of_all = records(replies, worklist.rows)
-    if worklist.figures["n_batches"] > 1:
+    if worklist.n_batches > 1:
         # The batches share one scan of the landed replies.
         of_all = stage(of_all.sortWithinPartitions("batch_no")).rows
     return lambda batch_no: of_all.where(F.col("batch_no") == batch_no)
@@ -217,18 +222,73 @@ def enrich_refetch(
     redo_undated: bool = True,
     batch_size: int | None = None,
     live: bool = False,
+    limit: int | None = None,
 ) -> DataFrame:
     """Evict stale and undated rows, then look up every catalog title that the store lacks.
 
     Rows fetched on or before ``cutoff`` are stale; by default, those at least 22 days old. An
-    evicted row is gone even if its lookup fails. Batches are as in :func:`enrich_first_run`.
+    evicted row is gone even if its lookup fails or lies beyond ``limit``. Undated rows are redone
+    once per run date. Batches are as in :func:`enrich_first_run`.
     """
-    workspace = Workspace(spark, output_dir)
     eviction = Eviction(
         cutoff or run_date - timedelta(days=REFETCH_AFTER_DAYS),
-        redo_undated,
-        redone_on=run_date if MetadataStore(workspace).table.exists() else None,
+        "undated" if redo_undated else "nothing",
     )
     candidates = Candidates.from_catalog(read_catalog(spark, data_dir))
-    settings = replace(_unlimited(run_date, batch_size, live), eviction=eviction)
-    return _enriched_store(workspace, data_dir, candidates, settings, live)
+    settings = replace(_unlimited(run_date, batch_size, live), eviction=eviction, limit=limit)
+    return _enriched_store(Workspace(spark, output_dir), data_dir, candidates, settings, live)
+
+
+def enrich_retry_misses(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    redo: str = "misses",
+    cutoff: date | None = None,
+    limit: int = LOOKUPS_PER_RUN,
+    batch_size: int = BATCH_SIZE,
+    live: bool = False,
+) -> DataFrame:
+    """Evict the store's misses, then spend one run's lookups on the most-voted missing titles.
+
+    The service may know a title today that it did not know before. ``redo`` is ``nothing``,
+    ``misses`` or ``undated``, and applies once per run date. Rows fetched on or before ``cutoff``
+    are evicted as well.
+    """
+    settings = RunSettings(run_date, limit, batch_size, Eviction(cutoff, redo))
+    candidates = Candidates.from_catalog(read_catalog(spark, data_dir))
+    return _enriched_store(Workspace(spark, output_dir), data_dir, candidates, settings, live)
+
+
+def enrich_named_keys(
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str],
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    use_store: bool = True,
+    live: bool = False,
+) -> DataFrame:
+    """Enrich the named titles, in the catalog or not, and show what became of each.
+
+    The ``outcome`` is stored, hit, miss or failed. Without ``use_store`` every key is looked up and
+    shown, and the store is neither read nor changed.
+    """
+    workspace, keys = Workspace(spark, output_dir), tuple(sorted(set(keys)))
+    named = small_table(spark, zip(keys), "tconst string")
+    store = MetadataStore(workspace, data_dir) if use_store else MetadataStore(Workspace(spark))
+    is_named = F.col("tconst").isin(*keys)
+    earlier = store.kept(Eviction()).where(is_named).select("tconst", F.lit(True).alias("was_stored"))
+
+    settings = RunSettings(run_date, len(keys), eviction=Eviction(only_keys=keys))
+    replies = reply_source(workspace, data_dir, live)
+    report = enrich(store, Candidates(named, unique=True), replies, settings)
+    outcome = (
+        F.when(F.col("was_stored"), "stored")
+        .when(F.col("date_fetched").isNull(), "failed")
+        .when(F.col("media_kind").isNull(), "miss")
+        .otherwise("hit")
+    )
+    found = named.join(report.rows.where(is_named), "tconst", "left").join(earlier, "tconst", "left")
+    return found.select("tconst", outcome.alias("outcome"), *STORE_COLUMNS[1:])

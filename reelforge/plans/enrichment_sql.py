@@ -2,8 +2,13 @@
 
 from reelforge.plans.catalog_sql import CATALOG_ALL_SQL
 from reelforge.plans.replies_sql import NEWEST_RECORDS_SQL
-from reelforge.plans.store_sql import FIRST_ROWS_SQL, STORED_ROWS_SQL
-from reelforge.plans.worklist_sql import FETCH_WORKLIST_SQL, RECS_WORKLIST_SQL
+from reelforge.plans.store_sql import FIRST_ROWS_SQL, IS_MISS_SQL, STORED_ROWS_SQL
+from reelforge.plans.worklist_sql import (
+    FETCH_WORKLIST_SQL,
+    MOST_VOTED,
+    RECS_WORKLIST_SQL,
+    pending_sql,
+)
 
 
 def enriched_sql(kept_sql: str, keys_sql: str, run_date: str = "2024-02-01") -> str:
@@ -29,3 +34,9 @@ ENRICH_REFETCH_SQL = enriched_sql(
     f"FROM ({FIRST_ROWS_SQL}) WHERE date_release IS NOT NULL AND date_fetched > DATE '2024-01-10'",
     CATALOG_ALL_SQL,
 )
+
+_HITS_SQL = f"{STORED_ROWS_SQL} AND NOT {IS_MISS_SQL}"
+
+ENRICH_RETRY_MISSES_SQL = enriched_sql(
+    _HITS_SQL, f"FROM ({pending_sql(CATALOG_ALL_SQL, MOST_VOTED, _HITS_SQL)}) WHERE rank_no <= 200"
+)

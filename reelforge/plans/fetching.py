@@ -9,14 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.replies import is_usable
-from reelforge.operators.lineage import checkpoint
 from reelforge.plans.catalog import read_catalog
 from reelforge.plans.replies import NO_FIELDS, classify, live_replies
 from reelforge.plans.store import Eviction, MetadataStore
-from reelforge.plans.worklist import BATCH_SIZE, LOOKUPS_PER_RUN, Candidates
-from reelforge.sources.saved import Workspace
+from reelforge.plans.worklist import BATCH_SIZE, Batches, Candidates
+from reelforge.sources.saved import Appender, Workspace
 from reelforge.sources.schemas import TABLES
-from reelforge.sources.service import URL_VARIABLE, HttpLookup, Lookup, call_service, request_paths
+from reelforge.sources.service import (
+    CALL_SCHEMA,
+    URL_VARIABLE,
+    HttpLookup,
+    Lookup,
+    call_service,
+    request_paths,
+)
 
 log = logging.getLogger(__name__)
 
@@ -34,30 +40,34 @@ def resolve_pending(
     output_dir: str | None = None,
     concurrency: int | None = None,
     force: bool = False,
+    batch_size: int = 100_000,
 ) -> DataFrame:
-    """Call ``lookup`` once for every pending catalog title and save the raw replies.
+    """Call ``lookup`` once for every pending catalog title and save the raw replies, batch by batch.
 
-    A call that raises leaves its row with a null status and body. Saved replies are reused without
-    any call unless ``force`` is set.
+    A call that raises leaves its row with a null status and body. A key with a saved row is not
+    called again unless ``force`` is set, so a rerun calls only for the keys that are new.
     """
     workspace = Workspace(spark, output_dir)
-
-    def call_all() -> DataFrame:
-        stored = MetadataStore(workspace, data_dir).kept(Eviction())
-        pending = Candidates.from_catalog(read_catalog(spark, data_dir)).pending(stored)
-        return call_service(pending, lookup, concurrency)
-
-    return workspace.load_or_build("resolved_keys", call_all, force).rows
+    resolved = workspace.table("resolved_keys", CALL_SCHEMA)
+    stored = MetadataStore(workspace, data_dir).kept(Eviction()).select("tconst")
+    candidates = Candidates.from_catalog(read_catalog(spark, data_dir))
+    settled = stored if force else stored.union(resolved.read().select("tconst"))
+    worklist, appender = Batches(candidates.worklist(settled, None, batch_size)), Appender(resolved)
+    for batch_no in worklist.numbers:
+        save = resolved.replace if force and batch_no == 1 else appender.append
+        save(call_service(worklist.batch(batch_no), lookup, concurrency))
+    return resolved.read().join(candidates.pending(stored), "tconst", "semi")
 
 
 class LiveReplies:
     """Gets the replies for a batch of keys from the service, landing each before it is used."""
 
     def __init__(self, workspace: Workspace, lookup: Lookup, concurrency: int = LIVE_CONCURRENCY):
-        self._landed = live_replies(workspace.spark, workspace.folder)
+        landed = live_replies(workspace.spark, workspace.folder)
+        self._appender = Appender(landed)
         self._lookup = lookup
         self._concurrency = concurrency
-        self._last_id = _greatest_id(self._landed.read(), _LIVE_IDS_FROM)
+        self._last_id = _greatest_id(landed.read(), _LIVE_IDS_FROM)
 
     def __call__(self, keys: DataFrame) -> DataFrame:
         now = datetime.now(UTC).replace(tzinfo=None).isoformat()
@@ -67,8 +77,7 @@ class LiveReplies:
                 "fetched_at": F.lit(now).cast("timestamp_ntz"),
             }
         )
-        self._landed.append(replies.select(*TABLES["lookup_responses"]))
-        landed = self._landed.read([self._landed.last_folder()])
+        landed = self._appender.append(replies.select(*TABLES["lookup_responses"])).rows
         self._last_id = _greatest_id(landed, self._last_id)
         return landed
 
@@ -81,12 +90,12 @@ def live_lookup_fetch(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    limit: int = LOOKUPS_PER_RUN,
+    limit: int | None = None,
     batch_size: int = BATCH_SIZE,
     concurrency: int = LIVE_CONCURRENCY,
     lookup: Lookup | None = None,
 ) -> DataFrame:
-    """Ask the service about the most-voted pending titles and land its replies for enrichment.
+    """Ask the service about all pending titles, most-voted first, and land its replies.
 
     Titles that an earlier fetch got a usable reply for are not asked again. The service and the
     credential come from ``REELFORGE_LOOKUP_URL`` and ``REELFORGE_LOOKUP_KEY``. Without them this is
@@ -99,18 +108,15 @@ def live_lookup_fetch(
     answered = earlier.where(is_usable()).select("tconst").distinct()
     stored = MetadataStore(workspace, data_dir).kept(Eviction()).select("tconst")
     candidates = Candidates.from_catalog(read_catalog(spark, data_dir))
-    worklist = checkpoint(
-        candidates.worklist(stored.union(answered), limit, batch_size),
-        n_batches="zeroifnull(max(batch_no))",
-    )
+    worklist = Batches(candidates.worklist(stored.union(answered), limit, batch_size))
 
     lookup = lookup or HttpLookup.from_environment()
     if lookup is None:
         log.warning("%s is not set: %d requests are not sent", URL_VARIABLE, worklist.count)
     else:
         fetch = LiveReplies(workspace, lookup, concurrency)
-        for batch_no in range(1, worklist.figures["n_batches"] + 1):
-            fetch(worklist.rows.where(F.col("batch_no") == batch_no))
+        for batch_no in worklist.numbers:
+            fetch(worklist.batch(batch_no))
 
     replies = classify(landed.read().join(earlier, "reply_id", "anti"), NO_FIELDS)
     return (

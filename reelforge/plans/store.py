@@ -22,7 +22,7 @@ from reelforge.plans.catalog import catalog_media_kind, read_catalog
 from reelforge.plans.defaults import RUN_DATE
 from reelforge.sources.saved import Workspace, read_folders
 from reelforge.sources.schemas import TABLES, ddl
-from reelforge.sources.tables import has_table, read_table
+from reelforge.sources.tables import has_table, read_table, stored_columns
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,9 @@ STORE_SCHEMA = ddl({name: TABLES["enrich_store"][name] for name in STORE_COLUMNS
 NEVER_STALE_DAYS = 365_999
 REFETCH_AFTER_DAYS = 22
 
+# Which rows a run may look up again whatever their age. The undated ones include all misses.
+REDO_MODES = ("nothing", "misses", "undated")
+
 # Once a store consists of this many appended batches, the next run saves it in one piece again.
 MAX_STORE_FOLDERS = 64
 
@@ -42,26 +45,30 @@ MAX_STORE_FOLDERS = 64
 class Eviction:
     """Which stored rows must be looked up again.
 
-    Those without a fetch date always are. So are those fetched on or before ``cutoff`` and, with
-    ``redo_undated``, those without a release date, which includes all misses; unless they were
-    fetched on the day ``redone_on``, by an earlier attempt at the same run.
+    Those without a fetch date always are. So are those fetched on or before ``cutoff``, and those
+    that ``redo`` names: ``misses``, or all that are ``undated``, without a release date. With
+    ``only_keys``, the rows of all other keys stay.
     """
 
     cutoff: date | None = None
-    redo_undated: bool = False
-    redone_on: date | None = None
+    redo: str = "nothing"
+    only_keys: tuple[str, ...] | None = None
+
+    def __post_init__(self) -> None:
+        if self.redo not in REDO_MODES:
+            raise ValueError(f"Cannot redo {self.redo!r}; expected one of {', '.join(REDO_MODES)}.")
 
     @classmethod
     def by_age(
         cls, run_date: date, max_age_days: int = NEVER_STALE_DAYS, redo_undated: bool = False
     ) -> Eviction:
-        return cls(run_date - timedelta(days=max_age_days), redo_undated)
+        return cls(run_date - timedelta(days=max_age_days), "undated" if redo_undated else "nothing")
 
-    def is_dated(self) -> Column:
-        if not self.redo_undated:
-            return F.lit(True)
-        is_redone = F.coalesce(F.col("date_fetched") == F.lit(self.redone_on), F.lit(False))
-        return F.col("date_release").isNotNull() | is_redone
+    def is_final(self) -> Column:
+        """Whether ``redo`` leaves a row alone."""
+        if self.redo == "undated":
+            return F.col("date_release").isNotNull()
+        return has_metadata() if self.redo == "misses" else F.lit(True)
 
     def is_fresh(self) -> Column:
         fetched = F.col("date_fetched")
@@ -69,7 +76,8 @@ class Eviction:
         return fetched.isNotNull() & after_cutoff
 
     def keeps(self) -> Column:
-        return self.is_dated() & self.is_fresh()
+        is_valid = self.is_final() & self.is_fresh()
+        return is_valid if self.only_keys is None else is_valid | ~F.col("tconst").isin(*self.only_keys)
 
 
 def has_metadata() -> Column:
@@ -114,7 +122,9 @@ class MetadataStore:
         if self.table.exists():
             return self.table.read()
         if self._data_dir is not None and has_table(spark, self._data_dir, "enrich_store"):
-            return read_table(spark, self._data_dir, "enrich_store")
+            rows = read_table(spark, self._data_dir, "enrich_store")
+            is_migrated = "release_date" not in stored_columns(spark, self._data_dir, "enrich_store")
+            return rows.drop("release_date") if is_migrated else rows
         return read_folders(spark, [], f"seq bigint, {STORE_SCHEMA}")
 
     def can_append(self) -> bool:
@@ -151,7 +161,7 @@ def eviction_verdicts(store: DataFrame, eviction: Eviction) -> DataFrame:
     firsts = store.groupBy("tconst").agg(F.min("seq").alias("seq"), F.lit(True).alias("is_first"))
     verdict = (
         F.when(F.col("is_first").isNull(), "duplicate")
-        .when(~eviction.is_dated(), "undated")
+        .when(~eviction.is_final(), "undated")
         .when(~eviction.is_fresh(), "stale")
         .otherwise("kept")
     )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.replies import is_usable
 from reelforge.operators.counting import union_all
+from reelforge.operators.lineage import row_bytes
 from reelforge.operators.ranking import (
     Order,
     first_ranked,
@@ -19,12 +20,16 @@ from reelforge.operators.ranking import (
 from reelforge.plans.catalog import read_catalog
 from reelforge.plans.replies import read_replies
 from reelforge.plans.store import read_stored
+from reelforge.sources.files import scratch_folder
 from reelforge.sources.tables import read_table
 
 # A run asks the metadata service about this many titles, and saves after every so many.
 LOOKUPS_PER_RUN = 200
 BATCH_SIZE = 100
 
+# A staged worklist has a folder for every so many batches.
+_BATCHES_PER_FOLDER = 100
+
 
 @dataclass(frozen=True)
 class Candidates:
@@ -47,7 +52,7 @@ class Candidates:
     def from_catalog(cls, catalog: DataFrame, reverse: bool = False) -> Candidates:
         """The most-voted titles first, or with ``reverse`` the least-voted."""
         votes = F.asc_nulls_last("num_votes") if reverse else F.desc_nulls_last("num_votes")
-        return cls(catalog.select("tconst", "num_votes"), (votes, "tconst"), unique=True)
+        return cls(catalog.select("tconst", "num_votes"), (votes, "tconst"))
 
     @classmethod
     def from_recs(cls, recs: DataFrame, reverse: bool = False) -> Candidates:
@@ -66,6 +71,32 @@ class Candidates:
         return with_batch_no(first_ranked(self.pending(stored), self.order, limit), batch_size)
 
 
+class Batches:
+    """A worklist, staged so that reading one batch does not scan the others."""
+
+    def __init__(self, worklist: DataFrame):
+        self._spark, self._schema = worklist.sparkSession, worklist.schema
+        self._path = f"{scratch_folder(self._spark)}/batches"
+        figures = {"count": "count(*)", "n_bytes": f"sum({row_bytes(worklist)})", "last": "max(batch_no)"}
+        seen = Observation()
+        observed = worklist.observe(seen, *(F.expr(sql).alias(name) for name, sql in figures.items()))
+        in_lots = observed.withColumn("lot", F.expr(f"batch_no div {_BATCHES_PER_FOLDER}"))
+        in_lots.write.partitionBy("lot").parquet(self._path)
+        self.count, self.n_bytes, self.n_batches = (seen.get[name] or 0 for name in figures)
+
+    @property
+    def numbers(self) -> range:
+        return range(1, self.n_batches + 1)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._path).drop("lot")
+
+    def batch(self, batch_no: int) -> DataFrame:
+        folder = f"{self._path}/lot={batch_no // _BATCHES_PER_FOLDER}"
+        return self._spark.read.schema(self._schema).parquet(folder).where(F.col("batch_no") == batch_no)
+
+
 def fetch_worklist(
     spark: SparkSession, data_dir: str, limit: int = LOOKUPS_PER_RUN, batch_size: int = BATCH_SIZE
 ) -> DataFrame:

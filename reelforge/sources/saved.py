@@ -7,6 +7,8 @@ goes to a new numbered folder instead, and counts only once Spark has marked it
     catalog/00000002.added     further rows
     catalog/00000003.full      a whole table again, which supersedes the two above
 
+A folder named ``00000020.merged-from-00000004`` holds, and supersedes, the additions 4 to 19.
+
 A table has one writer at a time. Superseded folders stay for readers that still use them.
 """
 
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -26,6 +29,8 @@ from reelforge.sources import files
 log = logging.getLogger(__name__)
 
 _WRITE_NAME = re.compile(r"[0-9]{8}\..+")
+_MERGED = "merged-from-"
+_MERGE_EVERY = 16
 
 
 def _writes(spark: SparkSession, path: str) -> list[str]:
@@ -39,10 +44,19 @@ def finished_writes(spark: SparkSession, path: str) -> Iterator[str]:
             yield f"{path}/{name}"
 
 
-def write_next(rows: DataFrame, path: str, label: str, partition_by: str | None = None) -> int:
-    """Write the next numbered folder under ``path`` and return how many rows it holds."""
-    earlier = _writes(rows.sparkSession, path)
-    number = int(earlier[-1].split(".")[0]) + 1 if earlier else 1
+def _next_number(spark: SparkSession, path: str) -> int:
+    earlier = _writes(spark, path)
+    return int(earlier[-1].split(".")[0]) + 1 if earlier else 1
+
+
+def write_next(
+    rows: DataFrame, path: str, label: str, partition_by: str | None = None, number: int | None = None
+) -> int:
+    """Write the next numbered folder under ``path`` and return how many rows it holds.
+
+    A caller who knows the next ``number`` spares the listing of all earlier folders.
+    """
+    number = number or _next_number(rows.sparkSession, path)
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("n_rows")).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
@@ -68,11 +82,14 @@ class SavedTable:
 
     def folders(self) -> list[str]:
         """The folders that make up the table: its last whole write and all additions since."""
-        current = []
-        for folder in finished_writes(self.spark, self.path):
-            current.append(folder)
-            if folder.endswith(".full"):
-                break
+        current, merged_from = [], ""
+        for name in reversed(_writes(self.spark, self.path)):
+            is_merged = merged_from and name >= merged_from
+            if not is_merged and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                current.append(f"{self.path}/{name}")
+                merged_from = name.partition(_MERGED)[2]
+                if name.endswith(".full"):
+                    break
         return current[::-1]
 
     def last_folder(self) -> str | None:
@@ -90,9 +107,14 @@ class SavedTable:
             raise FileNotFoundError(f"No table is saved at {self.path}.")
         return self.spark.read.parquet(*folders)
 
-    def replace(self, rows: DataFrame) -> int:
+    def has_mark(self, mark: str) -> bool:
+        """Whether a replacement with this mark was ever finished."""
+        marked = [name for name in _writes(self.spark, self.path) if name.endswith(f".{mark}.full")]
+        return any(files.exists(self.spark, f"{self.path}/{name}/_SUCCESS") for name in marked)
+
+    def replace(self, rows: DataFrame, mark: str | None = None) -> int:
         """Make ``rows``, which may derive from this table, its whole content. Returns the count."""
-        n_rows = write_next(rows, self.path, "full")
+        n_rows = write_next(rows, self.path, f"{mark}.full" if mark else "full")
         self._schema = rows.schema
         return n_rows
 
@@ -111,6 +133,38 @@ class SavedTable:
         return [folder for folder in folders if folder < newest and folder not in current]
 
 
+class Appender:
+    """Adds many batches to a table, each at a cost that follows its own size.
+
+    The table's folders are listed once. Whenever 16 additions of one size class have piled up they
+    are merged, so a row is rewritten a logarithmic number of times and few folders remain.
+    """
+
+    def __init__(self, table: SavedTable):
+        self._table = table
+        self._number: int | None = None
+        self._tiers: dict[int, list[str]] = defaultdict(list)
+
+    def append(self, rows: DataFrame) -> Loaded:
+        """Add rows, and return them as they were saved."""
+        spark, schema = self._table.spark, rows.schema
+        added, n_rows = self._write(rows, "added")
+        self._tiers[0].append(added)
+        tier = 0
+        while len(self._tiers[tier]) == _MERGE_EVERY:
+            parts = self._tiers.pop(tier)
+            oldest = parts[0].rpartition("/")[2]
+            label = _MERGED + (oldest.partition(_MERGED)[2] or oldest.partition(".")[0])
+            tier += 1
+            self._tiers[tier].append(self._write(read_folders(spark, parts, schema), label)[0])
+        return Loaded(read_folders(spark, [added], schema), n_rows, "built")
+
+    def _write(self, rows: DataFrame, label: str) -> tuple[str, int]:
+        path = self._table.path
+        self._number = self._number + 1 if self._number else _next_number(self._table.spark, path)
+        return f"{path}/{self._number:08d}.{label}", write_next(rows, path, label, None, self._number)
+
+
 class MergedTable:
     """A saved table that deliveries are merged into at a cost that follows the delivery's size.
 

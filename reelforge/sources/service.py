@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import http.client
 import os
 import time
 import urllib.error
@@ -26,18 +27,28 @@ CREDENTIAL_PARAMETER = "api_key"
 URL_VARIABLE = "REELFORGE_LOOKUP_URL"
 CREDENTIAL_VARIABLE = "REELFORGE_LOOKUP_KEY"
 
+CALL_SCHEMA = "tconst string, request_path string, http_status int, body string"
+
 # From a request path to the HTTP status and the body. A retried task calls it again.
 Lookup = Callable[[str], tuple[int, str]]
 
 
+class CredentialError(RuntimeError):
+    """The service refuses the credential, so no further call can succeed."""
+
+
 @dataclass(frozen=True)
 class HttpLookup:
-    """A :data:`Lookup` over HTTP that waits and tries again when throttled or out of service."""
+    """A :data:`Lookup` over HTTP that tries again when throttled, out of service or cut off.
+
+    It waits as long as ``Retry-After`` asks, up to ``longest_wait`` seconds.
+    """
 
     base_url: str
     credential: str = field(repr=False)
     timeout_seconds: float = 30.0
     retry_waits: tuple[float, ...] = (1.0, 4.0, 16.0)
+    longest_wait: float = 300.0
 
     @classmethod
     def from_environment(cls) -> HttpLookup | None:
@@ -48,15 +59,18 @@ class HttpLookup:
         return cls(url, credential) if url else None
 
     def __call__(self, path: str) -> tuple[int, str]:
-        status, body = self._get(path)
         for seconds in self.retry_waits:
-            if status != 429 and status < 500:
-                break
-            time.sleep(seconds)
-            status, body = self._get(path)
-        return status, body
-
-    def _get(self, path: str) -> tuple[int, str]:
+            try:
+                status, body, asked_wait = self._get(path)
+            except (OSError, http.client.HTTPException):
+                asked_wait = 0
+            else:
+                if status != 429 and status < 500:
+                    return status, body
+            time.sleep(max(seconds, min(asked_wait, self.longest_wait)))
+        return self._get(path)[:2]
+
+    def _get(self, path: str) -> tuple[int, str, int]:
         query = urllib.parse.urlencode({CREDENTIAL_PARAMETER: self.credential, **FIND_PARAMETERS})
         url = f"{self.base_url.rstrip('/')}{urllib.parse.quote(path)}?{query}"
         try:
@@ -64,7 +78,11 @@ class HttpLookup:
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
-            return response.status, response.read().decode("utf-8", errors="replace")
+            if response.status in (401, 403):
+                raise CredentialError(f"The service refuses the credential: status {response.status}.")
+            wait = response.headers.get("Retry-After", "")
+            body = response.read().decode("utf-8", errors="replace")
+            return response.status, body, int(wait) if wait.isdecimal() else 0
 
 
 def request_paths(keys: DataFrame) -> DataFrame:
@@ -89,14 +107,14 @@ def call_service(keys: DataFrame, lookup: Lookup, concurrency: int | None = None
 
     n_tasks = concurrency or keys.sparkSession.sparkContext.defaultParallelism
     requests = request_paths(keys).repartition(n_tasks, "tconst")
-    return requests.mapInArrow(
-        call_each, "tconst string, request_path string, http_status int, body string"
-    )
+    return requests.mapInArrow(call_each, CALL_SCHEMA)
 
 
 def _try(lookup: Lookup, path: str) -> tuple[int | None, str | None]:
     try:
         status, body = lookup(path)
+    except CredentialError:
+        raise
     except Exception:
         # The error's text is left out on purpose: it may hold the address with the credential.
         return None, None

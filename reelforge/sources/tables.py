@@ -23,6 +23,17 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return any(delivered) or SavedTable(spark, path).exists()
 
 
+def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The columns that a table really has, where :func:`read_table` would fill in absent ones."""
+    path = f"{data_dir}/{name}"
+    saved = SavedTable(spark, path)
+    if saved.exists():
+        return saved.read().columns
+    if files.exists(spark, f"{path}.parquet"):
+        return spark.read.parquet(f"{path}.parquet", mergeSchema=True).columns
+    return list(columns_of(name))
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, workspace: Workspace | None = None
 ) -> DataFrame:

@@ -11,12 +11,10 @@ from reelforge.operators.joins import lookup_join
 from reelforge.operators.lineage import checkpoint
 from reelforge.operators.ranking import with_rank
 from reelforge.plans.defaults import RUN_DATE
-from reelforge.plans.enrichment import BULK_BATCH_SIZE, RunSettings, enrich
 from reelforge.plans.replies import newest_records, read_replies
 from reelforge.plans.store import STORE_COLUMNS, Eviction, MetadataStore, first_rows
-from reelforge.plans.worklist import Candidates
 from reelforge.sources.arrivals import stream_table
-from reelforge.sources.saved import Workspace
+from reelforge.sources.saved import Appender, Workspace
 from reelforge.sources.schemas import TABLES
 from reelforge.streaming.runner import catch_up
 
@@ -33,22 +31,33 @@ def enrich_stream(
 ) -> DataFrame:
     """Enrich recommended titles as their files arrive, and return the store.
 
-    Eviction happens once, at the start. A replayed batch finds its keys stored and adds nothing.
+    Eviction happens once, at the start; after that a batch only probes the store for its own keys.
+    A replayed batch finds them stored and adds nothing.
     Titles without a usable reply are listed in ``reports/failed_stream_keys`` and stay pending for
     ``enrich_from_recs``.
     """
     workspace = Workspace(spark, output_dir)
     store = MetadataStore(workspace, data_dir)
-    if not store.table.exists() or store.take_stock(Eviction()).needs_rewrite:
-        store.table.replace(store.kept(Eviction()))
-    replies = read_replies(spark, data_dir, output_dir)
-    settings = RunSettings(run_date, limit=None, batch_size=BULK_BATCH_SIZE)
-    failures = workspace.table("reports/failed_stream_keys")
+    stock = store.take_stock(Eviction())
+    if stock.needs_rewrite:
+        store.table.replace(stock.rows)
+    replies, failures = read_replies(spark, data_dir, output_dir), workspace.table("reports/failed_stream_keys")
+    appender, last_seq = Appender(store.table), stock.last_seq
 
     def enrich_batch(recs: DataFrame, batch_id: int) -> None:
-        keys = recs.select("tconst").dropna().distinct()
-        report = enrich(store, Candidates(keys, unique=True), replies, settings)
-        failures.append(report.failed_keys.select("tconst"), once=f"batch-{batch_id}")
+        nonlocal last_seq
+        keys = checkpoint(recs.select("tconst").dropna().distinct())
+        known = store.read().select("tconst")
+        stored = lookup_join(known, keys.rows, "tconst", "semi", lookup_bytes=keys.n_bytes)
+        pending = with_rank(keys.rows.join(stored, "tconst", "anti"), ["tconst"])
+        wanted = lookup_join(replies, pending.rows, "tconst", "inner", lookup_bytes=pending.n_bytes)
+        records = newest_records(wanted, "rank_no").withColumns(
+            {"seq": F.col("rank_no") + last_seq, "date_fetched": F.lit(run_date)}
+        )
+        added = appender.append(records.select("seq", *STORE_COLUMNS)).rows
+        last_seq += pending.count
+        failed = pending.rows.join(added, "tconst", "anti").select("tconst")
+        failures.append(failed, once=f"batch-{batch_id}")
 
     recs = stream_table(spark, data_dir, "recs", files_per_batch)
     catch_up(recs, workspace, "enrich_stream", enrich_batch)
@@ -64,13 +73,14 @@ def store_upsert_stream(
     """Merge arriving replies into the store so that newer data always wins, and return the store.
 
     The later fetch date counts, and within a day the later reply, so a late or replayed reply
-    replaces nothing. Each batch is appended; replaced rows are cleared out once, at the end.
+    replaces nothing. Each batch is appended; replaced rows are cleared out only once many
+    batches have piled up.
     """
     workspace = Workspace(spark, output_dir)
     store = MetadataStore(workspace, data_dir)
     replies = stream_table(spark, data_dir, "lookup_responses", files_per_batch)
     catch_up(replies, workspace, "store_upsert_stream", lambda batch, _: _upsert(store, batch))
-    if len(store.table.folders()) != 1:
+    if not store.table.exists():
         store.table.replace(first_rows(store.read()))
     return first_rows(store.read()).select(*STORE_COLUMNS)
 

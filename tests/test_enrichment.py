@@ -1,6 +1,7 @@
 """Enrichment runs: stopping, resuming, evicting and asking the service."""
 
 import io
+import time
 import urllib.error
 import urllib.request
 from dataclasses import replace
@@ -11,20 +12,24 @@ from urllib.response import addinfourl
 import pytest
 
 from reelforge.plans import store as store_jobs
+from reelforge.plans.dumps import catalog_from_files
 from reelforge.plans.enrichment import (
     RunSettings,
     enrich,
     enrich_first_run,
     enrich_incremental,
+    enrich_named_keys,
     enrich_refetch,
+    enrich_retry_misses,
 )
 from reelforge.plans.fetching import LiveReplies, live_lookup_fetch, resolve_pending
 from reelforge.plans.replies import live_replies, normalize_lookup, read_replies
+from reelforge.plans.serving import catalog_enriched
 from reelforge.plans.store import STORE_COLUMNS, Eviction, MetadataStore
 from reelforge.plans.worklist import Candidates, fetch_worklist
-from reelforge.sources.service import CREDENTIAL_VARIABLE, URL_VARIABLE, HttpLookup
+from reelforge.sources.service import CREDENTIAL_VARIABLE, URL_VARIABLE, CredentialError, HttpLookup
 from reelforge.sources.values import small_table
-from tests.samples import movie, reply_body
+from tests.samples import landed_rows, movie, reply_body
 from tests.support import assert_rows, rows_of, write_tables
 
 KEYS = [f"t{number}" for number in range(1, 10)]
@@ -261,3 +266,75 @@ def test_http_lookup_tries_again_only_when_that_may_help(monkeypatch, statuses):
     assert HttpLookup(URL, CREDENTIAL, retry_waits=(0, 0))("/3/find/t 1") == (statuses[-1], "é")
     assert urlopen.call_count == len(statuses)
     assert urlopen.call_args.args[0].startswith(f"{URL}/3/find/t%201?api_key={CREDENTIAL}&")
+
+
+def test_http_lookup_outlasts_timeouts_waits_as_asked_and_stops_when_refused(monkeypatch):
+    throttled = urllib.error.HTTPError(URL, 429, "", {"Retry-After": "7"}, io.BytesIO())
+    refused = urllib.error.HTTPError(URL, 401, "", {}, io.BytesIO())
+    monkeypatch.setattr(urllib.request, "urlopen", Mock(side_effect=[TimeoutError, throttled, refused]))
+    monkeypatch.setattr("reelforge.sources.service.time", clock := Mock(spec=time))
+    with pytest.raises(CredentialError):
+        HttpLookup(URL, CREDENTIAL, retry_waits=(1, 2, 3))("/3/find/t1")
+    assert [call.args for call in clock.sleep.call_args_list] == [(1,), (7,)]
+
+
+def test_repeated_dump_lines_do_not_multiply_rows_in_later_jobs(spark, tmp_path):
+    dumps = {
+        "d/basics_2024-01-01.tsv": "header\n" + ("t1\tmovie" + "\t" * 7 + "\n") * 2,
+        "d/votes_2024-01-01.tsv": "header\nt1\t5\t60\nt1\t5\t70\n",
+    }
+    replies = [(1, "t1", FETCHED, 200, "{}")]
+    folder = write_tables(tmp_path, landed_files=landed_rows(dumps), lookup_responses=replies)
+    assert catalog_from_files(spark, folder, folder).count() == 4
+    assert_rows(fetch_worklist(spark, folder), [(1, "t1", 70, 1)])
+    for job in (enrich_incremental, *[store_jobs.store_repair_type] * 2, catalog_enriched):
+        assert_rows(job(spark, folder, folder).select("tconst"), [("t1",)])
+
+
+def test_a_refetch_evicts_undated_rows_of_the_run_date_from_a_saved_store(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        title_basics=[movie("t1")],
+        title_ratings=[("t1", 7, 99)],
+        enrich_store=[{"seq": 1, "tconst": "t9", "date_fetched": TODAY}],
+        lookup_responses=[(1, "t1", FETCHED, 200, "{}")],
+    )
+    store_jobs.store_repair_type(spark, folder, folder)
+    assert_rows(enrich_refetch(spark, folder, folder, TODAY).select("tconst"), [("t1",)])
+
+
+def test_a_migrated_store_passes_unchanged_into_another_folder(spark, folder, workspace):
+    enriched = rows_of(enrich_first_run(spark, folder, workspace.folder))
+    assert_rows(store_jobs.store_migrate_legacy(spark, workspace.folder).drop("seq"), enriched)
+
+
+def test_resolving_again_calls_only_for_newly_pending_keys(spark, tmp_path, workspace, lookup, calls):
+    for keys in (["t1"], ["t1", "t2", "t3"]):
+        votes = [(key, 7, 99) for key in keys]
+        folder = write_tables(tmp_path / keys[-1], title_basics=map(movie, keys), title_ratings=votes)
+        resolved = resolve_pending(spark, folder, lookup, workspace.folder, batch_size=1)
+        assert_rows(resolved.select("tconst"), zip(keys))
+    assert calls.read_text().split() == keys
+
+
+def test_retrying_misses_keeps_undated_hits_and_holds_to_the_limit(spark, tmp_path):
+    old = {"date_fetched": date(2024, 1, 5)}
+    stored = [{"seq": seq, "tconst": key, **old} for seq, key in enumerate(KEYS[:3])]
+    folder = write_tables(
+        tmp_path,
+        title_basics=map(movie, KEYS),
+        title_ratings=[(key, 7.0, 99) for key in KEYS],
+        enrich_store=[stored[0] | {"overview": ""}, *stored[1:]],
+        lookup_responses=[(1, "t2", FETCHED, 200, reply_body([{"overview": "found"}]))],
+    )
+    assert overviews(enrich_retry_misses(spark, folder, limit=1)) == [("t1", ""), ("t2", "found")]
+
+
+def test_named_keys_are_added_to_the_store_or_only_shown(spark, folder, workspace):
+    keys, store = ["t8", "t1", "t6", "t7", "t6", "x"], MetadataStore(workspace)
+    fresh = [("t6", "hit", "t6"), ("t7", "failed", None), ("t8", "miss", None), ("x", "failed", None)]
+    for use_store, first in ((False, ("t1", "hit", "t1")), (True, ("t1", "stored", "old"))):
+        shown = enrich_named_keys(spark, folder, keys, workspace.folder, use_store=use_store)
+        assert_rows(shown.select("tconst", "outcome", "overview"), [first, *fresh])
+        assert store.table.exists() == use_store
+    assert_rows(store.read().select("tconst"), zip([*KEYS[:6], "t8"]))

@@ -9,7 +9,7 @@ import pytest
 from reelforge.operators.dedup import keep_highest
 from reelforge.operators.lineage import stage
 from reelforge.sources.files import shared_folder
-from reelforge.sources.saved import MergedTable
+from reelforge.sources.saved import Appender, MergedTable
 from reelforge.sources.snapshots import SnapshotTable
 from tests.support import assert_rows, failing
 
@@ -110,3 +110,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_many_small_additions_are_merged_without_the_base(spark, workspace, monkeypatch):
+    monkeypatch.setattr("reelforge.sources.saved._MERGE_EVERY", 2)
+    table = workspace.table("numbers")
+    table.replace(spark.range(1))
+    base, appender = table.folders()[0], Appender(table)
+    for number in range(1, 8):
+        assert_rows(appender.append(spark.range(number, number + 1, 1, 1)).rows, [(number,)])
+    assert len(table.folders()) == 4 and table.folders()[0] == base
+    assert_rows(table.read(), zip(range(8)))
