@@ -1,24 +1,23 @@
-"""k-means over an array column."""
+"""k-means over a vector column."""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.operators.lineage import checkpoint
 
 
 def cluster(
-    users: DataFrame, column: str, k: int, iterations: int
+    rows: DataFrame, key: str, point: Column, k: int, iterations: int
 ) -> tuple[DataFrame, list[list[float]]]:
-    """Rows with a ``user_id`` plus their ``cluster_no``, and the at most ``k`` cluster centres."""
+    """Rows with a unique ``key`` plus their ``cluster_no``, and the at most ``k`` cluster centres."""
     # The first centres are drawn by position, so a fixed layout makes the result repeatable.
-    fixed = checkpoint(users.repartition("user_id").sortWithinPartitions("user_id"))
+    fixed = checkpoint(rows.repartition(key).sortWithinPartitions(key))
     if not fixed.count:
         return fixed.rows.withColumn("cluster_no", F.lit(0)), []
-    points = fixed.rows.withColumn("features", array_to_vector(F.col(column)))
+    points = fixed.rows.withColumn("features", point)
     # The default solver fails when there are fewer than k different points.
     k_means = KMeans(k=k, maxIter=iterations, predictionCol="cluster_no", solver="row", seed=0)
     model = k_means.fit(points)

@@ -42,12 +42,15 @@ def tf_idf_vectors(texts: DataFrame, key: str, text: str) -> DataFrame:
     return vectors.select("key", scaled.alias("terms"))
 
 
-def overview_similar_titles(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def overview_similar_titles(
+    spark: SparkSession, data_dir: str, top: int = 5, filings: int = 8, cell_size: int = 512
+) -> DataFrame:
     """Suggest for each stored title others with a similar overview.
 
     The search is approximate and may miss a closer title; the similarities are exact cosines.
+    More ``filings`` or a larger ``cell_size`` miss fewer, at a cost in proportion.
     """
     vectors = tf_idf_vectors(read_first_rows(spark, data_dir), "tconst", "overview")
-    return nearest_vectors(vectors, top).selectExpr(
+    return nearest_vectors(vectors, top, filings, cell_size).selectExpr(
         "key AS tconst", "other AS neighbour_tconst", "rank_no", "similarity"
     )

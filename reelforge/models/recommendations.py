@@ -1,12 +1,19 @@
 """Recommending unseen titles without scoring every user against every item.
 
-The model gives users of similar taste one shared vector. Everybody in such a segment then ranks
-the items in the same order, and a user's best unseen items are among the first of that list: as
-many as the user has ratings, plus the number wanted. The work grows with the ratings alone.
+Items are clustered into cells, each with a centre and a radius. A user first scores the few cells
+whose centres promise most, which sets a bar. No item can score above its centre by more than the
+radius times the length of the user's vector, so only the cells that could still beat the bar are
+opened. The lists are exactly those of the user's own vector.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,41 +22,115 @@ from reelforge.functions.vectors import dot, matrix_literal
 from reelforge.models.clustering import cluster
 from reelforge.models.evaluation import is_held_out_rating
 from reelforge.models.factors import RANK, FactorModel
-from reelforge.operators.counting import repeat_rows
 from reelforge.operators.joins import lookup_join
-from reelforge.operators.lineage import checkpoint, stage
+from reelforge.operators.lineage import Materialized, checkpoint, stage
 from reelforge.operators.ranking import top_per_group, with_rank
 from reelforge.plans.dense import prune, read_linked
 from reelforge.plans.ratings import MIN_RATINGS, name_items
 from reelforge.sources.saved import Workspace
 from reelforge.sources.tables import read_table
 
-SEGMENTS = 64
+_FIRST_CELLS = 3
+
+# A task scores about this many users against this many items of one cell.
+_USERS_PER_TILE = 4096
+_ITEMS_PER_TILE = 1024
 
 
 def recommend(
-    model: FactorModel, training: DataFrame, top: int, n_segments: int = SEGMENTS
+    model: FactorModel, training: DataFrame, top: int, n_cells: int | None = None
 ) -> DataFrame:
-    """Each user's ``top`` items outside ``training``, with ``predicted`` and ``rank_no``."""
-    users, tastes = cluster(model.users, "vector", n_segments, iterations=8)
-    per_segment = model.items.select(
-        "*", F.posexplode(matrix_literal(tastes)).alias("cluster_no", "taste")
-    ).select(model.item, "cluster_no", (F.col("bias") + dot("vector", "taste", RANK)).alias("fit"))
-    # The segments' lists are equally long and are numbered through, one after the other.
-    lists = with_rank(per_segment, ["cluster_no", F.desc("fit"), model.item], "place")
-    n_items = lists.count // max(len(tastes), 1)
-
-    start = F.col("cluster_no").cast("bigint") * n_items
-    depth = F.least(F.col("n_ratings") + top, F.lit(n_items))
-    places = repeat_rows(users.drop("vector"), depth, "place").select(
-        "user_id", "bias", (start + F.col("place")).alias("place")
+    """Each user's ``top`` items outside ``training``, with ``predicted`` and ``rank_no``.
+
+    ``n_cells``, by default the root of the number of items, changes the work but not the result.
+    """
+    # With the bias as a last component, an item's fit is one inner product.
+    users = stage(model.users.selectExpr("user_id", "bias", "array_append(vector, 1D) AS taste"))
+    points = model.items.selectExpr(f"{model.item} AS item", "array_append(vector, bias) AS point")
+    items, cells = _index_items(stage(points), n_cells)
+    rated = training.selectExpr("user_id", f"{model.item} AS item")
+    seen = lookup_join(rated, items.drop("point"), "item", "inner").groupBy("user_id", "cell", "part")
+    seen = stage(seen.agg(F.collect_set("item").alias("seen"))).rows
+
+    promise = " + ".join(f"taste[{i}] * cell[{i}]" for i in range(RANK + 1))
+    prospects = users.rows.withColumns(
+        {"cells": matrix_literal(cells), "length": F.sqrt(dot("taste", "taste", RANK + 1))}
+    ).selectExpr(
+        *users.rows.columns,
+        f"""sort_array(transform(cells, cell -> struct(
+              {promise} AS promise, bias + {promise} + length * cell[{RANK + 1}] AS bound,
+              int(cell[{RANK + 2}]) AS cell, int(cell[{RANK + 3}]) AS n_parts)), false) AS cells""",
+    )
+
+    def best_in(visitors: DataFrame, which: str) -> DataFrame:
+        visits = visitors.selectExpr(*users.rows.columns, "bar", f"inline({which})")
+        parts = visits.withColumn("part", F.explode(F.expr("sequence(0, n_parts - 1)")))
+        return _score_tiles(parts.join(seen, ["user_id", "cell", "part"], "left"), items, top)
+
+    def leaders(scored: DataFrame) -> DataFrame:
+        return top_per_group(scored, ["user_id"], [F.desc("fit"), "item"], top)
+
+    unbarred = prospects.withColumn("bar", F.lit(-math.inf))
+    first = stage(leaders(best_in(unbarred, f"slice(cells, 1, {_FIRST_CELLS})"))).rows
+    bars = first.where(F.col("rank_no") == top).selectExpr("user_id", "fit - 1e-9 AS bar")
+    barred = prospects.join(bars, "user_id", "left").fillna({"bar": -math.inf})
+    rest = best_in(barred, f"filter(cells, (cell, n) -> n >= {_FIRST_CELLS} AND cell.bound >= bar)")
+    return leaders(first.drop("rank_no").union(rest)).select(
+        "user_id", F.col("item").alias(model.item), (model.mean + F.col("fit")).alias("predicted"), "rank_no"
     )
-    unseen = lookup_join(places, lists.rows, "place", "inner", lookup_bytes=lists.n_bytes).join(
-        training.select("user_id", model.item).distinct(), ["user_id", model.item], "anti"
+
+
+def _index_items(points: Materialized, n_cells: int | None) -> tuple[DataFrame, list[list[float]]]:
+    """Items with their ``cell`` and ``part``; and per cell its centre, radius, number and parts."""
+    n_cells = max(2, n_cells or math.isqrt(points.count))
+    clustered, centres = cluster(points.rows, "item", array_to_vector(F.col("point")), n_cells, iterations=4)
+    away = F.zip_with("point", F.get(matrix_literal(centres), "cluster_no"), lambda x, c: x - c)
+    items = stage(clustered.withColumn("away", away).withColumnRenamed("cluster_no", "cell")).rows
+    shapes = checkpoint(
+        items.groupBy("cell").agg(
+            F.sqrt(F.max(dot("away", "away", RANK + 1))).alias("radius"),
+            F.ceil(F.count("*") / _ITEMS_PER_TILE).alias("n_parts"),
+        )
+    )
+    placed = lookup_join(items, shapes.rows, "cell", lookup_bytes=shapes.n_bytes).selectExpr(
+        "item", "point", "cell", "int(pmod(xxhash64(item), n_parts)) AS part"
+    )
+    return placed, [[*centres[cell], radius, cell, n_parts] for cell, radius, n_parts in shapes.rows.collect()]
+
+
+def _score_tiles(visits: DataFrame, items: DataFrame, top: int) -> DataFrame:
+    """For each visit of a user to a part of a cell, the best unseen items that reach the bar."""
+
+    def score(visitors: pa.Table, offered: pa.Table) -> pa.Table:
+        offered, seen = offered.sort_by("item"), visitors["seen"].combine_chunks()
+        tastes, points = (
+            pc.list_flatten(column).to_numpy().reshape(-1, RANK + 1)
+            for column in (visitors["taste"], offered["point"])
+        )
+        fits = tastes @ points.T + visitors["bias"].to_numpy()[:, None]
+        ids = offered["item"].to_numpy()
+        fits[seen.value_parent_indices().to_numpy(), ids.searchsorted(seen.flatten().to_numpy())] = -np.inf
+        best = np.argsort(-fits, axis=1, kind="stable")[:, :top]
+        fits = np.take_along_axis(fits, best, axis=1)
+        row, place = np.nonzero(fits > visitors["bar"].to_numpy()[:, None])
+        columns = [visitors["user_id"].to_numpy()[row], ids[best[row, place]], fits[row, place]]
+        return pa.table(columns, ["user_id", "item", "fit"])
+
+    # A cell's items are copied once per block of its own visitors, so a pruned cell costs nothing.
+    visits, tile = stage(visits).rows, ("cell", "part", "block")
+    n_blocks = F.ceil(F.count("*") / _USERS_PER_TILE).cast("int").alias("n_blocks")
+    crowds = checkpoint(visits.where("part = 0").groupBy("cell").agg(n_blocks))
+    blocks, copies = (
+        lookup_join(rows, crowds.rows, "cell", "inner", lookup_bytes=crowds.n_bytes)
+        .withColumn("block", F.expr(block))
+        .drop("n_blocks")
+        for rows, block in (
+            (visits, "int(pmod(xxhash64(user_id), n_blocks))"),
+            (items, "explode(sequence(0, n_blocks - 1))"),
+        )
     )
-    predicted = (model.mean + F.col("bias") + F.col("fit")).alias("predicted")
-    scored = unseen.select("user_id", model.item, predicted)
-    return top_per_group(scored, ["user_id"], [F.desc("predicted"), model.item], top)
+    tiles = blocks.groupBy(*tile).cogroup(copies.groupBy(*tile))
+    return tiles.applyInArrow(score, "user_id bigint, item bigint, fit double")
 
 
 def as_candidate_list(recommendations: DataFrame) -> DataFrame:

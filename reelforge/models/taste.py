@@ -6,19 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.text import distinct_items, title_key
+from reelforge.functions.vectors import sparse_vector
 from reelforge.models.biases import read_rated
 from reelforge.models.clustering import cluster
 from reelforge.operators.joins import lookup_join
 from reelforge.operators.lineage import Materialized, checkpoint
+from reelforge.operators.ranking import dense_codes
 from reelforge.sources.saved import Workspace
 from reelforge.sources.tables import read_table
 
 # No real genre is empty text, so this one can stand for all of a user's ratings.
 _OVERALL = ""
 
-# k-means needs a bounded number of dimensions, so it measures by this many of the commonest genres.
-_MAX_DIMENSIONS = 256
-
 
 def _movie_genres(spark: SparkSession, data_dir: str, genres: Column) -> Materialized:
     """``movie_id`` and ``genre``, for each of the ``genres`` of the movie's title."""
@@ -32,7 +31,7 @@ def _genre_means(ratings: DataFrame, movie_genres: Materialized) -> DataFrame:
     by_genre = lookup_join(
         ratings, movie_genres.rows, "movie_id", "inner", lookup_bytes=movie_genres.n_bytes
     )
-    return by_genre.groupBy("user_id", "genre").agg(
+    return by_genre.groupBy("user_id", *movie_genres.rows.drop("movie_id").columns).agg(
         F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
     )
 
@@ -44,14 +43,20 @@ def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiles(genre_means: DataFrame) -> DataFrame:
-    """Per user, ``n_ratings`` and a ``profile``: by genre, the stars above the user's own mean."""
+    """Per user, ``n_ratings`` and a ``profile``: by genre, the stars above the user's own mean.
+
+    ``axes`` and ``stars`` hold the same by the genres' numbers.
+    """
     users = genre_means.groupBy("user_id").agg(
         F.max("n_ratings").alias("n_ratings"),
         F.max(F.when(F.col("genre") == _OVERALL, F.col("mean_rating"))).alias("overall"),
-        F.map_from_entries(F.collect_list(F.struct("genre", "mean_rating"))).alias("means"),
+        F.sort_array(F.collect_list(F.struct("axis", "genre", "mean_rating"))).alias("means"),
+    )
+    stars = F.transform("means.mean_rating", lambda mean: mean - F.col("overall"))
+    profile = F.map_from_arrays("means.genre", stars).alias("profile")
+    return users.select(
+        "user_id", "n_ratings", profile, F.col("means.axis").alias("axes"), stars.alias("stars")
     )
-    profile = F.transform_values("means", lambda _, mean: mean - F.col("overall"))
-    return users.select("user_id", "n_ratings", profile.alias("profile"))
 
 
 def _segments(users: DataFrame) -> DataFrame:
@@ -80,13 +85,13 @@ def user_taste_clusters(
     ``taste_segments`` saves each segment's size and its mean profile, a map from genre to stars.
     """
     with_overall = F.array_append(distinct_items("genres"), _OVERALL)
-    movie_genres = _movie_genres(spark, data_dir, with_overall)
-    by_frequency = movie_genres.rows.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    axes = [row.genre for row in by_frequency.take(_MAX_DIMENSIONS)] or [_OVERALL]
-    point = F.transform(F.lit(axes), lambda genre: F.zeroifnull(F.col("profile")[genre]))
-
-    profiles = _profiles(_genre_means(read_rated(spark, data_dir), movie_genres))
-    active = profiles.where(F.col("n_ratings") >= min_ratings).withColumn("point", point)
-    users, _ = cluster(active, "point", n_segments, iterations=20)
+    movie_genres = _movie_genres(spark, data_dir, with_overall).rows
+    axes = dense_codes(movie_genres, "genre", "axis")
+    numbered = checkpoint(lookup_join(movie_genres, axes.rows, "genre", lookup_bytes=axes.n_bytes))
+
+    profiles = _profiles(_genre_means(read_rated(spark, data_dir), numbered))
+    active = profiles.where(F.col("n_ratings") >= min_ratings)
+    point = sparse_vector(axes.count + 1, "axes", "stars")
+    users, _ = cluster(active, "user_id", point, n_segments, iterations=20)
     Workspace(spark, output_dir).save("taste_segments", _segments(users))
     return users.select("user_id", "n_ratings", "cluster_no")

@@ -1,9 +1,10 @@
 """Approximate nearest neighbours among sparse vectors, with exact cosine similarities.
 
 Two vectors are close mostly because they agree on a heavy term. Each vector is therefore filed
-under its heaviest terms, the file is sorted by term and weight, and it is cut into cells of equal
-size. A task compares the whole vectors of one cell and emits only each one's best partners. A
-common term simply spans more cells, so the work grows linearly with the number of vectors.
+under several of its terms, drawn by weighted MinHash: every term can be drawn, in proportion to its
+squared weight, and similar vectors tend to draw the same ones. The file is sorted by term and weight
+and cut into cells of equal size. A task compares the whole vectors of one cell and emits only each
+one's best partners. A common term simply spans more cells, so the work grows linearly.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ _TERMS_PER_SLAB = 4096
 
 
 def nearest_vectors(
-    vectors: DataFrame, k: int, filings: int = 4, cell_size: int = 512
+    vectors: DataFrame, k: int, filings: int = 8, cell_size: int = 512
 ) -> DataFrame:
     """For each ``key``, up to ``k`` ``other`` keys with their ``similarity`` and ``rank_no``.
 
@@ -31,8 +32,10 @@ def nearest_vectors(
     positive weights that are already divided by the vector's length. More ``filings`` or a larger
     ``cell_size`` find more of the true neighbours, at a cost in proportion.
     """
-    heaviest = F.slice(F.sort_array("terms", asc=False), 1, filings)
-    filed = vectors.select("key", "terms", F.inline(heaviest))
+    chance = "(shiftrightunsigned(xxhash64(filing, entry.term), 11) + 1) / pow(2, 53)"
+    race = f"transform(terms, entry -> struct(-ln({chance}) / pow(entry.weight, 2), entry AS entry))"
+    drawn = f"transform(sequence(1, {filings:d}), filing -> array_min({race}).entry)"
+    filed = vectors.selectExpr("key", "terms", f"inline(array_compact(array_distinct({drawn})))")
     cells = with_batch_no(with_rank(filed, ["term", F.desc("weight"), "key"]).rows, cell_size)
 
     def compare_cell(cell: pa.Table) -> pa.Table:

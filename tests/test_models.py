@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from reelforge.models.biases import read_rated
 from reelforge.models.evaluation import is_held_out_rating
-from reelforge.models.factors import FactorModel, rating_factor_model
+from reelforge.models.factors import RANK, FactorModel, rating_factor_model
 from reelforge.models.genres import genre_from_overview
 from reelforge.models.overviews import overview_similar_titles, tf_idf_vectors
-from reelforge.models.recommendations import core_recommendations
+from reelforge.models.recommendations import core_recommendations, recommend
 from reelforge.models.taste import user_taste_clusters
 from reelforge.models.taste_sql import USER_GENRE_PROFILE_SQL
 from reelforge.models.title_ratings import title_rating_model
@@ -20,6 +20,7 @@ from reelforge.operators.cosine import nearest_vectors
 from reelforge.plans.dense_sql import core_sql
 from reelforge.plans.store import read_first_rows
 from reelforge.plans.store_sql import FIRST_ROWS_SQL
+from reelforge.sources.values import small_table
 from tests import brute_force
 from tests.support import assert_rows, rows_of, run_sql, write_tables
 
@@ -45,6 +46,11 @@ def movie_mean_error(data_dir: str) -> float:
     return rmse(warm.rating - warm.movie_mean)
 
 
+def is_sample(data_dir: str) -> bool:
+    """The sample data must be large enough for every check of quality to apply."""
+    return data_dir.endswith("sf0.01")
+
+
 def is_held_out(tconst: str) -> bool:
     return tconst.endswith(("0", "5"))
 
@@ -60,6 +66,7 @@ def test_factor_model(spark, data_dir, workspace):
     assert_rows(again, rows_of(scored))
 
     warm = rows[rows.is_warm]
+    assert len(warm) >= 500 or not is_sample(data_dir)
     if len(warm) >= 500:
         errors = rmse(warm.rating - warm.predicted), movie_mean_error(data_dir)
         assert errors[0] <= 0.8 * errors[1]
@@ -104,6 +111,7 @@ def test_recommendations(spark, data_dir, workspace):
     assert_rows(candidates, found.groupby("tconst").predicted.max().items())
 
     matched = held_out.merge(found, on=["user_id", "tconst"])
+    assert len(matched) >= 100 or not is_sample(data_dir)
     if len(matched) >= 100:
         assert matched.rating.mean() >= held_out.rating.mean() + 0.5
 
@@ -131,6 +139,7 @@ def test_taste_clusters(spark, data_dir, workspace):
         expected = profiles.loc[clusters[clusters == segment.cluster_no].index].mean()
         saved = [segment.mean_profile.get(genre, 0) for genre in expected.index]
         assert saved == pytest.approx(list(expected))
+    assert len(profiles) >= 50 or not is_sample(data_dir)
     if len(profiles) >= 50:
         within = profiles - profiles.groupby(clusters).transform("mean")
         assert (within**2).sum().sum() <= 0.7 * ((profiles - profiles.mean()) ** 2).sum().sum()
@@ -238,3 +247,39 @@ def test_the_end_of_a_long_overview_counts(spark):
     vectors = tf_idf_vectors(spark.createDataFrame(rows, "key string, text string"), "key", "text")
     found = nearest_vectors(vectors, 5).where(F.col("key") == "a").select("other", "similarity")
     assert_rows(found, [("b", math.sqrt(1 / 20_001)), ("c", math.sqrt(20_000 / 20_001))])
+
+
+def test_users_who_differ_only_in_rare_genres_are_told_apart(spark, tmp_path):
+    genres = [f"common{n // 2}" for n in range(600)] + [f"rare{n}" for n in range(4)]
+    ratings = [(user, 600 + n, 5.0 if n == user % 4 else 1.0) for user in range(80) for n in range(4)]
+    folder = write_tables(
+        tmp_path,
+        title_basics=[{"tconst": f"tt{n}", "genres": genre} for n, genre in enumerate(genres)],
+        movie_links=[(n, str(n)) for n in range(len(genres))],
+        user_ratings=ratings * 5,
+    )
+    found = {(user % 4, cluster) for user, _, cluster in rows_of(user_taste_clusters(spark, folder))}
+    assert len(found) == len({cluster for _, cluster in found}) == 4
+
+
+def test_a_single_rating_is_enough_for_a_vector(spark):
+    ratings = [(user, film, 1.0 + user * film % 4) for user in range(9) for film in range(9)]
+    rows = small_table(spark, [*ratings, (99, 1, 5.0)], "user_id bigint, film bigint, rating double")
+    assert any(FactorModel.fit(rows, "film").users.where("user_id = 99").first().vector)
+
+
+def test_recommendations_equal_brute_force_on_each_users_own_vector(spark):
+    chance = np.random.default_rng(0)
+    tastes, biases = chance.normal(size=(40, RANK)), chance.normal(size=300) / 5
+    points = chance.normal(size=(12, RANK)).repeat(25, axis=0) + chance.normal(size=(300, RANK)) / 5
+    is_seen = chance.random((40, 300)) < np.linspace(0, 1, 40)[:, None]
+    columns = "bigint, bias double, vector array<double>"
+    users = small_table(spark, zip(range(40), [0.5] * 40, tastes.tolist()), f"user_id {columns}")
+    items = small_table(spark, zip(range(300), biases, points.tolist()), f"film {columns}")
+    training = small_table(spark, np.argwhere(is_seen).tolist(), "user_id bigint, film bigint")
+
+    expected = []
+    for user, scores in enumerate(3.5 + biases + tastes @ points.T):
+        best = [film for film in np.argsort(-scores).tolist() if not is_seen[user, film]][:5]
+        expected += [(user, film, scores[film], rank) for rank, film in enumerate(best, 1)]
+    assert_rows(recommend(FactorModel("film", 3.0, users, items), training, 5), expected)
