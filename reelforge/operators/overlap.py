@@ -29,6 +29,7 @@ from reelforge.operators.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 _PAIR_COLUMNS = ("item", "size", "other", "other_size", "n_masked", "n_listed")
+_FACTS = ("item", "size", "mask")
 _MASK_BITS = 63
 
 # A user's item goes to one tile per column, so few columns keep the shuffled rows linear in the
@@ -173,37 +174,33 @@ def _lists_per_tile(members: DataFrame, heavy: list, grid: _Grid) -> DataFrame:
     own = members.withColumn("row", grid.row(F.pmod(F.xxhash64("user"), grid.n_shards())))
     listed = members.where(F.col("is_listed") | ~F.col("user").isin(heavy))
     # Lists do not shrink by merging, so it is quicker to shuffle first and build them once.
-    row_lists, column_lists = (
-        rows.repartition("user", side)
-        .groupBy("user", side)
-        .agg(F.collect_list("item").alias(f"{side}_items"))
+    by_row, by_column = (
+        rows.repartition("user", side).groupBy("user", side)
         for side, rows in (("row", own), ("column", listed.withColumn("column", grid.column())))
     )
+    row_lists = by_row.agg(F.collect_list("item").alias("row_items"))
+    # The rows of tiles grow with the data, so a column's facts go only where its lists go. Heavy
+    # users who list an item are counted that way, and not again by its mask.
+    listing = F.expr("collect_list(struct(item, int(size) AS size, if(is_listed, 0, mask) AS mask))")
+    column_lists = by_column.agg(*(listing[name].alias(f"column_{name}s") for name in _FACTS))
     has_a_pair = "size(row_items) > 1 OR row_items != column_items"
     return row_lists.join(column_lists, "user").where(has_a_pair).drop("user")
 
 
 def _facts_per_tile(items: DataFrame, grid: _Grid) -> DataFrame:
-    """The ``size`` and ``mask`` of the items on each ``side`` of each tile."""
+    """The ``size`` and ``mask`` of the items in the rows of each tile."""
     shards = F.sequence(F.lit(0), grid.n_shards() - 1)
-    of_rows = (
-        items.withColumn("side", F.lit("row"))
-        .withColumn("row", F.explode(F.array_distinct(F.transform(shards, grid.row))))
+    return (
+        items.withColumn("row", F.explode(F.array_distinct(F.transform(shards, grid.row))))
         .withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(grid.n_columns - 1))))
+        .select("row", "column", *_FACTS)
     )
-    of_columns = (
-        items.withColumns({"side": F.lit("column"), "column": grid.column()})
-        .withColumn("row", F.explode(F.sequence(F.lit(0), F.lit(grid.n_rows - 1))))
-        # Heavy users who list an item are counted that way, and not again by its mask.
-        .withColumn("mask", F.when(F.col("is_listed"), 0).otherwise(F.col("mask")))
-    )
-    return of_rows.unionByName(of_columns).select("row", "column", "side", "item", "size", "mask")
 
 
 def _count_tile(lists: pa.Table, facts: pa.Table, wanted: _Wanted, shard_size: int) -> pa.Table:
     """Count the common users between the items of a tile's rows and of its columns."""
-    own_lists, own_facts = _encode(lists, facts, "row")
-    other_lists, other_facts = _encode(lists, facts, "column")
+    own_lists, own_facts = _encode_rows(lists, facts)
+    other_lists, other_facts = _encode_columns(lists)
     entries = pa.table({"code": own_lists.flatten(), "user": own_lists.value_parent_indices()})
     audiences = entries.group_by("code", use_threads=False).aggregate([("user", "list")])
 
@@ -224,14 +221,24 @@ def _count_tile(lists: pa.Table, facts: pa.Table, wanted: _Wanted, shard_size: i
     return pa.table(list(np.concatenate(found, axis=1)), names=_PAIR_COLUMNS)
 
 
-def _encode(lists: pa.Table, facts: pa.Table, side: str) -> tuple[pa.ListArray, np.ndarray]:
-    """One side's lists with its items numbered from 0, and each number's item, size and mask."""
-    items, facts = lists[f"{side}_items"].combine_chunks(), facts.filter(pc.field("side") == side)
+def _encode_rows(lists: pa.Table, facts: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
+    """The row lists with their items numbered from 0, and each number's item, size and mask."""
+    items = lists["row_items"].combine_chunks()
     codes = pc.index_in(items.values, facts["item"])
-    by_code = np.stack([facts[name].to_numpy() for name in ("item", "size", "mask")])
+    by_code = np.stack([facts[name].to_numpy() for name in _FACTS])
     return pa.ListArray.from_arrays(items.offsets, codes), by_code
 
 
+def _encode_columns(lists: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
+    """The same for the column lists, which bring their facts along."""
+    items = lists["column_items"].combine_chunks()
+    encoded = items.values.dictionary_encode()
+    by_code = np.empty((len(_FACTS), len(encoded.dictionary)), np.int64)
+    for values, name in zip(by_code, _FACTS, strict=True):
+        values[encoded.indices.to_numpy()] = pc.list_flatten(lists[f"column_{name}s"]).to_numpy()
+    return pa.ListArray.from_arrays(items.offsets, encoded.indices), by_code
+
+
 def _tally(codes: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct codes and how often each occurs, by whichever way is less work."""
     if 8 * len(codes) < n_codes:

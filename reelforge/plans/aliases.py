@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelforge.functions.text import joined_distinct
 from reelforge.operators.counting import union_all, value_counts
+from reelforge.operators.lineage import checkpoint
 from reelforge.operators.ranking import first_ranked
 from reelforge.sources.tables import read_table
 
@@ -77,10 +78,26 @@ def alias_head_tail(spark: SparkSession, data_dir: str, size: int = 10_000) -> D
     """The first and the last rows of the alias table in key order, for inspection."""
     aliases = read_table(spark, data_dir, "title_akas")
     key = ["title_id", "ordering"]
-    last_rows = first_ranked(aliases, [F.desc(name) for name in key], size).drop("rank_no")
+    head, tail = _near_the_ends(aliases, F.struct(*key), size)
+    last_rows = first_ranked(tail, [F.desc(name) for name in key], size).drop("rank_no")
     return union_all(
         first_ranked(rows, key, size).select(
             F.lit(side).alias("side"), F.col("rank_no").cast("int"), *aliases.columns
         )
-        for side, rows in (("head", aliases), ("tail", last_rows))
+        for side, rows in (("head", head), ("tail", last_rows))
     )
+
+
+def _near_the_ends(rows: DataFrame, key: Column, size: int) -> tuple[DataFrame, DataFrame]:
+    """Little more than the first and the last ``size`` rows, however many tasks hold the table.
+
+    Keys are dealt into buckets. The ``size`` lowest of the buckets' minima are different keys, so
+    the last of them bounds the head, and few other keys lie below it. The tail is its mirror image.
+    """
+    buckets = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(2 * abs(size) + 1)).alias("bucket"))
+    ends = checkpoint(buckets.agg(F.min(key).alias("lowest"), F.max(key).alias("highest")))
+    if not 0 <= size < ends.count:
+        return rows, rows
+    head_end = ends.rows.orderBy("lowest").limit(size).agg(F.max("lowest")).scalar()
+    tail_start = ends.rows.orderBy(F.desc("highest")).limit(size).agg(F.min("highest")).scalar()
+    return rows.where(key <= head_end), rows.where(key >= tail_start)

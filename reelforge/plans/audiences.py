@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelforge.operators.components import bipartite_components
 from reelforge.operators.joins import lookup_join
 from reelforge.operators.lineage import checkpoint
+from reelforge.operators.minhash import likely_similar_pairs
 from reelforge.operators.overlap import nearest_items, similar_pairs
 from reelforge.plans.ratings import MIN_RATINGS
 from reelforge.sources.saved import Workspace
@@ -80,16 +81,21 @@ def movie_neighbours(
 
 
 def approx_similar_movies(
-    spark: SparkSession, data_dir: str, min_similarity: float = 0.5, min_n: int = MIN_RATINGS
+    spark: SparkSession,
+    data_dir: str,
+    min_similarity: float = 0.5,
+    min_n: int = MIN_RATINGS,
+    exact: bool = False,
 ) -> DataFrame:
     """Pairs of often-rated movies that share at least half of their combined audience.
 
-    Such pairs may be duplicate entries or parts of one series. The search misses none.
+    Such pairs may be duplicate entries or parts of one series. The similarities are exact, but about
+    one in fifty of the pairs right at the threshold is missed. ``exact`` misses none, by counting
+    every co-rated pair.
     """
     views = _read_views(spark, data_dir).toDF("user", "item")
-    return similar_pairs(views, min_similarity, min_n).selectExpr(
-        "item AS movie_a", "other AS movie_b", "similarity"
-    )
+    pairs = (similar_pairs if exact else likely_similar_pairs)(views, min_similarity, min_n)
+    return pairs.selectExpr("item AS movie_a", "other AS movie_b", "similarity")
 
 
 def rating_components(

@@ -8,9 +8,11 @@ from reelforge.operators import joins
 from reelforge.operators.components import bipartite_components
 from reelforge.operators.coreness import find_core_numbers
 from reelforge.operators.lineage import stage
+from reelforge.operators.minhash import likely_similar_pairs
 from reelforge.operators.overlap import Limits, nearest_items, similar_pairs
 from reelforge.operators.peeling import find_core
-from reelforge.plans.audiences import rating_components
+from reelforge.plans.audiences import approx_similar_movies, rating_components
+from reelforge.plans.audiences_sql import APPROX_SIMILAR_MOVIES_SQL
 from reelforge.plans.dense import core_numbers
 from reelforge.plans.ratings_sql import LINKED_RATINGS_SQL
 from reelforge.sources.values import small_table
@@ -168,3 +170,17 @@ def test_a_user_who_rated_everything_does_not_pair_all_items(spark):
     n_items = 150_000
     found = nearest_items(spark.range(n_items).selectExpr("0 AS user", "id AS item"), 1)
     assert_rows(found.groupBy("other", "similarity").count(), [(0, 1.0, n_items - 1), (1, 1.0, 1)])
+
+
+def test_similar_movies_are_true_pairs_and_nearly_all_of_them(spark, data_dir):
+    true_pairs = run_sql(APPROX_SIMILAR_MOVIES_SQL, data_dir).fetchall()
+    found = rows_of(approx_similar_movies(spark, data_dir))
+    assert set(found) <= set(true_pairs) and len(set(found)) == len(found) >= 9 * len(true_pairs) // 10
+    assert_rows(approx_similar_movies(spark, data_dir, exact=True), true_pairs)
+
+
+def test_minhash_with_split_buckets(spark, views):
+    overlaps = brute_force.overlaps(views)
+    true_pairs = {(a, b, share) for a, b, _, share in overlaps if a < b and share >= 0.5}
+    found = set(rows_of(likely_similar_pairs(frame(spark, views), 0.5, strip_size=3)))
+    assert found <= true_pairs and len(found) >= 0.9 * len(true_pairs) > 50

@@ -54,7 +54,6 @@ SQL_OF = {
     aliases.alias_degree_distribution: aliases_sql.ALIAS_DEGREE_DISTRIBUTION_SQL,
     aliases.alias_head_tail: aliases_sql.ALIAS_HEAD_TAIL_SQL,
     audiences.movie_neighbours: audiences_sql.MOVIE_NEIGHBOURS_SQL,
-    audiences.approx_similar_movies: audiences_sql.APPROX_SIMILAR_MOVIES_SQL,
     catalog.catalog_all: catalog_sql.CATALOG_ALL_SQL,
     catalog.catalog_movies: catalog_sql.CATALOG_MOVIES_SQL,
     catalog.catalog_series: catalog_sql.CATALOG_SERIES_SQL,
