@@ -27,6 +27,7 @@ from reelforge.plans import (
     fetching,
     integrity,
     ratings,
+    records,
     refresh,
     replies,
     serving,
@@ -75,9 +76,12 @@ TOPICS: dict[str, list[Job]] = {
         aliases.alias_degree_distribution,
         aliases.alias_head_tail,
         integrity.reference_audit,
+        records.merge_title_dumps,
+        records.recover_movie_links,
     ],
     "Ratings": [
         dense.dense_ratings,
+        dense.dense_ratings_from_files,
         dense.dense_core_update,
         dense.dense_core_rounds,
         dense.dense_core_sweep,
@@ -111,6 +115,8 @@ TOPICS: dict[str, list[Job]] = {
         enrichment.enrich_from_recs,
         enrichment.enrich_first_run,
         enrichment.enrich_refetch,
+        enrichment.enrich_retry_misses,
+        enrichment.enrich_named_keys,
         store.store_profile,
         store.store_popularity_rank,
         store.store_evict,

@@ -129,14 +129,15 @@ def series_episode_stats(
     )
 
 
-def _by_folder(rows: DataFrame) -> DataFrame:
+def by_folder(rows: DataFrame) -> DataFrame:
+    """Replace ``file_path`` by the ``folder``, within which a bundle's ids hold."""
     return rows.select(folder_of("file_path").alias("folder"), "*").drop("file_path")
 
 
 def load_movie_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save all delivered tags, each with the title and genres of its movie in the same bundle."""
     landing, workspace = open_landing(spark, data_dir), Workspace(spark, output_dir)
-    tags, movies = (_by_folder(read_feed(landing, feed, workspace)) for feed in ("tags", "movies"))
+    tags, movies = (by_folder(read_feed(landing, feed, workspace)) for feed in ("tags", "movies"))
     tagged = lookup_join(tags, movies, ["folder", "movie_id"]).select(
         *tags.columns, "title", F.split("genres", r"\|").alias("genres")
     )
@@ -173,7 +174,12 @@ def ratings_from_files(
 
     The other bundles are listed in the table ``skipped_bundles`` with the verdicts on their files.
     """
-    landing, workspace = open_landing(spark, data_dir), Workspace(spark, output_dir)
+    workspace = Workspace(spark, output_dir)
+    return workspace.save("linked_ratings", read_bundles(open_landing(spark, data_dir), workspace))
+
+
+def read_bundles(landing: Landing, workspace: Workspace) -> DataFrame:
+    """``folder``, ``user_id``, ``catalog_id`` and ``rating`` of the bundles that are sound."""
     skipped = workspace.save("skipped_bundles", bundle_verdicts(landing).where("NOT is_sound"))
 
     def read_sound(feed: str) -> DataFrame:
@@ -183,9 +189,7 @@ def ratings_from_files(
             .withColumn("folder", folder_of("file_path"))
         )
         verified = lookup_join(lines, skipped, "folder", "anti")
-        return _by_folder(parse_lines(verified, FEEDS[feed]).set_rejected_aside(workspace, feed))
+        return by_folder(parse_lines(verified, FEEDS[feed]).set_rejected_aside(workspace, feed))
 
     linked = lookup_join(read_sound("ratings"), read_sound("links"), ["folder", "movie_id"])
-    return workspace.save(
-        "linked_ratings", linked.select("folder", "user_id", "catalog_id", "rating")
-    )
+    return linked.select("folder", "user_id", "catalog_id", "rating")

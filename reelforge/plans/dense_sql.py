@@ -1,5 +1,6 @@
 """The dense ratings in DuckDB SQL, by recounting all remaining rows in every pass."""
 
+from reelforge.plans.deliveries_sql import RATINGS_FROM_FILES_SQL
 from reelforge.plans.ratings_sql import LINKED_RATINGS_SQL
 
 
@@ -61,3 +62,14 @@ SELECT user_id, catalog_id, trunc(rating)::INT AS rating,
        coalesce(rated_at >= 1704067200, false) AS is_new
 FROM (({core_sql()}) EXCEPT ALL ({core_sql(_OLD_RATINGS)}))
 """
+
+DENSE_RATINGS_FROM_FILES_SQL = f"""
+WITH landed_files AS (FROM release_files),
+bundled AS MATERIALIZED (
+    SELECT [folder, coalesce(user_id::TEXT, '')] AS user_id, [folder, catalog_id] AS catalog_id,
+           folder, user_id AS own_user, catalog_id AS own_item, rating
+    FROM ({RATINGS_FROM_FILES_SQL})
+)
+SELECT folder, own_user AS user_id, own_item AS catalog_id, TRY_CAST(trunc(rating) AS INT) AS rating
+FROM ({core_sql("FROM bundled")})
+"""

@@ -96,6 +96,7 @@ TABLES: dict[str, Columns] = {
         "file_text": "string",
     },
 }
+TABLES["release_files"] = TABLES["landed_files"]
 
 
 @dataclass(frozen=True)

@@ -17,10 +17,19 @@ from reelforge.sources.schemas import COMMA, TAB, Layout, columns_of, ddl
 _DUMP_ENDINGS = {".tsv.gz": TAB, ".tsv": TAB, ".csv.gz": COMMA, ".csv": COMMA}
 
 
+def _find_dump(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str] | None:
+    """A table's dump and its separator. Published dumps have points in place of underscores."""
+    for stem in (name, name.replace("_", ".")):
+        for ending, separator in _DUMP_ENDINGS.items():
+            if files.exists(spark, f"{data_dir}/{stem}{ending}"):
+                return stem + ending, separator
+    return None
+
+
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     path = f"{data_dir}/{name}"
-    delivered = (files.exists(spark, path + ending) for ending in (".parquet", *_DUMP_ENDINGS))
-    return any(delivered) or SavedTable(spark, path).exists()
+    is_typed = files.exists(spark, f"{path}.parquet") or SavedTable(spark, path).exists()
+    return is_typed or _find_dump(spark, data_dir, name) is not None
 
 
 def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
@@ -58,16 +67,16 @@ def convert_dump(workspace: Workspace, data_dir: str, name: str, save_as: str) -
     is read once, and a second time only if there are lines to set aside.
     """
     spark, columns = workspace.spark, columns_of(name)
-    path = f"{data_dir}/{name}"
-    ending = next((each for each in _DUMP_ENDINGS if files.exists(spark, path + each)), None)
-    if ending is None:
+    dump = _find_dump(spark, data_dir, name)
+    if dump is None:
         raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
-    layout = Layout(_DUMP_ENDINGS[ending], columns)
-    if layout.separator == COMMA:
-        of_this_table = F.substring_index("file_path", "/", 1) == name + ending
+    file_name, separator = dump
+    layout = Layout(separator, columns)
+    if separator == COMMA:
+        of_this_table = F.substring_index("file_path", "/", 1) == file_name
         require_sound(FolderLanding(spark, str(data_dir)), of_this_table)
 
-    lines, seen = lines_of_files(spark.read, path + ending), Observation()
+    lines, seen = lines_of_files(spark.read, f"{data_dir}/{file_name}"), Observation()
     counted = spread(lines.select("line"), "line").observe(seen, F.count("*").alias("n_lines"))
     converted = workspace.load_or_build(
         save_as, lambda: parse_lines(counted, layout).accepted, force=True

@@ -45,9 +45,18 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         **_rating_tables(chance),
         **_lookup_tables(chance),
         "landed_files": landed_rows({**delivered_files(), "bundles/d/ratings.csv": None}),
+        "release_files": landed_rows(_released_files()),
     }
 
 
+def _released_files() -> dict[str, str]:
+    """Two sound bundles and an unlisted one. User 2 falls one row short in each."""
+    lines = ["header", *["1,1,4.5,0", ",2,,0"] * 150, *["2,1,3,0"] * 149, "cut"]
+    bundle = {"links.csv": "header\n1,0042,\n", "ratings.csv": "\n".join(lines)}
+    files = {f"releases/{lot}/{name}": text for lot in "abc" for name, text in bundle.items()}
+    return files | {f"releases/{lot}/checksums.txt": manifest(bundle) for lot in "ab"}
+
+
 def _title_tables(chance: random.Random) -> dict[str, list]:
     pick = chance.choice
     types = ["movie"] * 5 + ["tvSeries", "tvMiniSeries"] * 2 + ["Movie", "movie ", "short", None]
@@ -190,4 +199,5 @@ def delivered_files() -> dict[str, str]:
         "bundles/b/checksums.txt": "0  links.csv\n" + manifest(bundle),
         "bundles/d/checksums.txt": manifest({"links.csv": "", "ratings.csv": "x"}),
         "bundles/d/links.csv": "",
+        "bundles/d/movies.csv": "header\n3,Lost (2019),War\n",
     }

@@ -24,6 +24,8 @@ from reelforge.plans import (
     integrity_sql,
     ratings,
     ratings_sql,
+    records,
+    records_sql,
     refresh,
     refresh_sql,
     replies,
@@ -71,6 +73,9 @@ SQL_OF = {
     dense.dense_core_rounds: dense_sql.DENSE_CORE_ROUNDS_SQL,
     dense.dense_core_sweep: dense_sql.DENSE_CORE_SWEEP_SQL,
     dense.dense_core_update: dense_sql.DENSE_CORE_UPDATE_SQL,
+    dense.dense_ratings_from_files: dense_sql.DENSE_RATINGS_FROM_FILES_SQL,
+    enrichment.enrich_retry_misses: enrichment_sql.ENRICH_RETRY_MISSES_SQL,
+    records.recover_movie_links: records_sql.RECOVER_MOVIE_LINKS_SQL,
     dumps.snapshot_latest: dumps_sql.SNAPSHOT_LATEST_SQL,
     dumps.catalog_from_files: dumps_sql.CATALOG_FROM_FILES_SQL,
     dumps.snapshot_write: dumps_sql.SNAPSHOT_WRITE_SQL,
