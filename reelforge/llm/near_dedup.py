@@ -147,7 +147,8 @@ def _links(placed: DataFrame, texts: DataFrame, search: NearCopySearch) -> DataF
         links = spanning_links(shingles, cell["label"].to_numpy(), search.threshold)
         return pa.table(list(np.array([*links], np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    cells = placed.join(texts, "doc_id").groupBy("group", "cell")
+    # Hashing the narrow side spares the texts a sort.
+    cells = placed.hint("shuffle_hash").join(texts, "doc_id").groupBy("group", "cell")
     return cells.applyInArrow(link, "a bigint, b bigint")
 
 
@@ -189,8 +190,8 @@ def _linkable(members: Materialized, texts: DataFrame, search: NearCopySearch) -
     Those are counted where one document alone has them, or every document of one class. That takes
     aggregations only, so a shingle of a much-shared passage shrinks before it is shuffled.
     """
-    classed = members.rows.select("doc_id", "label").distinct().join(texts, "doc_id")
-    shingled = stage(_shingled(classed, search))
+    classed = members.rows.select("doc_id", "label").distinct().hint("shuffle_hash")
+    shingled = stage(_shingled(classed.join(texts, "doc_id"), search))
     holders = shingled.rows.withColumn("shingle", F.explode("shingles")).groupBy("shingle")
     private = holders.agg(
         F.expr("if(min(label) = max(label), min(label), NULL) AS label"),

@@ -16,7 +16,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -34,6 +33,7 @@ from reelforge.operators.joins import HotKeys, lookup_join
 from reelforge.operators.lineage import stage
 from reelforge.operators.tasks import task_count
 from reelforge.sources import files
+from reelforge.sources.landing import arrow_location
 
 _MANIFEST = pa.schema({"name": pa.string(), "n_records": pa.int64(), "n_bytes": pa.int64()})
 _RECORDS = pa.schema(
@@ -83,7 +83,7 @@ def write_warc(
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _reach(location)
+        file_system, root = arrow_location(location)
         slices = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
         records = (_page_record(date, **row) for some in slices for row in some.to_pylist())
         for first in records:
@@ -105,10 +105,6 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_MANIFEST)).parquet(f"{folder}/manifest")
 
 
-def _reach(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each ``page`` and its ``payload``, with the ``original`` page if the payload is repeated."""
     page = F.struct(F.col("page_id").cast("bigint").alias("page_id"), "url").alias("page")
@@ -191,7 +187,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _page_rows(location: str, name: str, n_expected: int) -> Iterator[dict]:
-    file_system, root = _reach(location)
+    file_system, root = arrow_location(location)
     with file_system.open_input_stream(f"{root}/{name}", compression=None) as file:
         for fields, block in read_archive(file):
             if fields["WARC-Type"] == "warcinfo":
