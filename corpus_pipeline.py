@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that its predecessor kept and the data folder. All but the
-last return whole rows of their input. Nulls, empty and long texts, repeated rows and further columns
-are handled as the operator of each stage describes, and an empty table stays empty throughout.
+last return whole rows of their input. Nulls, empty and long texts, repeated rows and further
+columns are handled as the operator of each stage describes, and an empty table stays empty
+throughout.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, with Parquet in the shared folder between them."""
+    """Apply the stages to the folder's documents, saving each result in the shared folder."""
     docs, previous = read_documents(spark, sf_dir), None
     for _, step in STAGES:
         written = stage(step(spark, docs, sf_dir))

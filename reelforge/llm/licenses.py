@@ -1,8 +1,8 @@
 """Licence scans by sentence rules (after German, Manabe and Inoue, 2010).
 
 A text is cut into sentences. Those with legal wording are normalised and mapped to the identifiers
-of known licence sentences. The sequence of identifiers is then matched against ordered rules. All of
-it is one projection: nothing is shuffled, and no Python runs in a task.
+of known licence sentences. The sequence of identifiers is then matched against ordered rules. All
+of it is one projection: nothing is shuffled, and no Python runs in a task.
 """
 
 from __future__ import annotations
@@ -107,4 +107,6 @@ def _rule_pattern(rule: Rule) -> str:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences that each document states, and how restrictive the strictest one is."""
     scanned = scan_licenses(read_documents(spark, data_dir))
-    return scanned.withColumns({name: F.array_join(name, ",") for name in ("licenses", "sentence_ids")})
+    return scanned.withColumns(
+        {name: F.array_join(name, ",") for name in ("licenses", "sentence_ids")}
+    )

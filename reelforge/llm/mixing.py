@@ -52,7 +52,9 @@ class Recipe:
 
     def __post_init__(self):
         if unknown := set(self.weights) - set(_LEVELS):
-            raise ValueError(f"Weights are given by {', '.join(_LEVELS)}, not by {sorted(unknown)}.")
+            raise ValueError(
+                f"Weights are given by {', '.join(_LEVELS)}, not by {sorted(unknown)}."
+            )
         amounts = [weight for level in self.weights.values() for weight in level.values()]
         if self.max_epochs < 1 or min(self.corpus_share, self.total_tokens or 0, *amounts) < 0:
             raise ValueError("A recipe needs at least one epoch, and no negative weight or budget.")
@@ -164,10 +166,13 @@ def _draws(docs: DataFrame, recipe: Recipe, tokenizer_file: str | None) -> DataF
 
     # Whole epochs take every document, so only the last, broken one has to be put in order.
     draw = lottery_number(F.lit(recipe.seed), "epoch", "key")
-    last = funded.withColumn("epoch", F.expr("int(budget div leaf_tokens)")).withColumn("draw", draw)
+    last_epoch = F.expr("int(budget div leaf_tokens)")
+    last = funded.withColumn("epoch", last_epoch).withColumn("draw", draw)
     lined_up = with_total_before(last, _LEAF, ["draw", "key"], F.col("n_tokens"), "start")
     n_uses = F.expr("epoch + int(start < budget % leaf_tokens)")
-    uses = lined_up.where(n_uses > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), n_uses - 1)))
+    uses = lined_up.where(n_uses > 0).withColumn(
+        "epoch", F.explode(F.sequence(F.lit(0), n_uses - 1))
+    )
     return uses.select(
         "key.doc_id", "epoch", *_LEVELS, "n_tokens", draw.alias("draw"), "budget", "key"
     )

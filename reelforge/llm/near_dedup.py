@@ -118,7 +118,9 @@ def _candidate_groups(sketches: Materialized, search: NearCopySearch) -> Materia
 
 def _texts_of(texts: DataFrame, members: Materialized) -> Materialized:
     wanted = members.rows.select("doc_id")
-    return stage(lookup_join(texts, wanted, "doc_id", "semi", lookup_bytes=members.n_bytes).distinct())
+    return stage(
+        lookup_join(texts, wanted, "doc_id", "semi", lookup_bytes=members.n_bytes).distinct()
+    )
 
 
 def _with_label(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -162,7 +164,9 @@ class _LargeGroups:
     def contested(self, members: DataFrame) -> Materialized:
         """The members of the groups that hold more than one class."""
         spans = members.groupBy("group").agg(F.expr("min(label) != max(label) AS is_mixed"))
-        mixed = lookup_join(members, spans.where("is_mixed"), "group", "semi", hot_keys=self.hot_groups)
+        mixed = lookup_join(
+            members, spans.where("is_mixed"), "group", "semi", hot_keys=self.hot_groups
+        )
         return stage(sized_for(mixed, self.n_members))
 
     def in_tiles(self, members: DataFrame) -> DataFrame:
@@ -200,15 +204,21 @@ def _linkable(members: Materialized, texts: DataFrame, search: NearCopySearch) -
     ).where("label IS NOT NULL")
     tally = stage(sized_for(private.groupBy("label", "doc_id", "n_holders").count(), members.count))
     own = tally.rows.dropna().groupBy("doc_id").agg(F.sum("count").alias("n_own"))
-    common = tally.rows.where("doc_id IS NULL").selectExpr("label", "n_holders", "count AS n_common")
+    common = tally.rows.where("doc_id IS NULL").selectExpr(
+        "label", "n_holders", "count AS n_common"
+    )
     sizes = shingled.rows.groupBy("label").agg(F.count("*").alias("n_holders"))
     of_class = sizes.join(common, ["label", "n_holders"])
 
     lengths = shingled.rows.groupBy("doc_id").agg(
-        F.min("label").alias("label"), F.sum(F.size("shingles")).alias("length"), F.count("*").alias("n_texts")
+        F.min("label").alias("label"),
+        F.sum(F.size("shingles")).alias("length"),
+        F.count("*").alias("n_texts"),
     )
     hot_labels = HotKeys(shingled.rows, "label", n_rows=shingled.count)
-    counted = lookup_join(lengths.join(own, "doc_id", "left"), of_class, "label", hot_keys=hot_labels)
+    counted = lookup_join(
+        lengths.join(own, "doc_id", "left"), of_class, "label", hot_keys=hot_labels
+    )
     shareable = F.expr("1 - (zeroifnull(n_own) + zeroifnull(n_common)) / length")
     # The counts do not tell apart several texts under one id, so such an id is never ruled out.
     remaining = counted.where((shareable >= search.threshold - TOLERANCE) | (F.col("n_texts") > 1))

@@ -2,7 +2,8 @@
 
 A text is the sequence of its word shingles, each labelled with how often it has occurred before.
 A sketch entry is a hash of the few labelled shingles that come first under one random permutation,
-taken in the order of the text. Texts share entries if they have the same shingles in the same order.
+taken in the order of the text. Texts share entries if they have the same shingles in the same
+order.
 """
 
 from __future__ import annotations

@@ -47,8 +47,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     wrapped = staged.rows.select("length", draw, "doc_id", "piece", F.struct("*").alias("row"))
     ranked = with_total_before(wrapped, ["length"], ["draw", "doc_id", "piece"], F.lit(1), "rank")
     # Each pattern uses up a length or nearly so: the capacity alone bounds the number of slots.
-    seated = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
-    return seated.selectExpr(
+    seated = ranked.join(F.broadcast(slots), "length")
+    return seated.where("rank >= first_rank AND rank < end_rank").selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
         "first_offset + (rank - first_rank) % per_sequence * length AS offset",

@@ -127,7 +127,9 @@ def _occurrences(texts: DataFrame, revealing: Materialized) -> DataFrame:
     hits = lookup_join(terms, wanted, "value", "semi", lookup_bytes=n_bytes)
     keys = stage(hits.select("key").distinct())
     affected = lookup_join(texts, keys.rows, "key", "semi", lookup_bytes=keys.n_bytes)
-    return lookup_join(find_spans(affected, [_TERM]), wanted, "value", "inner", lookup_bytes=n_bytes)
+    return lookup_join(
+        find_spans(affected, [_TERM]), wanted, "value", "inner", lookup_bytes=n_bytes
+    )
 
 
 def _in_order(spans: DataFrame, kinds: list[str]) -> DataFrame:

@@ -115,15 +115,14 @@ def fit_toxicity(
     id with several texts brings the greatest. Unless both classes occur, the lexicon is empty and
     nothing is rejected.
     """
-    untrained = ToxicityModel({}, tuple(exceptions))
+    model = ToxicityModel({}, tuple(exceptions))
     examples = stage(_examples(docs, labels, max_per_class), n_toxic="count_if(toxic)")
-    model = untrained
     if 0 < examples.figures["n_toxic"] < examples.count:
-        described = stage(_described(examples.rows, untrained))
+        described = stage(_described(examples.rows, model))
         shares = F.broadcast(stage(_family_shares(described.rows)).rows)
-        model = replace(model, weights=_term_weights(described.rows.join(shares, "doc_id"), max_terms))
+        weights = _term_weights(described.rows.join(shares, "doc_id"), max_terms)
         described.release()
-        model = _calibrated(model, examples.rows.join(shares, "doc_id"))
+        model = _calibrated(replace(model, weights=weights), examples.rows.join(shares, "doc_id"))
     examples.release()
     return model
 
@@ -152,7 +151,9 @@ def _described(examples: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.record_batch([*columns, entries], ["doc_id", "toxic", "terms", "entries"])
 
     schema = "doc_id bigint, toxic boolean, terms array<string>, entries array<bigint>"
-    return examples.withColumn("doc_id", F.col("doc_id").cast("bigint")).mapInArrow(describe, schema)
+    return examples.withColumn(
+        "doc_id", F.col("doc_id").cast("bigint")
+    ).mapInArrow(describe, schema)
 
 
 def _family_shares(described: DataFrame) -> DataFrame:
@@ -165,7 +166,9 @@ def _family_shares(described: DataFrame) -> DataFrame:
 
 def _term_weights(described: DataFrame, max_terms: int) -> dict[str, float]:
     """A word's weight: the probability that it is abusive, times its share of toxic documents."""
-    toxic, clean = (F.when(F.col("toxic") == side, F.col("share")).otherwise(0) for side in (True, False))
+    toxic, clean = (
+        F.when(F.col("toxic") == side, F.col("share")).otherwise(0) for side in (True, False)
+    )
     n_terms = F.size("terms") + 1
     in_toxic, in_clean = described.agg(F.sum(toxic * n_terms), F.sum(clean * n_terms)).first()
     neutral, abusive = (lift * in_toxic / (lift * in_toxic + in_clean) for lift in (1, _LIFT))
@@ -183,7 +186,7 @@ def _term_weights(described: DataFrame, max_terms: int) -> dict[str, float]:
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Fit the curve on a grid. A weak pull to the model's own settles what the labels leave open."""
+    """Fit the curve on a grid. A weak pull to the model's own settles what is left open."""
     density = F.round(F.least(model.density(F.col("text")), F.lit(1.0)), 3).alias("density")
     tally = examples.select(density, "toxic", "share").groupBy("density", "toxic").sum("share")
     densities, is_toxic, votes = np.array(sorted(tally.collect()), float).T

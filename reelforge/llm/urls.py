@@ -36,7 +36,8 @@ def judge_urls(
     A rule has a ``verdict``, a ``host`` and a ``path``. It fits that host and all its subdomains,
     where the URL's path starts with the rule's. Of the rules that fit, the longest wins; on a tie,
     the one with the longer host, and then ``block``. Without one, ``rule`` is null and the verdict
-    is ``default``. ``prefix_bytes``, from 1 to 7, is the width of the join key and changes no result.
+    is ``default``. ``prefix_bytes``, from 1 to 7, is the width of the join key and changes no
+    result.
 
     A URL that is null or lacks ``://`` has an empty host and path. Repeated rows and rows with a
     null id are judged like any other. A rule without host or verdict is ignored, and one without

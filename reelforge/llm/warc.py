@@ -49,7 +49,9 @@ _RECORDS = pa.schema(
 )
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BATCH_BYTES = 8 * 2**20
 
 
@@ -75,8 +77,8 @@ def write_warc(
     ``revisit`` it.
 
     Null html is an empty payload, and a null or empty URL is ``about:blank``. What a header cannot
-    hold of a URL is percent-encoded. A null id ranks last and reads back as null. Repeated rows give
-    equal records. Further columns are ignored, and an empty table gives an empty manifest.
+    hold of a URL is percent-encoded. A null id ranks last and reads back as null. Repeated rows
+    give equal records. Further columns are ignored, and an empty table gives an empty manifest.
     """
     spark = pages.sparkSession
     location = files.full_uri(spark, folder)
@@ -140,7 +142,9 @@ def _record_id(page: dict, digest: str, date: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, capture).urn}>"
 
 
-def _page_record(date: str, page: dict, digest: str, payload: bytes, original: dict | None) -> bytes:
+def _page_record(
+    date: str, page: dict, digest: str, payload: bytes, original: dict | None
+) -> bytes:
     fields = {
         "WARC-Type": "response",
         "WARC-Record-ID": _record_id(page, digest, date),
@@ -183,7 +187,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     archives = read_manifest(spark, folder)
     n_tasks = max(1, min(task_count(spark), archives.count()))
-    return archives.repartitionByRange(n_tasks, "name").mapInArrow(read, from_arrow_schema(_RECORDS))
+    return archives.repartitionByRange(n_tasks, "name").mapInArrow(
+        read, from_arrow_schema(_RECORDS)
+    )
 
 
 def _page_rows(location: str, name: str, n_expected: int) -> Iterator[dict]:

@@ -31,7 +31,9 @@ def sha1_base32(content: bytes) -> str:
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with its length and block digest. Fields without a value are left out."""
     framing = {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in {**fields, **framing}.items() if value is not None]
+    lines = [
+        f"{name}: {value}" for name, value in {**fields, **framing}.items() if value is not None
+    ]
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + _END_OF_RECORD
 
 

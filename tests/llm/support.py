@@ -41,6 +41,6 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Documents from leading values, with null in the other columns and with clashing ones added."""
+    """Documents from leading values, with null in the other columns and clashing ones added."""
     padded = [(*row, *[None] * (5 - len(row))) for row in rows]
     return with_clashing_columns(small_table(spark, padded, SCHEMAS["documents"]).repartition(3))

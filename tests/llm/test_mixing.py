@@ -25,7 +25,9 @@ RECIPE = Recipe(
     ],
 )
 def test_shortages_go_to_the_nearest_relatives(spark, supplies, budgets):
-    leaves = [("en", "novels"), ("en", "poems"), ("de", "novels"), ("en", "blogs"), ("fr", "banned")]
+    leaves = [
+        ("en", "novels"), ("en", "poems"), ("de", "novels"), ("en", "blogs"), ("fr", "banned")
+    ]
     rows = [(*leaf, n) for leaf, n in zip(leaves, [*supplies, 900])]
     table = small_table(spark, rows, "lang string, source string, leaf_tokens bigint")
     found = allocate_budgets(table, RECIPE, 800).select("lang", "source", "budget")

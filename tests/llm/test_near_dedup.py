@@ -79,7 +79,9 @@ def test_classes_match_brute_force_whatever_the_cell_size(spark, cell_documents)
 def test_odd_rows_and_long_texts(spark):
     long = prose(60_000, "long")
     texts = [long, edited(long, 300, random.Random(3)), long[:40_000] + prose(20_000, "other end")]
-    rows = [*enumerate(map(" ".join, texts)), (5, "Two words"), (6, "two\nWORDS "), (7, "two birds")]
+    rows = [
+        *enumerate(map(" ".join, texts)), (5, "Two words"), (6, "two\nWORDS "), (7, "two birds")
+    ]
     docs = documents(spark, [*rows, *ODD_DOCUMENTS])
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes

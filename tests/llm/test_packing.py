@@ -20,7 +20,9 @@ from tests.llm.support import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_rows
 
 COUNTS = st.dictionaries(st.integers(1, 24), st.integers(1, 6), max_size=8)
-FRAGMENTS = [*"aZéÉßİΣς字😀 \n\t\u00a0\u0301\x1c.,'-1", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "Word"]
+FRAGMENTS = [
+    *"aZéÉßİΣς字😀 \n\t\u00a0\u0301\x1c.,'-1", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "Word"
+]
 
 
 def id_bytes(tokenizer, text):
@@ -88,7 +90,9 @@ def test_complements_save_a_sequence_that_best_fit_wastes():
 
 def test_the_sample_packs_almost_without_waste(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
-    filled = check_layout(packed_pieces(spark, sample_dir), zip(table["doc_id"], table["text"]), 2048)
+    filled = check_layout(
+        packed_pieces(spark, sample_dir), zip(table["doc_id"], table["text"]), 2048
+    )
     assert len(filled) <= math.ceil(filled.total() / 2048) + 1
 
 

@@ -35,7 +35,9 @@ def brute_force(doc_id, text):
         if is_valid(match[0])
     )
     counts = [sum(order == wanted for _, order, _ in spans) for wanted in range(len(KINDS))]
-    return doc_id, *counts, hashlib.sha256(",".join(span for *_, span in spans).encode()).hexdigest()
+    return doc_id, *counts, hashlib.sha256(
+        ",".join(span for *_, span in spans).encode()
+    ).hexdigest()
 
 
 def test_direct_identifiers_match_brute_force(spark, tmp_path):
@@ -63,7 +65,9 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark):
     with without_broadcasts(spark):
         found = sorted(sanitise(documents(spark, enumerate(texts)), policy).collect())
     assert [row.text for row in found] == [after or before for before, after in texts.items()]
-    assert list(map(tuple, found[0].spans)) == [("term", 4, 14), ("term", 18, 25), ("email", 27, 43)]
+    assert list(map(tuple, found[0].spans)) == [
+        ("term", 4, 14), ("term", 18, 25), ("email", 27, 43)
+    ]
     assert list(map(tuple, found[5].spans)) == [("phone", 0, 15), ("card", 1, 15)]
     assert not any(row.spans for row in found[6:])
 
@@ -72,7 +76,9 @@ def test_long_runs_many_matches_and_repeated_rows(spark):
     runs = "a" * 300_000 + " " + "1 " * 100_000 + "9" * 100_000
     many = "".join(f"to u{n}@mail.example " for n in range(5_000))
     rows = [(1, runs + " x@y.z"), (2, many), (None, "at 1.2.3.4"), (None, "at 1.2.3.4"), (3, None)]
-    expected = [(1, runs + " [EMAIL]"), (2, "to [EMAIL] " * 5_000), *[(None, "at [IP]")] * 2, (3, "")]
+    expected = [
+        (1, runs + " [EMAIL]"), (2, "to [EMAIL] " * 5_000), *[(None, "at [IP]")] * 2, (3, "")
+    ]
     assert_rows(sanitise(documents(spark, rows)).drop("spans"), expected)
 
 

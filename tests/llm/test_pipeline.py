@@ -20,7 +20,9 @@ def test_every_stage_acts_on_what_its_predecessor_kept(spark, tmp_path):
     for name, step in corpus_pipeline.STAGES:
         step(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         before, docs = docs, spark.read.parquet(f"{tmp_path}/{name}")
-        removed[name] = {row.doc_id for row in before.collect()} - {r.doc_id for r in docs.collect()}
+        removed[name] = {row.doc_id for row in before.collect()} - {
+            r.doc_id for r in docs.collect()
+        }
         assert name == "packing" or docs.dtypes == before.dtypes
 
     assert removed["toxicity"] == set(range(30))

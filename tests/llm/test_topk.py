@@ -19,7 +19,9 @@ def brute_force(queries, candidates, k):
 
 
 def test_sample_matches_sql(spark, sample_dir):
-    assert assert_matches_sql(nearest_embeddings(spark, sample_dir), NEAREST_EMBEDDINGS_SQL, sample_dir)
+    assert assert_matches_sql(
+        nearest_embeddings(spark, sample_dir), NEAREST_EMBEDDINGS_SQL, sample_dir
+    )
 
 
 def test_many_tiles_with_ties_repeats_and_uneven_lengths(spark):

@@ -32,7 +32,9 @@ def test_odd_urls(spark):
         (9, "", "", None, "allow", None),
         (None, "net", "/", "net/", "block", "http://net/"),
     ]
-    rules = small_table(spark, [*DEFAULT_RULES, (None, "com", "/"), ("block", None, "")], RULE_SCHEMA)
+    rules = small_table(
+        spark, [*DEFAULT_RULES, (None, "com", "/"), ("block", None, "")], RULE_SCHEMA
+    )
     assert_rows(judge_urls(pages(spark, [(row[0], row[-1]) for row in expected]), rules), expected)
 
 
@@ -40,7 +42,9 @@ def test_colliding_prefixes_and_precedence_match_brute_force(spark):
     hosts = [".".join(labels) for n in (1, 2, 3) for labels in itertools.product("abc", repeat=n)]
     paths = ["", "/", "/x", "/x/", "/xy", "/x/y", "/x/y/", "/x/yz/w", "/z/"]
     places = list(itertools.product(hosts, paths))
-    rules = [(verdict, *place) for verdict, n in (("allow", 5), ("block", 7)) for place in places[::n]]
+    rules = [
+        (verdict, *place) for verdict, n in (("allow", 5), ("block", 7)) for place in places[::n]
+    ]
 
     def judged(host, path):
         fitting = [
@@ -54,7 +58,9 @@ def test_colliding_prefixes_and_precedence_match_brute_force(spark):
     with without_broadcasts(spark):
         table = small_table(spark, rules, RULE_SCHEMA)
         found = judge_urls(urls, table, default="review", prefix_bytes=1)
-        assert_rows(found.select("host", "path", "verdict", "rule"), itertools.starmap(judged, places))
+        assert_rows(
+            found.select("host", "path", "verdict", "rule"), itertools.starmap(judged, places)
+        )
 
 
 def test_no_pages_or_no_rules(spark):

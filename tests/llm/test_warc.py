@@ -9,7 +9,13 @@ import pytest
 import zstandard
 
 from reelforge.llm.tables import SCHEMAS
-from reelforge.llm.warc import ArchiveOptions, read_warc, resolve_revisits, warc_round_trip, write_warc
+from reelforge.llm.warc import (
+    ArchiveOptions,
+    read_warc,
+    resolve_revisits,
+    warc_round_trip,
+    write_warc,
+)
 from reelforge.llm.warc_format import format_record, read_archive, write_archive
 from reelforge.sources.values import small_table
 from tests.llm.support import prose, with_clashing_columns
@@ -46,7 +52,9 @@ def test_the_sample_reads_back_whole(spark, sample_dir, tmp_path):
 
     # Made up for the test: what an executor might leave behind when it is lost.
     (folder / "pages-abandoned.warc.zst").write_bytes(b"half an archive")
-    assert_rows(read_warc(spark, str(folder)).select("page_id", "url", "payload").dropna(), responses)
+    assert_rows(
+        read_warc(spark, str(folder)).select("page_id", "url", "payload").dropna(), responses
+    )
 
 
 def test_odd_rows_and_revisits_across_archives(spark, tmp_path):
