@@ -12,7 +12,7 @@ from reelforge.operators.lineage import checkpoint
 def cluster(
     rows: DataFrame, key: str, point: Column, k: int, iterations: int
 ) -> tuple[DataFrame, list[list[float]]]:
-    """Rows with a unique ``key`` plus their ``cluster_no``, and the at most ``k`` cluster centres."""
+    """Rows with a unique ``key`` plus their ``cluster_no``, and the at most ``k`` centres."""
     # The first centres are drawn by position, so a fixed layout makes the result repeatable.
     fixed = checkpoint(rows.repartition(key).sortWithinPartitions(key))
     if not fixed.count:

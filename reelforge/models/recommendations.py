@@ -49,7 +49,9 @@ def recommend(
     points = model.items.selectExpr(f"{model.item} AS item", "array_append(vector, bias) AS point")
     items, cells = _index_items(stage(points), n_cells)
     rated = training.selectExpr("user_id", f"{model.item} AS item")
-    seen = lookup_join(rated, items.drop("point"), "item", "inner").groupBy("user_id", "cell", "part")
+    seen = lookup_join(rated, items.drop("point"), "item", "inner").groupBy(
+        "user_id", "cell", "part"
+    )
     seen = stage(seen.agg(F.collect_set("item").alias("seen"))).rows
 
     promise = " + ".join(f"taste[{i}] * cell[{i}]" for i in range(RANK + 1))
@@ -76,14 +78,19 @@ def recommend(
     barred = prospects.join(bars, "user_id", "left").fillna({"bar": -math.inf})
     rest = best_in(barred, f"filter(cells, (cell, n) -> n >= {_FIRST_CELLS} AND cell.bound >= bar)")
     return leaders(first.drop("rank_no").union(rest)).select(
-        "user_id", F.col("item").alias(model.item), (model.mean + F.col("fit")).alias("predicted"), "rank_no"
+        "user_id",
+        F.col("item").alias(model.item),
+        (model.mean + F.col("fit")).alias("predicted"),
+        "rank_no",
     )
 
 
 def _index_items(points: Materialized, n_cells: int | None) -> tuple[DataFrame, list[list[float]]]:
     """Items with their ``cell`` and ``part``; and per cell its centre, radius, number and parts."""
     n_cells = max(2, n_cells or math.isqrt(points.count))
-    clustered, centres = cluster(points.rows, "item", array_to_vector(F.col("point")), n_cells, iterations=4)
+    clustered, centres = cluster(
+        points.rows, "item", array_to_vector(F.col("point")), n_cells, iterations=4
+    )
     away = F.zip_with("point", F.get(matrix_literal(centres), "cluster_no"), lambda x, c: x - c)
     items = stage(clustered.withColumn("away", away).withColumnRenamed("cluster_no", "cell")).rows
     shapes = checkpoint(
@@ -95,7 +102,9 @@ def _index_items(points: Materialized, n_cells: int | None) -> tuple[DataFrame,
     placed = lookup_join(items, shapes.rows, "cell", lookup_bytes=shapes.n_bytes).selectExpr(
         "item", "point", "cell", "int(pmod(xxhash64(item), n_parts)) AS part"
     )
-    return placed, [[*centres[cell], radius, cell, n_parts] for cell, radius, n_parts in shapes.rows.collect()]
+    return placed, [
+        [*centres[cell], radius, cell, n_parts] for cell, radius, n_parts in shapes.rows.collect()
+    ]
 
 
 def _score_tiles(visits: DataFrame, items: DataFrame, top: int) -> DataFrame:
@@ -109,7 +118,8 @@ def _score_tiles(visits: DataFrame, items: DataFrame, top: int) -> DataFrame:
         )
         fits = tastes @ points.T + visitors["bias"].to_numpy()[:, None]
         ids = offered["item"].to_numpy()
-        fits[seen.value_parent_indices().to_numpy(), ids.searchsorted(seen.flatten().to_numpy())] = -np.inf
+        seen_columns = ids.searchsorted(seen.flatten().to_numpy())
+        fits[seen.value_parent_indices().to_numpy(), seen_columns] = -np.inf
         best = np.argsort(-fits, axis=1, kind="stable")[:, :top]
         fits = np.take_along_axis(fits, best, axis=1)
         row, place = np.nonzero(fits > visitors["bar"].to_numpy()[:, None])

@@ -2,9 +2,9 @@
 
 Two vectors are close mostly because they agree on a heavy term. Each vector is therefore filed
 under several of its terms, drawn by weighted MinHash: every term can be drawn, in proportion to its
-squared weight, and similar vectors tend to draw the same ones. The file is sorted by term and weight
-and cut into cells of equal size. A task compares the whole vectors of one cell and emits only each
-one's best partners. A common term simply spans more cells, so the work grows linearly.
+squared weight, and similar vectors tend to draw the same ones. The file is sorted by term and
+weight and cut into cells of equal size. A task compares the whole vectors of one cell and emits
+only each one's best partners. A common term simply spans more cells, so the work grows linearly.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ def nearest_vectors(
     ``cell_size`` find more of the true neighbours, at a cost in proportion.
     """
     chance = "(shiftrightunsigned(xxhash64(filing, entry.term), 11) + 1) / pow(2, 53)"
-    race = f"transform(terms, entry -> struct(-ln({chance}) / pow(entry.weight, 2), entry AS entry))"
+    arrival = f"-ln({chance}) / pow(entry.weight, 2)"
+    race = f"transform(terms, entry -> struct({arrival}, entry AS entry))"
     drawn = f"transform(sequence(1, {filings:d}), filing -> array_min({race}).entry)"
     filed = vectors.selectExpr("key", "terms", f"inline(array_compact(array_distinct({drawn})))")
     cells = with_batch_no(with_rank(filed, ["term", F.desc("weight"), "key"]).rows, cell_size)

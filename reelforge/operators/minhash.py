@@ -21,7 +21,7 @@ def likely_similar_pairs(
     miss_rate: float = 0.02,
     strip_size: int = 256,
 ) -> DataFrame:
-    """Pairs ``item`` < ``other`` from ``min_similarity`` up, with their exact Jaccard ``similarity``.
+    """Pairs ``item`` < ``other`` from ``min_similarity`` up, with their exact ``similarity``.
 
     ``views`` has a ``user`` and an ``item``, and may repeat; only items with at least ``min_views``
     rows take part. A pair right at the threshold is missed at about ``miss_rate``, and a closer one
@@ -55,10 +55,14 @@ def _bands(audiences: DataFrame, n_bands: int) -> DataFrame:
     bands = stage(banded.groupBy("item", "size", "band").agg(F.array(*minima).alias("minima"))).rows
     bits = (f"bit_or(shiftleft(minima[{n}] & 1, band)) AS {name}" for n, name in enumerate(_BITS))
     signatures = bands.where("band < 64").groupBy("item").agg(*map(F.expr, bits))
-    return bands.select("item", "size", F.xxhash64("minima").alias("bucket")).join(signatures, "item")
+    return bands.select(
+        "item", "size", F.xxhash64("minima").alias("bucket")
+    ).join(signatures, "item")
 
 
-def _candidates(bands: DataFrame, n_bands: int, min_similarity: float, strip_size: int) -> DataFrame:
+def _candidates(
+    bands: DataFrame, n_bands: int, min_similarity: float, strip_size: int
+) -> DataFrame:
     """Pairs that share a bucket and whose sizes and signatures allow the similarity.
 
     A large bucket is cut into strips, each of which meets the bucket in a join key of its own.

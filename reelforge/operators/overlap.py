@@ -181,7 +181,9 @@ def _lists_per_tile(members: DataFrame, heavy: list, grid: _Grid) -> DataFrame:
     row_lists = by_row.agg(F.collect_list("item").alias("row_items"))
     # The rows of tiles grow with the data, so a column's facts go only where its lists go. Heavy
     # users who list an item are counted that way, and not again by its mask.
-    listing = F.expr("collect_list(struct(item, int(size) AS size, if(is_listed, 0, mask) AS mask))")
+    listing = F.expr(
+        "collect_list(struct(item, int(size) AS size, if(is_listed, 0, mask) AS mask))"
+    )
     column_lists = by_column.agg(*(listing[name].alias(f"column_{name}s") for name in _FACTS))
     has_a_pair = "size(row_items) > 1 OR row_items != column_items"
     return row_lists.join(column_lists, "user").where(has_a_pair).drop("user")

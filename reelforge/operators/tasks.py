@@ -30,7 +30,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def sized_for(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Use no more tasks than about ``n_rows`` narrow rows are worth. Large work keeps all it has."""
+    """Use no more tasks than about ``n_rows`` narrow rows are worth. Large work keeps its own."""
     return rows.coalesce(min(n_rows // _FEWEST_ROWS_PER_TASK + 1, 2**31 - 1))
 
 

@@ -89,9 +89,9 @@ def approx_similar_movies(
 ) -> DataFrame:
     """Pairs of often-rated movies that share at least half of their combined audience.
 
-    Such pairs may be duplicate entries or parts of one series. The similarities are exact, but about
-    one in fifty of the pairs right at the threshold is missed. ``exact`` misses none, by counting
-    every co-rated pair.
+    Such pairs may be duplicate entries or parts of one series. The similarities are exact, but
+    about one in fifty of the pairs right at the threshold is missed. ``exact`` misses none, by
+    counting every co-rated pair.
     """
     views = _read_views(spark, data_dir).toDF("user", "item")
     pairs = (similar_pairs if exact else likely_similar_pairs)(views, min_similarity, min_n)

@@ -66,7 +66,7 @@ def enrich(
     """
     if not isinstance(candidates, Candidates):
         raise TypeError("An enrichment run needs candidates.")
-    # The write that saves a redo carries a mark, so a rerun does not evict what it has just fetched.
+    # The write that saves a redo is marked, so a rerun does not evict what was just fetched.
     eviction = settings.eviction
     mark = None if eviction.redo == "nothing" else f"redo-{eviction.redo}-{settings.run_date}"
     if mark and store.table.has_mark(mark):
@@ -279,7 +279,9 @@ def enrich_named_keys(
     named = small_table(spark, zip(keys), "tconst string")
     store = MetadataStore(workspace, data_dir) if use_store else MetadataStore(Workspace(spark))
     is_named = F.col("tconst").isin(*keys)
-    earlier = store.kept(Eviction()).where(is_named).select("tconst", F.lit(True).alias("was_stored"))
+    earlier = store.kept(Eviction()).where(is_named).select(
+        "tconst", F.lit(True).alias("was_stored")
+    )
 
     settings = RunSettings(run_date, len(keys), eviction=Eviction(only_keys=keys))
     replies = reply_source(workspace, data_dir, live)
@@ -290,5 +292,6 @@ def enrich_named_keys(
         .when(F.col("media_kind").isNull(), "miss")
         .otherwise("hit")
     )
-    found = named.join(report.rows.where(is_named), "tconst", "left").join(earlier, "tconst", "left")
+    records = report.rows.where(is_named)
+    found = named.join(records, "tconst", "left").join(earlier, "tconst", "left")
     return found.select("tconst", outcome.alias("outcome"), *STORE_COLUMNS[1:])

@@ -42,7 +42,7 @@ def resolve_pending(
     force: bool = False,
     batch_size: int = 100_000,
 ) -> DataFrame:
-    """Call ``lookup`` once for every pending catalog title and save the raw replies, batch by batch.
+    """Call ``lookup`` once for every pending catalog title and save the raw replies in batches.
 
     A call that raises leaves its row with a null status and body. A key with a saved row is not
     called again unless ``force`` is set, so a rerun calls only for the keys that are new.

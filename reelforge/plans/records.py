@@ -44,7 +44,9 @@ def merge_title_dumps(
         items = F.posexplode(list_items(role)).alias("ordering", "nconst")
         people.append(crew.select("tconst", F.lit(role).alias("list"), items))
     names = read("name_basics").select("nconst", "primary_name")
-    aliases = read("title_akas").selectExpr("title_id AS tconst", "'aliases' AS list", *_LISTS["aliases"])
+    aliases = read("title_akas").selectExpr(
+        "title_id AS tconst", "'aliases' AS list", *_LISTS["aliases"]
+    )
     elements = union_all([lookup_join(union_all(people), names, "nconst"), aliases])
 
     lists = elements.groupBy("tconst").agg(*map(_in_order, _LISTS))
@@ -57,7 +59,9 @@ def merge_title_dumps(
 
 def _in_order(name: str) -> Column:
     placed = F.struct("ordering", F.struct(*_LISTS[name]).alias("element"))
-    return F.sort_array(F.collect_list(F.when(F.col("list") == name, placed)))["element"].alias(name)
+    return F.sort_array(
+        F.collect_list(F.when(F.col("list") == name, placed))
+    )["element"].alias(name)
 
 
 def recover_movie_links(
@@ -75,14 +79,20 @@ def recover_movie_links(
     linked = links.where(F.col("catalog_id").isNotNull()).select(*key).distinct()
     unlinked = lookup_join(movies.select(*key, "title").dropna().distinct(), linked, key, "anti")
     name, year = (F.regexp_extract("title", _NAME_AND_YEAR, group) for group in (1, 2))
-    sought = unlinked.withColumns({"name": F.lower(F.trim(name)), "start_year": year.try_cast("int")})
+    sought = unlinked.withColumns(
+        {"name": F.lower(F.trim(name)), "start_year": year.try_cast("int")}
+    )
 
     titles = read_table(spark, data_dir, "title_basics", workspace)
     films = titles.where(F.col("title_type") == MOVIE_TYPE)
-    aliases = read_table(spark, data_dir, "title_akas", workspace).selectExpr("title_id AS tconst", "title")
+    aliases = read_table(spark, data_dir, "title_akas", workspace).selectExpr(
+        "title_id AS tconst", "title"
+    )
     spellings = union_all(
         [
-            films.selectExpr("tconst", "start_year", "stack(2, primary_title, original_title) AS title"),
+            films.selectExpr(
+                "tconst", "start_year", "stack(2, primary_title, original_title) AS title"
+            ),
             lookup_join(aliases, films.select("tconst", "start_year"), "tconst", "inner"),
         ]
     )
@@ -92,6 +102,9 @@ def recover_movie_links(
         .where(F.col("name") != "")
     )
     proposals = lookup_join(sought, matches, ["name", "start_year"]).selectExpr(
-        *key, "title", "zeroifnull(n_matches) AS n_matches", "if(n_matches = 1, tconst, NULL) AS tconst"
+        *key,
+        "title",
+        "zeroifnull(n_matches) AS n_matches",
+        "if(n_matches = 1, tconst, NULL) AS tconst",
     )
     return workspace.save("proposed_links", proposals)

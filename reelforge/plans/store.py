@@ -62,7 +62,9 @@ class Eviction:
     def by_age(
         cls, run_date: date, max_age_days: int = NEVER_STALE_DAYS, redo_undated: bool = False
     ) -> Eviction:
-        return cls(run_date - timedelta(days=max_age_days), "undated" if redo_undated else "nothing")
+        return cls(
+            run_date - timedelta(days=max_age_days), "undated" if redo_undated else "nothing"
+        )
 
     def is_final(self) -> Column:
         """Whether ``redo`` leaves a row alone."""
@@ -77,7 +79,9 @@ class Eviction:
 
     def keeps(self) -> Column:
         is_valid = self.is_final() & self.is_fresh()
-        return is_valid if self.only_keys is None else is_valid | ~F.col("tconst").isin(*self.only_keys)
+        if self.only_keys is None:
+            return is_valid
+        return is_valid | ~F.col("tconst").isin(*self.only_keys)
 
 
 def has_metadata() -> Column:
@@ -123,8 +127,8 @@ class MetadataStore:
             return self.table.read()
         if self._data_dir is not None and has_table(spark, self._data_dir, "enrich_store"):
             rows = read_table(spark, self._data_dir, "enrich_store")
-            is_migrated = "release_date" not in stored_columns(spark, self._data_dir, "enrich_store")
-            return rows.drop("release_date") if is_migrated else rows
+            stored = stored_columns(spark, self._data_dir, "enrich_store")
+            return rows if "release_date" in stored else rows.drop("release_date")
         return read_folders(spark, [], f"seq bigint, {STORE_SCHEMA}")
 
     def can_append(self) -> bool:

@@ -77,9 +77,13 @@ class Batches:
     def __init__(self, worklist: DataFrame):
         self._spark, self._schema = worklist.sparkSession, worklist.schema
         self._path = f"{scratch_folder(self._spark)}/batches"
-        figures = {"count": "count(*)", "n_bytes": f"sum({row_bytes(worklist)})", "last": "max(batch_no)"}
+        figures = {
+            "count": "count(*)", "n_bytes": f"sum({row_bytes(worklist)})", "last": "max(batch_no)"
+        }
         seen = Observation()
-        observed = worklist.observe(seen, *(F.expr(sql).alias(name) for name, sql in figures.items()))
+        observed = worklist.observe(
+            seen, *(F.expr(sql).alias(name) for name, sql in figures.items())
+        )
         in_lots = observed.withColumn("lot", F.expr(f"batch_no div {_BATCHES_PER_FOLDER}"))
         in_lots.write.partitionBy("lot").parquet(self._path)
         self.count, self.n_bytes, self.n_batches = (seen.get[name] or 0 for name in figures)
@@ -94,7 +98,9 @@ class Batches:
 
     def batch(self, batch_no: int) -> DataFrame:
         folder = f"{self._path}/lot={batch_no // _BATCHES_PER_FOLDER}"
-        return self._spark.read.schema(self._schema).parquet(folder).where(F.col("batch_no") == batch_no)
+        return self._spark.read.schema(self._schema).parquet(folder).where(
+            F.col("batch_no") == batch_no
+        )
 
 
 def fetch_worklist(

@@ -105,5 +105,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> ParsedLines:
     ]
     origin = [name for name in lines.columns if name == "file_path"]
     checked = lines.withColumn("rejected_line", F.when(~fits(layout), F.col("line")))
-    cut = checked.withColumn("fields", F.when(F.col("rejected_line").isNull(), split(F.col("line"))))
+    cut = checked.withColumn(
+        "fields", F.when(F.col("rejected_line").isNull(), split(F.col("line")))
+    )
     return ParsedLines(cut.select(*origin, *values, "rejected_line"))

@@ -73,7 +73,9 @@ class FolderLanding:
     def listing(self) -> DataFrame:
         # Spark's own scans would skip the files of length 0.
         top = self._spark.range(0, 1, 1, 1).selectExpr("'' AS file_path", "false AS is_file")
-        branches = self._opened(top, recursive=False).repartition(task_count(self._spark), "file_path")
+        branches = self._opened(top, recursive=False).repartition(
+            task_count(self._spark), "file_path"
+        )
         found = self._opened(branches, recursive=True).where("is_file")
         return found.select("file_path", _feed_in_name("file_path").alias("feed"))
 
@@ -90,7 +92,9 @@ class FolderLanding:
         @F.arrow_udf("string")
         def streamed_md5(paths: pa.Array) -> pa.Array:
             file_system, root = arrow_location(uri)
-            return pa.array([_md5(file_system, root, path) for path in paths.to_pylist()], pa.string())
+            return pa.array(
+                [_md5(file_system, root, path) for path in paths.to_pylist()], pa.string()
+            )
 
         dealt = named.repartition(task_count(self._spark), "file_path")
         return dealt.withColumn("actual_md5", streamed_md5.asNondeterministic()("file_path"))
@@ -112,7 +116,11 @@ class FolderLanding:
                 yield batch
                 for folder in (row["file_path"] for row in batch.to_pylist() if not row["is_file"]):
                     selector = FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive)
-                    found = [(info.path[len(root) :], info) for info in file_system.get_file_info(selector)]
+                    found = [
+                        (
+                            info.path[len(root) :], info
+                        ) for info in file_system.get_file_info(selector)
+                    ]
                     rows = [
                         {"file_path": path[1:], "is_file": info.is_file}
                         for path, info in found
@@ -135,7 +143,8 @@ def arrow_location(uri: str) -> tuple[FileSystem, str]:
 
 def _md5(file_system: FileSystem, root: str, path: str) -> str | None:
     """Hash a file of any size as a stream. A manifest cannot name one outside its folder."""
-    if {"", ".", ".."} & set(path.split("/")) or not file_system.get_file_info(f"{root}/{path}").is_file:
+    is_outside = {"", ".", ".."} & set(path.split("/"))
+    if is_outside or not file_system.get_file_info(f"{root}/{path}").is_file:
         return None
     with file_system.open_input_stream(f"{root}/{path}", compression=None) as stream:
         return hashlib.file_digest(stream, "md5").hexdigest()

@@ -50,7 +50,11 @@ def _next_number(spark: SparkSession, path: str) -> int:
 
 
 def write_next(
-    rows: DataFrame, path: str, label: str, partition_by: str | None = None, number: int | None = None
+    rows: DataFrame,
+    path: str,
+    label: str,
+    partition_by: str | None = None,
+    number: int | None = None,
 ) -> int:
     """Write the next numbered folder under ``path`` and return how many rows it holds.
 
@@ -162,7 +166,9 @@ class Appender:
     def _write(self, rows: DataFrame, label: str) -> tuple[str, int]:
         path = self._table.path
         self._number = self._number + 1 if self._number else _next_number(self._table.spark, path)
-        return f"{path}/{self._number:08d}.{label}", write_next(rows, path, label, None, self._number)
+        return f"{path}/{self._number:08d}.{label}", write_next(
+            rows, path, label, None, self._number
+        )
 
 
 class MergedTable:

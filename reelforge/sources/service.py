@@ -79,7 +79,9 @@ class HttpLookup:
             response = refusal
         with response:
             if response.status in (401, 403):
-                raise CredentialError(f"The service refuses the credential: status {response.status}.")
+                raise CredentialError(
+                    f"The service refuses the credential: status {response.status}."
+                )
             wait = response.headers.get("Retry-After", "")
             body = response.read().decode("utf-8", errors="replace")
             return response.status, body, int(wait) if wait.isdecimal() else 0

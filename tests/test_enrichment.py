@@ -271,7 +271,9 @@ def test_http_lookup_tries_again_only_when_that_may_help(monkeypatch, statuses):
 def test_http_lookup_outlasts_timeouts_waits_as_asked_and_stops_when_refused(monkeypatch):
     throttled = urllib.error.HTTPError(URL, 429, "", {"Retry-After": "7"}, io.BytesIO())
     refused = urllib.error.HTTPError(URL, 401, "", {}, io.BytesIO())
-    monkeypatch.setattr(urllib.request, "urlopen", Mock(side_effect=[TimeoutError, throttled, refused]))
+    monkeypatch.setattr(
+        urllib.request, "urlopen", Mock(side_effect=[TimeoutError, throttled, refused])
+    )
     monkeypatch.setattr("reelforge.sources.service.time", clock := Mock(spec=time))
     with pytest.raises(CredentialError):
         HttpLookup(URL, CREDENTIAL, retry_waits=(1, 2, 3))("/3/find/t1")
@@ -308,10 +310,14 @@ def test_a_migrated_store_passes_unchanged_into_another_folder(spark, folder, wo
     assert_rows(store_jobs.store_migrate_legacy(spark, workspace.folder).drop("seq"), enriched)
 
 
-def test_resolving_again_calls_only_for_newly_pending_keys(spark, tmp_path, workspace, lookup, calls):
+def test_resolving_again_calls_only_for_newly_pending_keys(
+    spark, tmp_path, workspace, lookup, calls
+):
     for keys in (["t1"], ["t1", "t2", "t3"]):
         votes = [(key, 7, 99) for key in keys]
-        folder = write_tables(tmp_path / keys[-1], title_basics=map(movie, keys), title_ratings=votes)
+        folder = write_tables(
+            tmp_path / keys[-1], title_basics=map(movie, keys), title_ratings=votes
+        )
         resolved = resolve_pending(spark, folder, lookup, workspace.folder, batch_size=1)
         assert_rows(resolved.select("tconst"), zip(keys))
     assert calls.read_text().split() == keys
@@ -332,7 +338,9 @@ def test_retrying_misses_keeps_undated_hits_and_holds_to_the_limit(spark, tmp_pa
 
 def test_named_keys_are_added_to_the_store_or_only_shown(spark, folder, workspace):
     keys, store = ["t8", "t1", "t6", "t7", "t6", "x"], MetadataStore(workspace)
-    fresh = [("t6", "hit", "t6"), ("t7", "failed", None), ("t8", "miss", None), ("x", "failed", None)]
+    fresh = [
+        ("t6", "hit", "t6"), ("t7", "failed", None), ("t8", "miss", None), ("x", "failed", None)
+    ]
     for use_store, first in ((False, ("t1", "hit", "t1")), (True, ("t1", "stored", "old"))):
         shown = enrich_named_keys(spark, folder, keys, workspace.folder, use_store=use_store)
         assert_rows(shown.select("tconst", "outcome", "overview"), [first, *fresh])

@@ -175,7 +175,9 @@ def test_a_user_who_rated_everything_does_not_pair_all_items(spark):
 def test_similar_movies_are_true_pairs_and_nearly_all_of_them(spark, data_dir):
     true_pairs = run_sql(APPROX_SIMILAR_MOVIES_SQL, data_dir).fetchall()
     found = rows_of(approx_similar_movies(spark, data_dir))
-    assert set(found) <= set(true_pairs) and len(set(found)) == len(found) >= 9 * len(true_pairs) // 10
+    assert set(found) <= set(true_pairs) and len(set(found)) == len(found) >= 9 * len(
+        true_pairs
+    ) // 10
     assert_rows(approx_similar_movies(spark, data_dir, exact=True), true_pairs)
 
 

@@ -251,20 +251,26 @@ def test_the_end_of_a_long_overview_counts(spark):
 
 def test_users_who_differ_only_in_rare_genres_are_told_apart(spark, tmp_path):
     genres = [f"common{n // 2}" for n in range(600)] + [f"rare{n}" for n in range(4)]
-    ratings = [(user, 600 + n, 5.0 if n == user % 4 else 1.0) for user in range(80) for n in range(4)]
+    ratings = [
+        (user, 600 + n, 5.0 if n == user % 4 else 1.0) for user in range(80) for n in range(4)
+    ]
     folder = write_tables(
         tmp_path,
         title_basics=[{"tconst": f"tt{n}", "genres": genre} for n, genre in enumerate(genres)],
         movie_links=[(n, str(n)) for n in range(len(genres))],
         user_ratings=ratings * 5,
     )
-    found = {(user % 4, cluster) for user, _, cluster in rows_of(user_taste_clusters(spark, folder))}
+    found = {
+        (user % 4, cluster) for user, _, cluster in rows_of(user_taste_clusters(spark, folder))
+    }
     assert len(found) == len({cluster for _, cluster in found}) == 4
 
 
 def test_a_single_rating_is_enough_for_a_vector(spark):
     ratings = [(user, film, 1.0 + user * film % 4) for user in range(9) for film in range(9)]
-    rows = small_table(spark, [*ratings, (99, 1, 5.0)], "user_id bigint, film bigint, rating double")
+    rows = small_table(
+        spark, [*ratings, (99, 1, 5.0)], "user_id bigint, film bigint, rating double"
+    )
     assert any(FactorModel.fit(rows, "film").users.where("user_id = 99").first().vector)
 
 

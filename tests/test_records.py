@@ -17,12 +17,16 @@ def test_records_from_dumps_under_their_published_names(spark, tmp_path):
         "title.akas": ["t1|2|\\N|\\N|\\N|\\N|\\N|0", "t1|1|Aa|DE|de|\\N|\\N|1"],
         "name.basics": ["n1|Kim|\\N|\\N|\\N|\\N"],
     }
-    texts = {name: "\n".join(["header", *lines]).replace("|", "\t") for name, lines in dumps.items()}
+    texts = {
+        name: "\n".join(["header", *lines]).replace("|", "\t") for name, lines in dumps.items()
+    }
     files = {f"{name}.tsv.gz": gzip.compress(text.encode()) for name, text in texts.items()}
     full, bare = sorted(merge_title_dumps(spark, write_files(tmp_path, files)).collect())
     assert full[:11] == ("t1", "short", "A", "B", 0, 1999, None, 5, "War", 7.5, 3)
     assert (full.directors, full.writers) == ([("n2", None), ("n1", "Kim"), ("n2", None)], [])
-    assert full.credits == [(9, "n1", "Kim", "self", "x", "y"), (10, "n1", "Kim", "actor", None, None)]
+    assert full.credits == [
+        (9, "n1", "Kim", "self", "x", "y"), (10, "n1", "Kim", "actor", None, None)
+    ]
     assert full.aliases == [(1, "Aa", "DE", "de"), (2, None, None, None)]
     assert bare == ("t2", *[None] * 10, [], [], [], [])
 
