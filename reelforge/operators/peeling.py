@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.operators.joins import HotKeys, fits_broadcast, lookup_join
-from reelforge.operators.lineage import checkpoint, row_bytes, stage
+from reelforge.operators.lineage import Materialized, checkpoint, row_bytes, stage
 from reelforge.operators.tasks import side_by_side
 
 log = logging.getLogger(__name__)
@@ -105,7 +105,7 @@ class Side:
         self.degrees = Degrees.save(counts.withColumn("min_n", F.explode(F.lit(thresholds))), key)
         self._all_rows = rows
         self._hot_keys = HotKeys(rows, key)
-        self._fringe: DataFrame | None = None
+        self._fringe: Materialized | None = None
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         return self._join(rows, self.degrees.table, "semi", self.degrees.total.n_bytes)
@@ -126,13 +126,14 @@ class Side:
     def _subtract_from_fringe(self, rows: DataFrame, other: Side) -> Degrees:
         own = self.degrees
         if self._fringe is not None:
-            lowered = self._subtract_thin(self._fringe, other)
+            lowered = self._subtract_thin(self._fringe.rows, other)
             # Both sides count the same rows, unless a key from outside the fringe has become thin.
             if lowered.total.n_rows == own.thick.n_rows:
                 return lowered
+            self._fringe.release()
         near = self._join(rows, own.table.where(_IS_NEAR), "semi", own.near_bytes)
-        self._fringe = stage(near.select(self.key, other.key)).rows
-        return self._subtract_thin(self._fringe, other)
+        self._fringe = stage(near.select(self.key, other.key))
+        return self._subtract_thin(self._fringe.rows, other)
 
     def _subtract_thin(self, rows: DataFrame, other: Side) -> Degrees:
         thin = self.degrees.table.where(_IS_THIN)
