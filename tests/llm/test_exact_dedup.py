@@ -4,8 +4,10 @@ import re
 
 from reelforge.llm.exact_dedup import drop_exact_copies, exact_copies, exact_duplicates
 from reelforge.llm.exact_dedup_sql import EXACT_DUPLICATES_SQL
+from reelforge.llm.rows import document_key, select_documents
+from reelforge.operators.lineage import stage
 from tests.llm.support import ODD_DOCUMENTS, documents
-from tests.support import assert_matches_sql, assert_rows, without_broadcasts
+from tests.support import assert_matches_sql, assert_rows, plan_of, without_broadcasts
 
 
 def brute_force(rows):
@@ -41,3 +43,10 @@ def test_dropping_keeps_whole_rows_and_reads_long_texts_to_the_end(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert exact_copies(documents(spark, [])).count() == 0
+
+
+def test_whole_rows_are_shuffled_once_and_without_python(spark):
+    docs = stage(documents(spark, ODD_DOCUMENTS)).rows
+    with without_broadcasts(spark):
+        plan = plan_of(select_documents(docs, stage(docs.select(document_key())).rows))
+    assert plan.count("Exchange") == 2 and "Python" not in plan
