@@ -26,6 +26,11 @@ REMOVED = "[REMOVED]"
 _TERM = Identifier("term", r"[\p{L}\p{M}\p{N}]+", cue="")
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
+# The memory that a row of one key takes, and SQL for that of a row with a document's edits.
+_KEY_BYTES = 48
+_EDITS_BYTES = f"""aggregate(edits, {_KEY_BYTES + 32}L,
+    (total, edit) -> total + 80 + octet_length(edit.kind) + octet_length(edit.replacement))"""
+
 
 def first_letters(term: Column) -> Column:
     """A generalisation that needs no taxonomy: three letters and a star. Short terms have none."""
@@ -81,11 +86,12 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     revealing = revealing_terms(texts, mentions.rows, policy)
     if revealing.count:
         spans = spans.unionByName(_occurrences(texts, revealing).select(*spans.columns))
-    edits = stage(_in_order(spans, [each.kind for each in (*policy.identifiers, _TERM)]))
+    kinds = [each.kind for each in (*policy.identifiers, _TERM)]
+    edits = stage(_in_order(spans, kinds), n_bytes=f"zeroifnull(sum({_EDITS_BYTES}))")
     mentions.release()
 
     listed = F.expr("transform(edits, edit -> struct(edit.kind, edit.start, edit.end))")
-    return lookup_join(texts, edits.rows, "key").select(
+    return lookup_join(texts, edits.rows, "key", lookup_bytes=edits.n_bytes).select(
         "key.doc_id",
         F.coalesce(listed, F.array()).alias("spans"),
         F.when(F.col("edits").isNull(), F.col("text")).otherwise(_edited()).alias("text"),
@@ -125,7 +131,7 @@ def _occurrences(texts: DataFrame, revealing: Materialized) -> DataFrame:
     wanted, n_bytes = revealing.rows.withColumnRenamed("term", "value"), revealing.n_bytes
     terms = texts.select("key", F.explode(F.array_distinct(_terms("text"))).alias("value"))
     hits = lookup_join(terms, wanted, "value", "semi", lookup_bytes=n_bytes)
-    keys = stage(hits.select("key").distinct())
+    keys = stage(hits.select("key").distinct(), n_bytes=f"{_KEY_BYTES} * count(*)")
     affected = lookup_join(texts, keys.rows, "key", "semi", lookup_bytes=keys.n_bytes)
     return lookup_join(
         find_spans(affected, [_TERM]), wanted, "value", "inner", lookup_bytes=n_bytes
