@@ -23,6 +23,7 @@ def run(spark, monkeypatch):
 def test_the_options_of_each_job_fit_its_parameters(name):
     signature = inspect.signature(JOBS[name])
     required = {"tconst": "tt1", "output_dir": "--output-dir=out", "since": "--since=2024-01-01"}
+    required["keys"] = "tt1"
     arguments = [required[key] for key in signature.parameters if key in required]
     options = vars(PARSER.parse_args([name, "data", *arguments]))
     for own in ("job", "master", "result", "show"):
