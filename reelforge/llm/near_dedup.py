@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reelforge.llm.alignment import TOLERANCE, spanning_links
 from reelforge.llm.order_minhash import OrderMinHash, labelled
+from reelforge.llm.private_shingles import count_private_shingles
 from reelforge.llm.rows import KEY_TYPE, document_key, select_documents, with_group_figures
 from reelforge.llm.tables import read_documents
 from reelforge.llm.words import text_slices
@@ -191,18 +192,12 @@ class _LargeGroups:
 def _linkable(members: Materialized, texts: DataFrame, search: NearCopySearch) -> DataFrame:
     """The members that are not ruled out by the shingles that no other class has.
 
-    Those are counted where one document alone has them, or every document of one class. That takes
-    aggregations only, so a shingle of a much-shared passage shrinks before it is shuffled.
+    Those are counted where one document alone has them, or every document of one class.
     """
     classed = members.rows.select("doc_id", "label").distinct().hint("shuffle_hash")
-    shingled = stage(_shingled(classed.join(texts, "doc_id"), search))
-    holders = shingled.rows.withColumn("shingle", F.explode("shingles")).groupBy("shingle")
-    private = holders.agg(
-        F.expr("if(min(label) = max(label), min(label), NULL) AS label"),
-        F.expr("if(min(doc_id) = max(doc_id), min(doc_id), NULL) AS doc_id"),
-        F.count("*").alias("n_holders"),
-    ).where("label IS NOT NULL")
-    tally = stage(sized_for(private.groupBy("label", "doc_id", "n_holders").count(), members.count))
+    shingled = stage(_shingled(classed.join(texts, "doc_id"), search), total="sum(size(shingles))")
+    n_shards = shingled.figures["total"] // search.cell_shingles + 1
+    tally = stage(sized_for(count_private_shingles(shingled.rows, n_shards), members.count))
     own = tally.rows.dropna().groupBy("doc_id").agg(F.sum("count").alias("n_own"))
     common = tally.rows.where("doc_id IS NULL").selectExpr(
         "label", "n_holders", "count AS n_common"

@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 from reelforge.llm.alignment import within_distance
 from reelforge.llm.near_dedup import NearCopySearch, drop_near_copies, near_copies
 from reelforge.llm.order_minhash import OrderMinHash
+from reelforge.llm.private_shingles import count_private_shingles
+from reelforge.sources.values import small_table
 from tests.llm.support import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_rows
 
@@ -63,6 +65,13 @@ def test_sketches_notice_order_and_repeats():
     assert [len(original & other) for other in others] == [scheme.n_entries, 0, 0]
 
 
+def test_only_shingles_within_one_class_are_private(spark):
+    rows = [(1, 1, [-9, 10, 11, 12]), (2, 1, [-9, 10, 13]), (3, 3, [-9, 14, 15, 16])]
+    shingled = small_table(spark, rows, "doc_id bigint, label bigint, shingles array<bigint>")
+    expected = [(1, None, 2, 1), (1, 1, 1, 2), (1, 2, 1, 1), (3, 3, 1, 3)]
+    assert_rows(count_private_shingles(shingled.repartition(2), n_shards=3), expected)
+
+
 @pytest.mark.parametrize("cell_documents", [256, 2])
 def test_classes_match_brute_force_whatever_the_cell_size(spark, cell_documents):
     draw, passage = random.Random(2), prose(70, "passage")
