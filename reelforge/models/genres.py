@@ -1,7 +1,9 @@
-"""Suggesting a genre from a title's overview, with one naive Bayes classifier per genre.
+"""Suggesting a genre from a title's overview, by naive Bayes.
 
-The model is a table of ``word``, ``genre`` and ``weight``: how much the word raises the genre's
-log odds. Training is a count and scoring is a join, so the vocabulary can be of any size.
+The model is a table of ``word``, ``genre``, the ``weight`` that the word adds to the genre's log
+probability, and the genre's log ``prior``. Smoothing lowers all genres alike, so that part is left
+out and only the pairs seen in training need a row. Training is a count and scoring is a join, so
+there can be any number of words and genres.
 """
 
 from __future__ import annotations
@@ -11,13 +13,14 @@ from pyspark.sql import functions as F
 
 from reelforge.functions.text import words
 from reelforge.models.evaluation import is_held_out_title, report_quality
-from reelforge.operators.joins import lookup_join
+from reelforge.operators.joins import HotKeys, lookup_join
 from reelforge.operators.lineage import checkpoint
 from reelforge.plans.store import read_first_rows
 from reelforge.sources.saved import Workspace
 from reelforge.sources.tables import read_table
 
-# Every overview is taken to contain this word. Its weights are the genres' prior log odds.
+# Every overview is taken to contain this word. It has no weight and names only the commonest
+# genre, since no other can win without a word in its favour.
 PRIOR_WORD = ""
 
 # Each word is taken to have occurred in this many further titles of average genres.
@@ -35,54 +38,39 @@ def _with_words(titles: DataFrame) -> DataFrame:
 
 def fit_word_weights(training: DataFrame) -> DataFrame:
     """Learn the model from titles with an ``overview`` and comma-separated ``genres``."""
-    # The null genre counts all titles with the word.
-    genres_and_all = F.array_append(_labels(), F.lit(None).cast("string"))
-    genre, count = F.col("genre"), F.col("count")
-    per_word = checkpoint(
-        _with_words(training)
-        .select("word", F.explode(genres_and_all).alias("genre"))
-        .groupBy("word", "genre")
-        .count()
-        .groupBy("word")
-        .agg(
-            F.max(count).alias("n_titles"),
-            F.map_from_entries(
-                F.collect_list(F.when(genre.isNotNull(), F.struct(genre, count)))
-            ).alias("n_by_genre"),
-        )
-    ).rows
-    shares = per_word.where(F.col("word") == PRIOR_WORD).select(
-        F.transform_values("n_by_genre", lambda _, n: (n + 0.5) / (F.col("n_titles") + 1))
+    pairs = _with_words(training).select("word", F.explode(_labels()).alias("genre"))
+    counts = checkpoint(pairs.groupBy("word", "genre").count())
+    is_prior, share = F.col("word") == PRIOR_WORD, F.col("share")
+    smoothed = (F.col("count") + 0.5) / (training.count() + 1)
+    shares = checkpoint(counts.rows.where(is_prior).select("genre", smoothed.alias("share")))
+
+    evidence = lookup_join(
+        counts.rows.where(~is_prior),
+        shares.rows,
+        "genre",
+        lookup_bytes=shares.n_bytes,
+        hot_keys=HotKeys(counts.rows, "genre", n_rows=counts.count),
     )
-
-    share = F.col("share")
-    inside = F.zeroifnull(F.col("n_by_genre")[genre]) + _SMOOTHING * share
-    odds = F.log(inside / (F.col("n_titles") + _SMOOTHING - inside))
-    prior_odds = F.log(share / (1 - share))
-    weight = F.when(F.col("word") == PRIOR_WORD, prior_odds).otherwise(odds - prior_odds)
-    return (
-        per_word.withColumn("shares", shares.scalar())
-        .select("*", F.explode("shares").alias("genre", "share"))
-        .select("word", "genre", weight.alias("weight"))
+    commonest = shares.rows.orderBy(share.desc(), F.desc("genre")).limit(1)
+    fallback = commonest.withColumns({"word": F.lit(PRIOR_WORD), "count": F.lit(0)})
+    weight = F.log1p(F.col("count") / (_SMOOTHING * share))
+    return evidence.unionByName(fallback).select(
+        "word", "genre", weight.alias("weight"), F.log(share).alias("prior")
     )
 
 
 def predict_genres(titles: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add ``predicted_genre``: the one with the highest odds, null only if the model knows none."""
+    """Add ``predicted_genre``: the likeliest one, null only if the model knows none."""
     best = (
         lookup_join(_with_words(titles).select("tconst", "word"), weights, "word", "inner")
         .groupBy("tconst", "genre")
-        .agg(F.sum("weight").alias("weight"))
+        .agg((F.max("prior") + F.sum("weight")).alias("score"))
         .groupBy("tconst")
-        .agg(_heaviest_genre().alias("predicted_genre"))
+        .agg(F.max_by("genre", F.struct("score", "genre")).alias("predicted_genre"))
     )
     return titles.join(best, "tconst", "left")
 
 
-def _heaviest_genre() -> Column:
-    return F.max_by("genre", F.struct("weight", "genre"))
-
-
 def genre_from_overview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retrain: bool = True
 ) -> DataFrame:
@@ -106,7 +94,7 @@ def genre_from_overview(
     def accuracy(genre: Column) -> Column:
         return F.avg(F.array_contains(_labels(), genre).cast("int"))
 
-    commonest = weights.where(F.col("word") == PRIOR_WORD).agg(_heaviest_genre()).first()[0]
+    commonest = weights.where(F.col("word") == PRIOR_WORD).agg(F.max("genre")).first()[0]
     report_quality(
         workspace,
         "genre_words",

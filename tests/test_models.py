@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelforge.models.biases import read_rated
 from reelforge.models.evaluation import is_held_out_rating
 from reelforge.models.factors import RANK, FactorModel, rating_factor_model
-from reelforge.models.genres import genre_from_overview
+from reelforge.models.genres import fit_word_weights, genre_from_overview, predict_genres
 from reelforge.models.overviews import overview_similar_titles, tf_idf_vectors
 from reelforge.models.recommendations import core_recommendations, recommend
 from reelforge.models.taste import user_taste_clusters
@@ -211,6 +211,16 @@ def test_without_training_titles_no_genre_is_suggested(spark, tmp_path):
     assert_rows(genre_from_overview(spark, folder), [("tt5", None, None)])
 
 
+def test_the_genre_model_holds_only_the_pairs_that_it_saw(spark):
+    plots = [(f"genre{n}", "ab" * (n + 2)) for n in range(300)]
+    training = small_table(spark, [*plots, plots[7]], "genres string, overview string")
+    weights = fit_word_weights(training)
+    assert weights.count() == len(plots) + 1
+    asked = [("known", plots[200][1]), ("unknown", "unheard words")]
+    scored = predict_genres(small_table(spark, asked, "tconst string, overview string"), weights)
+    assert_rows(scored.drop("overview"), [("known", "genre200"), ("unknown", "genre7")])
+
+
 def share_of_best_similarity(found, data_dir) -> float:
     """Check the found neighbours, and set their similarities against the best possible ones."""
     texts = run_sql(f"SELECT tconst, overview FROM ({FIRST_ROWS_SQL})", data_dir).fetchall()
