@@ -6,8 +6,9 @@ for its rows and one for its columns. A task counts the common users of its tile
 only the pairs that can be part of the result.
 
 An item with a very large audience is split by user over several rows of tiles, which emit partial
-counts for Spark to add up. A *heavy* user, who has a very large share of the items, is kept as one
-bit in a mask on each item instead of in the column lists; see :func:`_describe_items`.
+counts for Spark to add up; see :func:`_within_reach`. A *heavy* user, who has a very large share of
+the items, is kept as one bit in a mask on each item instead of in the column lists; see
+:func:`_describe_items`.
 """
 
 from __future__ import annotations
@@ -214,10 +215,12 @@ def _count_tile(lists: pa.Table, facts: pa.Table, wanted: _Wanted, shard_size: i
         other, other_size, other_mask = other_facts.take(codes, axis=1)
         n_masked = np.bitwise_count(mask & other_mask)
         keep = other != item
+        n_common = n_listed + n_masked
+        similarity = np.where(keep, n_common / (size + other_size - n_common), -1)
         if size <= shard_size:
-            n_common = n_listed + n_masked
-            similarity = np.where(keep, n_common / (size + other_size - n_common), -1)
             keep &= _best(similarity, other, wanted)
+        else:
+            keep &= _within_reach(similarity, size, other_size, wanted)
         pairs = (values[keep] for values in (other, other_size, n_masked, n_listed))
         found.append(np.stack(np.broadcast_arrays(item, size, *pairs)))
     return pa.table(list(np.concatenate(found, axis=1)), names=_PAIR_COLUMNS)
@@ -250,6 +253,20 @@ def _tally(codes: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:
     return present, counts[present]
 
 
+def _within_reach(
+    at_least: np.ndarray, size: int, other_size: np.ndarray, wanted: _Wanted
+) -> np.ndarray:
+    """Mask of the pairs that may be wanted, given their similarity by one shard's users alone.
+
+    No similarity exceeds the ratio of the two sizes, so a wanted pair is kept by every shard. Any
+    other may be left out by some; that only lowers its count, and it stays unwanted.
+    """
+    at_most = np.minimum(size, other_size) / np.maximum(size, other_size)
+    if wanted.k is None or len(at_least) <= wanted.k:
+        return at_most >= wanted.min_similarity
+    return at_most >= np.partition(at_least, -wanted.k)[-wanted.k]
+
+
 def _best(similarity: np.ndarray, ids: np.ndarray, wanted: _Wanted) -> np.ndarray:
     """Mask of the similarities that are wanted; ties for the last place go to the lowest ids."""
     if wanted.k is None or len(similarity) <= wanted.k:

@@ -172,6 +172,14 @@ def test_a_user_who_rated_everything_does_not_pair_all_items(spark):
     assert_rows(found.groupBy("other", "similarity").count(), [(0, 1.0, n_items - 1), (1, 1.0, 1)])
 
 
+def test_a_split_item_keeps_exact_neighbours_among_many_small_ones(spark):
+    views = [(user, 0) for user in range(900)]
+    views += [(user, item) for item in (1, 2, 3) for user in range(item, 900, 4 * item)]
+    views += [(user, 10 + user) for user in range(200)]
+    found = nearest_items(frame(spark, views), 1)
+    assert_rows(found, brute_force.nearest(views, 1))
+
+
 def test_similar_movies_are_true_pairs_and_nearly_all_of_them(spark, data_dir):
     true_pairs = run_sql(APPROX_SIMILAR_MOVIES_SQL, data_dir).fetchall()
     found = rows_of(approx_similar_movies(spark, data_dir))
