@@ -110,6 +110,9 @@ class Side:
     def restrict(self, rows: DataFrame) -> DataFrame:
         return self._join(rows, self.degrees.table, "semi", self.degrees.total.n_bytes)
 
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, self.degrees.table, "anti", self.degrees.total.n_bytes)
+
     def drop_thin(self, rows: DataFrame, other: Side) -> None:
         """Drop the thin keys, and take their ``rows`` out of the degrees of the other side."""
         own = self.degrees
@@ -183,6 +186,11 @@ class Core:
         """Those of ``rows`` that lie in the core; with several thresholds, in the lowest one's."""
         return self.items.restrict(self.users.restrict(rows)).select(*rows.columns)
 
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that :meth:`restrict` leaves out."""
+        of_thin_items = self.items.exclude(self.users.restrict(rows))
+        return self.users.exclude(rows).unionByName(of_thin_items).select(*rows.columns)
+
 
 def find_core(
     rows: DataFrame,

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from unittest.mock import patch
+
 import pytest
 
 from reelforge.plans.dense import dense_core_update, dense_ratings
@@ -45,6 +47,21 @@ def test_an_update_takes_in_ratings_that_came_late(spark, tmp_path, workspace):
     assert_rows(entering, [(1, None, 4, False), (1, None, 4, True)])
 
 
+def test_a_later_delivery_is_not_compared_with_the_saved_core(spark, tmp_path, workspace):
+    def update(name, ratings):
+        folder = write_tables(tmp_path / name, user_ratings=ratings, movie_links=[(2, "02")])
+        return dense_core_update(spark, folder, workspace.folder, min_n=2)
+
+    old = [(1, 1, 4.0, 5), (1, 1, 4.0, 5), (1, 2, 2.0, 5), (2, 1, None, 5)]
+    new = [(2, 1, 3.0, NEW_YEAR), (3, 1, 1.0, NEW_YEAR)]
+    assert_rows(update("first", old), [])
+    with patch("reelforge.plans.dense._unsaved", side_effect=AssertionError):
+        assert_rows(update("second", old + new), [(2, None, None, False), (2, None, 3, True)])
+    assert_rows(workspace.table("thin_ratings_2").read(), [(1, "02", 2), (3, None, 1)])
+    late = update("third", [*old, *new, (3, 1, 5.0, 5)])
+    assert_rows(late, [(3, None, 1, True), (3, None, 5, False)])
+
+
 def test_an_update_after_a_corrected_link_rebuilds_the_core(spark, tmp_path, workspace):
     ratings = [(1, 1, 3.0, 5), (1, 1, 3.0, 5), (1, 2, 4.0, 5)]
     dense_ratings(spark, write_tables(tmp_path / "a", user_ratings=ratings), workspace.folder, 2)
