@@ -9,14 +9,17 @@ from reelforge.plans import (
     aliases,
     audiences,
     credits,
+    deliveries,
     dense,
+    dumps,
+    enrichment,
     integrity,
     ratings,
     replies,
     serving,
     titles,
 )
-from tests.samples import reply_body
+from tests.samples import landed_rows, reply_body
 from tests.support import assert_rows, write_tables
 
 DAY = date(2024, 1, 10)
@@ -181,3 +184,30 @@ def test_of_equally_near_movies_the_lowest_id_is_first(spark, folder):
         audiences.movie_neighbours(spark, folder, top=1, min_n=1).drop("rank_no", "n_common"),
         [(1, 2, 1 / 3), (2, 3, 1.0), (3, 2, 1.0), (4, 7, 1.0), (7, 4, 1.0)],
     )
+
+
+def test_repeated_and_broken_episode_lines_change_nothing(spark, tmp_path):
+    lines = ["header", "e1\ts1\t1\t1", "e1\ts1\t1\t1", "e2\ts1\t2\t1", "e3\ts2\tx\t1", "e4\ts1"]
+    folder = write_tables(
+        tmp_path,
+        landed_files=landed_rows({"a/episodes_2024-01-02.tsv": "\n".join(lines)}),
+        title_basics=[("s1", "tvSeries", "Saga")],
+        title_ratings=[("e1", 6.0, 1), ("e2", 9.0, 100)],
+    )
+    expected = [("s1", "Saga", 2, 2, 2, 7.5), ("s2", None, 1, 0, 0, None)]
+    assert_rows(deliveries.series_episode_stats(spark, folder), expected)
+
+
+def test_the_latest_real_date_names_the_snapshot(spark, tmp_path):
+    names = ["2024-01-09", "2024-01-10", "2024-02-30", "latest"]
+    files = {f"a/votes_{name}.tsv": f"header\ntt1\t5\t{n}" for n, name in enumerate(names)}
+    folder = write_tables(tmp_path, landed_files=landed_rows(files))
+    assert_rows(dumps.snapshot_latest(spark, folder), [(DAY, "tt1", 5.0, 1)])
+
+
+def test_a_recommended_title_is_stored_only_with_a_reply(spark, tmp_path):
+    folder = write_tables(tmp_path, **TABLES, recs=[(1, "tt3"), (2, "tt9"), (3, "tt1"), (4, "tt3")])
+    assert_rows(
+        enrichment.enrich_from_recs(spark, folder).select("tconst", "media_kind", "date_fetched"),
+        [("tt1", "movie", DAY), ("tt2", None, DAY), ("tt3", "movie", date(2024, 2, 1))],
+    )
