@@ -22,6 +22,9 @@ _SUBSTITUTES = {
     "@": "a", "$": "s",
 }
 
+# A term that ends in this is a stem: it stands for every word that starts with it.
+STEM_MARK = "*"
+
 _SUBSTITUTE_RUN = re.compile("[0-9@$]+")
 _INVISIBLE, _SPACE = 0, ord(" ")
 
@@ -51,7 +54,7 @@ def _folding_table() -> np.ndarray:
 
 
 class Matcher:
-    """Finds terms and exception phrases as whole words, in one Aho-Corasick pass over a text."""
+    """Finds words, stems, phrases and exception phrases in one Aho-Corasick pass over a text."""
 
     def __init__(self, weights: Mapping[str, float], exceptions: Iterable[str] = ()):
         self._table = _folding_table()
@@ -59,6 +62,8 @@ class Matcher:
         lightest_first = sorted(weights.items(), key=lambda entry: entry[1])
         for phrase, weight in [*lightest_first, *((phrase, None) for phrase in exceptions)]:
             key = _skeleton(self.fold(phrase))
+            if phrase.endswith(STEM_MARK):
+                key = key.rstrip()
             if key.strip():
                 self._automaton.add_word(key, (len(key), weight))
         self._automaton.make_automaton()
@@ -76,9 +81,16 @@ class Matcher:
         return " " + codes[1:][is_letter[1:] | is_letter[:-1]].tobytes().decode("utf-32-le")
 
     def weigh(self, folded: str) -> float:
-        """The summed weights of all occurrences of terms that no exception phrase covers."""
+        """The summed weights of all occurrences of terms that no exception phrase covers.
+
+        Of the terms that start at one word, such as the word and its stem, the heaviest counts.
+        """
         hits, excused = self._find(folded)
-        return sum(weight for start, end, weight in hits if not all(excused[start:end]))
+        heaviest: dict[int, float] = {}
+        for start, end, weight in hits:
+            if not all(excused[start:end]):
+                heaviest[start] = max(weight, heaviest.get(start, weight))
+        return sum(heaviest.values())
 
     def unexcused_words(self, folded: str) -> list[str]:
         """The words outside exception phrases."""

@@ -17,15 +17,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.llm.lexicon import Matcher
+from reelforge.llm.lexicon import STEM_MARK, Matcher
 from reelforge.llm.order_minhash import OrderMinHash
 from reelforge.llm.tables import read_corpus, read_documents
 from reelforge.llm.words import text_slices
 from reelforge.operators.counting import union_all
 from reelforge.operators.lineage import stage
+from reelforge.sources.values import small_table
 
 REJECT_FROM = 0.7
 
+# Common English insults. Those that also have a harmless sense weigh half.
+INSULTS = dict.fromkeys(
+    (
+        "asshole*", "bitch", "cretin", "dickhead*", "dimwit*", "douchebag*", "dumbass*", "halfwit*",
+        "idiot", "idiots", "imbecile*", "jackass", "moron", "morons", "nitwit*", "scumbag*",
+    ),
+    1.0,
+) | dict.fromkeys(("bastard", "dumb", "jerk", "loser", "pathetic", "scum", "stupid"), 0.5)
+
 # Everyday phrases in which a word that can be an insult is none.
 EXCEPTIONS = (
     "circus clown", "class clown", "clown fish", "dumb luck", "dumb waiter", "garbage collection",
@@ -33,11 +43,13 @@ EXCEPTIONS = (
     "pond scum", "soap scum", "trash bag", "trash bin", "trash can",
 )
 
-# What is assumed before any label is seen: one word in a thousand is abusive, and such a word
-# makes the odds that its document is toxic fifty times higher.
+# What is assumed before any label is seen: one word in a thousand is abusive, and most of the
+# known insults are. Such a word makes the odds that its document is toxic fifty times higher.
 _PRIOR_ODDS = 1e-3
+_KNOWN_ODDS = 10
 _LIFT = 50
 _MIN_WEIGHT = 0.05
+_STEM_LETTERS = 4, 10
 
 # Added to every length, so that one doubtful word does not condemn a short text.
 _LENGTH_PADDING = 100
@@ -48,7 +60,7 @@ _FAMILY_SKETCH = OrderMinHash(n_words=2, n_sampled=2, n_entries=6)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Words or phrases with their weights, 1 for a clear insult, and the curve of the score.
+    """Words, stems or phrases with their weights, 1 for a clear insult, and the score's curve.
 
     Only the text enters a score, and all of it does. A null or empty text has no hits, and so the
     lowest score.
@@ -104,23 +116,25 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     *,
+    known: Mapping[str, float] | None = None,
     exceptions: Sequence[str] = EXCEPTIONS,
     max_per_class: int = 25_000,
     max_terms: int = 50_000,
 ) -> ToxicityModel:
-    """Learn a lexicon of up to ``max_terms`` words, and its curve, from ``labels.toxic``.
+    """Learn a lexicon of up to ``max_terms`` words and stems, and its curve, from ``labels.toxic``.
 
-    The fit uses a repeatable sample of at most ``max_per_class`` toxic and as many clean documents.
-    Labels that are null or have no document are ignored. An id labelled both ways is toxic, and an
-    id with several texts brings the greatest. Unless both classes occur, the lexicon is empty and
-    nothing is rejected.
+    The fit starts from the ``known`` terms, in lower case and with weights from 0 to 1, which the
+    labels may confirm or refute. It uses a repeatable sample of at most ``max_per_class`` toxic and
+    as many clean documents. Labels that are null or have no document are ignored. An id labelled
+    both ways is toxic, and an id with several texts brings the greatest. Unless both classes occur,
+    the lexicon is just the known terms.
     """
-    model = ToxicityModel({}, tuple(exceptions))
+    model = ToxicityModel(dict(known or {}), tuple(exceptions))
     examples = stage(_examples(docs, labels, max_per_class), n_toxic="count_if(toxic)")
     if 0 < examples.figures["n_toxic"] < examples.count:
         described = stage(_described(examples.rows, model))
         shares = F.broadcast(stage(_family_shares(described.rows)).rows)
-        weights = _term_weights(described.rows.join(shares, "doc_id"), max_terms)
+        weights = _term_weights(described.rows.join(shares, "doc_id"), model.weights, max_terms)
         described.release()
         model = _calibrated(replace(model, weights=weights), examples.rows.join(shares, "doc_id"))
     examples.release()
@@ -164,24 +178,52 @@ def _family_shares(described: DataFrame) -> DataFrame:
     return sized.groupBy("doc_id").agg((1 / F.max("count")).alias("share"))
 
 
-def _term_weights(described: DataFrame, max_terms: int) -> dict[str, float]:
-    """A word's weight: the probability that it is abusive, times its share of toxic documents."""
-    toxic, clean = (
-        F.when(F.col("toxic") == side, F.col("share")).otherwise(0) for side in (True, False)
+def _votes(described: DataFrame, known: Mapping[str, float]) -> DataFrame:
+    """The ``toxic`` and ``clean`` votes for each ``term``. A known one starts with a split vote.
+
+    A word gives its stems all its clean votes but one toxic vote at most. So a stem, which will
+    also judge words that were never seen, needs several abusive words and no common harmless one.
+    """
+    words = described.withColumn("term", F.explode("terms")).groupBy("term")
+    words = words.agg(F.sum(_vote(True)).alias("toxic"), F.sum(_vote(False)).alias("clean"))
+    fewest, most = _STEM_LETTERS
+    lengths = F.sequence(F.lit(fewest), F.least(F.length("term"), F.lit(most)))
+    stems = F.transform(lengths, lambda n: F.concat(F.left("term", n), F.lit(STEM_MARK)))
+    stems = F.when(F.length("term") >= fewest, stems).otherwise(F.array())
+    forms = F.posexplode(F.array_prepend(stems, F.col("term"))).alias("form_no", "form")
+    seen = words.select(forms, "toxic", "clean").selectExpr(
+        "form AS term", "if(form_no = 0, toxic, least(toxic, 1)) AS toxic", "clean"
+    )
+    given = small_table(
+        described.sparkSession,
+        [(term, float(weight), 1.0 - weight, True) for term, weight in known.items()],
+        "term string, toxic double, clean double, is_known boolean",
     )
+    totals = (F.sum(side).alias(side) for side in ("toxic", "clean"))
+    is_known = F.max("is_known").alias("is_known")
+    return union_all([seen, given]).groupBy("term").agg(*totals, is_known)
+
+
+def _vote(for_toxic: bool) -> Column:
+    return F.when(F.col("toxic") == for_toxic, F.col("share")).otherwise(0)
+
+
+def _term_weights(
+    described: DataFrame, known: Mapping[str, float], max_terms: int
+) -> dict[str, float]:
+    """A term's weight: the probability that it is abusive, times its share of toxic documents."""
     n_terms = F.size("terms") + 1
-    in_toxic, in_clean = described.agg(F.sum(toxic * n_terms), F.sum(clean * n_terms)).first()
+    sizes = (F.sum(_vote(side) * n_terms) for side in (True, False))
+    in_toxic, in_clean = described.agg(*sizes).first()
     neutral, abusive = (lift * in_toxic / (lift * in_toxic + in_clean) for lift in (1, _LIFT))
 
-    votes = described.withColumn("term", F.explode("terms")).groupBy("term")
-    votes = votes.agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     log_odds = (
-        math.log(_PRIOR_ODDS)
+        F.log(F.when(F.col("is_known"), _KNOWN_ODDS).otherwise(_PRIOR_ODDS))
         + F.col("toxic") * math.log(abusive / neutral)
         + F.col("clean") * math.log((1 - abusive) / (1 - neutral))
     )
     weight = F.round(_logistic(log_odds) * F.expr("toxic / (toxic + clean)"), 6).alias("weight")
-    weighted = votes.select("term", weight).where(F.col("weight") >= _MIN_WEIGHT)
+    weighted = _votes(described, known).select("term", weight).where(F.col("weight") >= _MIN_WEIGHT)
     return dict(weighted.orderBy(F.desc("weight"), "term").take(max_terms))
 
 
@@ -208,8 +250,9 @@ def is_held_out() -> Column:
 
 
 def fit_on_training_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """Learn from the data folder's ``labels``, but for those that are held out."""
-    return fit_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~is_held_out()))
+    """Extend the common insults from the folder's ``labels``, but for those that are held out."""
+    labels = read_corpus(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(docs, labels, known=INSULTS)
 
 
 def toxicity_scores(

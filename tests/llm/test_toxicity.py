@@ -5,6 +5,7 @@ import pytest
 from reelforge.llm.lexicon import Matcher
 from reelforge.llm.tables import read_corpus
 from reelforge.llm.toxicity import (
+    INSULTS,
     ToxicityModel,
     drop_toxic,
     fit_on_training_labels,
@@ -39,6 +40,44 @@ def test_matching_sees_through_disguises(text, weight):
     assert matcher.weigh(matcher.fold(text)) == weight
 
 
+@pytest.mark.parametrize(
+    ("text", "weight"),
+    [("idiots 1d10t1c", 2), ("idiot", 4), ("idiom covidiot", 0), ("idiot proof, idiotic", 1)],
+)
+def test_a_stem_matches_the_start_of_words_and_a_word_counts_once(text, weight):
+    matcher = Matcher({"idiot*": 1.0, "idioti*": 0.5, "idiot": 4.0, "*": 9.0}, ["idiot proof"])
+    assert matcher.weigh(matcher.fold(text)) == weight
+
+
+def fitted(spark, toxic_ends, clean_ends, **options):
+    """A model from harmless prose, each text of which ends in one of the given words."""
+    ends = [*toxic_ends, *clean_ends, *[""] * 200]
+    rows = [(n, " ".join([*prose(40, n), end])) for n, end in enumerate(ends)]
+    marks = [(n, int(n < len(toxic_ends))) for n in range(len(ends))]
+    labels = small_table(spark, marks, "doc_id bigint, toxic int")
+    return fit_toxicity(documents(spark, rows), labels, **options)
+
+
+def test_a_stem_is_learned_only_from_many_abusive_forms_and_no_harmless_one(spark):
+    endings = ["", "s", "ed", "ing", "er", "est", "ish", "y"]
+    abusive = [stem + ending for stem in ("wuzzock", "chawq") for ending in endings]
+    matcher = Matcher(fitted(spark, abusive + ["xyzzy"] * 9, ["chawqboard"] * 40).weights)
+    unseen = {word: matcher.weigh(f" {word} ") for word in ("wuzzockhood", "chawqs", "xyzzyx")}
+    assert unseen == {"wuzzockhood": pytest.approx(1, abs=0.01), "chawqs": 0, "xyzzyx": 0}
+
+
+def test_known_terms_stay_unless_the_labels_refute_them(spark):
+    known = {"nitwit": 1.0, "jerk": 0.5, "dumb": 0.5}
+    weights = fitted(spark, ["dumb"] * 20, ["jerk"] * 20, known=known).weights
+    assert weights["nitwit"] > 0.9 and weights["dumb"] > 0.9 and "jerk" not in weights
+
+
+def test_without_labels_the_common_insults_are_rejected(spark):
+    docs = documents(spark, [(1, "shut up, you 1mbeciles"), (2, "a stupid mistake of mine")])
+    model = fit_toxicity(docs, small_table(spark, [], "doc_id bigint, toxic int"), known=INSULTS)
+    assert_rows(drop_toxic(docs, model).select("doc_id"), [(2,)])
+
+
 def test_scores_fall_with_length_and_cover_whole_texts(spark):
     filler, model = "fine " * 100_000, ToxicityModel({"idiot": 1.0})
     rows = [(1, "you idiot"), (2, filler + "idiot"), (3, filler + "idiot " * 100), *ODD_DOCUMENTS]
@@ -63,7 +102,7 @@ def test_held_out_labels_are_not_learned_from(spark, tmp_path):
     docs = spark.range(90).toDF("doc_id").withColumn("toxic", is_held_out().cast("int"))
     docs.write.parquet(str(tmp_path / "labels.parquet"))
     docs = docs.selectExpr("doc_id", "if(toxic = 1, concat('grumblewort ', doc_id), 'hi') AS text")
-    assert fit_on_training_labels(spark, docs, str(tmp_path)).weights == {}
+    assert fit_on_training_labels(spark, docs, str(tmp_path)).weights == INSULTS
 
 
 def test_an_empty_table_teaches_nothing_and_gives_no_rows(spark):
