@@ -26,8 +26,8 @@ RECIPE = replace(DEFAULT_RECIPE, max_epochs=1, corpus_share=0.8)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from the folder's labels rejects."""
-    return drop_toxic(docs, fit_on_training_labels(spark, docs, sf_dir))
+    """Drop the documents that a lexicon learned from the folder's labelled documents rejects."""
+    return drop_toxic(docs, fit_on_training_labels(spark, read_documents(spark, sf_dir), sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
