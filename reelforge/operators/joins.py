@@ -1,4 +1,4 @@
-"""Joining many rows to a lookup table when a few keys may hold most of the rows."""
+"""Joins in which a few keys may hold most of the rows."""
 
 from __future__ import annotations
 
@@ -106,6 +106,30 @@ def lookup_join(
     return _join(salted, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
+def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner equi-join of two large tables, either of which may repeat a key very often.
+
+    A hot key's rows are dealt out on the side where it is hot, the left if it is on both, and its
+    rows on the other side are copied to each share. ``key`` must have one type on both sides.
+    """
+    hot_left = set(HotKeys(left, key).hashes)
+    hot_right = set(HotKeys(right, key).hashes) - hot_left
+    if not hot_left | hot_right:
+        return left.join(right, key)
+    n_tasks = _shuffle_partitions(left)
+
+    def salted(rows: DataFrame, dealt: set[int], copied: set[int]) -> DataFrame:
+        salts = (
+            F.when(F.xxhash64(key).isin(dealt), F.array(F.spark_partition_id() % n_tasks))
+            .when(F.xxhash64(key).isin(copied), F.sequence(F.lit(0), F.lit(n_tasks - 1)))
+            .otherwise(F.array(F.lit(0)))
+        )
+        return rows.withColumn("_salt", F.explode(salts))
+
+    left, right = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
+    return left.join(right, [key, "_salt"]).drop("_salt")
+
+
 def _join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, null_safe: bool
 ) -> DataFrame:

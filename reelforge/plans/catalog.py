@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.operators.dedup import keep_highest
+from reelforge.operators.joins import balanced_join
 from reelforge.sources.saved import Loaded, Workspace
 from reelforge.sources.tables import read_table
 
@@ -39,14 +40,19 @@ def _kind(name: str) -> CatalogKind:
     return KINDS[name]
 
 
-def build_catalog(titles: DataFrame, votes: DataFrame, kind: str = "all") -> DataFrame:
-    """The rated titles of one kind of catalog: ``all``, ``movies`` or ``series``."""
+def build_catalog(
+    titles: DataFrame, votes: DataFrame, kind: str = "all", *, keys_repeat: bool = False
+) -> DataFrame:
+    """The rated titles of one kind of catalog: ``all``, ``movies`` or ``series``.
+
+    With ``keys_repeat``, as in raw dumps, much-repeated keys are searched for and split.
+    """
     rules = _kind(kind)
-    # Dumps may repeat a key on either side, which Spark's adaptive skew join splits.
-    catalog = titles.join(votes, "tconst").where(F.col("title_type").isin(*rules.title_types))
+    titles = titles.where(F.col("title_type").isin(*rules.title_types))
     if rules.min_votes is not None:
-        catalog = catalog.where(F.col("num_votes") >= rules.min_votes)
-    return catalog.drop(*rules.dropped_columns)
+        votes = votes.where(F.col("num_votes") >= rules.min_votes)
+    join = balanced_join if keys_repeat else DataFrame.join
+    return join(titles, votes, "tconst").drop(*rules.dropped_columns)
 
 
 def catalog_media_kind() -> Column:

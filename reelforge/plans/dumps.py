@@ -61,7 +61,7 @@ def catalog_from_files(
     titles, votes = (
         _newest_dump(landing, feed, workspace).drop("snapshot_date") for feed in ("basics", "votes")
     )
-    return workspace.save("catalog_all", build_catalog(titles, votes))
+    return workspace.save("catalog_all", build_catalog(titles, votes, keys_repeat=True))
 
 
 def snapshot_write(
@@ -74,7 +74,8 @@ def snapshot_write(
     """
     landing, workspace = open_landing(spark, data_dir), Workspace(spark, output_dir)
     titles = read_feed(landing, "basics", workspace).drop("file_path")
-    catalogs = build_catalog(titles, read_dumps(landing, "votes", workspace)).select(
+    votes = read_dumps(landing, "votes", workspace)
+    catalogs = build_catalog(titles, votes, keys_repeat=True).select(
         "snapshot_date", *titles.columns, "average_rating", "num_votes"
     )
     snapshots = SnapshotTable(spark, workspace.path("catalog_snapshots"), catalogs.schema)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelforge.operators.counting import keep_large_groups, profile_columns, repeat_rows, union_all
 from reelforge.operators.dedup import keep_highest, keep_lowest
-from reelforge.operators.joins import BROADCAST_BYTES, lookup_join
+from reelforge.operators.joins import BROADCAST_BYTES, balanced_join, lookup_join
 from reelforge.operators.lineage import checkpoint, stage
 from reelforge.operators.ranking import (
     dense_codes,
@@ -54,6 +54,26 @@ def test_salted_join_spreads_hot_keys_and_identical_copies(spark, skewed, lookup
     assert max(sizes) < N_ROWS / 4
 
 
+def test_balanced_join_spreads_the_hot_keys_of_both_sides(spark):
+    def side(hot_key: int, name: str):
+        key = f"CASE id % 3 WHEN 0 THEN {hot_key} WHEN 1 THEN id END AS key"
+        return spark.range(N_ROWS, numPartitions=16).selectExpr(key, f"id AS {name}")
+
+    left, right = side(7, "left_id"), side(10, "right_id")
+    with without_broadcasts(spark), settings(spark, UNMERGED):
+        joined = balanced_join(left, right, "key")
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert_rows(joined, rows_of(left.join(right, "key")))
+    assert max(sizes) < sum(sizes) / 4
+
+
+def test_balanced_join_pairs_all_rows_of_a_key_that_is_hot_on_both_sides(spark):
+    rows = spark.range(3000, numPartitions=5).selectExpr("1 AS key")
+    with without_broadcasts(spark):
+        joined = balanced_join(rows, rows, "key")
+        assert "_salt" in plan_of(joined) and joined.count() == 3000**2
+
+
 def test_only_a_lookup_within_the_size_limit_is_broadcast(skewed, lookup):
     def is_broadcast(n_bytes: int) -> bool:
         return "Broadcast" in plan_of(lookup_join(skewed, lookup, "key", lookup_bytes=n_bytes))
