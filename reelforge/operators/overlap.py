@@ -6,9 +6,9 @@ for its rows and one for its columns. A task counts the common users of its tile
 only the pairs that can be part of the result.
 
 An item with a very large audience is split by user over several rows of tiles, which emit partial
-counts for Spark to add up; see :func:`_within_reach`. A *heavy* user, who has a very large share of
-the items, is kept as one bit in a mask on each item instead of in the column lists; see
-:func:`_describe_items`.
+counts for Spark to add up; see :func:`_within_reach`. A *heavy* user, who alone has more pairs of
+items than the input has rows, is kept as one bit in a mask on each item instead of in the column
+lists; see :func:`_describe_items`. The masks have as many words as the heavy users need.
 """
 
 from __future__ import annotations
@@ -23,15 +23,17 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelforge.operators.joins import lookup_join
-from reelforge.operators.lineage import checkpoint, stage
-from reelforge.operators.ranking import top_per_group
+from reelforge.operators.lineage import Materialized, checkpoint, stage
+from reelforge.operators.ranking import top_per_group, with_rank
 from reelforge.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _PAIR_COLUMNS = ("item", "size", "other", "other_size", "n_masked", "n_listed")
-_FACTS = ("item", "size", "mask")
-_MASK_BITS = 63
+_BITS_PER_WORD = 63
+
+# However small the input, the pairs of fewer items than this are too cheap to be worth a bit.
+_FEWEST_HEAVY_ITEMS = 4_096
 
 # A user's item goes to one tile per column, so few columns keep the shuffled rows linear in the
 # input. Further tiles are added as rows, unless a column would get too many items.
@@ -41,10 +43,13 @@ _ITEMS_PER_COLUMN = 1_000_000
 
 @dataclass(frozen=True)
 class Limits:
-    """How the work is divided. No result depends on these."""
+    """How the work is divided. No result depends on these.
+
+    Unless ``heavy_user_items`` is given, a user is heavy from the root of the number of rows on.
+    """
 
     tile_entries: int = 24_000_000
-    heavy_user_items: int = 4_096
+    heavy_user_items: int | None = None
 
 
 @dataclass(frozen=True)
@@ -65,11 +70,14 @@ class _Grid:
     shard_size: int
 
     @classmethod
-    def to_hold(cls, n_members: int, n_pairs: int, n_items: int, n_cores: int, limit: int) -> _Grid:
+    def to_hold(cls, n_members: int, n_pairs: int, items: Materialized, limit: int) -> _Grid:
         """Enough tiles to occupy all cores and keep each within ``limit`` list entries."""
+        n_cores = items.rows.sparkSession.sparkContext.defaultParallelism
         n_rows = n_columns = math.ceil(max(math.sqrt(2 * n_cores), 2 * n_members / limit))
         if n_columns > _FEW_COLUMNS:
-            n_columns = max(_FEW_COLUMNS, math.ceil(n_items / _ITEMS_PER_COLUMN))
+            # What heavy users list reaches every row of tiles, so only columns can divide it.
+            for_heavy = 2 * items.figures["n_heavy_entries"] / limit
+            n_columns = math.ceil(max(_FEW_COLUMNS, items.count / _ITEMS_PER_COLUMN, for_heavy))
             n_tiles = max(2 * n_cores, (n_pairs + n_columns * n_members) / limit)
             n_rows = math.ceil(n_tiles / n_columns)
         return cls(n_rows, n_columns, math.ceil(n_members / (2 * n_rows)) or 1)
@@ -114,17 +122,23 @@ def similar_pairs(
 
 def _scored_pairs(views: DataFrame, wanted: _Wanted, limits: Limits) -> DataFrame:
     members = stage(views.groupBy("user", F.col("item").cast("bigint").alias("item")).count())
-    heavy, n_pairs = _heavy_users(members.rows, limits.heavy_user_items)
-    items = checkpoint(_describe_items(members.rows, heavy, wanted))
-    described = lookup_join(members.rows, items.rows, "item", "inner", lookup_bytes=items.n_bytes)
-    n_cores = views.sparkSession.sparkContext.defaultParallelism
-    grid = _Grid.to_hold(members.count, n_pairs, items.count, n_cores, limits.tile_entries)
+    heavy, n_pairs = _heavy_users(members, limits.heavy_user_items)
+    n_words = math.ceil(heavy.count / _BITS_PER_WORD)
+    marked = lookup_join(members.rows, heavy.rows, "user", lookup_bytes=heavy.n_bytes)
+    items = checkpoint(
+        _describe_items(marked, n_words, wanted),
+        n_bytes=f"{8 * (9 + n_words)} * count(*)",
+        n_heavy_entries="zeroifnull(sum(if(is_listed, n_heavy, 0)))",
+    )
+    described = lookup_join(marked, items.rows, "item", "inner", lookup_bytes=items.n_bytes)
+    tile_entries = math.ceil(limits.tile_entries / max(n_words, 1))
+    grid = _Grid.to_hold(members.count, n_pairs, items, tile_entries)
 
     def count_tile(lists: pa.Table, facts: pa.Table) -> pa.Table:
-        return _count_tile(lists, facts, wanted, grid.shard_size)
+        return _count_tile(lists, facts, wanted, grid.shard_size, n_words)
 
     counts = (
-        grid.by_tile(_lists_per_tile(described, heavy, grid))
+        grid.by_tile(_lists_per_tile(described, grid))
         .cogroup(grid.by_tile(_facts_per_tile(items.rows, grid)))
         .applyInArrow(count_tile, ", ".join(f"{name} bigint" for name in _PAIR_COLUMNS))
         .groupBy("item", "size", "other", "other_size", "n_masked")
@@ -135,45 +149,52 @@ def _scored_pairs(views: DataFrame, wanted: _Wanted, limits: Limits) -> DataFram
     )
 
 
-def _heavy_users(members: DataFrame, min_items: int) -> tuple[list, int]:
-    """The heaviest users that fit in a mask, and how many pairs of items all the others have."""
-    per_user = members.groupBy("user").agg(F.count("*").alias("n_items"))
+def _heavy_users(members: Materialized, min_items: int | None) -> tuple[Materialized, int]:
+    """Each heavy ``user`` with a ``heavy_no`` from 1, and how many pairs all the others have."""
+    min_items = min_items or max(_FEWEST_HEAVY_ITEMS, math.isqrt(members.count))
+    per_user = members.rows.groupBy("user").agg(F.count("*").alias("n_items"))
     if_heavy = F.when(F.col("n_items") >= min_items, F.col("user")).alias("user")
     weights = checkpoint(
         per_user.groupBy(if_heavy).agg(F.sum(F.pow("n_items", 2)).alias("n_pairs")),
-        n_pairs="zeroifnull(sum(n_pairs))",
+        n_pairs="zeroifnull(sum(if(user IS NULL, n_pairs, 0)))",
     )
-    heaviest = weights.rows.dropna().orderBy(F.desc("n_pairs"), "user").take(_MASK_BITS)
-    n_pairs = weights.figures["n_pairs"] - sum(row.n_pairs for row in heaviest)
-    return [row.user for row in heaviest], int(n_pairs)
+    heavy = with_rank(weights.rows.select("user").dropna(), ["user"], "heavy_no")
+    return heavy, int(weights.figures["n_pairs"])
 
 
-def _describe_items(members: DataFrame, heavy: list, wanted: _Wanted) -> DataFrame:
+def _describe_items(members: DataFrame, n_words: int, wanted: _Wanted) -> DataFrame:
     """Each item's ``size``, the ``mask`` of its heavy users, and whether it ``is_listed`` by them.
 
     Between items that share only heavy users, the similarity follows from masks and sizes. Of the
     items with one mask, only the smallest can be wanted on those grounds, so heavy users need to
-    list no others. That keeps a user who has rated everything from pairing all items.
+    list no others. That keeps users who have rated everything from pairing all items.
     """
-    bits = [F.when(F.col("user") == user, 1 << place) for place, user in enumerate(heavy)]
-    mask = F.bit_or(F.coalesce(*bits, F.expr("0L")))
-    items = (
-        members.groupBy("item")
-        .agg(F.count("*").alias("size"), mask.alias("mask"), F.sum("count").alias("n_views"))
-        .where(F.col("n_views") >= wanted.min_views)
+    word_no = F.expr(f"zeroifnull((heavy_no - 1) div {_BITS_PER_WORD}) AS word_no")
+    words = members.groupBy("item", word_no).agg(
+        F.count("*").alias("size"),
+        F.count("heavy_no").alias("n_heavy"),
+        F.sum("count").alias("n_views"),
+        F.expr(f"bit_or(shiftleft(1L, int((heavy_no - 1) % {_BITS_PER_WORD}))) AS bits"),
+    )
+    totals = words.groupBy("item").agg(
+        *(F.sum(name).alias(name) for name in ("size", "n_heavy", "n_views")),
+        F.map_from_entries(F.collect_list(F.struct("word_no", "bits"))).alias("words"),
     )
-    if wanted.k is None or not heavy:
-        within_reach = F.col("size") * wanted.min_similarity < F.bit_count("mask") + 1
+    mask = f"transform(array_repeat(0L, {n_words}), (none, n) -> coalesce(words[n], none)) AS mask"
+    items = totals.where(F.col("n_views") >= wanted.min_views)
+    items = items.selectExpr("item", "size", "n_heavy", mask)
+    if wanted.k is None or not n_words:
+        within_reach = F.col("size") * wanted.min_similarity < F.col("n_heavy") + 1
         return items.withColumn("is_listed", within_reach)
     smallest = top_per_group(items, ["mask"], ["size", "item"], wanted.k + 1)
     listed = smallest.select("item", F.lit(True).alias("is_listed"))
     return items.join(listed, "item", "left").fillna(False, ["is_listed"])
 
 
-def _lists_per_tile(members: DataFrame, heavy: list, grid: _Grid) -> DataFrame:
+def _lists_per_tile(members: DataFrame, grid: _Grid) -> DataFrame:
     """One row per tile and user who has items on both of its sides, with the two lists."""
     own = members.withColumn("row", grid.row(F.pmod(F.xxhash64("user"), grid.n_shards())))
-    listed = members.where(F.col("is_listed") | ~F.col("user").isin(heavy))
+    listed = members.where("is_listed OR heavy_no IS NULL")
     # Lists do not shrink by merging, so it is quicker to shuffle first and build them once.
     by_row, by_column = (
         rows.repartition("user", side).groupBy("user", side)
@@ -182,10 +203,13 @@ def _lists_per_tile(members: DataFrame, heavy: list, grid: _Grid) -> DataFrame:
     row_lists = by_row.agg(F.collect_list("item").alias("row_items"))
     # The rows of tiles grow with the data, so a column's facts go only where its lists go. Heavy
     # users who list an item are counted that way, and not again by its mask.
-    listing = F.expr(
-        "collect_list(struct(item, int(size) AS size, if(is_listed, 0, mask) AS mask))"
+    listing = F.expr("collect_list(struct(item, int(size) AS size))")
+    masked = F.expr("collect_list(if(is_listed, NULL, array_prepend(mask, item)))")
+    column_lists = by_column.agg(
+        listing["item"].alias("column_items"),
+        listing["size"].alias("column_sizes"),
+        F.flatten(masked).alias("masked_items"),
     )
-    column_lists = by_column.agg(*(listing[name].alias(f"column_{name}s") for name in _FACTS))
     has_a_pair = "size(row_items) > 1 OR row_items != column_items"
     return row_lists.join(column_lists, "user").where(has_a_pair).drop("user")
 
@@ -196,24 +220,27 @@ def _facts_per_tile(items: DataFrame, grid: _Grid) -> DataFrame:
     return (
         items.withColumn("row", F.explode(F.array_distinct(F.transform(shards, grid.row))))
         .withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(grid.n_columns - 1))))
-        .select("row", "column", *_FACTS)
+        .select("row", "column", "item", "size", "mask")
     )
 
 
-def _count_tile(lists: pa.Table, facts: pa.Table, wanted: _Wanted, shard_size: int) -> pa.Table:
+def _count_tile(
+    lists: pa.Table, facts: pa.Table, wanted: _Wanted, shard_size: int, n_words: int
+) -> pa.Table:
     """Count the common users between the items of a tile's rows and of its columns."""
-    own_lists, own_facts = _encode_rows(lists, facts)
-    other_lists, other_facts = _encode_columns(lists)
+    own_lists, own_facts = _encode_rows(lists, facts, n_words)
+    other_lists, other_facts = _encode_columns(lists, n_words)
     entries = pa.table({"code": own_lists.flatten(), "user": own_lists.value_parent_indices()})
     audiences = entries.group_by("code", use_threads=False).aggregate([("user", "list")])
 
     found = [np.empty((len(_PAIR_COLUMNS), 0), dtype=np.int64)]
     for code, users in zip(audiences["code"].to_numpy(), audiences["user_list"], strict=True):
-        item, size, mask = own_facts[:, code]
+        (item, size), mask = own_facts[:2, code], own_facts[2:, [code]]
         met = other_lists.take(users.values).flatten().to_numpy()
         codes, n_listed = _tally(met, other_facts.shape[1])
-        other, other_size, other_mask = other_facts.take(codes, axis=1)
-        n_masked = np.bitwise_count(mask & other_mask)
+        others = other_facts.take(codes, axis=1)
+        other, other_size = others[:2]
+        n_masked = np.bitwise_count(mask & others[2:]).sum(axis=0, dtype=np.int64)
         keep = other != item
         n_common = n_listed + n_masked
         similarity = np.where(keep, n_common / (size + other_size - n_common), -1)
@@ -226,21 +253,24 @@ def _count_tile(lists: pa.Table, facts: pa.Table, wanted: _Wanted, shard_size: i
     return pa.table(list(np.concatenate(found, axis=1)), names=_PAIR_COLUMNS)
 
 
-def _encode_rows(lists: pa.Table, facts: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
+def _encode_rows(lists: pa.Table, facts: pa.Table, n_words: int) -> tuple[pa.ListArray, np.ndarray]:
     """The row lists with their items numbered from 0, and each number's item, size and mask."""
     items = lists["row_items"].combine_chunks()
     codes = pc.index_in(items.values, facts["item"])
-    by_code = np.stack([facts[name].to_numpy() for name in _FACTS])
+    masks = pc.list_flatten(facts["mask"]).to_numpy().reshape(len(facts), n_words)
+    by_code = np.vstack([facts["item"].to_numpy(), facts["size"].to_numpy(), masks.T])
     return pa.ListArray.from_arrays(items.offsets, codes), by_code
 
 
-def _encode_columns(lists: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
+def _encode_columns(lists: pa.Table, n_words: int) -> tuple[pa.ListArray, np.ndarray]:
     """The same for the column lists, which bring their facts along."""
     items = lists["column_items"].combine_chunks()
     encoded = items.values.dictionary_encode()
-    by_code = np.empty((len(_FACTS), len(encoded.dictionary)), np.int64)
-    for values, name in zip(by_code, _FACTS, strict=True):
-        values[encoded.indices.to_numpy()] = pc.list_flatten(lists[f"column_{name}s"]).to_numpy()
+    masked = pc.list_flatten(lists["masked_items"]).to_numpy().reshape(-1, 1 + n_words).T
+    by_code = np.zeros((2 + n_words, len(encoded.dictionary)), np.int64)
+    by_code[0] = encoded.dictionary.to_numpy()
+    by_code[1, encoded.indices.to_numpy()] = pc.list_flatten(lists["column_sizes"]).to_numpy()
+    by_code[2:, pc.index_in(masked[0], encoded.dictionary).to_numpy()] = masked[1:]
     return pa.ListArray.from_arrays(items.offsets, encoded.indices), by_code
 
 
