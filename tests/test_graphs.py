@@ -1,13 +1,14 @@
 """Dense cores, core numbers, components and audience overlap against brute force."""
 
+import re
 from collections import Counter
 
 import pytest
 
-from reelforge.operators import joins
+from reelforge.operators import coreness, joins
 from reelforge.operators.components import bipartite_components
 from reelforge.operators.coreness import find_core_numbers
-from reelforge.operators.lineage import stage
+from reelforge.operators.lineage import checkpoint, stage
 from reelforge.operators.minhash import likely_similar_pairs
 from reelforge.operators.overlap import Limits, nearest_items, similar_pairs
 from reelforge.operators.peeling import find_core
@@ -18,7 +19,7 @@ from reelforge.plans.ratings_sql import LINKED_RATINGS_SQL
 from reelforge.sources.values import small_table
 from tests import brute_force
 from tests.brute_force import random_edges
-from tests.support import assert_rows, rows_of, run_sql, without_broadcasts
+from tests.support import assert_rows, plan_of, rows_of, run_sql, without_broadcasts
 
 
 def frame(spark, edges):
@@ -100,6 +101,21 @@ def test_core_numbers_when_the_bounds_do_not_fit_a_broadcast(spark, monkeypatch)
     assert_core_numbers(spark, with_nulls(random_edges(seed=6)))
 
 
+def test_core_numbers_split_hot_keys_and_join_their_blocks_in_place(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows, **figures):
+        plans.append(plan_of(rows))
+        return checkpoint(rows, **figures)
+
+    monkeypatch.setattr(coreness, "checkpoint", recorded)
+    monkeypatch.setattr(coreness, "_N_BLOCKS", "ceil(degree / 4)")
+    with without_broadcasts(spark):
+        assert_core_numbers(spark, with_nulls(random_edges(seed=8)))
+    above_blocks = re.findall(r"Join \[block(.*?)InMemoryTableScan", "".join(plans), re.DOTALL)
+    assert len(above_blocks) > 2 and not any("Exchange" in steps for steps in above_blocks)
+
+
 def test_core_numbers_job(spark, data_dir):
     edges = run_sql(f"SELECT user_id, catalog_id FROM ({LINKED_RATINGS_SQL})", data_dir).fetchall()
     users, items = brute_force.core_numbers(edges)
@@ -149,7 +165,7 @@ def views():
 each_division = pytest.mark.parametrize(
     "limits",
     [Limits(), Limits(heavy_user_items=40), Limits(tile_entries=100, heavy_user_items=2)],
-    ids=["plain", "heavy users", "many tiles and a full mask"],
+    ids=["plain", "heavy users", "many tiles and masks of several words"],
 )
 
 
@@ -172,6 +188,23 @@ def test_a_user_who_rated_everything_does_not_pair_all_items(spark):
     assert_rows(found.groupBy("other", "similarity").count(), [(0, 1.0, n_items - 1), (1, 1.0, 1)])
 
 
+def test_two_hundred_heavy_users_do_not_pair_all_items(spark):
+    n_items = 12_000
+    # Even users have rated everything, and odd users the even items.
+    grid = spark.range(200 * n_items).selectExpr("id % 200 AS user", "id div 200 AS item")
+    found = nearest_items(grid.where("user % 2 = 0 OR item % 2 = 0"), 1)
+    most = n_items // 2 - 1
+    expected = [(0, 200, 1.0, most), (2, 200, 1.0, 1), (1, 100, 1.0, most), (3, 100, 1.0, 1)]
+    assert_rows(found.groupBy("other", "n_common", "similarity").count(), expected)
+
+
+def test_long_masks_count_for_items_that_heavy_users_do_not_list(spark):
+    views = random_edges(seed=7, n_rows=300, n_users=150, n_items=90)
+    views += [(-user, item) for user in range(1, 151) for item in range(0, 90, 1 + user % 3)]
+    found = nearest_items(frame(spark, views), 2, limits=Limits(heavy_user_items=30))
+    assert_rows(found, brute_force.nearest(views, 2))
+
+
 def test_a_split_item_keeps_exact_neighbours_among_many_small_ones(spark):
     views = [(user, 0) for user in range(900)]
     views += [(user, item) for item in (1, 2, 3) for user in range(item, 900, 4 * item)]
