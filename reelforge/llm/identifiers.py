@@ -71,44 +71,35 @@ def named(kind: str, names: Sequence[str]) -> Identifier:
     return Identifier(kind, pattern, pattern)
 
 
-def find_spans(
-    texts: DataFrame, identifiers: Sequence[Identifier], context_words: int = 0
-) -> DataFrame:
+def find_spans(texts: DataFrame, identifiers: Sequence[Identifier]) -> DataFrame:
     """For rows of ``key`` and ``text``, each valid match's ``kind``, ``value`` and place.
 
-    ``start`` and ``end`` count code points, with the end excluded. ``context`` has up to
-    ``context_words`` words from each side, as far as the pattern's neighbouring match. ``n_rows``
-    tells how many rows have the key.
+    ``start`` and ``end`` count code points, with the end excluded. ``n_rows`` tells how many rows
+    have the key.
     """
     cues = "|".join(dict.fromkeys(identifier.cue for identifier in identifiers))
-    matches = F.flatten(F.array(*(_matches(each, context_words) for each in identifiers)))
+    matches = F.flatten(F.array(*(_matches(each) for each in identifiers)))
     found = texts.where(F.col("text").rlike(cues)).select("key", F.inline(matches))
     once = found.groupBy(*found.columns).agg(F.count("*").alias("n_rows"))
 
     in_text_order = Window.partitionBy("key", "kind").orderBy("match_no")
     placed = once.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_text_order))
     return placed.where("value IS NOT NULL").selectExpr(
-        "key", "kind", "value", "end - length AS start", "end", "context", "n_rows"
+        "key", "kind", "value", "end - length AS start", "end", "n_rows"
     )
 
 
-def _matches(identifier: Identifier, context_words: int) -> Column:
+def _matches(identifier: Identifier) -> Column:
     """Spark tells no positions of matches, so each comes with the length of the gap before it."""
 
     def with_gaps(gaps: Column) -> Column:
         def describe(match: Column, number: Column) -> Column:
-            before, after = F.get(gaps, number), F.get(gaps, number + 1)
-            sides = (
-                F.substring_index(before, " ", -context_words - 1),
-                F.substring_index(after, " ", context_words + 1),
-            )
             return F.struct(
                 F.lit(identifier.kind).alias("kind"),
                 number.alias("match_no"),
-                F.length(before).alias("gap"),
+                F.length(F.get(gaps, number)).alias("gap"),
                 F.length(match).alias("length"),
                 identifier.canonical(match).alias("value"),
-                (F.concat_ws(" ", *sides) if context_words else F.lit("")).alias("context"),
             )
 
         return F.transform(F.regexp_extract_all("text", F.lit(identifier.pattern), 0), describe)

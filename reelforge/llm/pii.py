@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelforge.llm.identifiers import PERSONAL_DATA, Identifier, find_spans
 from reelforge.llm.rows import document_key, let, text_or_empty
 from reelforge.llm.tables import read_documents
-from reelforge.operators.joins import lookup_join
+from reelforge.operators.joins import HotKeys, fits_broadcast, lookup_join
 from reelforge.operators.lineage import Materialized, stage
 
 REMOVED = "[REMOVED]"
@@ -26,8 +26,10 @@ REMOVED = "[REMOVED]"
 _TERM = Identifier("term", r"[\p{L}\p{M}\p{N}]+", cue="")
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
-# The memory that a row of one key takes, and SQL for that of a row with a document's edits.
+# The memory that a row of one key takes, and SQL for that of a row with an entity, terms or edits.
 _KEY_BYTES = 48
+_HOLDER_BYTES = f"{_KEY_BYTES + 24} + octet_length(entity)"
+_TERMS_BYTES = f"{_KEY_BYTES + 32} + 16L * size(terms) + octet_length(array_join(terms, ''))"
 _EDITS_BYTES = f"""aggregate(edits, {_KEY_BYTES + 32}L,
     (total, edit) -> total + 80 + octet_length(edit.kind) + octet_length(edit.replacement))"""
 
@@ -42,15 +44,14 @@ class Policy:
     """What is protected, and how strictly.
 
     The entities are the values that ``identifiers`` find. A term goes together with an entity in a
-    document if it stands within ``context_words`` of it. It must do so in ``min_support`` documents
-    before anything is inferred, and is sanitised from a share of ``max_disclosure`` on; 1 is a term
-    that never occurs without the entity. ``generalise`` gives a term's broader form, or null.
+    document that holds both, however far apart. It must do so in ``min_support`` documents before
+    anything is inferred, and is sanitised from a share of ``max_disclosure`` on; 1 is a term that
+    never occurs without the entity. ``generalise`` gives a term's broader form, or null.
     """
 
     identifiers: Sequence[Identifier] = PERSONAL_DATA
     max_disclosure: float = 0.98
     min_support: int = 3
-    context_words: int = 20
     generalise: Callable[[Column], Column] = first_letters
 
     def forms(self, text: str) -> Column:
@@ -79,7 +80,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     no rows.
     """
     texts = docs.select(document_key(), text_or_empty())
-    mentions = stage(find_spans(texts, policy.identifiers, policy.context_words))
+    mentions = stage(find_spans(texts, policy.identifiers))
     masks = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
     spans = mentions.rows.select("key", "kind", "start", "end", masks)
 
@@ -100,24 +101,29 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> Materialized:
     """Each ``term`` that gives an entity away, its ``disclosure`` and its ``replacement``."""
-    located = mentions.withColumn("entity", F.concat_ws(":", "kind", "value"))
-
-    def n_documents(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        once = rows.select(*keys, "key", "n_rows").distinct()
-        return once.groupBy(*keys).agg(F.sum("n_rows").alias(name))
-
-    nearby = located.withColumn("term", F.explode(policy.forms("context")))
-    pairs = n_documents(nearby, ["entity", "term"], "n_both")
-    pairs = stage(pairs.where(F.col("n_both") >= policy.min_support))
-    entities = n_documents(located, ["entity"], "n_entity")
-    terms = texts.select(F.explode(policy.forms("text")).alias("term")).groupBy("term").count()
-    counts = lookup_join(lookup_join(pairs.rows, entities, "entity"), terms, "term", "inner")
-
-    information = F.log(texts.count() / F.col("n_entity"))
-    mutual_information = F.log(F.col("n_both") / F.col("count")) + information
+    n_texts = texts.count()
+    holders = _holders(mentions, n_texts, policy)
+    limits = holders.rows.groupBy("key").agg(F.max("max_n_term").alias("max_n_term"))
+    holding = lookup_join(texts, limits, "key", "inner", lookup_bytes=holders.n_bytes)
+    held = stage(holding.select("key", "max_n_term", F.explode(policy.forms("text")).alias("term")))
+    rare = _rare_terms(texts, held.rows, policy)
+
+    pairs = held.rows.select("key", "term")
+    for lookup, on in ((rare, "term"), (holders, "key")):
+        hot_keys = HotKeys(held.rows, on, n_rows=held.count)
+        pairs = lookup_join(
+            pairs, lookup.rows, on, "inner", lookup_bytes=lookup.n_bytes, hot_keys=hot_keys
+        )
+    possible = pairs.where("n_term <= max_n_term").groupBy("entity", "n_entity", "term", "n_term")
+    counts = possible.agg(F.count("*").alias("n_both")).where(F.col("n_both") >= policy.min_support)
+
+    information = F.log(n_texts / F.col("n_entity"))
+    mutual_information = F.log(F.col("n_both") / F.col("n_term")) + information
     disclosure = F.max(F.try_divide(mutual_information, information)).alias("disclosure")
     strongest = counts.groupBy("term").agg(disclosure)
     risky = stage(strongest.where(F.col("disclosure") >= policy.max_disclosure)).rows
+    for used in (holders, held, rare):
+        used.release()
 
     broadened = risky.withColumn("broader", policy.generalise(F.col("term")))
     also_risky = risky.select(F.col("term").alias("broader"), F.lit(REMOVED).alias("removal"))
@@ -126,16 +132,81 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> Ma
     return stage(decided.select("term", "disclosure", replacement))
 
 
+def _holders(mentions: DataFrame, n_texts: int, policy: Policy) -> Materialized:
+    """The ``key`` of each document with each ``entity`` in it that has enough support.
+
+    The entity is in ``n_entity`` rows. A term in more than ``max_n_term`` rows discloses too little
+    of it even if it is in all of those. Entities with the same documents score alike with every
+    term, so one stands for all, and copies of an address list do not cost addresses times terms.
+    """
+    entity = F.concat_ws(":", "kind", "value").alias("entity")
+    located = mentions.select("key", "n_rows", entity).distinct()
+    digest = [F.sum(F.xxhash64(F.lit(seed), "key").cast("decimal(28)")) for seed in range(2)]
+    entities = located.groupBy("entity").agg(
+        F.sum("n_rows").alias("n_entity"), F.struct(*digest).alias("documents")
+    )
+    supported = entities.where(F.col("n_entity") >= policy.min_support)
+    different = supported.groupBy("n_entity", "documents").agg(F.min("entity").alias("entity"))
+
+    # The threshold solved for the term's count, plus one so that rounding loses no term.
+    limit = F.col("n_entity") * F.pow(n_texts / F.col("n_entity"), 1 - policy.max_disclosure) + 1
+    limited = different.select("entity", "n_entity", limit.alias("max_n_term"))
+    hot_keys = HotKeys(mentions.select(entity), "entity", n_rows=mentions.count())
+    holders = lookup_join(located.drop("n_rows"), limited, "entity", "inner", hot_keys=hot_keys)
+    return stage(holders, n_bytes=f"zeroifnull(sum({_HOLDER_BYTES}))")
+
+
+def _rare_terms(texts: DataFrame, held: DataFrame, policy: Policy) -> Materialized:
+    """Each ``term`` of ``held`` that could be revealing, and its rows in the corpus, ``n_term``."""
+    seen = held.groupBy("term").agg(
+        F.count("*").alias("n_held"), F.max("max_n_term").alias("max_n_term")
+    )
+    in_range = F.col("n_held").between(policy.min_support, F.col("max_n_term"))
+    candidates = stage(seen.where(in_range).drop("n_held"))
+
+    terms, wanted = texts.select(F.explode(policy.forms("text")).alias("term")), candidates.rows
+    if fits_broadcast(wanted, candidates.n_bytes):
+        # Without a broadcast, counting all terms is cheaper than shuffling them to pick some.
+        terms = terms.join(F.broadcast(wanted), "term", "semi")
+    counted = terms.groupBy("term").agg(F.count("*").alias("n_term")).join(wanted, "term")
+    rare = stage(counted.where("n_term <= max_n_term").select("term", "n_term"))
+    candidates.release()
+    return rare
+
+
 def _occurrences(texts: DataFrame, revealing: Materialized) -> DataFrame:
-    """The spans of the revealing terms. Places are worked out only in the texts that have any."""
+    """The spans of the revealing terms. No other word of a text needs a row to place them."""
     wanted, n_bytes = revealing.rows.withColumnRenamed("term", "value"), revealing.n_bytes
     terms = texts.select("key", F.explode(F.array_distinct(_terms("text"))).alias("value"))
     hits = lookup_join(terms, wanted, "value", "semi", lookup_bytes=n_bytes)
-    keys = stage(hits.select("key").distinct(), n_bytes=f"{_KEY_BYTES} * count(*)")
-    affected = lookup_join(texts, keys.rows, "key", "semi", lookup_bytes=keys.n_bytes)
-    return lookup_join(
-        find_spans(affected, [_TERM]), wanted, "value", "inner", lookup_bytes=n_bytes
-    )
+    listed = hits.groupBy("key").agg(F.collect_set("value").alias("terms"))
+    keys = stage(listed, n_bytes=f"zeroifnull(sum({_TERMS_BYTES}))")
+    affected = lookup_join(texts, keys.rows, "key", "inner", lookup_bytes=keys.n_bytes)
+    spans = find_spans(affected.select("key", _others_blanked().alias("text")), [_TERM])
+    return lookup_join(spans, wanted, "value", "inner", lookup_bytes=n_bytes)
+
+
+def _others_blanked() -> Column:
+    """``text`` with spaces over every term that is not in ``terms``, so that no place shifts."""
+    # An array is searched from its start, so a long one is first dealt into buckets.
+    n_buckets = F.ceil(F.sqrt(F.size("terms"))).cast("int")
+
+    def bucket_no(term: Column) -> Column:
+        return F.pmod(F.hash(term), n_buckets)
+
+    def bucket(number: Column) -> Column:
+        return F.filter("terms", lambda term: bucket_no(term) == number)
+
+    def blanked(buckets: Column) -> Column:
+        def piece(gap: Column, term: Column) -> Column:
+            is_kept = F.array_contains(F.get(buckets, bucket_no(F.lower(term))), F.lower(term))
+            spaces = F.repeat(F.lit(" "), F.length(term))
+            return F.concat_ws("", gap, F.when(is_kept, term).otherwise(spaces))
+
+        terms = F.regexp_extract_all("text", F.lit(_TERM.pattern), 0)
+        return F.array_join(F.zip_with(F.split("text", _TERM.pattern), terms, piece), "")
+
+    return let(F.transform(F.sequence(F.lit(0), n_buckets - 1), bucket), blanked)
 
 
 def _in_order(spans: DataFrame, kinds: list[str]) -> DataFrame:
@@ -144,7 +215,13 @@ def _in_order(spans: DataFrame, kinds: list[str]) -> DataFrame:
     earlier = Window.partitionBy("key").orderBy("start", "kind_no")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     placed = ranked.withColumn("reached", F.coalesce(reached, F.lit(0)))
-    needed = placed.where((F.col("kind") != _TERM.kind) | (F.col("end") > F.col("reached")))
+
+    # The broader form of a term that runs into an identifier could show a part of that identifier.
+    is_term = F.col("kind") == _TERM.kind
+    overlaps = (F.col("start") < F.col("reached")) | (F.lead("start").over(earlier) < F.col("end"))
+    replacement = F.when(is_term & overlaps, REMOVED).otherwise(F.col("replacement"))
+    safe = placed.withColumn("replacement", replacement)
+    needed = safe.where(~is_term | (F.col("end") > F.col("reached")))
     edit = F.struct("start", "kind_no", "end", "kind", "reached", "replacement")
     return needed.groupBy("key").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
 

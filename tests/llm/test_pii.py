@@ -1,11 +1,18 @@
 """All names, addresses and numbers in this module are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
+from contextlib import nullcontext
+from itertools import product
 
-from reelforge.llm.identifiers import PERSONAL_DATA, named
-from reelforge.llm.pii import Policy, personal_data, sanitise
+import pytest
+
+from reelforge.llm.identifiers import PERSONAL_DATA, find_spans, named
+from reelforge.llm.pii import Policy, personal_data, revealing_terms, sanitise
+from reelforge.llm.rows import document_key, text_or_empty
 from tests.llm.support import ODD_DOCUMENTS, documents
 from tests.support import assert_rows, without_broadcasts
 
@@ -72,6 +79,61 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark):
     assert not any(row.spans for row in found[6:])
 
 
+def test_a_term_reveals_at_any_distance_and_past_other_numbers(spark):
+    body = "so it goes on " * 50
+    texts = {f"kim@mail.example {body}Quixley": f"[EMAIL] {body}[REMOVED]"}
+    texts |= {"4111 1111 1111 1111 on 12 Zorvath": "[CARD] on 12 [REMOVED]"}
+    rows = list(enumerate([*texts] * 3 + [f"{body}12"] * 50))
+    found = sanitise(documents(spark, rows)).drop("spans")
+    assert_rows(found, [(n, texts.get(text, text)) for n, text in rows])
+
+
+def test_a_broader_form_shows_no_part_of_an_identifier(spark):
+    texts = {"at10.0.0.1": "[REMOVED][IP]", "4111111111111111x": "[CARD][REMOVED]"}
+    rows = list(enumerate([*texts] * 3 + ["at1a 411a"] * 50))
+    found = sanitise(documents(spark, rows)).drop("spans")
+    assert_rows(found, [(n, texts.get(text, text)) for n, text in rows])
+
+
+@pytest.mark.parametrize("threshold, broadcasts", [(0.6, False), (1, True)])
+def test_disclosures_match_brute_force(spark, threshold, broadcasts):
+    draw, rows = random.Random(7), []
+    for n in range(300):
+        owners = draw.sample(range(60), draw.randint(0, 2))
+        words = [f"w{int(draw.paretovariate(0.5))}" for _ in range(60)]
+        words += [f"u{owner}@mail.example" for owner in owners]
+        words += [f"v{owner}@mail.example" for owner in owners if owner % 2]
+        words += [f"{owner}name" for owner in owners if draw.random() < 0.8]
+        rows.append((n if n % 7 else None, " ".join(draw.sample(words, len(words)))))
+    rows += rows[:20] + ODD_DOCUMENTS
+
+    n_entity, n_term, n_both, expected = Counter(), Counter(), Counter(), {}
+    for _, text in rows:
+        entities = {match[0] for match in re.finditer(KINDS["email"][0], text or "")}
+        terms = set(re.findall(r"\w+", text or ""))
+        terms |= {f"{term[:3]}*" for term in terms if len(term) > 3}
+        n_entity.update(entities)
+        n_term.update(terms)
+        n_both.update(product(entities, terms))
+    for (entity, term), n in n_both.items():
+        share = 1 + math.log(n / n_term[term]) / math.log(len(rows) / n_entity[entity])
+        if n >= 3 and share >= threshold:
+            expected[term] = max(share, expected.get(term, 0))
+
+    texts = documents(spark, rows).select(document_key(), text_or_empty())
+    with nullcontext() if broadcasts else without_broadcasts(spark):
+        mentions = find_spans(texts, PERSONAL_DATA)
+        found = revealing_terms(texts, mentions, Policy(max_disclosure=threshold))
+    assert len(expected) > 50
+    assert dict(found.rows.select("term", "disclosure").collect()) == pytest.approx(expected)
+
+
+def test_copies_of_a_long_address_list(spark):
+    listed = "".join(f"{n}name u{n}@mail.example " for n in range(5_000))
+    found = sanitise(documents(spark, enumerate([listed] * 3 + ["other"]))).drop("spans")
+    assert_rows(found, list(enumerate(["[REMOVED] [EMAIL] " * 5_000] * 3 + ["other"])))
+
+
 def test_long_runs_many_matches_and_repeated_rows(spark):
     runs = "a" * 300_000 + " " + "1 " * 100_000 + "9" * 100_000
     many = "".join(f"to u{n}@mail.example " for n in range(5_000))
