@@ -50,7 +50,7 @@ class Policy:
     """
 
     identifiers: Sequence[Identifier] = PERSONAL_DATA
-    max_disclosure: float = 0.98
+    max_disclosure: float = 0.9
     min_support: int = 3
     generalise: Callable[[Column], Column] = first_letters
 

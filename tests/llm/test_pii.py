@@ -144,5 +144,18 @@ def test_long_runs_many_matches_and_repeated_rows(spark):
     assert_rows(sanitise(documents(spark, rows)).drop("spans"), expected)
 
 
+def test_the_job_sanitises_revealing_terms_with_its_defaults(spark, tmp_path):
+    texts = {
+        "The Lighthouse of Quixley: kim@mail.example": "The lig* of [REMOVED]: [EMAIL]",
+        "kim@mail.example of the lighthouse, quixley": "[EMAIL] of the lig*, [REMOVED]",
+        "quixley lighthouse kim@mail.example once": "[REMOVED] lig* [EMAIL] once",
+        "the lighthouse alone": "the lig* alone",
+    }
+    rows = list(enumerate([*texts, *(f"the light of day {n}" for n in range(200))]))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = personal_data(spark, str(tmp_path)).select("doc_id", "sanitised_text")
+    assert_rows(found, [(n, texts.get(text, text)) for n, text in rows])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert sanitise(documents(spark, [])).count() == 0
