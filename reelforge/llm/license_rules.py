@@ -70,10 +70,11 @@ SENTENCES = {
 }
 
 # Every known sentence holds one of these. No other sentence needs to be normalised.
+# A space stands for any run of signs other than letters and digits.
 CUES = (
-    "advertising", "apache", "bsd", "cc0", "cc by", "cc-by", "commons", "copyright", "©", "domain",
-    "endorse", "gpl", "liable", "licen", "permission", "redistribut", "reserved", "under",
-    "warrant",
+    "advertising", "apache", "bsd", "cc0", "cc by", "commons", "copyright", "©", "domain",
+    "endorse", "epl ", "gpl", "identifier", "liable", "licen", "mpl ", "permission", "redistribut",
+    "reserved", "under", "warrant",
 )
 
 # A sentence that has one of these and is not known deserves a look by a person.

@@ -7,6 +7,7 @@ of it is one projection: nothing is shuffled, and no Python runs in a task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -25,11 +26,13 @@ UNKNOWN = "Unknown"
 # A full stop that ends no abbreviation, or a line without words. Notices wrap over single breaks.
 _SENTENCE_END = r"\.(?<!\b(?:v|ver|inc|ltd)\.)[^\s\p{L}\p{N}]{0,4}\s|\n[^\n\p{L}\p{N}]{0,80}\n"
 
+_SEPARATOR = r"[^\p{L}\p{N}]+"
+
 _NORMALISATION = (
     ("©", " copyright "),
     (r"(?<=[0-9])\+", " or later"),
     (r"(?<=[0-9])\.0\b", ""),
-    (r"[^\p{L}\p{N}]+", " "),
+    (_SEPARATOR, " "),
     ("licenc", "licens"),
     (r"gplv?(?=[0-9])", "gpl "),
     (r"\b(?:version|ver|v) ?(?=[0-9])", ""),
@@ -54,7 +57,7 @@ def scan_licenses(
     """
 
     def has_cue(text: Column) -> Column:
-        return reduce(or_, (text.contains(cue) for cue in cues))
+        return reduce(or_, (_holds(text, cue) for cue in cues))
 
     def sequence(text: Column) -> Column:
         legal = F.filter(F.split(text, _SENTENCE_END), has_cue)
@@ -83,6 +86,13 @@ def scan_licenses(
     )
 
 
+def _holds(text: Column, cue: str) -> Column:
+    """Whether the text has the cue, with any separator in place of each of the cue's spaces."""
+    words = cue.split(" ")
+    found = text.contains(words[0])
+    return found & text.rlike(_SEPARATOR.join(map(re.escape, words))) if words[1:] else found
+
+
 def _rewritten(text: Column, rewrites: Sequence[tuple[str, str]]) -> Column:
     return reduce(lambda so_far, rewrite: F.regexp_replace(so_far, *rewrite), rewrites, text)
 

@@ -1,5 +1,6 @@
 """The copyright holders in this module are made up for the tests."""
 
+from reelforge.llm.license_rules import SENTENCES
 from reelforge.llm.licenses import license_scan, scan_licenses
 from tests.llm.support import ODD_DOCUMENTS, documents
 from tests.support import assert_rows, run_sql
@@ -37,6 +38,11 @@ CASES = [
     ("Subject to the terms of the Mozilla Public License, v. 2.0. Hi.", ["MPL-2.0"], "copyleft"),
     ("LICENSED | UNDER!! THE APACHE LICENSE,### VERSION 2.0.", ["Apache-2.0"], "permissive"),
     ("MIT licensed. Photos: CC BY-NC-SA 3.0. MIT licensed.", ["MIT", "CC-BY-NC-SA-3.0"], "restricted"),
+    ("Code: MPL-2.0.", ["MPL-2.0"], "copyleft"),
+    ("EPL 2.0", ["EPL-2.0"], "copyleft"),
+    ("Photo: CC\nBY-NC 4.0", ["CC-BY-NC-4.0"], "restricted"),
+    ("Photo: CC\N{NO-BREAK SPACE}BY-NC 4.0", ["CC-BY-NC-4.0"], "restricted"),
+    ("Identifier: MIT", ["MIT"], "permissive"),
     ("© 2021 Example. All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("Ask us for a licence.", [], "unknown"),
@@ -44,6 +50,26 @@ CASES = [
     ("Plain words. " * 100_000 + "Released into the public domain", ["Public-Domain"], "public-domain"),
 ]
 
+# The barest wordings of every known sentence.
+WORDINGS = [
+    "never released under it", "not in the public domain",
+    "permission is hereby granted free of charge to any person obtaining a copy",
+    "the above copyright notice and this permission notice shall be included",
+    "permission to use copy modify and distribute this software for any purpose with or without "
+    "fee is hereby granted",
+    "redistribution and use in source and binary forms with or without modification are permitted",
+    BSD_SOURCE, BSD_BINARY, BSD_NAME,
+    "all advertising materials mentioning features or use of this software", "unlicense",
+    "apache 2", "you may not use this file except in compliance with the license",
+    "you may obtain a copy of the license at", "mpl 2", "mpl v2", "epl 2", "epl version 2",
+    "see the gnu general public license", "agpl 3", "lgpl 3", "lgpl 2 1", "gplv3", "gpl 2 or later",
+    "under lgpl", "identifier gpl", "cc0", "creative commons zero", "creative commons attribution",
+    "cc by nc nd", "cc by nc sa", "cc by nc", "cc by nd", "cc by sa 3", "cc by 4", "under mit",
+    "identifier mit", "mit licence", "under isc", "identifier isc", "bsd 3 clause", "2 clause bsd",
+    "is in the public domain", "without warranty", "in no event shall we be liable",
+    "copyright 2020", "© 2020", "all rights reserved",
+]
+
 
 def test_notices_and_odd_rows(spark):
     docs = documents(spark, [*((n, case[0]) for n, case in enumerate(CASES)), *ODD_DOCUMENTS])
@@ -52,6 +78,15 @@ def test_notices_and_odd_rows(spark):
     assert_rows(scan_licenses(docs).drop("sentence_ids"), expected)
 
 
+def test_cues_change_no_result(spark):
+    separators = [" ", "-", "_", "/", "\n", "\t", "\xa0", "\u2011", "  ", "\n * "]
+    texts = [words.replace(" ", separator) for words in WORDINGS for separator in separators]
+    docs = documents(spark, enumerate(texts))
+    unfiltered = scan_licenses(docs, cues=[""]).collect()
+    assert {name for row in unfiltered for name in row.sentence_ids} >= set(SENTENCES)
+    assert sorted(scan_licenses(docs).collect()) == sorted(unfiltered)
+
+
 def test_a_foreign_clause_breaks_a_rule(spark):
     text = BSD_GRANT + BSD_SOURCE + "Licensees owe us a cake. " + BSD_BINARY
     found = scan_licenses(documents(spark, [(1, text)])).first()
