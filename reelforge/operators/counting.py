@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.operators.joins import lookup_join
+from reelforge.operators.joins import HotKeys, lookup_join
 from reelforge.operators.ranking import with_rank
-from reelforge.operators.tasks import task_count
+from reelforge.operators.tasks import task_count, tasks_to_hold
 
 # The most rows that one task makes from one input row.
 _ROWS_PER_PIECE = 4096
@@ -21,6 +21,25 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def dealt_by(
+    rows: DataFrame, keys: Sequence[str], n_rows: int, hot_keys: HotKeys | None = None
+) -> DataFrame:
+    """Deal about ``n_rows`` rows out to tasks of a bounded size, to be grouped by ``keys`` or more.
+
+    Where most groups are tiny, grouping a scan holds a whole split of its files in memory and
+    hardly shrinks it. This shuffle takes the place of the grouping's own. Only if there are hot
+    keys, whose rows are spread by where they came from, does a second one follow.
+    """
+    n_tasks = tasks_to_hold(rows.sparkSession, n_rows)
+    if n_tasks == 1:
+        return rows
+    hot_hashes = (hot_keys or HotKeys(rows, *keys, n_rows=n_rows)).hashes
+    if not hot_hashes:
+        return rows.repartition(n_tasks, *keys)
+    salt = F.when(F.xxhash64(*keys).isin(hot_hashes), F.spark_partition_id())
+    return rows.repartition(n_tasks, *keys, salt)
+
+
 def value_counts(rows: DataFrame, column: str, *figures: Column) -> DataFrame:
     """``n_rows`` and any further aggregates per value, ranked largest first. Null is a value."""
     counts = rows.groupBy(column).agg(F.count("*").alias("n_rows"), *figures)

@@ -3,16 +3,32 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.operators.counting import dealt_by
 from reelforge.operators.joins import HotKeys, lookup_join
 from reelforge.operators.lineage import checkpoint, stage
+from reelforge.operators.tasks import ship_with_tasks, task_count
+
+ship_with_tasks(__name__)
 
 _HASHES_PER_BAND = 4
+_MINIMA = [f"minimum_{n}" for n in range(_HASHES_PER_BAND)]
 _BITS = [f"bits_{n}" for n in range(_HASHES_PER_BAND)]
 
+# The constants of the XXH64 hash function.
+_PRIME_1, _PRIME_2, _PRIME_3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+_PRIME_4, _PRIME_5 = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+
+# Candidates are checked on slices of the users that have about this many rows.
+_ROWS_PER_SLICE = 8_000_000
+
 
 def likely_similar_pairs(
     views: DataFrame,
@@ -29,30 +45,90 @@ def likely_similar_pairs(
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"The similarity must be above 0 and at most 1, got {min_similarity}.")
-    members = stage(views.groupBy("user", "item").count()).rows
+    dealt = dealt_by(views.select("user", "item"), ["user", "item"], views.count())
+    members = stage(dealt.groupBy("user", "item").count()).rows
     hot_items = HotKeys(members, "item")
     sizes = members.groupBy("item").agg(F.count("*").alias("size"), F.sum("count").alias("n_views"))
-    items = checkpoint(sizes.where(F.col("n_views") >= min_views).drop("n_views"))
+    items = checkpoint(
+        sizes.where(F.col("n_views") >= min_views).drop("n_views"), n_rows="zeroifnull(sum(size))"
+    )
     audiences = lookup_join(
         members, items.rows, "item", "inner", lookup_bytes=items.n_bytes, hot_keys=hot_items
     )
+    # With an item's users in one task, its minima are not kept and shuffled once per task.
+    audiences = dealt_by(audiences, ["item"], items.figures["n_rows"], hot_items)
     n_bands = math.ceil(-math.log(miss_rate) / min_similarity**_HASHES_PER_BAND)
     pairs = checkpoint(_candidates(_bands(audiences, n_bands), n_bands, min_similarity, strip_size))
 
-    asked = lookup_join(
-        members, pairs.rows, "item", "inner", lookup_bytes=pairs.n_bytes, hot_keys=hot_items
-    )
-    common = asked.join(members.selectExpr("user", "item AS other"), ["user", "other"], "semi")
-    counts = common.groupBy("item", "other", "both_sizes").count()
+    counts = pairs.rows.join(_common_users(members, pairs.rows, hot_items), ["item", "other"])
     scored = counts.selectExpr("item", "other", "count / (both_sizes - count) AS similarity")
     return scored.where(F.col("similarity") >= min_similarity)
 
 
+def _common_users(members: DataFrame, pairs: DataFrame, hot_items: HotKeys) -> DataFrame:
+    """The exact ``count`` of users that each ``item`` shares with its ``other``.
+
+    A task holds one slice of the users for all paired items and counts every pair in place, so an
+    audience is not copied for each pair that it takes part in.
+    """
+
+    def count_slice(lists: pa.Table) -> pa.Table:
+        users, others = (lists[name].combine_chunks() for name in ("users", "others"))
+        encoded = users.values.dictionary_encode()
+        audiences = pa.LargeListArray.from_arrays(users.offsets.cast("int64"), encoded.indices)
+        partners = pa.ListArray.from_arrays(
+            others.offsets, pc.index_in(others.values, lists["item"])
+        )
+        is_member, counts = np.zeros(len(encoded.dictionary), bool), []
+        for own, places in zip(audiences, partners, strict=True):
+            codes = own.values.to_numpy()
+            is_member[codes] = True
+            counts += [
+                np.count_nonzero(is_member.take(met.values.to_numpy())) if met.is_valid else 0
+                for met in audiences.take(places.values)
+            ]
+            is_member[codes] = False
+        found = [lists["item"].take(others.value_parent_indices()), others.flatten()]
+        counted = pa.table([*found, np.array(counts, np.int64)], ["item", "other", "count"])
+        return counted.filter(pc.greater(counted["count"], 0))
+
+    ends = pairs.selectExpr("stack(2, item, other, other, NULL) AS (item, other)")
+    paired = stage(ends.groupBy("item").agg(F.collect_list("other").alias("others")))
+    asked = lookup_join(
+        members,
+        paired.rows.select("item"),
+        "item",
+        "semi",
+        lookup_bytes=64 * paired.count,
+        hot_keys=hot_items,
+    )
+    n_slices = max(task_count(members.sparkSession), math.ceil(asked.count() / _ROWS_PER_SLICE))
+    sliced = asked.withColumn("slice", F.pmod(F.xxhash64("user"), F.lit(n_slices)).cast("int"))
+    lists = sliced.repartition("item", "slice").groupBy("item", "slice")
+    lists = lists.agg(F.collect_list("user").alias("users")).join(paired.rows, "item")
+    return (
+        lists.repartitionById(n_slices, "slice")
+        .groupBy("slice")
+        .applyInArrow(count_slice, ends.withColumn("count", F.lit(None).cast("bigint")).schema)
+        .groupBy("item", "other")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
 def _bands(audiences: DataFrame, n_bands: int) -> DataFrame:
     """Each item's ``size`` and ``bucket`` per band, with a signature of one bit per minimum."""
-    banded = audiences.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
-    minima = [F.min(F.xxhash64(F.lit(n), "band", "user")) for n in range(_HASHES_PER_BAND)]
-    bands = stage(banded.groupBy("item", "size", "band").agg(F.array(*minima).alias("minima"))).rows
+    seeds = [f"xxhash64({n}, band)" for n in range(_HASHES_PER_BAND)]
+    per_band = f"transform(sequence(0, {n_bands - 1}), band -> array({', '.join(seeds)}))"
+    seeds = np.array(audiences.sparkSession.sql(f"SELECT {per_band}").first()[0], np.int64)
+    is_number = dict(audiences.dtypes)["user"] == "bigint"
+    users = audiences.select("item", "size", F.col("user") if is_number else F.xxhash64("user"))
+    minima = [f"bigint(NULL) AS {name}" for name in _MINIMA]
+    parts = users.sortWithinPartitions("item").mapInArrow(
+        lambda batches: _minima(batches, seeds),
+        users.selectExpr("item", "size", "int(NULL) AS band", *minima).schema,
+    )
+    least = F.array(*map(F.min, _MINIMA)).alias("minima")
+    bands = stage(parts.groupBy("item", "size", "band").agg(least)).rows
     bits = (f"bit_or(shiftleft(minima[{n}] & 1, band)) AS {name}" for n, name in enumerate(_BITS))
     signatures = bands.where("band < 64").groupBy("item").agg(*map(F.expr, bits))
     return bands.select(
@@ -60,6 +136,37 @@ def _bands(audiences: DataFrame, n_bands: int) -> DataFrame:
     ).join(signatures, "item")
 
 
+def _minima(batches: Iterator[pa.RecordBatch], seeds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each run of one item's rows and each band, the least hashes by the band's seeds."""
+    for batch in filter(len, batches):
+        codes = batch["item"].dictionary_encode().indices.to_numpy()
+        starts = np.flatnonzero(np.diff(codes, prepend=-1))
+        hashes = _hashes(batch.column(2).to_numpy(), seeds.ravel())
+        least = np.column_stack([np.minimum.reduceat(each, starts) for each in hashes])
+        items = batch.select(["item", "size"]).take(starts.repeat(len(seeds)))
+        bands = np.tile(np.arange(len(seeds), dtype=np.int32), len(starts))
+        columns = [*items.columns, bands, *least.reshape(-1, _HASHES_PER_BAND).T]
+        yield pa.record_batch(columns, ["item", "size", "band", *_MINIMA])
+
+
+def _hashes(numbers: np.ndarray, seeds: np.ndarray) -> Iterator[np.ndarray]:
+    """XXH64 of 64-bit numbers under each seed, sharing the steps that do not depend on it."""
+
+    def rotated(words: np.ndarray, n_bits: int) -> np.ndarray:
+        return words << n_bits | words >> (64 - n_bits)
+
+    lanes = rotated(rotated(numbers.view(np.uint64) * _PRIME_2, 31) * _PRIME_1, 27)
+    for start in rotated(seeds.view(np.uint64) + (_PRIME_5 + 8), 27):
+        words = lanes ^ start
+        words *= _PRIME_1
+        words += _PRIME_4
+        for n_bits, prime in ((33, _PRIME_2), (29, _PRIME_3)):
+            words ^= words >> n_bits
+            words *= prime
+        words ^= words >> 32
+        yield words.view(np.int64)
+
+
 def _candidates(
     bands: DataFrame, n_bands: int, min_similarity: float, strip_size: int
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,9 @@ Output = TypeVar("Output")
 # With fewer narrow rows than this, starting a task and its file costs more than its work.
 _FEWEST_ROWS_PER_TASK = 25_000
 
+# A task groups or sorts this many narrow rows within a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need not have it installed."""
@@ -29,6 +33,12 @@ def task_count(spark: SparkSession) -> int:
     return max(n_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_to_hold(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks keep ``n_rows`` narrow rows in memory; if not just one, all that can run."""
+    n_tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    return max(n_tasks, task_count(spark)) if n_tasks > 1 else 1
+
+
 def sized_for(rows: DataFrame, n_rows: int) -> DataFrame:
     """Use no more tasks than about ``n_rows`` narrow rows are worth. Large work keeps its own."""
     return rows.coalesce(min(n_rows // _FEWEST_ROWS_PER_TASK + 1, 2**31 - 1))
