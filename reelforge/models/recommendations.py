@@ -4,11 +4,15 @@ Items are clustered into cells, each with a centre and a radius. A user first sc
 whose centres promise most, which sets a bar. No item can score above its centre by more than the
 radius times the length of the user's vector, so only the cells that could still beat the bar are
 opened. The lists are exactly those of the user's own vector.
+
+A task holds a block of users and a whole shelf of cells, and opens the cells in memory. A user is
+therefore shuffled once per shelf, however many cells are worth a visit.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +22,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.text import title_key
-from reelforge.functions.vectors import dot, matrix_literal
 from reelforge.models.clustering import cluster
 from reelforge.models.evaluation import is_held_out_rating
 from reelforge.models.factors import RANK, FactorModel
 from reelforge.operators.joins import lookup_join
 from reelforge.operators.lineage import Materialized, checkpoint, stage
 from reelforge.operators.ranking import top_per_group, with_rank
+from reelforge.operators.tasks import ship_with_tasks
 from reelforge.plans.dense import prune, read_linked
 from reelforge.plans.ratings import MIN_RATINGS, name_items
 from reelforge.sources.saved import Workspace
 from reelforge.sources.tables import read_table
 
+ship_with_tasks(__name__)
+
 _FIRST_CELLS = 3
 
-# A task scores about this many users against this many items of one cell.
+# A task holds about this many users and this many items.
+_USERS_PER_BLOCK = 16_384
+_ITEMS_PER_SHELF = 500_000
+
+# It scores at most this many users against about this many items of one cell at a time.
 _USERS_PER_TILE = 4096
 _ITEMS_PER_TILE = 1024
 
@@ -47,37 +57,34 @@ def recommend(
     # With the bias as a last component, an item's fit is one inner product.
     users = stage(model.users.selectExpr("user_id", "bias", "array_append(vector, 1D) AS taste"))
     points = model.items.selectExpr(f"{model.item} AS item", "array_append(vector, bias) AS point")
-    items, cells = _index_items(stage(points), n_cells)
+    items, n_shelves = _index_items(stage(points), n_cells)
     rated = training.selectExpr("user_id", f"{model.item} AS item")
-    seen = lookup_join(rated, items.drop("point"), "item", "inner").groupBy(
-        "user_id", "cell", "part"
+    if n_shelves > 1:
+        rated = lookup_join(rated, items.select("item", "shelf"), "item", "inner")
+    else:
+        rated = rated.withColumn("shelf", F.lit(0))
+    seen = rated.groupBy("user_id", "shelf").agg(F.collect_set("item").alias("seen"))
+
+    n_cores = training.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(n_cores, math.ceil(users.count / _USERS_PER_BLOCK))
+    visitors = (
+        users.rows.withColumn("shelf", F.explode(F.expr(f"sequence(0, {n_shelves - 1})")))
+        .join(seen, ["user_id", "shelf"], "left")
+        .withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(n_blocks)))
     )
-    seen = stage(seen.agg(F.collect_set("item").alias("seen"))).rows
-
-    promise = " + ".join(f"taste[{i}] * cell[{i}]" for i in range(RANK + 1))
-    prospects = users.rows.withColumns(
-        {"cells": matrix_literal(cells), "length": F.sqrt(dot("taste", "taste", RANK + 1))}
-    ).selectExpr(
-        *users.rows.columns,
-        f"""sort_array(transform(cells, cell -> struct(
-              {promise} AS promise, bias + {promise} + length * cell[{RANK + 1}] AS bound,
-              int(cell[{RANK + 2}]) AS cell, int(cell[{RANK + 3}]) AS n_parts)), false) AS cells""",
+    copies = items.withColumn("block", F.explode(F.expr(f"sequence(0, {n_blocks - 1})")))
+    blocks, shelves = (
+        rows.withColumn("task", F.expr(f"int(block * {n_shelves} + shelf)"))
+        .repartition(n_blocks * n_shelves, "task")
+        .groupBy("task")
+        for rows in (visitors, copies)
     )
 
-    def best_in(visitors: DataFrame, which: str) -> DataFrame:
-        visits = visitors.selectExpr(*users.rows.columns, "bar", f"inline({which})")
-        parts = visits.withColumn("part", F.explode(F.expr("sequence(0, n_parts - 1)")))
-        return _score_tiles(parts.join(seen, ["user_id", "cell", "part"], "left"), items, top)
+    def score(block: pa.Table, shelf: pa.Table) -> pa.Table:
+        return _best_on_shelf(block, shelf, top)
 
-    def leaders(scored: DataFrame) -> DataFrame:
-        return top_per_group(scored, ["user_id"], [F.desc("fit"), "item"], top)
-
-    unbarred = prospects.withColumn("bar", F.lit(-math.inf))
-    first = stage(leaders(best_in(unbarred, f"slice(cells, 1, {_FIRST_CELLS})"))).rows
-    bars = first.where(F.col("rank_no") == top).selectExpr("user_id", "fit - 1e-9 AS bar")
-    barred = prospects.join(bars, "user_id", "left").fillna({"bar": -math.inf})
-    rest = best_in(barred, f"filter(cells, (cell, n) -> n >= {_FIRST_CELLS} AND cell.bound >= bar)")
-    return leaders(first.drop("rank_no").union(rest)).select(
+    scored = blocks.cogroup(shelves).applyInArrow(score, "user_id bigint, item bigint, fit double")
+    return top_per_group(scored, ["user_id"], [F.desc("fit"), "item"], top).select(
         "user_id",
         F.col("item").alias(model.item),
         (model.mean + F.col("fit")).alias("predicted"),
@@ -85,62 +92,91 @@ def recommend(
     )
 
 
-def _index_items(points: Materialized, n_cells: int | None) -> tuple[DataFrame, list[list[float]]]:
-    """Items with their ``cell`` and ``part``; and per cell its centre, radius, number and parts."""
+def _index_items(points: Materialized, n_cells: int | None) -> tuple[DataFrame, int]:
+    """Items with their ``cell``, its ``part`` and that part's ``shelf``; and how many shelves."""
     n_cells = max(2, n_cells or math.isqrt(points.count))
-    clustered, centres = cluster(
+    n_shelves = math.ceil(points.count / _ITEMS_PER_SHELF) or 1
+    clustered, _ = cluster(
         points.rows, "item", array_to_vector(F.col("point")), n_cells, iterations=4
     )
-    away = F.zip_with("point", F.get(matrix_literal(centres), "cluster_no"), lambda x, c: x - c)
-    items = stage(clustered.withColumn("away", away).withColumnRenamed("cluster_no", "cell")).rows
-    shapes = checkpoint(
-        items.groupBy("cell").agg(
-            F.sqrt(F.max(dot("away", "away", RANK + 1))).alias("radius"),
-            F.ceil(F.count("*") / _ITEMS_PER_TILE).alias("n_parts"),
-        )
-    )
+    items = stage(clustered.withColumnRenamed("cluster_no", "cell")).rows
+    n_parts = F.ceil(F.count("*") / _ITEMS_PER_TILE).alias("n_parts")
+    shapes = checkpoint(items.groupBy("cell").agg(n_parts))
     placed = lookup_join(items, shapes.rows, "cell", lookup_bytes=shapes.n_bytes).selectExpr(
         "item", "point", "cell", "int(pmod(xxhash64(item), n_parts)) AS part"
     )
-    return placed, [
-        [*centres[cell], radius, cell, n_parts] for cell, radius, n_parts in shapes.rows.collect()
-    ]
-
-
-def _score_tiles(visits: DataFrame, items: DataFrame, top: int) -> DataFrame:
-    """For each visit of a user to a part of a cell, the best unseen items that reach the bar."""
-
-    def score(visitors: pa.Table, offered: pa.Table) -> pa.Table:
-        offered, seen = offered.sort_by("item"), visitors["seen"].combine_chunks()
-        tastes, points = (
-            pc.list_flatten(column).to_numpy().reshape(-1, RANK + 1)
-            for column in (visitors["taste"], offered["point"])
-        )
-        fits = tastes @ points.T + visitors["bias"].to_numpy()[:, None]
-        ids = offered["item"].to_numpy()
-        seen_columns = ids.searchsorted(seen.flatten().to_numpy())
-        fits[seen.value_parent_indices().to_numpy(), seen_columns] = -np.inf
-        best = np.argsort(-fits, axis=1, kind="stable")[:, :top]
-        fits = np.take_along_axis(fits, best, axis=1)
-        row, place = np.nonzero(fits > visitors["bar"].to_numpy()[:, None])
-        columns = [visitors["user_id"].to_numpy()[row], ids[best[row, place]], fits[row, place]]
-        return pa.table(columns, ["user_id", "item", "fit"])
-
-    # A cell's items are copied once per block of its own visitors, so a pruned cell costs nothing.
-    visits, tile = stage(visits).rows, ("cell", "part", "block")
-    n_blocks = F.ceil(F.count("*") / _USERS_PER_TILE).cast("int").alias("n_blocks")
-    crowds = checkpoint(visits.where("part = 0").groupBy("cell").agg(n_blocks))
-    blocks, copies = (
-        lookup_join(rows, crowds.rows, "cell", "inner", lookup_bytes=crowds.n_bytes)
-        .withColumn("block", F.expr(block))
-        .drop("n_blocks")
-        for rows, block in (
-            (visits, "int(pmod(xxhash64(user_id), n_blocks))"),
-            (items, "explode(sequence(0, n_blocks - 1))"),
-        )
+    return placed.withColumn("shelf", (F.col("cell") + F.col("part")) % n_shelves), n_shelves
+
+
+class _Leaders:
+    """The best ``items`` of each user so far and their ``fits``, ties going to the lowest item."""
+
+    def __init__(self, n_users: int, top: int):
+        self.fits = np.full((n_users, top), -np.inf)
+        self.items = np.zeros((n_users, top), np.int64)
+
+    @property
+    def bars(self) -> np.ndarray:
+        return self.fits.min(axis=1, initial=np.inf)
+
+    def offer(self, users: np.ndarray, items: np.ndarray, fits: np.ndarray) -> None:
+        gains = fits.max(axis=1) >= self.bars[users]
+        users, fits = users[gains], fits[gains]
+        items = np.hstack([self.items[users], np.broadcast_to(items, fits.shape)])
+        fits = np.hstack([self.fits[users], fits])
+        best = np.lexsort((items, -fits))[:, : self.fits.shape[1]]
+        self.items[users] = np.take_along_axis(items, best, axis=1)
+        self.fits[users] = np.take_along_axis(fits, best, axis=1)
+
+
+def _best_on_shelf(block: pa.Table, shelf: pa.Table, top: int) -> pa.Table:
+    """Each user's best unseen items of a shelf. The parts of a cell count as cells of their own."""
+    shelf = shelf.sort_by([(name, "ascending") for name in ("cell", "part", "item")])
+    tastes, points = (
+        pc.list_flatten(column).to_numpy().reshape(-1, RANK + 1)
+        for column in (block["taste"], shelf["point"])
     )
-    tiles = blocks.groupBy(*tile).cogroup(copies.groupBy(*tile))
-    return tiles.applyInArrow(score, "user_id bigint, item bigint, fit double")
+    ids, biases = shelf["item"].to_numpy(), block["bias"].to_numpy()
+    steps = [np.diff(shelf[name].to_numpy(), prepend=-1, append=-1) for name in ("cell", "part")]
+    cells = [slice(*ends) for ends in pairwise(np.flatnonzero(steps[0] | steps[1]))]
+    centres = np.reshape([points[cell].mean(axis=0) for cell in cells], (-1, RANK + 1))
+    seen_by, seen_places = _seen_places(block["seen"].combine_chunks(), shelf["item"])
+    leaders = _Leaders(len(block), top)
+
+    def visit(cell: slice, is_visitor: np.ndarray) -> None:
+        seen = slice(*seen_places.searchsorted([cell.start, cell.stop]))
+        visitors = np.flatnonzero(is_visitor)
+        for start in range(0, len(visitors), _USERS_PER_TILE):
+            users = visitors[start : start + _USERS_PER_TILE]
+            fits = tastes[users] @ points[cell].T
+            fits += biases[users, None]
+            rows = users.searchsorted(seen_by[seen])
+            is_here = users.take(rows, mode="clip") == seen_by[seen]
+            fits[rows[is_here], seen_places[seen][is_here] - cell.start] = -np.inf
+            leaders.offer(users, ids[cell], fits)
+
+    promises = centres @ tastes.T
+    is_first = np.zeros(promises.shape, dtype=bool)
+    np.put_along_axis(is_first, promises.argsort(axis=0)[-_FIRST_CELLS:], True, axis=0)
+    for cell, is_visitor in zip(cells, is_first, strict=True):
+        visit(cell, is_visitor)
+    lengths = np.linalg.norm(tastes, axis=1)
+    for no, cell in enumerate(cells):
+        radius = np.linalg.norm(points[cell] - centres[no], axis=1).max()
+        bounds = biases + promises[no] + lengths * radius
+        visit(cell, ~is_first[no] & (bounds >= leaders.bars - 1e-9))
+
+    user, place = np.nonzero(leaders.fits > -np.inf)
+    user_ids = block["user_id"].take(user).cast("int64")
+    columns = [user_ids, leaders.items[user, place], leaders.fits[user, place]]
+    return pa.table(columns, ["user_id", "item", "fit"])
+
+
+def _seen_places(seen: pa.ListArray, items: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each seen item, its user's row and its place among ``items``, in the order of places."""
+    places = pc.index_in(seen.flatten(), items).fill_null(-1).to_numpy().astype(np.int64)
+    order = places.argsort()
+    return seen.value_parent_indices().to_numpy()[order], places[order]
 
 
 def as_candidate_list(recommendations: DataFrame) -> DataFrame:
