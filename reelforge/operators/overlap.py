@@ -1,8 +1,8 @@
 """Exact Jaccard similarity between the audiences of items, as a tiled sparse matrix product.
 
 Joining the rows with themselves by user would emit every pair of items that a user has. Instead
-the item-by-item matrix is cut into tiles, and each user's items travel to a tile as two lists, one
-for its rows and one for its columns. A task counts the common users of its tile in memory and emits
+the item-by-item matrix is cut into tiles, and each item's users travel as compressed lists to the
+tiles of its row and of its column. A task counts the common users of its tile in memory and emits
 only the pairs that can be part of the result.
 
 An item with a very large audience is split by user over several rows of tiles, which emit partial
@@ -14,6 +14,8 @@ lists; see :func:`_describe_items`. The masks have as many words as the heavy us
 from __future__ import annotations
 
 import math
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +23,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from reelforge.operators.joins import lookup_join
+from reelforge.operators.counting import dealt_by
+from reelforge.operators.joins import HotKeys, lookup_join
 from reelforge.operators.lineage import Materialized, checkpoint, stage
 from reelforge.operators.ranking import top_per_group, with_rank
-from reelforge.operators.tasks import ship_with_tasks
+from reelforge.operators.tasks import ship_with_tasks, task_count, tasks_to_hold
 
 ship_with_tasks(__name__)
 
@@ -35,10 +39,9 @@ _BITS_PER_WORD = 63
 # However small the input, the pairs of fewer items than this are too cheap to be worth a bit.
 _FEWEST_HEAVY_ITEMS = 4_096
 
-# A user's item goes to one tile per column, so few columns keep the shuffled rows linear in the
-# input. Further tiles are added as rows, unless a column would get too many items.
-_FEW_COLUMNS = 16
-_ITEMS_PER_COLUMN = 1_000_000
+# A tile unpacks its columns whole but its rows one by one, so it holds this much more of them.
+_ROW_ENTRIES_PER_COLUMN_ENTRY = 4
+_USERS_PER_LIST = 100_000
 
 
 @dataclass(frozen=True)
@@ -70,16 +73,11 @@ class _Grid:
     shard_size: int
 
     @classmethod
-    def to_hold(cls, n_members: int, n_pairs: int, items: Materialized, limit: int) -> _Grid:
-        """Enough tiles to occupy all cores and keep each within ``limit`` list entries."""
-        n_cores = items.rows.sparkSession.sparkContext.defaultParallelism
-        n_rows = n_columns = math.ceil(max(math.sqrt(2 * n_cores), 2 * n_members / limit))
-        if n_columns > _FEW_COLUMNS:
-            # What heavy users list reaches every row of tiles, so only columns can divide it.
-            for_heavy = 2 * items.figures["n_heavy_entries"] / limit
-            n_columns = math.ceil(max(_FEW_COLUMNS, items.count / _ITEMS_PER_COLUMN, for_heavy))
-            n_tiles = max(2 * n_cores, (n_pairs + n_columns * n_members) / limit)
-            n_rows = math.ceil(n_tiles / n_columns)
+    def to_hold(cls, n_members: int, n_cores: int, limit: int) -> _Grid:
+        """Enough tiles to occupy all cores and keep each within ``limit`` unpacked list entries."""
+        fewest = math.sqrt(2 * n_cores)
+        n_columns = math.ceil(max(fewest, n_members / limit))
+        n_rows = math.ceil(max(fewest, n_columns / _ROW_ENTRIES_PER_COLUMN_ENTRY))
         return cls(n_rows, n_columns, math.ceil(n_members / (2 * n_rows)) or 1)
 
     def n_shards(self) -> Column:
@@ -121,25 +119,37 @@ def similar_pairs(
 
 
 def _scored_pairs(views: DataFrame, wanted: _Wanted, limits: Limits) -> DataFrame:
-    members = stage(views.groupBy("user", F.col("item").cast("bigint").alias("item")).count())
-    heavy, n_pairs = _heavy_users(members, limits.heavy_user_items)
+    views = _with_numbered_users(views.select("user", F.col("item").cast("bigint").alias("item")))
+    dealt = dealt_by(views, ["user"], views.count())
+    members = stage(dealt.groupBy("user", "item").count())
+    hot = {key: HotKeys(members.rows, key) for key in ("user", "item")}
+
+    def joined(rows: DataFrame, lookup: Materialized, key: str, how: str) -> DataFrame:
+        n_bytes = lookup.n_bytes
+        return lookup_join(rows, lookup.rows, key, how, lookup_bytes=n_bytes, hot_keys=hot[key])
+
+    # A user with one item counts toward its size, but is common to no pair.
+    per_user = members.rows.groupBy("user").agg(F.count("*").alias("n_items"))
+    pairing = checkpoint(per_user.where("n_items > 1 AND user IS NOT NULL"))
+    heavy = _heavy_users(pairing.rows, members.count, limits.heavy_user_items)
     n_words = math.ceil(heavy.count / _BITS_PER_WORD)
-    marked = lookup_join(members.rows, heavy.rows, "user", lookup_bytes=heavy.n_bytes)
     items = checkpoint(
-        _describe_items(marked, n_words, wanted),
+        _describe_items(joined(members.rows, heavy, "user", "left"), n_words, wanted),
         n_bytes=f"{8 * (9 + n_words)} * count(*)",
-        n_heavy_entries="zeroifnull(sum(if(is_listed, n_heavy, 0)))",
+        n_members="zeroifnull(sum(size))",
     )
-    described = lookup_join(marked, items.rows, "item", "inner", lookup_bytes=items.n_bytes)
-    tile_entries = math.ceil(limits.tile_entries / max(n_words, 1))
-    grid = _Grid.to_hold(members.count, n_pairs, items, tile_entries)
+    marked = joined(joined(members.rows, pairing, "user", "semi"), heavy, "user", "left")
+    n_members = items.figures["n_members"]
+    n_cores = views.sparkSession.sparkContext.defaultParallelism
+    grid = _Grid.to_hold(n_members, n_cores, limits.tile_entries)
+    sizes = checkpoint(items.rows.select("item", "size", "is_listed"))
+    lists = _packed_lists(joined(marked, sizes, "item", "inner"), grid, n_members)
 
-    def count_tile(lists: pa.Table, facts: pa.Table) -> pa.Table:
-        return _count_tile(lists, facts, wanted, grid.shard_size, n_words)
+    def count_tile(lists: pa.Table) -> pa.Table:
+        return _count_tile(lists, wanted, grid.shard_size, n_words)
 
     counts = (
-        grid.by_tile(_lists_per_tile(described, grid))
-        .cogroup(grid.by_tile(_facts_per_tile(items.rows, grid)))
+        grid.by_tile(_lists_per_tile(lists.join(items.rows, "item"), grid))
         .applyInArrow(count_tile, ", ".join(f"{name} bigint" for name in _PAIR_COLUMNS))
         .groupBy("item", "size", "other", "other_size", "n_masked")
         .agg(F.expr("n_masked + sum(n_listed) AS n_common"))
@@ -149,17 +159,20 @@ def _scored_pairs(views: DataFrame, wanted: _Wanted, limits: Limits) -> DataFram
     )
 
 
-def _heavy_users(members: Materialized, min_items: int | None) -> tuple[Materialized, int]:
-    """Each heavy ``user`` with a ``heavy_no`` from 1, and how many pairs all the others have."""
-    min_items = min_items or max(_FEWEST_HEAVY_ITEMS, math.isqrt(members.count))
-    per_user = members.rows.groupBy("user").agg(F.count("*").alias("n_items"))
-    if_heavy = F.when(F.col("n_items") >= min_items, F.col("user")).alias("user")
-    weights = checkpoint(
-        per_user.groupBy(if_heavy).agg(F.sum(F.pow("n_items", 2)).alias("n_pairs")),
-        n_pairs="zeroifnull(sum(if(user IS NULL, n_pairs, 0)))",
-    )
-    heavy = with_rank(weights.rows.select("user").dropna(), ["user"], "heavy_no")
-    return heavy, int(weights.figures["n_pairs"])
+def _with_numbered_users(views: DataFrame) -> DataFrame:
+    """The same views with a whole number for each ``user``, which is what lists are packed from."""
+    if isinstance(views.schema["user"].dataType, IntegralType):
+        return views.withColumn("user", F.col("user").cast("bigint"))
+    numbers = with_rank(views.select("user").where("user IS NOT NULL").distinct(), ["user"])
+    numbered = lookup_join(views, numbers.rows, "user", lookup_bytes=numbers.n_bytes)
+    return stage(numbered.selectExpr("rank_no AS user", "item")).rows
+
+
+def _heavy_users(users: DataFrame, n_members: int, min_items: int | None) -> Materialized:
+    """Each heavy ``user`` with a ``heavy_no`` from 1."""
+    min_items = min_items or max(_FEWEST_HEAVY_ITEMS, math.isqrt(n_members))
+    heavy = users.where(F.col("n_items") >= min_items).select("user")
+    return with_rank(heavy, ["user"], "heavy_no")
 
 
 def _describe_items(members: DataFrame, n_words: int, wanted: _Wanted) -> DataFrame:
@@ -191,52 +204,81 @@ def _describe_items(members: DataFrame, n_words: int, wanted: _Wanted) -> DataFr
     return items.join(listed, "item", "left").fillna(False, ["is_listed"])
 
 
-def _lists_per_tile(members: DataFrame, grid: _Grid) -> DataFrame:
-    """One row per tile and user who has items on both of its sides, with the two lists."""
-    own = members.withColumn("row", grid.row(F.pmod(F.xxhash64("user"), grid.n_shards())))
-    listed = members.where("is_listed OR heavy_no IS NULL")
-    # Lists do not shrink by merging, so it is quicker to shuffle first and build them once.
-    by_row, by_column = (
-        rows.repartition("user", side).groupBy("user", side)
-        for side, rows in (("row", own), ("column", listed.withColumn("column", grid.column())))
+def _packed_lists(members: DataFrame, grid: _Grid, n_members: int) -> DataFrame:
+    """Each item's users per ``row`` of tiles, in packed lists of a bounded length.
+
+    They are ``listed``, except for the heavy users of an item that has them ``masked`` instead.
+    """
+
+    @F.arrow_udf("binary")
+    def packed(lists: pa.Array) -> pa.Array:
+        return pa.array([_pack(users.values.to_numpy()) for users in lists], pa.binary())
+
+    spark, keys = members.sparkSession, ("item", "row", "list_no")
+    placed = members.select(
+        "item",
+        grid.row(F.pmod(F.xxhash64("user"), grid.n_shards())).alias("row"),
+        F.pmod(F.hash("user"), F.ceil(F.col("size") / _USERS_PER_LIST)).alias("list_no"),
+        F.expr("is_listed OR heavy_no IS NULL AS is_listed"),
+        "user",
     )
-    row_lists = by_row.agg(F.collect_list("item").alias("row_items"))
-    # The rows of tiles grow with the data, so a column's facts go only where its lists go. Heavy
-    # users who list an item are counted that way, and not again by its mask.
-    listing = F.expr("collect_list(struct(item, int(size) AS size))")
-    masked = F.expr("collect_list(if(is_listed, NULL, array_prepend(mask, item)))")
-    column_lists = by_column.agg(
-        listing["item"].alias("column_items"),
-        listing["size"].alias("column_sizes"),
-        F.flatten(masked).alias("masked_items"),
+    # Lists do not shrink by merging, so it is quicker to shuffle first and build them once.
+    n_tasks = max(task_count(spark), tasks_to_hold(spark, n_members))
+    lists = placed.repartition(n_tasks, *keys).groupBy(*keys)
+    lists = lists.agg(
+        F.expr("collect_list(if(is_listed, user, NULL)) AS listed"),
+        F.expr("collect_list(if(is_listed, NULL, user)) AS masked"),
     )
-    has_a_pair = "size(row_items) > 1 OR row_items != column_items"
-    return row_lists.join(column_lists, "user").where(has_a_pair).drop("user")
+    return lists.select("item", "row", *(packed(name).alias(name) for name in ("listed", "masked")))
+
+
+def _pack(users: np.ndarray) -> bytes:
+    """Compress ids as the gaps between them, with the bytes of equal rank side by side."""
+    if not len(users):
+        return b""
+    gaps = np.diff(np.sort(users), prepend=0)
+    return zlib.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
 
+def _unpack(packed: bytes) -> np.ndarray:
+    by_rank = np.frombuffer(packed and zlib.decompress(packed), np.uint8).reshape(8, -1)
+    return by_rank.T.ravel().view(np.int64).cumsum()
 
-def _facts_per_tile(items: DataFrame, grid: _Grid) -> DataFrame:
-    """The ``size`` and ``mask`` of the items in the rows of each tile."""
-    shards = F.sequence(F.lit(0), grid.n_shards() - 1)
-    return (
-        items.withColumn("row", F.explode(F.array_distinct(F.transform(shards, grid.row))))
-        .withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(grid.n_columns - 1))))
-        .select("row", "column", "item", "size", "mask")
+
+def _lists_per_tile(lists: DataFrame, grid: _Grid) -> DataFrame:
+    """A copy of each list for the tiles of its row, where it ``is_own``, and of its column."""
+    of_row = F.transform(
+        F.sequence(F.lit(0), F.lit(grid.n_columns - 1)),
+        lambda no: F.struct(F.col("own_row").alias("row"), no.alias("column")),
+    )
+    of_column = F.transform(
+        F.sequence(F.lit(0), F.lit(grid.n_rows - 1)),
+        lambda no: F.struct(no.alias("row"), grid.column().alias("column")),
     )
+    facts = ("item", "size", "mask", "is_listed", "listed")
+    copies = lists.withColumnRenamed("row", "own_row").select(
+        *facts, "masked", F.posexplode(F.concat(of_row, of_column)).alias("copy_no", "place")
+    )
+    is_own = F.col("copy_no") < grid.n_columns
+    masked = F.when(is_own, F.col("masked")).otherwise(F.lit(b""))
+    return copies.select("place.*", *facts, masked.alias("masked"), is_own.alias("is_own"))
 
 
-def _count_tile(
-    lists: pa.Table, facts: pa.Table, wanted: _Wanted, shard_size: int, n_words: int
-) -> pa.Table:
+def _count_tile(lists: pa.Table, wanted: _Wanted, shard_size: int, n_words: int) -> pa.Table:
     """Count the common users between the items of a tile's rows and of its columns."""
-    own_lists, own_facts = _encode_rows(lists, facts, n_words)
-    other_lists, other_facts = _encode_columns(lists, n_words)
-    entries = pa.table({"code": own_lists.flatten(), "user": own_lists.value_parent_indices()})
-    audiences = entries.group_by("code", use_threads=False).aggregate([("user", "list")])
+    own_facts, _, audiences = _read_side(lists.filter(lists["is_own"]), n_words)
+    columns = lists.filter(pc.invert(lists["is_own"]))
+    other_facts, is_listed, other_audiences = _read_side(columns, n_words)
+    # Heavy users who list an item are counted that way, and not again by its mask.
+    other_facts[2:, is_listed] = 0
+    known, other_lists = _items_by_user(other_audiences)
 
     found = [np.empty((len(_PAIR_COLUMNS), 0), dtype=np.int64)]
-    for code, users in zip(audiences["code"].to_numpy(), audiences["user_list"], strict=True):
+    for code, users in enumerate(audiences if len(known) else ()):
         (item, size), mask = own_facts[:2, code], own_facts[2:, [code]]
-        met = other_lists.take(users.values).flatten().to_numpy()
+        places = known.searchsorted(users)
+        places = places[known.take(places, mode="clip") == users]
+        met = other_lists.take(places).flatten().to_numpy()
         codes, n_listed = _tally(met, other_facts.shape[1])
         others = other_facts.take(codes, axis=1)
         other, other_size = others[:2]
@@ -253,25 +295,35 @@ def _count_tile(
     return pa.table(list(np.concatenate(found, axis=1)), names=_PAIR_COLUMNS)
 
 
-def _encode_rows(lists: pa.Table, facts: pa.Table, n_words: int) -> tuple[pa.ListArray, np.ndarray]:
-    """The row lists with their items numbered from 0, and each number's item, size and mask."""
-    items = lists["row_items"].combine_chunks()
-    codes = pc.index_in(items.values, facts["item"])
-    masks = pc.list_flatten(facts["mask"]).to_numpy().reshape(len(facts), n_words)
-    by_code = np.vstack([facts["item"].to_numpy(), facts["size"].to_numpy(), masks.T])
-    return pa.ListArray.from_arrays(items.offsets, codes), by_code
-
-
-def _encode_columns(lists: pa.Table, n_words: int) -> tuple[pa.ListArray, np.ndarray]:
-    """The same for the column lists, which bring their facts along."""
-    items = lists["column_items"].combine_chunks()
-    encoded = items.values.dictionary_encode()
-    masked = pc.list_flatten(lists["masked_items"]).to_numpy().reshape(-1, 1 + n_words).T
-    by_code = np.zeros((2 + n_words, len(encoded.dictionary)), np.int64)
-    by_code[0] = encoded.dictionary.to_numpy()
-    by_code[1, encoded.indices.to_numpy()] = pc.list_flatten(lists["column_sizes"]).to_numpy()
-    by_code[2:, pc.index_in(masked[0], encoded.dictionary).to_numpy()] = masked[1:]
-    return pa.ListArray.from_arrays(items.offsets, encoded.indices), by_code
+def _read_side(
+    lists: pa.Table, n_words: int
+) -> tuple[np.ndarray, np.ndarray, Iterator[np.ndarray]]:
+    """For each item in turn: its id, size and mask; whether it is listed; and its users."""
+    ids = lists["item"].to_numpy()
+    order = ids.argsort()
+    items, starts = np.unique(ids[order], return_index=True)
+    firsts = lists.select(["size", "mask", "is_listed"]).take(order[starts])
+    masks = pc.list_flatten(firsts["mask"]).to_numpy().reshape(len(items), n_words)
+    both = lists["listed"], lists["masked"]
+    audiences = (
+        np.concatenate([_unpack(packed[place].as_py()) for place in places for packed in both])
+        for places in np.split(order, starts)[1:]
+    )
+    facts = np.vstack([items, firsts["size"].to_numpy(), masks.T])
+    return facts, firsts["is_listed"].to_numpy(), audiences
+
+
+def _items_by_user(audiences: Iterator[np.ndarray]) -> tuple[np.ndarray, pa.ListArray]:
+    """The users of some audiences in order, and the numbers of the audiences that each is in."""
+    users = list(audiences)
+    codes = np.arange(len(users), dtype=np.int32).repeat([len(each) for each in users])
+    users = np.concatenate([np.empty(0, np.int64), *users])
+    codes = codes[users.argsort()]
+    users.sort()
+    is_first = np.ones(len(users) + 1, dtype=bool)
+    is_first[1:-1] = users[1:] != users[:-1]
+    starts = np.flatnonzero(is_first)
+    return users[starts[:-1]], pa.ListArray.from_arrays(starts, codes)
 
 
 def _tally(codes: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:
