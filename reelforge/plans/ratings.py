@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.operators.counting import keep_large_groups, union_all
+from reelforge.operators.counting import dealt_by, keep_large_groups, union_all
 from reelforge.operators.joins import HotKeys, lookup_join
 from reelforge.operators.lineage import checkpoint
 from reelforge.operators.ranking import dense_codes
@@ -167,7 +167,9 @@ class CurrentRatings:
 
     @staticmethod
     def _latest(ratings: DataFrame) -> DataFrame:
-        pairs = ratings.groupBy("user_id", "movie_id").agg(
+        keys = ("user_id", "movie_id")
+        dealt = dealt_by(ratings, keys, ratings.count())
+        pairs = dealt.groupBy(*keys).agg(
             F.max(F.struct("rated_at", "rating")).alias("latest"),
             F.bool_or(F.col("change_kind") != "inserted").alias("in_base"),
             F.bool_or(F.col("change_kind") != "unchanged").alias("delivered"),
