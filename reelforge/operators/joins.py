@@ -8,6 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.operators.tasks import tasks_to_hold
+
 # A lookup whose rows were measured to take at most this much memory is broadcast.
 BROADCAST_BYTES = 64 * 2**20
 
@@ -74,6 +76,7 @@ def lookup_join(
     null_safe: bool = False,
     lookup_bytes: float | None = None,
     hot_keys: HotKeys | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that never sends a hot key of ``rows`` to one task.
 
@@ -82,19 +85,27 @@ def lookup_join(
     partitions and their lookup rows are copied to each. With ``null_safe``, null matches null.
 
     Finding those keys takes a scan of ``rows``. Where the rows are costly to compute or are joined
-    again and again, pass the ``hot_keys`` of the table that they come from.
+    again and again, pass the ``hot_keys`` of the table that they come from. Given the ``n_rows``
+    of both sides, a plain join takes more tasks than the session's if those could not hold them.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup, lookup_bytes):
         return _join(rows, F.broadcast(lookup), keys, how, null_safe)
 
-    n_tasks = _shuffle_partitions(rows)
+    n_partitions = _shuffle_partitions(rows)
+    n_tasks = max(n_partitions, 1 if null_safe else tasks_to_hold(rows.sparkSession, n_rows))
+
+    def shuffled(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+        if n_tasks > n_partitions:
+            left, right = (side.repartition(n_tasks, *columns) for side in (left, right))
+        return _join(left, right, columns, how, null_safe)
+
     if lookup_bytes is not None and lookup_bytes / n_tasks <= BROADCAST_BYTES:
         # Each task can hold its share of the lookup, which spares it from sorting the rows.
         lookup = lookup.hint("shuffle_hash")
     hot_hashes = (hot_keys or HotKeys(rows, *keys)).hashes
     if not hot_hashes:
-        return _join(rows, lookup, keys, how, null_safe)
+        return shuffled(rows, lookup, keys)
 
     last_salt = F.when(F.xxhash64(*keys).isin(hot_hashes), n_tasks - 1).otherwise(0)
     # The source partition, unlike a random number, is the same when a task is retried; and unlike
@@ -103,7 +114,7 @@ def lookup_join(
     # Equal values of different types hash differently.
     alike = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     copied = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return _join(salted, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
+    return shuffled(salted, copied, [*keys, "_salt"]).drop("_salt")
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -16,9 +16,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from reelforge.operators.counting import dealt_by
 from reelforge.operators.joins import HotKeys, fits_broadcast, lookup_join
 from reelforge.operators.lineage import Materialized, checkpoint, row_bytes, stage
 from reelforge.operators.tasks import side_by_side
@@ -104,6 +105,7 @@ class Side:
         self.key = key
         self.degrees = Degrees.save(counts.withColumn("min_n", F.explode(F.lit(thresholds))), key)
         self._all_rows = rows
+        self._n_rows = self.degrees.total.n_rows // max(len(thresholds), 1)
         self._hot_keys = HotKeys(rows, key)
         self._fringe: Materialized | None = None
 
@@ -141,11 +143,9 @@ class Side:
     def _subtract_thin(self, rows: DataFrame, other: Side) -> Degrees:
         thin = self.degrees.table.where(_IS_THIN)
         lost = self._join(rows, thin, "inner", self.degrees.thin.n_bytes)
-        degrees = (
-            other.degrees.table.unionByName(lost.selectExpr("min_n", other.key, "-1L AS degree"))
-            .groupBy("min_n", other.key)
-            .agg(F.expr("sum(degree) AS degree"))
-        )
+        losses = lost.selectExpr("min_n", other.key, "-1L AS degree")
+        changes = other._by_key(other.degrees.table.unionByName(losses), self.degrees.thin.n_rows)
+        degrees = changes.agg(F.expr("sum(degree) AS degree"))
         # A key that was dropped earlier has only losses, so its sum is negative.
         return Degrees.save(degrees.where("degree > 0"), other.key)
 
@@ -153,16 +153,22 @@ class Side:
         """The same result by counting the rows that stay, where only that spares a shuffle."""
         thick = self.degrees.without_thin()
         kept = self._join(self._all_rows, thick.table, "inner", thick.total.n_bytes)
-        degrees = (
-            other.degrees.table.selectExpr("min_n", other.key, "0L AS degree", "true AS remains")
-            .union(kept.selectExpr("min_n", other.key, "1L AS degree", "false AS remains"))
-            .groupBy("min_n", other.key)
-            .agg(F.expr("sum(degree) AS degree"), F.expr("any(remains) AS remains"))
+        keys = other.degrees.table.selectExpr("min_n", other.key, "0L AS degree", "true AS remains")
+        gains = kept.selectExpr("min_n", other.key, "1L AS degree", "false AS remains")
+        degrees = other._by_key(keys.union(gains), thick.total.n_rows).agg(
+            F.expr("sum(degree) AS degree"), F.expr("any(remains) AS remains")
         )
         # Keys that were dropped earlier have rows among these too, and must not come back.
         return Degrees.save(degrees.where("remains AND degree > 0").drop("remains"), other.key)
 
+    def _by_key(self, rows: DataFrame, n_changes: int) -> GroupedData:
+        """Group this side's degrees with changes to them, so that no task meets all of its keys."""
+        n_keys = self.degrees.total.n_keys
+        dealt = dealt_by(rows, [self.key], n_keys + n_changes, self._hot_keys)
+        return dealt.groupBy("min_n", self.key)
+
     def _join(self, rows: DataFrame, keys: DataFrame, how: str, n_bytes: int) -> DataFrame:
+        is_fringe = self._fringe is not None and rows is self._fringe.rows
         return lookup_join(
             rows,
             keys,
@@ -171,6 +177,7 @@ class Side:
             null_safe=self.degrees.has_null,
             lookup_bytes=n_bytes,
             hot_keys=self._hot_keys,
+            n_rows=self._fringe.count if is_fringe else self._n_rows + self.degrees.total.n_keys,
         )
 
 
